@@ -1,0 +1,47 @@
+"""Text files as a table of numbered lines, without reading any file whole into one task."""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from fleetlens.operators.joins import Lookup
+from fleetlens.operators.reuse import checkpoint
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`file_id` (the file's path), `line_no` and `line_text` for every line of the files under `path`."""
+    return number_lines(scan_lines(spark.read, path))
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines under `path` with the file and block that each was read from, as a batch or as a stream."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        "value", F.col("_metadata.file_path").alias("file_id"), "_metadata.file_size", "_metadata.file_block_start"
+    )
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Number the lines of `scan_lines` within their file, and take off a carriage return at their end.
+
+    A task numbers the lines of its own block, and each block is then shifted by the lines before it. The
+    checkpoint fixes blocks and numbers: a second scan might split the files differently.
+    """
+    block = ["file_id", "file_block_start"]
+    lines = checkpoint(scanned.withColumn("serial", F.monotonically_increasing_id()))
+    blocks = lines.groupBy(*block, "file_size").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last"), F.sum(F.octet_length("value") + 1).alias("bytes")
+    )
+
+    # The reader drops a byte-order mark, but line 1 must equal its copies further down. The mark shows as three
+    # bytes that no line accounts for, or two if the last line has no end.
+    in_file = Window.partitionBy("file_id")
+    marked = (F.col("file_size") - F.sum("bytes").over(in_file)).isin(2, 3)
+    shift = F.sum("lines").over(in_file.orderBy("file_block_start")) - F.col("last")
+    shifts = Lookup(blocks.select(*block, shift.alias("shift"), marked.alias("marked")), block)
+
+    line_no, value = F.col("serial") + F.col("shift"), F.col("value")
+    text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    mark = F.when(F.col("marked") & (line_no == 1), _BYTE_ORDER_MARK).otherwise("")
+    return shifts.join(lines).select("file_id", line_no.alias("line_no"), F.concat(mark, text).alias("line_text"))
