@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.extracts.parsing import data_lines, file_ids, headers, registry_field
+from fleetlens.extracts.parsing import data_lines, file_ids, file_layouts, registry_field
 from fleetlens.functions.numbers import TYPE_LADDER, narrowest_type
-from fleetlens.functions.records import field_value
 from fleetlens.operators.aggregates import count_by
 from fleetlens.operators.filters import filled
 from fleetlens.schema import CSV_HEADERS, REGISTRY
@@ -13,8 +12,9 @@ from fleetlens.schema import CSV_HEADERS, REGISTRY
 
 def file_checks(lines: DataFrame) -> DataFrame:
     """Per file: its data lines, the malformed ones, and how its header differs from the expected columns."""
+    layouts = file_layouts(lines)
     counts = (
-        data_lines(lines)
+        data_lines(lines, layouts)
         .groupBy("file_id")
         .agg(F.count("*").alias("data_lines"), F.count_if(F.isnull("fields")).alias("malformed_lines"))
     )
@@ -27,7 +27,7 @@ def file_checks(lines: DataFrame) -> DataFrame:
 
     return (
         file_ids(lines)
-        .join(headers(lines), "file_id", "left")
+        .join(layouts.table, "file_id", "left")
         .join(counts, "file_id", "left")
         .select(
             "file_id",
@@ -42,20 +42,19 @@ def file_checks(lines: DataFrame) -> DataFrame:
 
 def inferred_types(lines: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that holds all of its values, beside the declared type."""
-    value = field_value(F.col("field"))
+    layouts = file_layouts(lines)
     seen = (
-        data_lines(lines)
-        .select("file_id", F.posexplode("fields").alias("position", "field"))
-        .select("file_id", "position", value.alias("value"))
+        data_lines(lines, layouts)
+        .select("file_id", F.posexplode("fields").alias("position", "value"))
+        .where(F.col("value") != "")
         .groupBy("file_id", "position")
-        .agg(F.count("value").alias("n_values"), F.max(narrowest_type(F.col("value"))).alias("widest"))
+        .agg(F.count("*").alias("n_values"), F.max(narrowest_type(F.col("value"))).alias("widest"))
     )
     declared = F.map_from_arrays(
         F.lit(list(CSV_HEADERS.values())), F.lit([field.dataType.simpleString() for field in REGISTRY])
     )
     return (
-        headers(lines)
-        .select("file_id", F.posexplode("names").alias("position", "header_name"))
+        layouts.table.select("file_id", F.posexplode("names").alias("position", "header_name"))
         .join(seen, ["file_id", "position"], "left")
         .select(
             "file_id",
@@ -70,5 +69,6 @@ def inferred_types(lines: DataFrame) -> DataFrame:
 
 def district_volumes(lines: DataFrame) -> DataFrame:
     """Well-formed lines per district text as delivered, which may be an integer, a decimal or a word."""
-    district = registry_field("legislative_district").alias("legislative_district")
-    return count_by(filled(data_lines(lines), "fields"), [district], "vehicles")
+    well_formed = filled(data_lines(lines, file_layouts(lines)), "fields")
+    district = F.nullif(registry_field("legislative_district"), F.lit("")).alias("legislative_district")
+    return count_by(well_formed.select(district), ["legislative_district"], "vehicles")

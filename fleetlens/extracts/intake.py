@@ -22,8 +22,9 @@ def load_extracts(lines: DataFrame, output_dir: str) -> DataFrame:
 
     Returns, from those tables, every data line with its status and, if it was loaded, its values.
     """
-    with cached(parse_lines(lines)) as parsed:
-        loaded, rejected = store_all(output_dir, loaded=loaded_rows(parsed), rejected=rejected_lines(parsed))
+    # Both writes parse for themselves, which costs less than caching every line.
+    parsed = parse_lines(lines)
+    loaded, rejected = store_all(output_dir, loaded=loaded_rows(parsed), rejected=rejected_lines(parsed))
     every_line = loaded.withColumn("status", F.lit(LOADED)).unionByName(rejected, allowMissingColumns=True)
     return every_line.select("file_id", "line_no", "status", *REGISTRY_COLUMNS)
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.labels import names_where
 from fleetlens.functions.numbers import parse_integer
-from fleetlens.functions.records import field_value, split_record, unquote
+from fleetlens.functions.records import split_record, unescape
 from fleetlens.operators.joins import Lookup
-from fleetlens.operators.reuse import with_column_once
+from fleetlens.operators.reuse import with_columns_once
 from fleetlens.schema import CSV_HEADERS, INTEGER_COLUMNS, REGISTRY, REGISTRY_COLUMNS
 
 LOADED = "loaded"
@@ -27,63 +27,56 @@ def file_ids(lines: DataFrame) -> DataFrame:
     return lines.select("file_id").distinct()
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """Each file's `first_line` and the column `names` in it, which are null if it is no header."""
+def file_layouts(lines: DataFrame) -> Lookup:
+    """Each file's `first_line` and, if that is a header, its `names`, their number and the columns' places."""
     record = F.regexp_replace("line_text", _BYTE_ORDER_MARK, "")
-    names = F.when(record != "", F.transform(split_record(record), unquote))
-    first_lines = lines.where(F.col("line_no") == 1)
-    return first_lines.select("file_id", F.col("line_text").alias("first_line"), names.alias("names"))
-
-
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with their `fields`, which are null unless the line is well-formed.
-
-    `width` is the header's number of fields, and `positions` serves `registry_field`.
-    """
+    names = F.when(record != "", F.transform(split_record(record), unescape))
     positions = F.transform(F.lit(list(CSV_HEADERS.values())), lambda name: F.array_position("names", name) - 1)
-    layouts = headers(lines).select(
-        "file_id", "first_line", F.array_size("names").alias("width"), positions.cast("array<int>").alias("positions")
+    layouts = (
+        lines.where(F.col("line_no") == 1)
+        .select("file_id", F.col("line_text").alias("first_line"), names.alias("names"))
+        .withColumns({"width": F.array_size("names"), "positions": positions.cast("array<int>")})
     )
+    return Lookup(layouts, ["file_id"])
+
+
+def data_lines(lines: DataFrame, layouts: Lookup) -> DataFrame:
+    """The data lines with their file's layout and their `fields`, which are null unless well-formed."""
     text = F.col("line_text")
     candidates = lines.where((F.col("line_no") != 1) & (text != ""))
-    data = Lookup(layouts, ["file_id"]).join(candidates, "left").where(~text.eqNullSafe(F.col("first_line")))
-    split = with_column_once(data.drop("first_line"), "fields", split_record(text))
+    data = layouts.join(candidates, "left").where(~text.eqNullSafe(F.col("first_line")))
+    split = with_columns_once(data, {"fields": split_record(text)})
     return split.withColumn("fields", F.when(F.array_size("fields") == F.col("width"), F.col("fields")))
 
 
 def registry_field(column: str) -> Column:
-    """For a row of `data_lines`: the text under a registry column's header; null if empty or absent."""
-    return field_value(_quoted_field(column))
+    """For a row of `data_lines`: the text under a registry column's header; null if the file lacks it."""
+    return unescape(F.get("fields", F.get("positions", REGISTRY_COLUMNS.index(column))))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its `status`, the `reason` if it isn't loaded, and the 17 columns if it is."""
-    picked = data_lines(lines).withColumns({name: _quoted_field(name) for name in REGISTRY_COLUMNS})
-    texts = picked.withColumns({name: field_value(F.col(name)) for name in REGISTRY_COLUMNS})
-    numbers = F.struct(*(parse_integer(F.col(name), REGISTRY[name].dataType).alias(name) for name in INTEGER_COLUMNS))
-    parsed = with_column_once(texts, "numbers", numbers)
-
-    unreadable = names_where({name: F.isnotnull(name) & F.isnull(f"numbers.{name}") for name in INTEGER_COLUMNS})
-    status = F.when(F.isnull("fields"), MALFORMED).when(F.col("unreadable") != "", BAD_NUMBER).otherwise(LOADED)
+    """Every data line with its `status`, the `reason` if it isn't loaded, and what is readable of its values."""
+    data = data_lines(lines, file_layouts(lines)).withColumn("malformed", F.isnull("fields"))
+    texts = with_columns_once(data, {name: registry_field(name) for name in REGISTRY_COLUMNS})
+    numbers = with_columns_once(
+        texts, {f"{name}_number": parse_integer(F.col(name), REGISTRY[name].dataType) for name in INTEGER_COLUMNS}
+    )
+    unreadable = names_where({name: (F.col(name) != "") & F.isnull(f"{name}_number") for name in INTEGER_COLUMNS})
+    judged = with_columns_once(numbers, {"unreadable": unreadable})
+
+    malformed, bad_number = F.col("malformed"), F.col("unreadable") != ""
+    status = F.when(malformed, MALFORMED).when(bad_number, BAD_NUMBER).otherwise(LOADED)
     reason = (
         F.when(F.isnull("width"), "the file has no header")
-        .when(F.col("status") == MALFORMED, F.format_string("not a record of %d fields", "width"))
-        .when(F.col("status") == BAD_NUMBER, F.concat(F.lit("not an integer: "), "unreadable"))
+        .when(malformed, F.format_string("not a record of %d fields", "width"))
+        .when(bad_number, F.concat(F.lit("not an integer: "), "unreadable"))
     )
-    values = (F.col(f"numbers.{name}" if name in INTEGER_COLUMNS else name) for name in REGISTRY_COLUMNS)
-    is_loaded = F.col("status") == LOADED
-    return (
-        parsed.withColumn("unreadable", unreadable)
-        .withColumn("status", status)
-        .select(
-            "file_id",
-            "line_no",
-            "line_text",
-            "status",
-            reason.alias("reason"),
-            *(F.when(is_loaded, value).alias(name) for name, value in zip(REGISTRY_COLUMNS, values, strict=True)),
-        )
+
+    values = (
+        (F.col(f"{name}_number") if name in INTEGER_COLUMNS else F.nullif(name, F.lit(""))).alias(name)
+        for name in REGISTRY_COLUMNS
     )
+    return judged.select("file_id", "line_no", "line_text", status.alias("status"), reason.alias("reason"), *values)
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
@@ -94,7 +87,3 @@ def loaded_rows(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The other lines of `parse_lines`, with their raw text and what is wrong with them."""
     return parsed.where(F.col("status") != LOADED).select("file_id", "line_no", "line_text", "status", "reason")
-
-
-def _quoted_field(column: str) -> Column:
-    return F.get("fields", F.col("positions")[REGISTRY_COLUMNS.index(column)])

@@ -8,22 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers never backtrack, so time is linear and the stack flat however long a line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_ENCLOSED = r'(?:[^"]++|"")*+'
+_BARE = r'[^",]*+'
+_FIELD = rf'(?:"{_ENCLOSED}"|{_BARE})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT_AND_COMMA = rf'"?+((?<="){_ENCLOSED}|{_BARE})"?+,'
 
 
 def split_record(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if the line isn't a valid record."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    """The contents of the line's fields, inner quotes still doubled; null if the line isn't a valid record."""
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), contents)
 
 
-def unquote(field: Column) -> Column:
+def unescape(content: Column) -> Column:
     """The text that a field of `split_record` stands for."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_value(field: Column) -> Column:
-    """Like `unquote`, but an empty field, quoted or not, is null."""
-    return F.when(~field.isin("", '""'), unquote(field))
+    return F.replace(content, F.lit('""'), F.lit('"'))

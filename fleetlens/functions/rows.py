@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.labels import names_where
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
+def fingerprint(columns: Sequence[str | Column]) -> Column:
     """A 64-bit hash of the row. The hash skips nulls, so where they stand is hashed too."""
     return F.xxhash64(*columns, *(F.isnull(name) for name in columns))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import count_by
 from fleetlens.operators.joins import Lookup
+from fleetlens.operators.reuse import checkpoint_and_measure
 
 
 def filled(df: DataFrame, *columns: str) -> DataFrame:
@@ -35,7 +36,7 @@ def supported_groups(groups: DataFrame, key: str, rows: str, min_rows: int) -> D
     return with_support.where(F.col("_support") >= min_rows).drop("_support")
 
 
-def trailing(df: DataFrame, period: str, length: int) -> DataFrame:
-    """The rows of the last `length` periods, counted back from the greatest one present."""
-    latest = df.select(F.max(period)).scalar()
-    return df.where(F.col(period) > latest.cast("bigint") - length)
+def trailing(groups: DataFrame, period: str, length: int) -> DataFrame:
+    """The aggregated rows of the last `length` periods, counted back from the greatest one present."""
+    stored, span = checkpoint_and_measure(groups, latest=F.max(period))
+    return stored.where(F.col(period) > F.lit(span["latest"]).cast("bigint") - length)

@@ -32,7 +32,8 @@ def restrict_to_top(df: DataFrame, key: str, score: Column, k: int) -> DataFrame
     A null key competes but matches no row; filter it out first if it shouldn't take a place.
     """
     leaders = df.groupBy(key).agg(score.alias("_score")).orderBy(F.desc("_score"), key).limit(k)
-    return df.join(F.broadcast(leaders.select(key)), key, "left_semi")
+    # A semi-join would be pushed below an aggregate in `df`, and both sides would then scan its source.
+    return df.join(F.broadcast(leaders.select(key)), key)
 
 
 def with_place(df: DataFrame, order: Order) -> DataFrame:

@@ -1,6 +1,6 @@
 """Computing something once when several steps need it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -33,9 +33,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is evaluated once per row.
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly new columns so that each is evaluated once per row.
 
     Spark copies a column's expression into every later filter that mentions it, but not through a generator.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

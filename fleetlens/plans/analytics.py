@@ -8,6 +8,7 @@ tallies were made with `zero_as_null`, and a null key is a group of its own.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.aggregates import sum_by
 from fleetlens.operators.filters import min_support, trailing
 from fleetlens.operators.ranking import restrict_to_top, top_k
 from fleetlens.plans.tally import (
@@ -143,8 +144,10 @@ def recent_mean_range_by_make(
     tallies: DataFrame, min_year_rows: int = MIN_YEAR_ROWS, years: int = RECENT_YEARS
 ) -> DataFrame:
     """Each make's mean range over the last `years` model years up to the latest supported one."""
-    recent = trailing(roll_up_by_year(tallies, "make", min_year_rows=min_year_rows), "model_year", years)
-    return roll_up(recent, "make").select("make", mean_range()).orderBy(F.desc("mean_range"), "make")
+    by_year = roll_up_by_year(tallies, "make", min_year_rows=min_year_rows)
+    recent = trailing(by_year.select("model_year", "make", "range_sum", "range_count"), "model_year", years)
+    by_make = sum_by(recent, ["make"], "range_sum", "range_count")
+    return by_make.select("make", mean_range()).orderBy(F.desc("mean_range"), "make")
 
 
 def eligible_share_by_year(tallies: DataFrame, min_year_rows: int = MIN_YEAR_ROWS) -> DataFrame:

@@ -8,7 +8,7 @@ from fleetlens.functions.vehicles import is_battery
 from fleetlens.operators.aggregates import count_by, rollup_level
 from fleetlens.operators.components import links_by_shared_key, with_component
 from fleetlens.operators.filters import filled
-from fleetlens.operators.reuse import checkpoint_and_measure, with_column_once
+from fleetlens.operators.reuse import checkpoint_and_measure, with_columns_once
 
 # Distinct-count sketches have 2**14 registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -50,7 +50,8 @@ def approx_distinct_by_area(registrations: DataFrame) -> DataFrame:
         # Hashed first, because a sketch would skip empty text.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
 
-    counties = registrations.groupBy(*areas).agg(
+    # With this many sketches Spark sorts each task's rows, which is quickest with the more varied key first.
+    counties = registrations.groupBy("county", "state").agg(
         F.count("vehicle_id").alias("id_rows"), *(sketch(column).alias(name) for name, column in estimated.items())
     )
     levels = counties.rollup(*areas).agg(
@@ -77,7 +78,7 @@ def tract_adoption_rate(registrations: DataFrame, tracts: DataFrame) -> DataFram
 def with_coordinates(df: DataFrame) -> DataFrame:
     """Add `lon` and `lat` from `vehicle_location`; both are null unless it is a valid point."""
     point = F.col("_point")
-    parsed = with_column_once(df, "_point", parse_point(F.col("vehicle_location")))
+    parsed = with_columns_once(df, {"_point": parse_point(F.col("vehicle_location"))})
     return parsed.withColumns({axis: F.when(on_globe(point), point[axis]) for axis in ("lon", "lat")}).drop("_point")
 
 

@@ -18,7 +18,7 @@ def make_share_growth(tallies: DataFrame, min_year_rows: int = MIN_YEAR_ROWS) ->
     A make absent from a supported year had 0 vehicles then. After an unsupported year there is nothing to
     compare with, and `previous_vehicles` is null.
     """
-    volumes = _yearly_volumes(tallies, ("state", "make"), min_year_rows)
+    volumes = checkpoint(_yearly_volumes(tallies, ("state", "make"), min_year_rows))
     year = F.col("model_year").cast("bigint")
     market = F.sum("vehicles").over(Window.partitionBy("state", "model_year"))
     year_before = F.sum("vehicles").over(Window.partitionBy("state", "make").orderBy(year).rangeBetween(-1, -1))
@@ -36,7 +36,7 @@ def county_adoption_curve(tallies: DataFrame, min_year_rows: int = MIN_YEAR_ROWS
     """Each county's vehicles and their running total in every supported year, without gaps."""
     county = Window.partitionBy(*COUNTY)
     return (
-        _county_series(_yearly_volumes(tallies, COUNTY, min_year_rows))
+        _county_series(checkpoint(_yearly_volumes(tallies, COUNTY, min_year_rows)))
         .withColumn("cumulative", F.sum("vehicles").over(county.orderBy("model_year")))
         .withColumn("cumulative_share", F.col("cumulative") / F.sum("vehicles").over(county))
     )
@@ -65,13 +65,11 @@ def county_volume_forecast(
 
 
 def _yearly_volumes(tallies: DataFrame, keys: tuple[str, ...], min_year_rows: int) -> DataFrame:
-    """Vehicles per supported year and group, kept because the list of years is taken from them as well."""
-    by_year = roll_up_by_year(tallies, *keys, min_year_rows=min_year_rows)
-    return checkpoint(by_year.select("model_year", *keys, "vehicles"))
+    return roll_up_by_year(tallies, *keys, min_year_rows=min_year_rows).select("model_year", *keys, "vehicles")
 
 
 def _years_of(volumes: DataFrame) -> Column:
-    """The distinct model years as one array."""
+    """The distinct model years as one array. `volumes` is checkpointed, so this scans no registration."""
     return volumes.agg(F.collect_set("model_year")).scalar()
 
 

@@ -7,15 +7,17 @@ rarer its own value is.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.rows import fingerprint
 from fleetlens.functions.vehicles import known
-from fleetlens.operators.aggregates import count_by
+from fleetlens.operators.aggregates import count_by, sum_by
 from fleetlens.operators.filters import exclude, filled
 from fleetlens.operators.joins import Lookup
+from fleetlens.operators.reuse import checkpoint
 from fleetlens.quality.quarantine import passes_all
 
 _PAIR = ["relation_no", "context", "value"]
@@ -44,12 +46,15 @@ class Relation:
         return f"{'/'.join(self.context)} %s has {'/'.join(self.subject)} {amount}, usually {amount}"
 
 
-RELATIONS = (
+# Relations are grouped by what they describe. The columns of one group have few combinations.
+VEHICLE_RELATIONS = (
     Relation(("vin_prefix",), ("make", "model", "model_year")),
     Relation(("make", "model"), ("ev_type",)),
     Relation(("make", "model", "ev_type"), ("electric_range",), by_magnitude=True),
     Relation(("make", "model"), ("base_msrp",), by_magnitude=True),
     Relation(("electric_range",), ("cafv_eligibility",)),
+)
+ADDRESS_RELATIONS = (
     Relation(("state", "city"), ("county",)),
     Relation(("postal_code",), ("state", "county")),
     Relation(("census_tract",), ("state", "county")),
@@ -57,33 +62,33 @@ RELATIONS = (
 
 
 def unusual_registrations(
-    registrations: DataFrame, relations: Sequence[Relation] = RELATIONS, min_odds: float = 10.0
+    registrations: DataFrame,
+    groups: Sequence[Sequence[Relation]] = (VEHICLE_RELATIONS, ADDRESS_RELATIONS),
+    min_odds: float = 10.0,
 ) -> DataFrame:
     """Every distinct row that passes the checks but has a finding, with its `score` and `findings` in words.
 
     A finding is a value at least `min_odds` times rarer than the usual one of its context. It adds the base-2
     logarithm of those odds to the score. Being rare is not enough: a context seen once has no finding.
+
+    Findings are worked out per distinct combination of a group's columns, and then looked up for the rows.
     """
-    row = ["vehicle_id", "vin_prefix", "fingerprint"]
-    described = (F.struct(_joined(r.context).alias("context"), r.value().alias("value")) for r in relations)
-    pairs = (
-        registrations.where(passes_all())
-        .withColumn("fingerprint", fingerprint(registrations.columns))
-        .select(*row, F.posexplode(F.array(*described)).alias("relation_no", "pair"))
-        .select(*row, "relation_no", "pair.*")
+    sound = registrations.where(passes_all())
+    column_sets = [sorted({name for r in group for name in (*r.context, *r.subject)}) for group in groups]
+    columns = sorted(set().union(*column_sets))
+    combinations = checkpoint(sound.groupingSets(column_sets, *columns).agg(F.count("*").alias("n_rows")))
+    found = _findings(
+        combinations.withColumn("combination", fingerprint(columns)), list(chain(*groups)), min_odds
     )
-    pairs = filled(pairs, "context", "value")
-    flagged = Lookup(_rare_pairs(pairs, relations, min_odds), _PAIR).join(pairs)
 
-    # A row has at most one finding per relation, and sorting them fixes the order of the sum.
-    strongest_first = F.sort_array(F.collect_list(F.struct("bits", "finding")), asc=False)
+    keys = (fingerprint([name if name in kept else F.lit(None) for name in columns]) for kept in column_sets)
+    flagged = Lookup(found, ["combination"]).join(sound.withColumn("combination", F.explode(F.array(*keys))))
     return (
-        count_by(flagged, [*row, "bits", "finding"], "copies")
-        .groupBy(*row, "copies")
-        .agg(strongest_first.alias("found"))
+        count_by(flagged, [*registrations.columns, "found"], "copies")
+        .groupBy(*registrations.columns, "copies")
+        .agg(F.sort_array(F.flatten(F.collect_list("found")), asc=False).alias("found"))
         .select(
-            "vehicle_id",
-            "vin_prefix",
+            *registrations.columns,
             "copies",
             F.aggregate("found.bits", F.lit(0.0), lambda total, bits: total + bits).alias("score"),
             F.array_join("found.finding", "; ").alias("findings"),
@@ -91,8 +96,22 @@ def unusual_registrations(
     )
 
 
+def _findings(combinations: DataFrame, relations: Sequence[Relation], min_odds: float) -> DataFrame:
+    """The combinations that have any, with their findings in `found`: at most one per relation."""
+    described = (F.struct(_joined(r.context).alias("context"), r.value().alias("value")) for r in relations)
+    numbered = F.posexplode(F.array(*described)).alias("relation_no", "pair")
+    pairs = combinations.select("combination", "n_rows", numbered).select("*", "pair.*")
+    pairs = filled(pairs, "context", "value")
+    return (
+        Lookup(_rare_pairs(pairs, relations, min_odds), _PAIR)
+        .join(pairs)
+        .groupBy("combination")
+        .agg(F.sort_array(F.collect_set(F.struct("bits", "finding"))).alias("found"))
+    )
+
+
 def _rare_pairs(pairs: DataFrame, relations: Sequence[Relation], min_odds: float) -> DataFrame:
-    counts = count_by(pairs, _PAIR, "n_rows")
+    counts = sum_by(pairs, _PAIR, "n_rows")
     usual = counts.groupBy("relation_no", "context").agg(F.max(F.struct("n_rows", "value")).alias("usual"))
     odds = F.col("usual.n_rows") / F.col("n_rows")
     rare = counts.join(usual, ["relation_no", "context"]).where(odds >= min_odds)

@@ -1,13 +1,12 @@
 """Validation rules proposed from the data, in the layout of the stewards' rule table.
 
-Rules describe the bulk of each column, so that the dirt already in it doesn't widen them. Each proposal is then
-tried on the whole table, and its required share is set just below what the table achieves.
+Rules describe the bulk of each column, so that the dirt already in it doesn't widen them. The required share is
+then set a little below the share that meets the rule today. Everything comes from one histogram per column.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import sum_by, value_counts
@@ -15,10 +14,10 @@ from fleetlens.operators.filters import filled
 from fleetlens.operators.ranking import top_k_per_group
 from fleetlens.operators.reuse import checkpoint
 from fleetlens.quality.checks import Between, InSet, Length, NotNull, Pattern
-from fleetlens.quality.rules import evaluate_rules
 from fleetlens.schema import CHECK_RULES, INTEGER_COLUMNS, REGISTRY_COLUMNS, TEXT_COLUMNS
+from fleetlens.session import run_together
 
-# Bounds leave out this share of the values at either end, and numbers then get this part of their span as room.
+# Bounds leave out this share of the values at either end. Those of numbers then get part of their span as room.
 TAIL_SHARE = 0.005
 HEADROOM = 0.1
 
@@ -34,66 +33,98 @@ REQUIRED_SHARES = (1.0, 0.9999, 0.999, 0.995, 0.99, 0.98, 0.95, 0.9, 0.8, 0.7, 0
 FAILURE_SLACK = 1.5
 
 _KINDS = (NotNull.kind, Length.kind, Between.kind, InSet.kind, Pattern.kind)
-_SKETCH_ACCURACY = 2000
+
+# Numbers are binned by this many leading bits: years stay exact, and even ids fill only some thousand bins.
+_BIN_BITS = 12
+
+# From a text to the regular expression of its shape. Punctuation is escaped; each word is reduced to a mark for
+# its kind (a: any Latin letters, A: capitals and digits, 0: digits), and each mark is spelt out as a class.
+_WORD = "[A-Za-z0-9À-ɏ]"
+_SHAPE_STEPS = (
+    (r"[\\^$.|?*+()\[\]{}]", r"\\$0"),
+    (rf"(?<!{_WORD})[A-Z0-9]*+{_WORD}++", "a"),
+    (rf"(?<!{_WORD})[0-9]*+[A-Z][A-Z0-9]*+", "A"),
+    (r"[0-9]++", "[0-9]+"),
+    (r"A", "[A-Z0-9]+"),
+    (r"a", f"{_WORD}+"),
+)
 
 
 def suggest_rules(registrations: DataFrame) -> DataFrame:
-    """Rules that the registry passes today, with the counts they rest on. `evaluate_rules` can run them as is.
+    """Rules that the registry passes today, ready for `evaluate_rules`; at least `passing_share` meets each.
 
     A rule's id depends only on its column and kind, so proposals from two editions can be compared.
     """
-    values = checkpoint(filled(value_counts(registrations, TEXT_COLUMNS), "value"))
-    parts = [_presence_and_bounds(registrations), _value_sets(values), _patterns(values)]
-    rule_id = 10 * F.array_position(F.lit(list(REGISTRY_COLUMNS)), F.col("column_name")) + F.array_position(
-        F.lit(list(_KINDS)), F.col("rule_kind")
-    )
-    proposals = checkpoint(
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).withColumns(
-            {"rule_id": rule_id, "mostly": F.lit(1.0)}
-        )
+    histograms = (value_counts(registrations, TEXT_COLUMNS), _number_bins(registrations))
+    texts, numbers = run_together(registrations.sparkSession, [partial(checkpoint, df) for df in histograms])
+    lengths = sum_by(texts, ["column_name", F.length("value").alias("low")], "n_rows").withColumn("high", F.col("low"))
+    bins = numbers.unionByName(lengths)
+    values = filled(texts, "value")
+
+    parts = [_presence(bins), _bounds(filled(bins, "low")), _value_sets(values), _patterns(values)]
+    proposals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    column_no = F.array_position(F.lit(list(REGISTRY_COLUMNS)), F.col("column_name"))
+    kind_no = F.array_position(F.lit(list(_KINDS)), F.col("rule_kind"))
+    tolerated = 1 - FAILURE_SLACK * (1 - F.col("passing_share"))
+    strictest = F.coalesce(*(F.when(tolerated >= share, share) for share in REQUIRED_SHARES))
+    rules = proposals.withColumns({"rule_id": 10 * column_no + kind_no, "mostly": strictest})
+    return rules.where(tolerated >= min(REQUIRED_SHARES)).select(*CHECK_RULES.names, "passing_share")
+
+
+def _number_bins(registrations: DataFrame) -> DataFrame:
+    """Per integer column and bin: its rows and their `low` and `high` value, which are null for nulls."""
+    value = F.col("value")
+    dropped_bits = F.greatest(F.floor(F.log2(F.abs(value.cast("double")))) + 1 - _BIN_BITS, F.lit(0)).cast("int")
+    return (
+        registrations.unpivot([], list(INTEGER_COLUMNS), "column_name", "value")
+        .withColumn("dropped_bits", dropped_bits)
+        .groupBy("column_name", "dropped_bits", F.call_function("shiftright", value, F.col("dropped_bits")))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n_rows"))
+        .select("column_name", "low", "high", "n_rows")
     )
 
-    tolerated = 1 - FAILURE_SLACK * F.try_divide("unexpected", "evaluated")
-    strictest = F.coalesce(*(F.when(tolerated >= share, share) for share in REQUIRED_SHARES))
-    tried = proposals.join(evaluate_rules(registrations, proposals), "rule_id").withColumn("mostly", strictest)
-    return filled(tried, "mostly").select(*CHECK_RULES.names, "evaluated", "unexpected")
 
+def _presence(bins: DataFrame) -> DataFrame:
+    present = F.sum(F.when(F.isnotnull("low"), F.col("n_rows")).otherwise(0))
+    shares = bins.groupBy("column_name").agg((present / F.sum("n_rows")).alias("passing_share"))
+    return shares.withColumn("rule_kind", F.lit(NotNull.kind))
 
-def _presence_and_bounds(registrations: DataFrame) -> DataFrame:
-    """A not_null rule for every column, bounds for every number and lengths for every text."""
-    measured = {name: F.col(name) for name in INTEGER_COLUMNS} | {name: F.length(name) for name in TEXT_COLUMNS}
-    ends = [TAIL_SHARE, 1 - TAIL_SHARE]
-    bulks = registrations.agg(
-        *(F.percentile_approx(value.cast("double"), ends, _SKETCH_ACCURACY).alias(name) for name, value in measured.items())
-    ).unpivot([], list(measured), "column_name", "bulk")
 
-    low, high = F.col("bulk")[0], F.col("bulk")[1]
+def _bounds(bins: DataFrame) -> DataFrame:
+    """Bounds on each number and on the length of each text, around the bins that aren't wholly in a tail."""
+    column = Window.partitionBy("column_name")
+    rows, up_to, total = F.col("n_rows"), F.col("up_to"), F.col("total")
+    bulks = (
+        bins.withColumns({"up_to": F.sum(rows).over(column.orderBy("low")), "total": F.sum(rows).over(column)})
+        .where((up_to > TAIL_SHARE * total) & (up_to - rows < (1 - TAIL_SHARE) * total))
+        .groupBy("column_name")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), (F.sum(rows) / F.max(total)).alias("passing_share"))
+    )
+    low, high = F.col("low").cast("double"), F.col("high").cast("double")
     is_number = F.col("column_name").isin(*INTEGER_COLUMNS)
     room = F.when(is_number, F.ceil(HEADROOM * (high - low))).otherwise(0)
     # The room never takes a positive column below 1, or a non-negative one below 0.
-    floor = F.when(low >= 0, F.least(low, F.lit(1.0)))
-    kind = F.explode(F.array(F.lit(NotNull.kind), F.when(is_number, Between.kind).otherwise(Length.kind)))
-    bounded = F.col("rule_kind") != NotNull.kind
-    return bulks.withColumn("rule_kind", kind).select(
+    least_allowed = F.when(low >= 0, F.least(low, F.lit(1.0)))
+    return bulks.select(
         "column_name",
-        "rule_kind",
-        F.when(bounded, F.greatest(low - room, floor)).alias("min_value"),
-        F.when(bounded, high + room).alias("max_value"),
+        "passing_share",
+        F.when(is_number, Between.kind).otherwise(Length.kind).alias("rule_kind"),
+        F.greatest(low - room, least_allowed).alias("min_value"),
+        (high + room).alias("max_value"),
     )
 
 
 def _value_sets(values: DataFrame) -> DataFrame:
-    return _covering_alternatives(values, MAX_VALUES).select(
-        "column_name", F.lit(InSet.kind).alias("rule_kind"), F.col("alternatives").alias("allowed_values")
-    )
+    sets = _covering_alternatives(values, MAX_VALUES).withColumnRenamed("alternatives", "allowed_values")
+    return sets.withColumn("rule_kind", F.lit(InSet.kind))
 
 
 def _patterns(values: DataFrame) -> DataFrame:
-    shapes = sum_by(values, ["column_name", _shape(F.col("value")).alias("value")], "n_rows")
+    shape = reduce(lambda text, step: F.regexp_replace(text, *step), _SHAPE_STEPS, F.col("value"))
+    shapes = sum_by(values, ["column_name", shape.alias("value")], "n_rows")
     regex = F.concat(F.lit("^(?:"), F.array_join("alternatives", "|"), F.lit(")$"))
-    return _covering_alternatives(shapes, MAX_SHAPES).select(
-        "column_name", F.lit(Pattern.kind).alias("rule_kind"), regex.alias("regex_text")
-    )
+    patterns = _covering_alternatives(shapes, MAX_SHAPES).withColumn("regex_text", regex).drop("alternatives")
+    return patterns.withColumn("rule_kind", F.lit(Pattern.kind))
 
 
 def _covering_alternatives(counts: DataFrame, at_most: int) -> DataFrame:
@@ -101,20 +132,12 @@ def _covering_alternatives(counts: DataFrame, at_most: int) -> DataFrame:
     totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("total"))
     commonest = top_k_per_group(counts, ["column_name"], [F.desc("n_rows"), "value"], at_most)
     return (
-        commonest.join(totals, "column_name")
+        commonest.join(F.broadcast(totals), "column_name")
         .where(F.col("n_rows") >= MIN_ALTERNATIVE_SHARE * F.col("total"))
-        .groupBy("column_name", "total")
-        .agg(F.sort_array(F.collect_list("value")).alias("alternatives"), F.sum("n_rows").alias("covered"))
-        .where(F.col("covered") >= MIN_COVERAGE * F.col("total"))
-    )
-
-
-def _shape(text: Column) -> Column:
-    """A regular expression for texts that look like this one: the same punctuation between words of its kind."""
-    steps: Sequence[tuple[str, str]] = (
-        (r"[^A-Za-z0-9 ]", r"\\$0"),
-        (r"(?<![A-Za-z0-9])[A-Z0-9]*+[a-z][A-Za-z0-9]*+", "w"),
-        (r"[A-Z0-9]++", "[A-Z0-9]+"),
-        (r"w", "[A-Za-z0-9]+"),
+        .groupBy("column_name")
+        .agg(
+            F.sort_array(F.collect_list("value")).alias("alternatives"),
+            (F.sum("n_rows") / F.max("total")).alias("passing_share"),
+        )
+        .where(F.col("passing_share") >= MIN_COVERAGE)
     )
-    return reduce(lambda shaped, step: F.regexp_replace(shaped, *step), steps, text)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetlens.extracts.parsing import loaded_rows, parse_lines, rejected_lines
-from fleetlens.operators.reuse import cached
 from fleetlens.schema import REGISTRY
 from fleetlens.session import run_together
 from fleetlens.sources.batch_tables import BatchTable
@@ -35,12 +34,12 @@ class ExtractLoadStream(StreamingJob):
         return scan_lines(reader, self.landing_dir)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        with cached(parse_lines(number_lines(rows))) as parsed:
-            writes = [
-                partial(self.loaded.write, batch_no, loaded_rows(parsed)),
-                partial(self.rejected.write, batch_no, rejected_lines(parsed)),
-            ]
-            run_together(rows.sparkSession, writes)
+        parsed = parse_lines(number_lines(rows))
+        writes = [
+            partial(self.loaded.write, batch_no, loaded_rows(parsed)),
+            partial(self.rejected.write, batch_no, rejected_lines(parsed)),
+        ]
+        run_together(rows.sparkSession, writes)
 
     def result(self) -> DataFrame:
         """Per file with data lines: its rows in either table, and the sum of its ranges as a control total."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import month_start
 from fleetlens.operators.aggregates import count_by, sum_by, value_counts
-from fleetlens.operators.reuse import checkpoint
+from fleetlens.operators.reuse import checkpoint, checkpoint_and_measure
 from fleetlens.updates.feed import is_removal
 
 WATCHED_COLUMNS = ("state", "make", "model", "ev_type", "cafv_eligibility")
@@ -27,12 +27,14 @@ def monthly_value_drift(
     totals = monthly.groupBy(*series).agg(F.sum("n_rows").alias("n_updates"))
 
     # The columns have few combinations, so counting those first spares unpivoting every row.
-    combinations = count_by(registrations, columns, "registry_rows")
+    combinations, registry = checkpoint_and_measure(
+        count_by(registrations, columns, "registry_rows"), n_rows=F.sum("registry_rows")
+    )
     cells = combinations.unpivot(["registry_rows"], list(columns), "column_name", "value")
     cell = F.struct("column_name", "value")
     baseline = sum_by(cells, [cell.alias("cell")], "registry_rows")
 
-    registry_share = F.try_divide(F.zeroifnull("registry_rows"), registrations.agg(F.count("*")).scalar())
+    registry_share = F.zeroifnull("registry_rows") / F.lit(registry["n_rows"])
     excess = F.col("n_rows") / F.col("n_updates") - registry_share
     distance = F.sum(F.when(F.col("excess") < 0, 0.0).otherwise(F.col("excess")))
     return (

@@ -17,7 +17,6 @@ def merge_registry_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     registry.start_from(tables.registrations(spark, data_dir))
     for batch in feed.arrival_batches(tables.registry_updates(spark, data_dir), BACKLOG_BATCHES):
         registry.merge(batch)
-    registry.compact()
     return registry.read()
 
 
