@@ -12,7 +12,7 @@ from fleetlens.operators.reuse import checkpoint
 from fleetlens.plans import analytics
 from fleetlens.plans.tally import MIN_YEAR_ROWS, roll_up, tally
 from fleetlens.schema import PROJECTED_COLUMNS, REGISTRY
-from fleetlens.session import scratch_folder
+from fleetlens.sources.folders import staging_folder
 from fleetlens.sources.registry_csv import read_registry
 from fleetlens.sources.results import read_result, store
 
@@ -43,7 +43,8 @@ def standard_outputs(min_year_rows: int = MIN_YEAR_ROWS) -> list[Output]:
     """The job's twelve outputs. Their sources are the `projected` rows, their `tallies` and the `summary`."""
 
     def by_year(analysis: Callable[..., DataFrame], measure: str, folder_per: str | None = None) -> Output:
-        return Output(analysis.__name__, "summary", partial(analysis, min_year_rows=min_year_rows), measure, folder_per)
+        build = partial(analysis, min_year_rows=min_year_rows)
+        return Output(analysis.__name__, "summary", build, measure, folder_per)
 
     def all_years(analysis: Callable[..., DataFrame], source: str, measure: str) -> Output:
         return Output(analysis.__name__, source, analysis, measure)
@@ -80,22 +81,22 @@ def run_analytics(
     and earlier results stay as they were.
     """
     outputs = standard_outputs(min_year_rows) if outputs is None else outputs
-    staging = scratch_folder(spark, "projected")
-    try:
-        registry = read_registry(spark, input_path, multiline=multiline)
-        projected = store(analytics.project(registry), staging)
-    except Exception as error:
-        raise JobAborted(f"Can't read the registry at {input_path}: {error}", outputs) from error
-    logger.info("Source schema: %s", registry.schema.simpleString())
-    logger.info("Projected schema: %s", projected.schema.simpleString())
-
-    tallies = tally(projected, zero_as_null=zero_as_null)
-    summary = checkpoint(roll_up(tallies, *SUMMARY_KEYS))
-    rows = analytics.year_filter_summary(summary, min_year_rows).first()
-    logger.info("%d rows, of which %d in the %d supported years", rows.n_rows, rows.supported_rows, rows.supported_years)
-
-    sources = {"projected": projected, "tallies": tallies, "summary": summary}
-    return write_outputs(spark, outputs, sources.__getitem__, output_dir)
+    with staging_folder(spark) as staging:
+        try:
+            registry = read_registry(spark, input_path, multiline=multiline)
+            projected = store(analytics.project(registry), f"{staging}/projected")
+        except Exception as error:
+            raise JobAborted(f"Can't read the registry at {input_path}: {error}", outputs) from error
+        logger.info("Source schema: %s", registry.schema.simpleString())
+        logger.info("Projected schema: %s", projected.schema.simpleString())
+
+        tallies = tally(projected, zero_as_null=zero_as_null)
+        summary = checkpoint(roll_up(tallies, *SUMMARY_KEYS))
+        counts = analytics.year_filter_summary(summary, min_year_rows).first()
+        logger.info("%d rows before the year filter, %d after it", counts.n_rows, counts.supported_rows)
+
+        sources = {"projected": projected, "tallies": tallies, "summary": summary}
+        return write_outputs(spark, outputs, sources.get, output_dir)
 
 
 def stored_result(spark: SparkSession, result_dir: str, name: str) -> DataFrame | None:

@@ -85,7 +85,7 @@ def write_outputs(
         except Exception as error:
             logger.error("%s failed: %s", output.name, error)
             outcome = Outcome(output.name, FAILED, error=f"{type(error).__name__}: {error}")
-        return replace(outcome, seconds=time.monotonic() - started)
+        return replace(outcome, seconds=round(time.monotonic() - started, 3))
 
     outcomes = run_together(spark, [partial(attempt, output) for output in outputs])
     write_text(spark, f"{output_dir}/{STATUS_FILE}", "".join(f"{json.dumps(asdict(o))}\n" for o in outcomes))
@@ -104,5 +104,6 @@ def _write(output: Output, source: DataFrame | None, output_dir: str, without_ro
 
     written = Observation()
     measures = F.count("*").alias("n_rows"), F.sum(output.measure).cast("double").alias("control_total")
-    write_result(output.build(source).observe(written, *measures), f"{output_dir}/{output.name}", output.folder_per)
+    result = output.build(source).observe(written, *measures)
+    write_result(result, f"{output_dir}/{output.name}", output.folder_per)
     return Outcome(output.name, WRITTEN if written.get["n_rows"] else without_rows, **written.get)

@@ -10,6 +10,7 @@ from fleetlens.jobs.analytics import run_analytics, standard_outputs, stored_res
 from fleetlens.jobs.charts import run_charts
 from fleetlens.jobs.outputs import FAILED, WRITTEN, Outcome, unchanged, write_outputs
 from fleetlens.jobs.validation import run_validation
+from fleetlens.quality.checks import Check
 from fleetlens.sources.tables import literal_table
 
 STAGE_COLUMNS = "stage_no int, stage string, n_outputs int, n_rows bigint, n_failed int"
@@ -27,7 +28,13 @@ class Stage:
 
 
 def run_refresh(
-    spark: SparkSession, input_path: str, output_dir: str, export_dir: str | None = None, *, multiline: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    export_dir: str | None = None,
+    suite: Sequence[Check] | None = None,
+    *,
+    multiline: bool = False,
 ) -> list[Stage]:
     """Run the four stages into the subfolders `validation`, `results`, `export` and `charts` of `output_dir`.
 
@@ -35,7 +42,7 @@ def run_refresh(
     remove rows. A stage that can't run raises `JobAborted`.
     """
     result_dir, export_dir = f"{output_dir}/results", export_dir or f"{output_dir}/export"
-    validation = run_validation(spark, input_path, f"{output_dir}/validation", multiline=multiline)
+    validation = run_validation(spark, input_path, f"{output_dir}/validation", suite, multiline=multiline)
     return [
         Stage(1, "validate", validation.n_checks, validation.n_rows, len(validation.failed_checks)),
         _stage(2, "analyse", run_analytics(spark, input_path, result_dir, multiline=multiline)),

@@ -7,7 +7,7 @@ Throughout, a link points from a `node` to a lesser `parent`.
 """
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.reuse import checkpoint
+from fleetlens.sources.folders import staging_folder
+from fleetlens.sources.results import store
 
 # Arrow batches that a task contracts at a time; this bounds its memory whatever the partition's size.
 _BATCHES_PER_CONTRACTION = 200
@@ -43,11 +45,14 @@ def links_by_shared_key(items: DataFrame, node: str, keys: Column) -> DataFrame:
 
 def _star_forest(links: DataFrame) -> DataFrame:
     """One link from every node to the least node of its component, for all but those least nodes."""
-    while True:
-        links = checkpoint(_contract_in_tasks(_pointing_down(links)))
-        if _is_star_forest(links):
-            return links
-        links = _small_star(checkpoint(_pointing_down(_large_star(links))))
+    with staging_folder(links.sparkSession) as staging:
+        for pass_no in count():
+            links = checkpoint(_contract_in_tasks(_pointing_down(links)))
+            if _is_star_forest(links):
+                return links
+            # A table rather than a checkpoint, which would keep Spark's size estimate. Every join multiplies that
+            # number, and after ten passes it has so many digits that planning takes minutes.
+            links = _small_star(store(_pointing_down(_large_star(links)), f"{staging}/pass-{pass_no}"))
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from fleetlens.operators.aggregates import count_by
-from fleetlens.operators.reuse import checkpoint_and_measure
+from fleetlens.operators.reuse import checkpoint, checkpoint_and_measure
+from fleetlens.operators.sketches import frequent_values
 
 BROADCAST_BYTES_SETTING = "spark.fleetlens.lookup.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.fleetlens.lookup.hotKeyRows"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
-DEFAULT_HOT_KEY_ROWS = 2_000_000
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 
-_MAX_HOT_KEYS = 10_000
-_ROW_OVERHEAD_BYTES = 24
+# Only keys with this share of the rows are salted, which bounds their number at 20,000. Milder skew is left to
+# adaptive execution.
+_HOT_KEY_SHARE = 1e-4
 
 
 class Lookup:
@@ -23,46 +24,47 @@ class Lookup:
 
     Spark can't estimate the size of an aggregate, so by itself it would shuffle the large side first. Here a
     lookup within the broadcast limit is broadcast, and the large side stays where it is. A larger one is
-    joined by shuffle, except for the large side's hot keys: their few lookup rows are broadcast, so that no
-    task receives a hot key whole. Both ways give the same rows.
+    joined by shuffle, with the large side's hot keys salted so that no task receives one of them whole. Both
+    ways give the same rows.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         settings = table.sparkSession.conf
-        row_bytes = _row_bytes(table.schema)
+        broadcast_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.keys = list(keys)
-        self.table, size = checkpoint_and_measure(table, total=F.sum(row_bytes), widest=F.max(row_bytes))
-        self._total_bytes = size["total"] or 0
-        self._widest_row = size["widest"]
-        self._broadcast_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.table, size = checkpoint_and_measure(table, bytes=F.sum(_row_bytes(table.schema)))
+        self.fits_broadcast = (size["bytes"] or 0) <= broadcast_bytes
         self._hot_key_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the lookup; `how` is 'inner', 'left', 'left_semi' or 'left_anti'."""
-        if self._total_bytes <= self._broadcast_bytes:
+        if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        return self._salted_join(rows, how)
 
-        hot_hashes = self._hot_hashes(rows)
-        if not hot_hashes:
-            return rows.join(self.table.hint("merge"), self.keys, how)
-        is_hot = self._key_hash().isin(hot_hashes)
-        hot = rows.where(is_hot).join(F.broadcast(self.table.where(is_hot)), self.keys, how)
-        rest = rows.where(~is_hot).join(self.table.hint("merge"), self.keys, how)
-        return hot.unionByName(rest)
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Deal each hot key's rows over as many salts as their number calls for, and copy its lookup row to each.
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*(F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys))
+        The salt comes from the partition that a row is read in. That separates even identical rows, and a task
+        that is run again salts its rows the same way.
+        """
+        key_hash = F.xxhash64(*(F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys))
+        frequent = frequent_values(rows, key_hash, _HOT_KEY_SHARE)
+        salts_needed = F.ceil(F.col("n_rows") / self._hot_key_rows)
+        hot_keys = checkpoint(frequent.select(F.col("value").alias("_hash"), salts_needed.alias("_salts")))
 
-    def _hot_hashes(self, rows: DataFrame) -> list[int]:
-        """Hashes of the hottest keys in `rows`: no more than are sure to fit the broadcast limit."""
-        room = min(_MAX_HOT_KEYS, self._broadcast_bytes // self._widest_row)
-        counts = count_by(rows, [self._key_hash().alias("key_hash")], "n_rows")
-        hottest = counts.where(F.col("n_rows") >= self._hot_key_rows).orderBy(F.desc("n_rows")).take(room)
-        return [row.key_hash for row in hottest]
+        def with_salt(df: DataFrame, salt: Column) -> DataFrame:
+            marked = df.join(F.broadcast(hot_keys), key_hash == F.col("_hash"), "left")
+            return marked.select(*df.columns, salt.alias("_salt"))
+
+        salts = F.coalesce("_salts", F.lit(1))
+        salted = with_salt(rows, F.pmod(F.spark_partition_id(), salts))
+        copies = with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(schema: StructType) -> Column:
-    """Roughly what a row takes in a broadcast hash table."""
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema)).cast("bigint")
+    """Roughly what a row takes in a broadcast hash table: an entry, a slot per column, and any text."""
+    fixed = F.lit(24 + 8 * len(schema)).cast("bigint")
     variable = (field.name for field in schema if not isinstance(field.dataType, NumericType))
-    return sum((F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable), fixed)
+    return sum((F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in variable), fixed)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The frequent-items sketch is off by at most this many rows per row seen and item tracked.
@@ -13,28 +13,35 @@ _ERROR_FACTOR = 3.5
 _MERGE_GROUPS = 256
 
 
-def frequent_combinations(df: DataFrame, keys: Sequence[str], share: float, out: str) -> DataFrame:
-    """The combinations of `keys` that hold at least `share` of the rows, with their estimated row count.
+def frequent_values(df: DataFrame, value: Column, share: float) -> DataFrame:
+    """Each `value` that holds at least `share` of the rows, with its estimated `n_rows`. It must not be null.
 
     None of them is missed, none with less than half that share is reported, and an estimate is off by less
-    than a quarter of it. It takes one pass, and what is shuffled doesn't grow with the number of combinations.
+    than a quarter of it. So the result has at most 2 / `share` rows. It takes one pass, and what is shuffled
+    doesn't grow with the number of values.
     """
     tolerance = share / 4
     tracked = F.lit(math.ceil(_ERROR_FACTOR / tolerance))
     most_reported = F.lit(math.ceil(2 / share))
 
-    item = F.to_json(F.struct(*keys))
-    partial = df.groupBy(F.spark_partition_id().bitwiseAND(_MERGE_GROUPS - 1)).agg(
-        F.count("*").alias("n_rows"), F.call_function("approx_top_k_accumulate", item, tracked).alias("sketch")
+    sketches = df.groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS)).agg(
+        F.count("*").alias("total"), F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch")
     )
-    merged = partial.agg(
-        F.sum("n_rows").alias("n_rows"),
+    # Without a grouping key, a task that has no rows would emit a sketch of no type, which Spark can't merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("total").alias("total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
-        merged.select("n_rows", F.inline(candidates))
-        .where(F.col("count") >= (share - tolerance) * F.col("n_rows"))
-        .select(F.from_json("item", df.select(*keys).schema).alias("item"), F.col("count").alias(out))
-        .select("item.*", out)
+        merged.select("total", F.inline(candidates).alias("value", "n_rows"))
+        .where(F.col("n_rows") >= (share - tolerance) * F.col("total"))
+        .drop("total")
     )
+
+
+def frequent_combinations(df: DataFrame, keys: Sequence[str], share: float, out: str) -> DataFrame:
+    """`frequent_values` for the combinations of several columns, with the estimated row count named `out`."""
+    found = frequent_values(df, F.to_json(F.struct(*keys)), share)
+    unpacked = found.withColumn("value", F.from_json("value", df.select(*keys).schema))
+    return unpacked.select("value.*", F.col("n_rows").alias(out))

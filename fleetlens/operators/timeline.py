@@ -18,11 +18,14 @@ def latest_per_key(events: DataFrame, keys: Sequence[str], order: Sequence[str])
 def upsert(
     stored: DataFrame, changes: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """`stored` with `changes` merged in; `resolve` reduces a key's old and new rows to what remains.
+    """`stored`, which has one row per key, with `changes` merged in. `resolve` reduces a key's rows to one.
 
-    Only the rows of changed keys are regrouped. All others pass through as they are.
+    While the changed keys fit a broadcast, only their rows are regrouped and all others pass through. Beyond
+    that, telling them apart would shuffle more than regrouping everything does.
     """
     changed_keys = Lookup(changes.select(key).distinct(), [key])
+    if not changed_keys.fits_broadcast:
+        return resolve(stored.unionByName(changes)).select(*stored.columns)
     contested = changed_keys.join(stored, "left_semi").unionByName(changes)
     return changed_keys.join(stored, "left_anti").unionByName(resolve(contested)).select(*stored.columns)
 

@@ -49,7 +49,9 @@ def priciest_makes_series(
     series = filled(yearly_prices, "make")
     for make, year in excluded:
         series = exclude(series, (F.col("make") == make) & (F.col("model_year") == year))
-    make_means = series.groupBy("make").agg(F.avg("mean_price").alias("make_mean"))
+    # Decimals add up the same in any order, so makes with equal prices tie however the rows are partitioned.
+    make_mean = F.avg(F.col("mean_price").cast("decimal(38, 18)")).cast("double")
+    make_means = series.groupBy("make").agg(make_mean.alias("make_mean"))
     priciest = top_k(make_means, [F.desc("make_mean"), "make"], makes)
     return series.join(F.broadcast(priciest), "make")
 

@@ -31,10 +31,13 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def _profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # A zero count per column gives it a row in the profile even if the table has none.
+    zeros = literal_table(df.sparkSession, [(name, 0) for name in columns], "column_name string, n_rows bigint")
     present = F.isnotnull("value")
     top = F.min(F.when(present, F.struct((-F.col("n_rows")).alias("rank"), "value")))
     return (
         value_counts(df, columns)
+        .unionByName(zeros, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.sum(F.when(present, 0).otherwise(F.col("n_rows"))).alias("n_null"),

@@ -1,14 +1,12 @@
 """Checks kept in a table, so that data stewards can change them without changing code."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from fleetlens.quality.checks import Between, InSet, Length, NotNull, Pattern, RowCheck
 from fleetlens.quality.validation import numbered_results
@@ -18,51 +16,61 @@ from fleetlens.sources.tables import literal_table
 RULES_PER_SCAN = 250
 
 
-def evaluate_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
+def evaluate_rules(df: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN) -> DataFrame:
     """One row per rule with its counts and its `status`: 'passed', 'failed' or 'invalid'.
 
-    A rule that can't be applied is invalid, has null counts and doesn't disturb the others.
+    A rule that can't be applied is invalid, has null counts and doesn't disturb the others. The rules are
+    configuration: they are fetched and compiled into checks, which the executors then run on `df`.
     """
-    scans = list(batched(rules.toLocalIterator(), RULES_PER_SCAN)) or [()]
+    scans = list(batched(_with_clean_arguments(rules).toLocalIterator(), rules_per_scan)) or [()]
     return reduce(DataFrame.unionByName, (_evaluate_together(df, scan) for scan in scans))
 
 
-def rule_check(rule: Row, df: DataFrame) -> RowCheck | None:
-    """The check that a rule describes, or None if it makes no sense for `df`."""
+def _with_clean_arguments(rules: DataFrame) -> DataFrame:
+    """The rules with null for NaN and for an expression that doesn't compile, and with their default share."""
+
+    def number(name: str) -> Column:
+        return F.nanvl(name, F.lit(None))
+
+    # Java has to judge the expression, since Spark will run it and Python's dialect differs.
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "regex_text")
+    return rules.withColumns(
+        {
+            "min_value": number("min_value"),
+            "max_value": number("max_value"),
+            "allowed_values": F.array_compact("allowed_values"),
+            "regex_text": F.when(compiled.isNotNull(), F.col("regex_text")),
+            "mostly": F.coalesce(number("mostly"), F.lit(1.0)),
+        }
+    )
+
+
+def _check_for(rule: Row, schema: StructType) -> RowCheck | None:
+    """The check that a rule describes, or None if it makes no sense for a table of this schema."""
     column = rule.column_name
-    if column not in df.columns:
+    if column not in schema.names:
         return None
-    low, high, mostly = (None if n is None or math.isnan(n) else n for n in (rule.min_value, rule.max_value, rule.mostly))
-    mostly = 1.0 if mostly is None else mostly
     match rule.rule_kind:
         case NotNull.kind:
-            return NotNull(column, mostly=mostly)
+            return NotNull(column, mostly=rule.mostly)
         case Length.kind:
-            return Length(column, low, high, mostly=mostly)
-        case Between.kind if isinstance(df.schema[column].dataType, NumericType):
-            return Between(column, low, high, mostly=mostly)
+            return Length(column, rule.min_value, rule.max_value, mostly=rule.mostly)
+        case Between.kind if isinstance(schema[column].dataType, NumericType):
+            return Between(column, rule.min_value, rule.max_value, mostly=rule.mostly)
         case InSet.kind if rule.allowed_values is not None:
-            return InSet(column, tuple(v for v in rule.allowed_values if v is not None), mostly=mostly)
-        case Pattern.kind if rule.regex_text is not None and _compiles(df.sparkSession, rule.regex_text):
-            return Pattern(column, rule.regex_text, mostly=mostly)
+            return InSet(column, tuple(rule.allowed_values), mostly=rule.mostly)
+        case Pattern.kind if rule.regex_text is not None:
+            return Pattern(column, rule.regex_text, mostly=rule.mostly)
     return None
 
 
 def _evaluate_together(df: DataFrame, rules: Sequence[Row]) -> DataFrame:
-    checks = {rule.rule_id: check for rule in rules if (check := rule_check(rule, df))}
+    checks = {rule.rule_id: check for rule in rules if (check := _check_for(rule, df.schema))}
     positions = {rule_id: no for no, rule_id in enumerate(checks)}
-    numbered = literal_table(
-        df.sparkSession, [(rule.rule_id, positions.get(rule.rule_id)) for rule in rules], "rule_id bigint, check_no int"
-    )
-    results = F.broadcast(numbered_results(df, list(checks.values())))
+    numbers = [(rule.rule_id, positions.get(rule.rule_id)) for rule in rules]
     status = F.when(F.isnull("check_no"), "invalid").when(F.col("success"), "passed").otherwise("failed")
-    return numbered.join(results, "check_no", "left").select("rule_id", status.alias("status"), "evaluated", "unexpected")
-
-
-def _compiles(spark: SparkSession, regex: str) -> bool:
-    """Whether Spark accepts the expression. Python's own dialect differs, so it is tried on a literal."""
-    try:
-        spark.sql("VALUES ('') AS probe(text)").select(F.col("text").rlike(regex)).first()
-    except SparkRuntimeException:
-        return False
-    return True
+    return (
+        literal_table(df.sparkSession, numbers, "rule_id bigint, check_no int")
+        .join(F.broadcast(numbered_results(df, list(checks.values()))), "check_no", "left")
+        .select("rule_id", status.alias("status"), "evaluated", "unexpected")
+    )

@@ -119,9 +119,9 @@ RULE_TABLE_VALIDATION = f"""
 WITH cells AS ({_CELLS}),
 rules AS (
     SELECT rule_id, column_name, rule_kind, allowed_values, regex_text,
-           coalesce(nullif(min_value, 'NaN'::DOUBLE), '-Infinity'::DOUBLE) AS low,
-           coalesce(nullif(max_value, 'NaN'::DOUBLE), 'Infinity'::DOUBLE) AS high,
-           coalesce(nullif(mostly, 'NaN'::DOUBLE), 1) AS mostly,
+           if(NOT isnan(min_value), min_value, '-Infinity'::DOUBLE) AS low,
+           if(NOT isnan(max_value), max_value, 'Infinity'::DOUBLE) AS high,
+           if(NOT isnan(mostly), mostly, 1) AS mostly,
            column_name IN {schema.REGISTRY_COLUMNS} AND CASE rule_kind
                WHEN 'between' THEN column_name IN {schema.INTEGER_COLUMNS}
                WHEN 'in_set' THEN allowed_values IS NOT NULL

@@ -1,8 +1,13 @@
 """Small operations on whichever file system Spark reads and writes: local disk, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from fleetlens.session import scratch_folder
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` for `path`, under the session's configuration."""
@@ -32,3 +37,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
+
+
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, uniquely named folder for the length of a block, and remove it afterwards."""
+    folder = scratch_folder(spark, "staging")
+    file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

@@ -49,6 +49,6 @@ def read_registry(spark: SparkSession, path: str, *, multiline: bool = False) ->
 
 
 def write_registry(registrations: DataFrame, folder: str) -> None:
-    """Publish the registry as CSV files under their official headers, replacing earlier ones."""
+    """Publish the registry in a new folder, as CSV files under their official headers."""
     published = registrations.select(*CSV_HEADERS).toDF(*CSV_HEADERS.values())
-    published.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    published.write.options(**_DIALECT).csv(folder)

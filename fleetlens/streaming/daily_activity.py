@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fleetlens.operators.aggregates import sum_by
+from fleetlens.operators.filters import filled
 from fleetlens.operators.reuse import cached
 from fleetlens.schema import UPDATES
+from fleetlens.session import session_settings
 from fleetlens.sources.batch_tables import BatchTable, MergedTable
 from fleetlens.streaming.job import StreamingJob
 
@@ -14,33 +16,26 @@ LATE_AFTER_HOURS = 168
 
 _COUNTS = ("added", "changed", "removed", "late")
 
-
-def is_late() -> Column:
-    """Whether an update arrived more than seven days after it took effect."""
-    return F.col("received_at") > F.col("effective_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-
-
-def daily_activity(updates: DataFrame) -> DataFrame:
-    """On-time updates by kind and late ones of any kind, per day of effect. Every row counts."""
-    kind = F.col("update_kind")
-    counted_as = F.when(is_late(), "late").when(kind == "add", "added").when(kind == "remove", "removed").otherwise("changed")
-    return (
-        updates.select(F.col("effective_at").cast("date").alias("effective_date"), counted_as.alias("counted_as"))
-        .groupBy("effective_date")
-        .agg(*(F.count_if(F.col("counted_as") == name).alias(name) for name in _COUNTS))
-    )
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class DailyActivityStream(StreamingJob):
     """Counts each update once, and copies the late ones to a side table.
 
     There is no watermark, because one would drop late updates and forget ids that may still be redelivered. The
-    state is thus one key per update, which calls for the RocksDB state store that `build_session` selects.
+    state thus has an entry per update, so it is kept in RocksDB unless the session names another store.
     """
 
+    output_mode = "update"
+
     @property
     def daily_counts(self) -> MergedTable:
-        """The counts per day; a batch adds its own."""
+        """On-time updates by kind and late ones of any kind, per day of effect. A batch adds its own counts."""
         columns = "effective_date date, " + ", ".join(f"{name} bigint" for name in _COUNTS)
         return MergedTable(self.spark, f"{self.output_dir}/daily_counts", columns, _add_counts)
 
@@ -50,16 +45,55 @@ class DailyActivityStream(StreamingJob):
         return BatchTable(self.spark, f"{self.output_dir}/late_updates", UPDATES)
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
-        return reader.schema(UPDATES).parquet(self.landing_dir).dropDuplicates(["update_id"])
+        updates = reader.schema(UPDATES).parquet(self.landing_dir)
+        entries = updates.select(
+            "update_id",
+            F.col("effective_at").cast("date").alias("effective_date"),
+            _counted_as().alias("counted_as"),
+            F.when(_is_late(), F.struct(*UPDATES.names)).alias("late_update"),
+        )
+        return _first_deliveries(entries)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        counts = [F.count_if(F.col("counted_as") == name).alias(name) for name in _COUNTS]
         with cached(rows) as fresh:
-            self.daily_counts.apply(batch_no, daily_activity(fresh))
-            self.late_updates.write(batch_no, fresh.where(is_late()))
+            self.daily_counts.apply(batch_no, fresh.groupBy("effective_date").agg(*counts))
+            self.late_updates.write(batch_no, filled(fresh, "late_update").select("late_update.*"))
 
     def result(self) -> DataFrame:
         return self.daily_counts.read()
 
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+        with session_settings(self.spark, settings):
+            return super().start(interval)
+
+
+def _is_late() -> Column:
+    """Whether an update arrived more than seven days after it took effect."""
+    return F.col("received_at") > F.col("effective_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+
+
+def _counted_as() -> Column:
+    kind = F.col("update_kind")
+    on_time = F.when(kind == "add", "added").when(kind == "remove", "removed").otherwise("changed")
+    return F.when(_is_late(), "late").otherwise(on_time)
+
+
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs the update output mode.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them before the
+    shuffle. In a stream, `current_timestamp` is the time of the batch, and stays so if the batch is repeated.
+    """
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("in_one_batch"))
+        .where("in_one_batch")
+        .select(*rows.columns)
+    )
+
 
 def _add_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return sum_by(stored.unionByName(changes), ["effective_date"], *_COUNTS)

@@ -29,11 +29,15 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(filled(updates, "vehicle_id"), ["vehicle_id"], PRECEDENCE)
 
 
+def updated_vehicles(updates: DataFrame) -> Lookup:
+    """The vehicle ids that the updates name."""
+    return Lookup(filled(updates, "vehicle_id").select("vehicle_id").distinct(), ["vehicle_id"])
+
+
 def apply_updates(registrations: DataFrame, updates: DataFrame) -> DataFrame:
     """The registry after the updates: an updated id loses all its rows and gets one, unless it was removed."""
-    updated_ids = Lookup(filled(updates, "vehicle_id").select("vehicle_id").distinct(), ["vehicle_id"])
     new_rows = latest_updates(updates).where(~is_removal()).select(*registrations.columns)
-    return new_rows.unionByName(updated_ids.join(registrations, "left_anti"))
+    return new_rows.unionByName(updated_vehicles(updates).join(registrations, "left_anti"))
 
 
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:

@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.timeline import upsert
 from fleetlens.schema import REGISTRY_COLUMNS, UPDATES
 from fleetlens.sources.batch_tables import BatchTable, MergedTable
-from fleetlens.updates.feed import is_removal, latest_updates
-
-
-def merge_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Keep, for each changed vehicle, the one row of either side that takes precedence."""
-    return upsert(stored, changes, "vehicle_id", latest_updates)
+from fleetlens.updates.feed import is_removal, latest_updates, updated_vehicles
 
 
 class StoredRegistry:
@@ -22,7 +16,7 @@ class StoredRegistry:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._vehicles = MergedTable(spark, f"{folder}/vehicles", UPDATES, merge_latest)
+        self._vehicles = MergedTable(spark, f"{folder}/vehicles", UPDATES, _merge_vehicles)
         self._rejected = BatchTable(spark, f"{folder}/rejected", UPDATES)
 
     def start_from(self, registrations: DataFrame) -> None:
@@ -50,3 +44,10 @@ class StoredRegistry:
     def rejected(self) -> DataFrame:
         """The updates that name no vehicle, each once."""
         return self._rejected.read()
+
+
+def _merge_vehicles(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Original rows only have to make way. Rows that came from earlier updates compete with the new ones."""
+    is_original = F.isnull("update_id")
+    untouched = updated_vehicles(changes).join(stored.where(is_original), "left_anti")
+    return latest_updates(stored.where(~is_original).unionByName(changes)).unionByName(untouched)

@@ -8,11 +8,11 @@ from fleetlens.operators.aggregates import sum_by
 from fleetlens.operators.filters import filled, supported_groups
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.reuse import checkpoint
+from fleetlens.operators.timeline import upsert
 from fleetlens.plans.tally import MEASURES, MIN_YEAR_ROWS, TALLIED_COLUMNS, mean_range, negate, roll_up, tally
 from fleetlens.schema import UPDATES
 from fleetlens.sources.batch_tables import NO_BATCH, BatchTable, MergedTable
-from fleetlens.updates.feed import STANDING_COLUMNS, is_removal, latest_updates
-from fleetlens.updates.stored_registry import merge_latest
+from fleetlens.updates.feed import STANDING_COLUMNS, is_removal, latest_updates, updated_vehicles
 
 _GROUP = ("model_year", "ev_type")
 _COUNTED = (*_GROUP, *TALLIED_COLUMNS)
@@ -33,7 +33,7 @@ class YearlyFigures:
         spark = registrations.sparkSession
         self._registrations = registrations
         self._figures = BatchTable(spark, f"{folder}/figures", _FIGURE_COLUMNS)
-        self._ledger = MergedTable(spark, f"{folder}/ledger", _LEDGER_COLUMNS, merge_latest)
+        self._ledger = MergedTable(spark, f"{folder}/ledger", _LEDGER_COLUMNS, _merge_ledger)
 
     def start(self) -> None:
         """Store the figures of the edition itself, unless that was done before."""
@@ -47,7 +47,7 @@ class YearlyFigures:
         The ledger is written last and decides which figures are current, so a stop in between loses nothing.
         """
         arrived = filled(updates, "vehicle_id").select(*_LEDGER_COLUMNS.names)
-        touched = Lookup(arrived.select("vehicle_id").distinct(), ["vehicle_id"])
+        touched = updated_vehicles(arrived)
         held = checkpoint(touched.join(self._ledger.read(), "left_semi"))
         holds = checkpoint(latest_updates(held.unionByName(arrived)))
         first_touched = Lookup(touched.table.join(held, "vehicle_id", "left_anti"), ["vehicle_id"])
@@ -73,3 +73,7 @@ class YearlyFigures:
 
     def _current(self) -> DataFrame:
         return self._figures.read([self._current_batch()])
+
+
+def _merge_ledger(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return upsert(stored, changes, "vehicle_id", latest_updates)

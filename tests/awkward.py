@@ -3,12 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-
 from fleetlens import schema
-from tests.support import HEADER, TABLE_SCHEMAS, csv_line, vehicle
+from tests.support import HEADER, TABLE_SCHEMAS, csv_line, vehicle, write_parquet
 
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 INT_MAX = 2**31 - 1
@@ -84,7 +80,7 @@ def all_tables():
 def write_tables(folder, tables):
     """Write a data folder; a table that isn't given is empty."""
     for name, columns in TABLE_SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(columns)), folder / f"{name}.parquet")
+        write_parquet(folder / f"{name}.parquet", tables.get(name, []), columns)
     return str(folder)
 
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetlens.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from fleetlens.session import session_settings
 from tests import awkward
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -57,5 +57,5 @@ def as_if_huge(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, limits):
+    with session_settings(spark, limits):
         yield

@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetlens import schema
 from fleetlens.sources.tables import literal_table
@@ -61,6 +63,25 @@ def csv_line(values, quote_all=False):
     return ",".join('"' + t.replace('"', '""') + '"' if quote_all or "," in t or '"' in t else t for t in texts)
 
 
+def write_csv(path, rows, header=HEADER):
+    """Write dictionaries as a CSV file, and return its path as text."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in [header, *(csv_line(row.values()) for row in rows)]))
+    return str(path)
+
+
+def write_parquet(path, rows, columns):
+    """Write dictionaries as a Parquet file, and return its path as text."""
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(columns)), path)
+    return str(path)
+
+
+def read_rows(data_dir, name):
+    """The rows of one table of a data folder, as dictionaries."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def table(spark, rows, columns=schema.REGISTRY):
     """A DataFrame of dictionaries; absent keys are null."""
     return literal_table(spark, [[row.get(name) for name in columns.names] for row in rows], columns)
@@ -68,7 +89,7 @@ def table(spark, rows, columns=schema.REGISTRY):
 
 def rows_of(df):
     """The rows as tuples, in the order that they come."""
-    return list(zip(*(column.to_pylist() for column in df.toArrow().columns), strict=True))
+    return _tuples(df.toArrow())
 
 
 def assert_same_rows(actual, expected):
@@ -91,7 +112,7 @@ def assert_matches_sql(df, data_dir, sql):
     """`df` has the columns and the rows that the SQL gives."""
     expected = run_sql(data_dir, sql)
     assert df.columns == expected.column_names
-    assert_same_rows(df, list(zip(*(column.to_pylist() for column in expected.columns), strict=True)))
+    assert_same_rows(df, _tuples(expected))
 
 
 def final_plan(df):
@@ -100,20 +121,8 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _tuples(arrow_table):
+    return list(zip(*(column.to_pylist() for column in arrow_table.columns), strict=True))
 
 
 def _order(row):
