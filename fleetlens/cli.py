@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 import fleetlens
 from fleetlens.catalog import named_queries
 from fleetlens.extracts.intake import load_extracts, take_in_extracts
+from fleetlens.extracts.lines import read_lines
 from fleetlens.jobs.analytics import run_analytics
 from fleetlens.jobs.charts import run_charts
 from fleetlens.jobs.outputs import FAILED, JobAborted, Outcome, outcome_table
@@ -24,7 +25,6 @@ from fleetlens.quality.suite import EXPECTED_ROWS, registry_suite
 from fleetlens.schema import REGISTRY, UPDATES
 from fleetlens.session import build_session
 from fleetlens.sources.results import store
-from fleetlens.sources.text_files import read_lines
 from fleetlens.streaming.daily_activity import DailyActivityStream
 from fleetlens.streaming.eligible_share import EligibleShareStream
 from fleetlens.streaming.extract_load import ExtractLoadStream

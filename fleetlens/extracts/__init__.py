@@ -1,5 +1,5 @@
 """Delivered CSV files of uneven layout and quality: reading, inspecting and taking them in.
 
 Everything here works on a table of lines (`file_id`, `line_no`, `line_text`), so a huge file is spread over
-many tasks like any other table. `fleetlens.sources.text_files` makes that table from files on disk.
+many tasks like any other table. `fleetlens.extracts.lines` makes that table from files on disk.
 """

@@ -15,6 +15,7 @@ REJECTED = "rejected"
 QUARANTINED = "quarantined"
 SUPERSEDED = "superseded"
 ACCEPTED = "accepted"
+OUTCOMES = (REJECTED, QUARANTINED, SUPERSEDED, ACCEPTED)
 
 
 def load_extracts(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -43,13 +44,13 @@ def take_in_extracts(lines: DataFrame, output_dir: str) -> DataFrame:
             accepted=decided.where(is_accepted).select("file_id", "line_no", *REGISTRY_COLUMNS),
             set_aside=decided.where(~is_accepted).select("file_id", "line_no", "line_text", "outcome", "reason"),
         )
+    # The bare file ids count for nothing, but give a file without data lines its row of zeros.
     outcomes = (
         set_aside.select("file_id", "outcome")
         .union(accepted.select("file_id", F.lit(ACCEPTED)))
         .unionByName(file_ids(lines), allowMissingColumns=True)
     )
-    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in (REJECTED, QUARANTINED, SUPERSEDED, ACCEPTED))
-    return outcomes.groupBy("file_id").agg(*counts)
+    return outcomes.groupBy("file_id").agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES))
 
 
 def _screened(parsed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ fields as the header.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.extracts.lines import BYTE_ORDER_MARK
 from fleetlens.functions.labels import names_where
 from fleetlens.functions.numbers import parse_integer
 from fleetlens.functions.records import split_record, unescape
@@ -19,8 +20,6 @@ LOADED = "loaded"
 MALFORMED = "malformed"
 BAD_NUMBER = "bad_number"
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-
 
 def file_ids(lines: DataFrame) -> DataFrame:
     """One row per file, with or without header or data."""
@@ -29,7 +28,7 @@ def file_ids(lines: DataFrame) -> DataFrame:
 
 def file_layouts(lines: DataFrame) -> Lookup:
     """Each file's `first_line` and, if that is a header, its `names`, their number and the columns' places."""
-    record = F.regexp_replace("line_text", _BYTE_ORDER_MARK, "")
+    record = F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", "")
     names = F.when(record != "", F.transform(split_record(record), unescape))
     positions = F.transform(F.lit(list(CSV_HEADERS.values())), lambda name: F.array_position("names", name) - 1)
     layouts = (

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetlens.jobs.outputs import JobAborted
@@ -44,26 +44,34 @@ def run_validation(
     """Run every check in one scan, and replace `check_results` and `report.html` in `report_dir`.
 
     The checks see the text as delivered, so a word in a number column breaks a check instead of the job.
-    `list_values` adds the most frequent offending values to the page, for a second scan.
+    `list_values` adds each check's twenty most frequent offending values to the page, for a second scan.
     """
     suite = registry_suite() if suite is None else suite
-    type_probes = [OfType(name, REGISTRY[name].dataType) for name in INTEGER_COLUMNS]
     try:
         delivered = read_registry_text(spark, input_path, multiline=multiline)
-        row_count, *figures = validate(delivered, [RowCount(), *type_probes, *suite]).collect()
+        n_rows, found_schema, results = _inspect(delivered, suite)
     except Exception as error:
         raise JobAborted(f"Can't validate the registry at {input_path}: {error}") from error
-    probed, results = figures[: len(type_probes)], figures[len(type_probes) :]
-
-    integers = {probe.column for probe, result in zip(type_probes, probed, strict=True) if result.success}
-    found = StructType([REGISTRY[field.name] if field.name in integers else field for field in delivered.schema])
-    n_rows = int(row_count.observed)
     failed = [result.check_name for result in results if not result.success]
-    logger.info("%d rows with column types %s", n_rows, found.simpleString())
+    logger.info("%d rows with column types %s", n_rows, found_schema.simpleString())
     logger.info("%d of %d checks failed: %s", len(failed), len(results), ", ".join(failed) or "none")
 
-    values = unexpected_values(delivered, suite).orderBy("check_name", "place").collect() if list_values else []
-    page = render_report(f"{input_path}, {n_rows:,} rows", results, schema_diff(spark, found, REGISTRY).collect(), values)
     stored = store(literal_table(spark, results, RESULT_COLUMNS).coalesce(1), f"{report_dir}/check_results")
+    values = unexpected_values(delivered, suite).orderBy("check_name", "place").collect() if list_values else []
+    page = render_report(f"{input_path}, {n_rows:,} rows", results, schema_diff(found_schema, REGISTRY), values)
     write_text(spark, f"{report_dir}/report.html", page)
     return Validation(stored, n_rows, len(results), failed)
+
+
+def _inspect(delivered: DataFrame, suite: Sequence[Check]) -> tuple[int, StructType, list[Row]]:
+    """The row count, the types that the columns can be read as, and one result per check.
+
+    Count and types are asked for as further checks, so that they share the suite's scan.
+    """
+    probes = [OfType(name, REGISTRY[name].dataType) for name in INTEGER_COLUMNS]
+    row_count, *others = validate(delivered, [RowCount(), *probes, *suite]).collect()
+    probed, results = others[: len(probes)], others[len(probes) :]
+
+    integers = {probe.column for probe, result in zip(probes, probed, strict=True) if result.success}
+    fields = [REGISTRY[field.name] if field.name in integers else field for field in delivered.schema]
+    return int(row_count.observed), StructType(fields), results

@@ -13,6 +13,7 @@ from fleetlens.operators.aggregates import count_by
 from fleetlens.operators.filters import filled
 from fleetlens.operators.reuse import checkpoint, checkpoint_and_measure
 from fleetlens.plans.geography import with_coordinates
+from fleetlens.schema import COUNTY
 
 # Training ends when no centre moves by more than this part of the data's spread.
 _TOLERANCE = 1e-4
@@ -46,8 +47,8 @@ def county_segments(
     }
     shares = ((F.count_if(trait) / F.count("*")).alias(name) for name, trait in traits.items())
     counties = checkpoint(
-        filled(registrations, "state", "county")
-        .groupBy("state", "county")
+        filled(registrations, *COUNTY)
+        .groupBy(*COUNTY)
         .agg(F.count("*").alias("vehicles"), *shares)
         .where(F.col("vehicles") >= min_vehicles)
     )

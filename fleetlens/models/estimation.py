@@ -56,7 +56,8 @@ class NearbyYearsModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """A model stored by `save`."""
-        return cls(spark.read.schema("family array<string>, model_year int, mean double, support bigint").parquet(folder))
+        columns = "family array<string>, model_year int, mean double, support bigint"
+        return cls(spark.read.schema(columns).parquet(folder))
 
     def save(self, folder: str) -> None:
         """Store the model as Parquet, replacing an earlier one."""
@@ -113,9 +114,12 @@ def train_and_score(groups: DataFrame, model_dir: str, held_out_year: int) -> Da
     `model_dir` receives the `model` and its `evaluation` on the held-out year, which is logged as well.
     """
     groups = checkpoint(groups)
-    NearbyYearsModel.fit(groups.where(F.col("model_year") != held_out_year)).save(f"{model_dir}/model")
-    scored = checkpoint(NearbyYearsModel.load(groups.sparkSession, f"{model_dir}/model").predict(groups))
-    evaluation = store(prediction_error(scored.where(F.col("model_year") == held_out_year)), f"{model_dir}/evaluation")
+    is_held_out = F.col("model_year") == held_out_year
+    NearbyYearsModel.fit(groups.where(~is_held_out)).save(f"{model_dir}/model")
+
+    model = NearbyYearsModel.load(groups.sparkSession, f"{model_dir}/model")
+    scored = checkpoint(model.predict(groups))
+    evaluation = store(prediction_error(scored.where(is_held_out)), f"{model_dir}/evaluation")
     logger.info("Error on model year %d: %s", held_out_year, evaluation.first().asDict())
     return scored
 

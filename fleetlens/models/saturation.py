@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import sum_by
-from fleetlens.plans.market import COUNTY, county_adoption_curve
+from fleetlens.plans.market import county_adoption_curve
 from fleetlens.plans.tally import MIN_YEAR_ROWS, tally
-from fleetlens.schema import FIRST_MODEL_YEAR, LAST_MODEL_YEAR
+from fleetlens.schema import COUNTY, FIRST_MODEL_YEAR, LAST_MODEL_YEAR
 
 # The ladder runs geometrically from just above today's fleet to what the county's households could own, but
 # always at least to twice and at most to fifty times that fleet.
 CEILINGS_TRIED = 64
 VEHICLES_PER_HOUSEHOLD = 2.0
-LEAST_ROOM, LEAST_TOP, GREATEST_TOP = 0.005, 2.0, 50.0
+LEAST_ROOM = 0.005
+LEAST_TOP = 2.0
+GREATEST_TOP = 50.0
 
 # A fleet has levelled off at this share of its ceiling.
 LEVEL_OFF_SHARE = 0.9
@@ -27,67 +29,86 @@ LEVEL_OFF_SHARE = 0.9
 # Three parameters need more than three points.
 MIN_YEARS = 4
 
+_COUNTY_FACTS = (*COUNTY, "households", "fleet", "years")
 
-def adoption_saturation_fit(registrations: DataFrame, tracts: DataFrame, min_year_rows: int = MIN_YEAR_ROWS) -> DataFrame:
+
+def adoption_saturation_fit(
+    registrations: DataFrame, tracts: DataFrame, min_year_rows: int = MIN_YEAR_ROWS
+) -> DataFrame:
     """One row per county with its fitted curve, the year it levels off, and how well the curve fits.
 
     `fit_status` is 'fitted'; 'no_slowdown_yet' if the best ceiling is the highest tried, so that it is a limit
     rather than an estimate; or 'too_little_history', without a curve, for fewer than four years with vehicles.
     """
-    plausible = registrations.where(F.col("model_year").between(FIRST_MODEL_YEAR, LAST_MODEL_YEAR))
-    households = sum_by(tracts.where(F.col("households") > 0), COUNTY, "households")
-    county = Window.partitionBy(*COUNTY)
-    points = (
-        county_adoption_curve(tally(plausible), min_year_rows)
-        .where(F.col("cumulative") > 0)
-        .join(households, list(COUNTY), "left")
-        .withColumns({"fleet": F.max("cumulative").over(county), "years": F.count_if(F.col("vehicles") > 0).over(county)})
+    curves = _fit_curves(_with_trial_ceilings(_observed_fleets(registrations, tracts, min_year_rows)))
+    closest = F.min(F.struct("squared_error", "step", "ceiling", "growth_rate", "midpoint_year", "r_squared"))
+    best = curves.groupBy(*_COUNTY_FACTS).agg(F.when(F.col("years") >= MIN_YEARS, closest).alias("fit"))
+
+    fit = F.col("fit")
+    status = (
+        F.when(fit.isNull(), "too_little_history")
+        .when(fit["step"] == CEILINGS_TRIED - 1, "no_slowdown_yet")
+        .otherwise("fitted")
     )
-    curve = F.struct("squared_error", "step", "ceiling", "growth_rate", "midpoint_year", "r_squared")
-    best = _fit_every_ceiling(points).groupBy(*COUNTY, "households", "fleet", "years").agg(F.min(curve).alias("curve"))
-
-    enough = F.col("years") >= MIN_YEARS
-    fit = F.when(enough, F.col("curve"))
-    at_limit = fit["step"] == CEILINGS_TRIED - 1
-    years_to_level = F.try_divide(F.lit(math.log(LEVEL_OFF_SHARE / (1 - LEVEL_OFF_SHARE))), fit["growth_rate"])
+    level_off_odds = F.lit(math.log(LEVEL_OFF_SHARE / (1 - LEVEL_OFF_SHARE)))
     return best.select(
         *COUNTY,
         F.col("fleet").alias("vehicles"),
         "households",
-        F.when(~enough, "too_little_history").when(at_limit, "no_slowdown_yet").otherwise("fitted").alias("fit_status"),
-        fit["ceiling"].alias("ceiling"),
+        status.alias("fit_status"),
+        "fit.ceiling",
         (1000 * fit["ceiling"] / F.col("households")).alias("ceiling_per_1000_households"),
-        fit["growth_rate"].alias("growth_rate"),
-        fit["midpoint_year"].alias("midpoint_year"),
-        (fit["midpoint_year"] + years_to_level).alias("level_off_year"),
-        fit["r_squared"].alias("r_squared"),
+        "fit.growth_rate",
+        "fit.midpoint_year",
+        (fit["midpoint_year"] + F.try_divide(level_off_odds, fit["growth_rate"])).alias("level_off_year"),
+        "fit.r_squared",
     )
 
 
-def _fit_every_ceiling(points: DataFrame) -> DataFrame:
-    """One row per county and ceiling: the weighted least-squares line in log-odds, and its error in vehicles."""
-    fleet, ceiling, count = F.col("fleet"), F.col("ceiling"), F.col("cumulative")
-    top = F.greatest(F.least(VEHICLES_PER_HOUSEHOLD * F.col("households") / fleet, F.lit(GREATEST_TOP)), F.lit(LEAST_TOP))
-    room = LEAST_ROOM * F.pow((top - 1) / LEAST_ROOM, F.col("step") / (CEILINGS_TRIED - 1))
-    trials = (
-        points.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(CEILINGS_TRIED - 1))))
-        .withColumn("ceiling", fleet * (1 + room))
-        # These weights make an error in log-odds count like the error in vehicles that it causes.
-        .withColumns({"log_odds": F.log(count / (ceiling - count)), "weight": (count * (1 - count / ceiling)) ** 2})
+def _observed_fleets(registrations: DataFrame, tracts: DataFrame, min_year_rows: int) -> DataFrame:
+    """Each county's `cumulative` vehicles per year, beside its `households`, final `fleet` and `years` of growth."""
+    plausible = registrations.where(F.col("model_year").between(FIRST_MODEL_YEAR, LAST_MODEL_YEAR))
+    households = sum_by(tracts.where(F.col("households") > 0), COUNTY, "households")
+    county = Window.partitionBy(*COUNTY)
+    return (
+        county_adoption_curve(tally(plausible), min_year_rows)
+        .where(F.col("cumulative") > 0)
+        .join(households, list(COUNTY), "left")
+        .withColumn("fleet", F.max("cumulative").over(county))
+        .withColumn("years", F.count_if(F.col("vehicles") > 0).over(county))
     )
 
+
+def _with_trial_ceilings(fleets: DataFrame) -> DataFrame:
+    """Each observation once per `step` of its county's ladder, with that step's `ceiling`."""
+    ownable = VEHICLES_PER_HOUSEHOLD * F.col("households") / F.col("fleet")
+    top = F.greatest(F.least(ownable, F.lit(GREATEST_TOP)), F.lit(LEAST_TOP))
+    room = LEAST_ROOM * F.pow((top - 1) / LEAST_ROOM, F.col("step") / (CEILINGS_TRIED - 1))
+    steps = F.sequence(F.lit(0), F.lit(CEILINGS_TRIED - 1))
+    return fleets.withColumn("step", F.explode(steps)).withColumn("ceiling", F.col("fleet") * (1 + room))
+
+
+def _fit_curves(trials: DataFrame) -> DataFrame:
+    """One row per county and ceiling: the weighted least-squares line in log-odds, and its error in vehicles."""
+    ceiling, observed, rate = F.col("ceiling"), F.col("cumulative"), F.col("growth_rate")
+    year_offset = F.col("model_year") - F.col("mean_year")
+    odds_offset = F.col("log_odds") - F.col("mean_odds")
     trial = Window.partitionBy(*COUNTY, "step")
 
     def mean(value: Column) -> Column:
         return F.sum(F.col("weight") * value).over(trial) / F.sum("weight").over(trial)
 
-    year, mean_year, mean_odds, rate = F.col("model_year"), F.col("mean_year"), F.col("mean_odds"), F.col("growth_rate")
-    lines = trials.withColumns({"mean_year": mean(year), "mean_odds": mean(F.col("log_odds"))}).withColumn(
-        "growth_rate", F.try_divide(mean((year - mean_year) * (F.col("log_odds") - mean_odds)), mean((year - mean_year) ** 2))
+    lines = (
+        trials.withColumn("log_odds", F.log(observed / (ceiling - observed)))
+        # These weights make an error in log-odds count like the error in vehicles that it causes.
+        .withColumn("weight", (observed * (1 - observed / ceiling)) ** 2)
+        .withColumns({"mean_year": mean(F.col("model_year")), "mean_odds": mean(F.col("log_odds"))})
+        .withColumn("growth_rate", F.try_divide(mean(year_offset * odds_offset), mean(year_offset**2)))
     )
-    squared_error = F.avg((count - ceiling / (1 + F.exp(-mean_odds - rate * (year - mean_year)))) ** 2)
-    return lines.groupBy(*COUNTY, "step", "households", "fleet", "years", "ceiling", "growth_rate").agg(
-        F.max(mean_year - F.try_divide(mean_odds, rate)).alias("midpoint_year"),
+    predicted = ceiling / (1 + F.exp(-F.col("mean_odds") - rate * year_offset))
+    squared_error = F.avg((observed - predicted) ** 2)
+    return lines.groupBy(*_COUNTY_FACTS, "step", "ceiling", "growth_rate").agg(
+        F.max(F.col("mean_year") - F.try_divide("mean_odds", rate)).alias("midpoint_year"),
         squared_error.alias("squared_error"),
-        (1 - F.try_divide(squared_error, F.var_pop(count))).alias("r_squared"),
+        (1 - F.try_divide(squared_error, F.var_pop(observed))).alias("r_squared"),
     )

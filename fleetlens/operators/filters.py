@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import count_by
 from fleetlens.operators.joins import Lookup
-from fleetlens.operators.reuse import checkpoint_and_measure
+from fleetlens.operators.reuse import checkpoint_and_measure, with_columns_once
 
 
 def filled(df: DataFrame, *columns: str) -> DataFrame:
@@ -20,6 +20,15 @@ def exclude(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(~condition.eqNullSafe(True))
 
 
+def where_in_place(df: DataFrame, condition: Column) -> DataFrame:
+    """A `where` that isn't pushed down, for conditions on many columns.
+
+    Below a projection, Spark would restate the condition for every subset of the columns renamed or cast there.
+    With a dozen such columns, planning takes longer than most queries.
+    """
+    return with_columns_once(df, {"_keep": condition}).where("_keep").drop("_keep")
+
+
 def min_support(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     """The rows whose non-null `key` occurs at least `min_rows` times."""
     frequent = count_by(filled(df, key), [key], "_rows").where(F.col("_rows") >= min_rows).select(key)

@@ -9,6 +9,7 @@ from fleetlens.operators.aggregates import count_by, rollup_level
 from fleetlens.operators.components import links_by_shared_key, with_component
 from fleetlens.operators.filters import filled
 from fleetlens.operators.reuse import checkpoint_and_measure, with_columns_once
+from fleetlens.schema import COUNTY
 
 # Distinct-count sketches have 2**14 registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -19,7 +20,7 @@ _GRID_STRIDE = 2**16
 
 def geography_rollup(registrations: DataFrame) -> DataFrame:
     """The fleet per city, county and state and in total. `area_level` tells a subtotal from a null name."""
-    areas = ("state", "county", "city")
+    areas = (*COUNTY, "city")
 
     # The four levels and the distinct count are taken from this aggregate, not from four copies of every row.
     by_make = registrations.groupBy(*areas, "make").agg(
@@ -43,7 +44,6 @@ def approx_distinct_by_area(registrations: DataFrame) -> DataFrame:
 
     No value is shuffled: each task sends one sketch per county, and the upper levels merge those.
     """
-    areas = ("state", "county")
     estimated = {"approx_ids": "vehicle_id", "approx_vin_prefixes": "vin_prefix"}
 
     def sketch(column: str) -> Column:
@@ -54,24 +54,24 @@ def approx_distinct_by_area(registrations: DataFrame) -> DataFrame:
     counties = registrations.groupBy("county", "state").agg(
         F.count("vehicle_id").alias("id_rows"), *(sketch(column).alias(name) for name, column in estimated.items())
     )
-    levels = counties.rollup(*areas).agg(
-        rollup_level(areas).alias("area_level"),
+    levels = counties.rollup(*COUNTY).agg(
+        rollup_level(COUNTY).alias("area_level"),
         F.sum("id_rows").alias("id_rows"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in estimated),
     )
-    return levels.select("area_level", *areas, "id_rows", *estimated)
+    return levels.select("area_level", *COUNTY, "id_rows", *estimated)
 
 
 def tract_adoption_rate(registrations: DataFrame, tracts: DataFrame) -> DataFrame:
     """Vehicles per thousand households in every census tract, and the tract's rank within its county."""
     counts = count_by(filled(registrations, "census_tract"), ["census_tract"], "vehicles")
-    vehicles, rate = F.zeroifnull("vehicles"), F.col("per_1000_households")
-    per_thousand = F.when(F.col("households") > 0, 1000 * vehicles / F.col("households"))
-    rank = F.rank().over(Window.partitionBy("state", "county").orderBy(rate.desc()))
+    vehicles = F.zeroifnull("vehicles")
+    rate = F.when(F.col("households") > 0, 1000 * vehicles / F.col("households"))
+    rank = F.rank().over(Window.partitionBy(*COUNTY).orderBy(F.desc("per_1000_households")))
     return (
         tracts.join(counts, "census_tract", "left")
-        .select("census_tract", "state", "county", vehicles.alias("vehicles"), per_thousand.alias("per_1000_households"))
-        .withColumn("county_rank", F.when(rate.isNotNull(), rank))
+        .select("census_tract", *COUNTY, vehicles.alias("vehicles"), rate.alias("per_1000_households"))
+        .withColumn("county_rank", F.when(F.isnotnull("per_1000_households"), rank))
     )
 
 

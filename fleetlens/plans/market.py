@@ -7,9 +7,7 @@ from fleetlens.operators.filters import filled, trailing
 from fleetlens.operators.reuse import checkpoint
 from fleetlens.plans.analytics import RECENT_YEARS
 from fleetlens.plans.tally import MIN_YEAR_ROWS, roll_up_by_year
-
-# A county's name may recur in another state.
-COUNTY = ("state", "county")
+from fleetlens.schema import COUNTY
 
 
 def make_share_growth(tallies: DataFrame, min_year_rows: int = MIN_YEAR_ROWS) -> DataFrame:
@@ -49,13 +47,16 @@ def county_volume_forecast(
 
     A single year gives a level line, and a forecast below 0 is 0.
     """
-    series = _county_series(trailing(_yearly_volumes(tallies, COUNTY, min_year_rows), "model_year", years))
-    series = series.withColumn("forecast_year", F.max("model_year").over(Window.partitionBy(*COUNTY)) + 1)
+    recent = trailing(_yearly_volumes(tallies, COUNTY, min_year_rows), "model_year", years)
+    latest_year = F.max("model_year").over(Window.partitionBy(*COUNTY))
+    series = _county_series(recent).withColumn("forecast_year", latest_year + 1)
 
     # Years are counted from the forecast year, so the sums are small exact integers and the intercept is the
     # forecast.
     x, y, n = F.col("model_year") - F.col("forecast_year"), F.col("vehicles"), F.count("*")
-    slope = F.zeroifnull(F.try_divide(n * F.sum(x * y) - F.sum(x) * F.sum(y), n * F.sum(x * x) - F.sum(x) ** 2))
+    covariation = n * F.sum(x * y) - F.sum(x) * F.sum(y)
+    variation = n * F.sum(x * x) - F.sum(x) * F.sum(x)
+    slope = F.zeroifnull(F.try_divide(covariation, variation))
     forecast = F.greatest((F.sum(y) - slope * F.sum(x)) / n, F.lit(0.0))
     return (
         series.groupBy(*COUNTY, "forecast_year")

@@ -18,6 +18,8 @@ PERCENTILES = (5, 25, 50, 75, 95)
 # A percentile sketch of this accuracy is off by at most a tenth of a percentage point of rank.
 SKETCH_ACCURACY = 1000
 
+_MODEL = ("make", "model", "ev_type")
+
 
 def known_range_and_price_means(registrations: DataFrame, min_year_rows: int = MIN_YEAR_ROWS) -> DataFrame:
     """Mean range and price per supported year and make over the values above 0, and how many those are."""
@@ -99,19 +101,27 @@ def fill_unknown_range(registrations: DataFrame) -> DataFrame:
     The nearest year may be the row's own, and a tie goes to the earlier one. It is found once per model and
     year on the aggregate, so the rows themselves only go through an equality lookup.
     """
-    model = ["make", "model", "ev_type"]
-    keys = [*model, "model_year"]
+    keys = [*_MODEL, "model_year"]
+    unknown = registrations.where(F.col("electric_range").isNull() | (F.col("electric_range") <= 0))
+    fills = Lookup(_nearest_known_ranges(registrations), keys)
+    return fills.join(unknown, "left").select("vehicle_id", *keys, "source_year", "filled_range")
+
+
+def _nearest_known_ranges(registrations: DataFrame) -> DataFrame:
+    """Per model and model year: the nearest `source_year` with known ranges, and their mean as `filled_range`."""
+    keys = [*_MODEL, "model_year"]
     years = roll_up(tally(filled(registrations, *keys), zero_as_null=True), *keys)
 
-    year = F.col("model_year")
-    source = F.when(F.col("range_count") > 0, F.struct(year.alias("source_year"), mean_range().alias("filled_range")))
-    earlier = F.last(source, ignorenulls=True).over(Window.partitionBy(*model).orderBy(year))
-    later = F.last(source, ignorenulls=True).over(Window.partitionBy(*model).orderBy(year.desc()))
-    years_back = year.cast("bigint") - F.col("earlier.source_year")
-    years_ahead = F.col("later.source_year") - year.cast("bigint")
-    nearest = F.when(years_ahead < years_back, F.col("later")).otherwise(F.coalesce("earlier", "later"))
-    fills = years.withColumns({"earlier": earlier, "later": later}).withColumn("nearest", nearest)
+    own_figures = F.struct(F.col("model_year").alias("source_year"), mean_range().alias("filled_range"))
+    last_known = F.last(F.when(F.col("range_count") > 0, own_figures), ignorenulls=True)
+    model = Window.partitionBy(*_MODEL)
+    neighbours = years.select(
+        *keys,
+        last_known.over(model.orderBy("model_year")).alias("earlier"),
+        last_known.over(model.orderBy(F.desc("model_year"))).alias("later"),
+    )
 
-    unknown = registrations.where(F.col("electric_range").isNull() | (F.col("electric_range") <= 0))
-    filled_in = Lookup(fills.select(*keys, "nearest.*"), keys).join(unknown.select("vehicle_id", *keys), "left")
-    return filled_in.select("vehicle_id", *keys, "source_year", "filled_range")
+    year = F.col("model_year").cast("bigint")
+    later_is_nearer = F.col("later.source_year") - year < year - F.col("earlier.source_year")
+    nearest = F.when(later_is_nearer, F.col("later")).otherwise(F.coalesce("earlier", "later"))
+    return neighbours.withColumn("nearest", nearest).select(*keys, "nearest.*")

@@ -6,8 +6,6 @@ definition of an analysis run on raw rows, on a small summary shared by a whole
 figures that updates add to and subtract from.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

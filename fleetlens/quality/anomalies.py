@@ -18,7 +18,7 @@ from fleetlens.operators.aggregates import count_by, sum_by
 from fleetlens.operators.filters import exclude, filled
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.reuse import checkpoint
-from fleetlens.quality.quarantine import passes_all
+from fleetlens.quality.quarantine import passing_rows
 
 _PAIR = ["relation_no", "context", "value"]
 
@@ -73,7 +73,7 @@ def unusual_registrations(
 
     Findings are worked out per distinct combination of a group's columns, and then looked up for the rows.
     """
-    sound = registrations.where(passes_all())
+    sound = passing_rows(registrations)
     column_sets = [sorted({name for r in group for name in (*r.context, *r.subject)}) for group in groups]
     columns = sorted(set().union(*column_sets))
     combinations = checkpoint(sound.groupingSets(column_sets, *columns).agg(F.count("*").alias("n_rows")))

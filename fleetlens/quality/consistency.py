@@ -8,6 +8,7 @@ from fleetlens.operators.aggregates import count_by, sum_by
 from fleetlens.operators.components import links_by_shared_key, with_component
 from fleetlens.operators.filters import filled, min_support
 from fleetlens.operators.reuse import checkpoint
+from fleetlens.schema import COUNTY
 
 
 def repeated_vehicle_ids(registrations: DataFrame) -> DataFrame:
@@ -45,8 +46,8 @@ def vin_prefix_conflicts(registrations: DataFrame) -> DataFrame:
 
 def tract_verdicts(registrations: DataFrame, tracts: DataFrame) -> DataFrame:
     """Rows per state, county and verdict on whether their census tract exists and lies where they say."""
-    claims = count_by(registrations, ["census_tract", "state", "county"], "n_rows")
-    listed = tracts.select("census_tract", F.struct("state", "county").alias("listed"))
+    claims = count_by(registrations, ["census_tract", *COUNTY], "n_rows")
+    listed = tracts.select("census_tract", F.struct(*COUNTY).alias("listed"))
     verdict = (
         F.when(F.isnull("census_tract"), "no_tract")
         .when(F.isnull("listed"), "unknown_tract")
@@ -54,7 +55,7 @@ def tract_verdicts(registrations: DataFrame, tracts: DataFrame) -> DataFrame:
         .when(~F.col("county").eqNullSafe(F.col("listed.county")), "other_county")
         .otherwise("ok")
     )
-    return sum_by(claims.join(listed, "census_tract", "left"), ["state", "county", verdict.alias("verdict")], "n_rows")
+    return sum_by(claims.join(listed, "census_tract", "left"), [*COUNTY, verdict.alias("verdict")], "n_rows")
 
 
 def city_spelling_groups(registrations: DataFrame) -> DataFrame:
@@ -63,10 +64,10 @@ def city_spelling_groups(registrations: DataFrame) -> DataFrame:
     Within a county, spellings are linked if they are one edit apart, ignoring case and surrounding spaces. A
     group is everything joined by a chain of links.
     """
-    place = ["state", "county", "city"]
+    place = [*COUNTY, "city"]
     spellings = checkpoint(
         count_by(filled(registrations, *place), place, "n_rows")
-        .withColumns({"area": F.to_json(F.array("state", "county")), "folded": F.lower(F.trim("city"))})
+        .withColumns({"area": F.to_json(F.array(*COUNTY)), "folded": F.lower(F.trim("city"))})
         .withColumn("spelling", _digest(F.col("area"), F.col("folded")))
     )
     links = links_by_shared_key(spellings, "spelling", _one_edit_keys(F.col("area"), F.col("folded")))

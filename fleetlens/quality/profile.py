@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -11,11 +11,13 @@ from fleetlens.operators.aggregates import value_counts
 from fleetlens.sources.tables import literal_table
 
 
-def schema_diff(spark: SparkSession, found: StructType, declared: StructType) -> DataFrame:
-    """Every declared or found column with both types; a type is null on the side that lacks the column."""
+def schema_diff(found: StructType, declared: StructType) -> list[Row]:
+    """Every declared or found column with both types; a type is None on the side that lacks the column."""
     expected, actual = ({field.name: field.dataType.simpleString() for field in side} for side in (declared, found))
-    rows = [(name, expected.get(name), actual.get(name)) for name in expected | actual]
-    return literal_table(spark, rows, "column_name string, declared_type string, found_type string")
+    return [
+        Row(column_name=name, declared_type=expected.get(name), found_type=actual.get(name))
+        for name in expected | actual
+    ]
 
 
 def column_profile(df: DataFrame) -> DataFrame:

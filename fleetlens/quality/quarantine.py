@@ -1,12 +1,11 @@
 """Separating the rows that break a row check from those that don't. Required shares play no role here."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.filters import where_in_place
 from fleetlens.plans.tally import MIN_YEAR_ROWS, roll_up, tally
 from fleetlens.quality.checks import RowCheck
 from fleetlens.quality.suite import ROW_CHECKS
@@ -14,8 +13,8 @@ from fleetlens.sources.results import store_all
 
 
 def passes_all(checks: Sequence[RowCheck] = ROW_CHECKS) -> Column:
-    """Whether a row breaks none of the checks; never null."""
-    return reduce(and_, (~check.verdict().eqNullSafe(False) for check in checks), F.lit(True))
+    """Whether a row breaks none of the checks. It is never null, since `least` skips null verdicts."""
+    return F.least(F.lit(True), *(check.verdict() for check in checks)) if checks else F.lit(True)
 
 
 def failed_checks(checks: Sequence[RowCheck] = ROW_CHECKS) -> Column:
@@ -24,14 +23,19 @@ def failed_checks(checks: Sequence[RowCheck] = ROW_CHECKS) -> Column:
     return F.concat_ws(",", *(F.when(~check.verdict(), check.name) for check in by_name))
 
 
+def passing_rows(df: DataFrame, checks: Sequence[RowCheck] = ROW_CHECKS) -> DataFrame:
+    """The rows that break no check."""
+    return where_in_place(df, passes_all(checks))
+
+
 def failing_rows(df: DataFrame, checks: Sequence[RowCheck] = ROW_CHECKS) -> DataFrame:
     """The rows that break a check, unchanged, with their reasons in `failed_checks`."""
-    return df.where(~passes_all(checks)).withColumn("failed_checks", failed_checks(checks))
+    return where_in_place(df, ~passes_all(checks)).withColumn("failed_checks", failed_checks(checks))
 
 
 def quarantine(df: DataFrame, output_dir: str, checks: Sequence[RowCheck] = ROW_CHECKS) -> list[DataFrame]:
     """Replace and return the tables `accepted` and `quarantined` in `output_dir`. Every row is in one."""
-    return store_all(output_dir, accepted=df.where(passes_all(checks)), quarantined=failing_rows(df, checks))
+    return store_all(output_dir, accepted=passing_rows(df, checks), quarantined=failing_rows(df, checks))
 
 
 def quarantine_effect_by_year(

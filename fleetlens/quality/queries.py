@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.quality import anomalies, consistency, profile, quarantine, rules, suggestions, validation
 from fleetlens.quality.suite import ROW_CHECKS, registry_suite
+from fleetlens.schema import COUNTY
 from fleetlens.session import scratch_folder
 from fleetlens.sources import tables
 
@@ -32,7 +33,7 @@ def unexpected_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data quality per county, to find where bad rows come from."""
-    return validation.quality_by_group(tables.registrations(spark, data_dir), ROW_CHECKS, ["state", "county"])
+    return validation.quality_by_group(tables.registrations(spark, data_dir), ROW_CHECKS, COUNTY)
 
 
 def rule_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:

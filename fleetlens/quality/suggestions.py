@@ -6,7 +6,7 @@ then set a little below the share that meets the rule today. Everything comes fr
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import sum_by, value_counts
@@ -98,7 +98,11 @@ def _bounds(bins: DataFrame) -> DataFrame:
         bins.withColumns({"up_to": F.sum(rows).over(column.orderBy("low")), "total": F.sum(rows).over(column)})
         .where((up_to > TAIL_SHARE * total) & (up_to - rows < (1 - TAIL_SHARE) * total))
         .groupBy("column_name")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"), (F.sum(rows) / F.max(total)).alias("passing_share"))
+        .agg(
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            (F.sum(rows) / F.max(total)).alias("passing_share"),
+        )
     )
     low, high = F.col("low").cast("double"), F.col("high").cast("double")
     is_number = F.col("column_name").isin(*INTEGER_COLUMNS)

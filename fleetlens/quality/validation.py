@@ -13,7 +13,7 @@ from fleetlens.operators.aggregates import count_by
 from fleetlens.operators.filters import filled
 from fleetlens.operators.ranking import top_k_per_group
 from fleetlens.quality.checks import Check, NotNull, Reports, RowCheck, UniqueShare
-from fleetlens.quality.quarantine import passes_all
+from fleetlens.quality.quarantine import failing_rows
 from fleetlens.sources.tables import literal_table
 
 RESULT_COLUMNS = "check_name string, evaluated bigint, unexpected bigint, observed double, success boolean"
@@ -92,7 +92,7 @@ def unexpected_values(df: DataFrame, checks: Sequence[Check], per_check: int = 2
     """The most frequent values that break each row check, to show what kind of fault it is."""
     on_values = [c for c in checks if isinstance(c, RowCheck) and not isinstance(c, NotNull) and c.fits(df.schema)]
     offending = F.array(*(F.when(~c.verdict(), F.col(c.column).cast("string")) for c in on_values))
-    values = df.where(~passes_all(on_values)).select(
+    values = failing_rows(df, on_values).select(
         F.posexplode(offending.cast("array<string>")).alias("check_no", "value_text")
     )
     name = F.lit([check.name for check in on_values]).cast("array<string>")[F.col("check_no")]

@@ -38,6 +38,9 @@ TEXT_COLUMNS = tuple(field.name for field in REGISTRY if field.dataType == Strin
 INTEGER_COLUMNS = tuple(name for name in REGISTRY_COLUMNS if name not in TEXT_COLUMNS)
 CSV_HEADERS = {name: header for name, _, header in _COLUMNS}
 
+# What identifies a county: its name may recur in another state.
+COUNTY = ("state", "county")
+
 # The columns that the analyses use, in the order of the projected registry.
 PROJECTED_COLUMNS = (
     "model_year",

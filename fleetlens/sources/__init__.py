@@ -1 +1 @@
-"""Reading and writing: Parquet tables, the registry CSV, delivered text files and stored results."""
+"""Reading and writing: the input tables, the registry CSV, stored results and tables that grow by batches."""

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from fleetlens.extracts.lines import number_lines, scan_lines
 from fleetlens.extracts.parsing import loaded_rows, parse_lines, rejected_lines
 from fleetlens.schema import REGISTRY
 from fleetlens.session import run_together
 from fleetlens.sources.batch_tables import BatchTable
-from fleetlens.sources.text_files import number_lines, scan_lines
 from fleetlens.streaming.job import StreamingJob
 
 _ORIGIN = "file_id string, line_no bigint"

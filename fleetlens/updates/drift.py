@@ -1,17 +1,21 @@
 """Months in which incoming rows are distributed unlike the registry, even if each row passes its checks."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import month_start
-from fleetlens.operators.aggregates import count_by, sum_by, value_counts
+from fleetlens.operators.aggregates import count_by, value_counts
 from fleetlens.operators.reuse import checkpoint, checkpoint_and_measure
+from fleetlens.session import run_together
 from fleetlens.updates.feed import is_removal
 
 WATCHED_COLUMNS = ("state", "make", "model", "ev_type", "cafv_eligibility")
 
+_SERIES = ["month_start", "column_name"]
+
 
 def monthly_value_drift(
     registrations: DataFrame, updates: DataFrame, columns: Sequence[str] = WATCHED_COLUMNS
@@ -19,31 +23,41 @@ def monthly_value_drift(
     """Per month and column: the total variation distance from the registry, and the values new to it.
 
     Half the sum of all differences in share equals the sum of the month's excesses. Only values that occur in
-    the month can be in excess, so no month has to be paired with every value of the registry.
+    the month can be in excess, so no month has to be paired with every value of the registry. There is no
+    distance from an empty registry.
     """
-    incoming = updates.where(~is_removal()).select("update_id", month_start("effective_at").alias("month_start"), *columns)
-    monthly = checkpoint(value_counts(incoming.distinct(), columns, ["month_start"]))
-    series = ["month_start", "column_name"]
-    totals = monthly.groupBy(*series).agg(F.sum("n_rows").alias("n_updates"))
+    monthly, (baseline, registry_rows) = run_together(
+        updates.sparkSession,
+        [partial(_monthly_shares, updates, columns), partial(_registry_shares, registrations, columns)],
+    )
+    excess = F.greatest(F.col("share") - F.zeroifnull("registry_share"), F.lit(0.0))
+    distance = F.when(F.lit(registry_rows > 0), F.least(F.sum(excess), F.lit(1.0)))
+    is_new = F.isnotnull("value") & F.isnull("registry_share")
+    return (
+        monthly.join(baseline, F.struct("column_name", "value") == F.col("cell"), "left")
+        .groupBy(*_SERIES, "n_updates")
+        .agg(distance.alias("distance"), F.count_if(is_new).alias("new_values"))
+    )
+
 
+def _monthly_shares(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each value's `share` of a month's `n_updates`, without removals and redeliveries."""
+    month = month_start("effective_at").alias("month_start")
+    incoming = updates.where(~is_removal()).select("update_id", month, *columns).distinct()
+    counts = checkpoint(value_counts(incoming, columns, ["month_start"]))
+    totals = counts.groupBy(*_SERIES).agg(F.sum("n_rows").alias("n_updates"))
+    return counts.join(totals, _SERIES).withColumn("share", F.col("n_rows") / F.col("n_updates"))
+
+
+def _registry_shares(registrations: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """The `registry_share` of each `cell`, a column's name with a value or null, and the number of rows."""
     # The columns have few combinations, so counting those first spares unpivoting every row.
     combinations, registry = checkpoint_and_measure(
-        count_by(registrations, columns, "registry_rows"), n_rows=F.sum("registry_rows")
+        count_by(registrations, columns, "n_rows"), n_rows=F.zeroifnull(F.sum("n_rows"))
     )
-    cells = combinations.unpivot(["registry_rows"], list(columns), "column_name", "value")
-    cell = F.struct("column_name", "value")
-    baseline = sum_by(cells, [cell.alias("cell")], "registry_rows")
-
-    registry_share = F.zeroifnull("registry_rows") / F.lit(registry["n_rows"])
-    excess = F.col("n_rows") / F.col("n_updates") - registry_share
-    distance = F.sum(F.when(F.col("excess") < 0, 0.0).otherwise(F.col("excess")))
-    return (
-        monthly.join(totals, series)
-        .join(baseline, cell == F.col("cell"), "left")
-        .withColumn("excess", excess)
-        .groupBy(*series, "n_updates")
-        .agg(
-            F.when(distance > 1, 1.0).otherwise(distance).alias("distance"),
-            F.count_if(F.isnotnull("value") & F.isnull("registry_rows")).alias("new_values"),
-        )
+    shares = (
+        combinations.unpivot(["n_rows"], list(columns), "column_name", "value")
+        .groupBy(F.struct("column_name", "value").alias("cell"))
+        .agg((F.sum("n_rows") / registry["n_rows"]).alias("registry_share"))
     )
+    return shares, registry["n_rows"]

@@ -12,10 +12,11 @@ def edition_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The vehicles whose distinct rows differ between the editions: 'added', 'removed' or 'changed'.
 
     `changed_columns` names the columns in which an old row differs from a new one. The editions are compared by
-    row fingerprints first, so only the vehicles that differ are shuffled with all their columns.
+    row fingerprints first, so only the vehicles that differ are shuffled with all their columns. A fingerprint
+    meets only those of its own vehicle, which leaves a change one chance in 2**64 to go unnoticed.
     """
     details = [name for name in old.columns if name != "vehicle_id"]
-    both = filled(old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True))), "vehicle_id")
+    both = _both_editions(old, new)
     only_new, only_old = F.bool_and("is_new"), ~F.bool_or("is_new")
 
     versions = both.groupBy("vehicle_id", fingerprint(details)).agg((only_new | only_old).alias("one_sided"))
@@ -28,3 +29,9 @@ def edition_diff(old: DataFrame, new: DataFrame) -> DataFrame:
             F.when(~only_new & ~only_old, disagreeing_columns(details)).alias("changed_columns"),
         )
     )
+
+
+def _both_editions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of either edition that have a vehicle id, marked by `is_new`."""
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return filled(both, "vehicle_id")

@@ -9,10 +9,9 @@ from fleetlens.operators.filters import filled
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.reuse import checkpoint
 from fleetlens.operators.timeline import latest_per_key, periods
+from fleetlens.schema import COUNTY
 from fleetlens.updates.feed import PRECEDENCE, STANDING_COLUMNS, is_removal
 
-_COUNTY = ("state", "county")
-
 
 def vehicle_history(updates: DataFrame) -> DataFrame:
     """The periods in which each vehicle had one address and utility; `valid_to` is exclusive, null while open.
@@ -20,7 +19,7 @@ def vehicle_history(updates: DataFrame) -> DataFrame:
     Of several updates at one instant only the last counts, and an update that changes none of the four values
     starts no period.
     """
-    whereabouts = F.when(~is_removal(), F.struct("state", "county", "city", "electric_utility"))
+    whereabouts = F.when(~is_removal(), F.struct(*COUNTY, "city", "electric_utility"))
     events = filled(updates, "vehicle_id").select("vehicle_id", *PRECEDENCE, whereabouts.alias("whereabouts"))
     instants = latest_per_key(events, ["vehicle_id", "effective_at"], ["update_id"])
     runs = periods(instants, "vehicle_id", "effective_at", "whereabouts")
@@ -33,40 +32,46 @@ def month_end_fleet(registrations: DataFrame, updates: DataFrame) -> DataFrame:
     The registry isn't rebuilt per month. Each stay of a vehicle in a county adds one in the month it begins and
     takes one away in the month it ends, and a running sum per county gives the counts.
     """
-    dated = filled(updates, "vehicle_id").select(*STANDING_COLUMNS, *_COUNTY, month_start("effective_at").alias("since"))
-    by_month = Window.partitionBy("vehicle_id").orderBy("since")
-    standings = checkpoint(
-        latest_per_key(dated, ["vehicle_id", "since"], PRECEDENCE).select(
-            "vehicle_id",
-            "update_kind",
-            *_COUNTY,
-            "since",
-            F.lead("since").over(by_month).alias("until"),
-            F.lag("since").over(by_month).isNull().alias("is_first"),
-        )
-    )
+    standings = checkpoint(_monthly_standings(updates))
     months = standings.agg(F.collect_set("since")).scalar()
-
-    # An original row's stay has no beginning, and ends with its vehicle's first update.
-    stay = [*_COUNTY, "since", "until"]
-    first_updates = Lookup(standings.where("is_first").select("vehicle_id", F.col("since").alias("until")), ["vehicle_id"])
-    original = first_updates.join(registrations.select("vehicle_id", *_COUNTY), "left")
-    stays = count_by(standings.where(~is_removal()).unionByName(original, allowMissingColumns=True), stay, "vehicles")
-
-    arrival = F.struct(F.col("since").alias("month"), F.col("vehicles").alias("change"))
-    departure = F.struct(F.col("until").alias("month"), (-F.col("vehicles")).alias("change"))
-    moves = stays.select(*_COUNTY, F.inline(F.when(F.isnull("until"), F.array(arrival)).otherwise(F.array(arrival, departure))))
-
-    in_order = Window.partitionBy(*_COUNTY).orderBy(F.asc_nulls_first("month"))
-    levels = sum_by(moves, [*_COUNTY, "month"], "change").withColumns(
-        {"vehicles": F.sum("change").over(in_order), "next_month": F.lead("month").over(in_order)}
-    )
-    has_begun = F.isnull("month") | (F.col("month_start") >= F.col("month"))
-    still_holds = F.isnull("next_month") | (F.col("month_start") < F.col("next_month"))
+    has_begun = F.isnull("since") | (F.col("month_start") >= F.col("since"))
+    still_holds = F.isnull("until") | (F.col("month_start") < F.col("until"))
     return (
-        levels.where(F.col("vehicles") > 0)
+        _fleet_levels(_stays(registrations, standings))
+        .where(F.col("vehicles") > 0)
         .withColumn("months", months)
         .withColumn("month_start", F.explode("months"))
         .where(has_begun & still_holds)
-        .select("month_start", *_COUNTY, "vehicles")
+        .select("month_start", *COUNTY, "vehicles")
     )
+
+
+def _monthly_standings(updates: DataFrame) -> DataFrame:
+    """Each vehicle's last update of a month, which holds `since` that month `until` the month of its next one."""
+    since = month_start("effective_at").alias("since")
+    dated = filled(updates, "vehicle_id").select(*STANDING_COLUMNS, *COUNTY, since)
+    by_month = Window.partitionBy("vehicle_id").orderBy("since")
+    return (
+        latest_per_key(dated, ["vehicle_id", "since"], PRECEDENCE)
+        .drop(*PRECEDENCE)
+        .withColumns({"until": F.lead("since").over(by_month), "is_first": F.lag("since").over(by_month).isNull()})
+    )
+
+
+def _stays(registrations: DataFrame, standings: DataFrame) -> DataFrame:
+    """Vehicles per county and span of months. An original row's stay has no beginning and ends at its first update."""
+    first_updates = standings.where("is_first").select("vehicle_id", F.col("since").alias("until"))
+    original = Lookup(first_updates, ["vehicle_id"]).join(registrations.select("vehicle_id", *COUNTY), "left")
+    stays = standings.where(~is_removal()).unionByName(original, allowMissingColumns=True)
+    return count_by(stays, [*COUNTY, "since", "until"], "vehicles")
+
+
+def _fleet_levels(stays: DataFrame) -> DataFrame:
+    """Each county's vehicles `since` a month in which they change `until` the next such month; null is open."""
+    arrival = F.struct("since", F.col("vehicles").alias("change"))
+    departure = F.struct(F.col("until").alias("since"), (-F.col("vehicles")).alias("change"))
+    moves = F.when(F.isnull("until"), F.array(arrival)).otherwise(F.array(arrival, departure))
+    changes = sum_by(stays.select(*COUNTY, F.inline(moves)), [*COUNTY, "since"], "change")
+
+    in_order = Window.partitionBy(*COUNTY).orderBy(F.asc_nulls_first("since"))
+    return changes.withColumns({"vehicles": F.sum("change").over(in_order), "until": F.lead("since").over(in_order)})

@@ -153,7 +153,10 @@ def _extract_lines(rng):
         2: [HEADER, *records(150), HEADER, MARK + HEADER, *broken, sound, sound],
         3: [MARK + HEADER, *records(10), MARK + HEADER, HEADER, record(city='"' * 9000 + "," * 9000)],
         4: [MARK + csv_line(reversed(schema.CSV_HEADERS.values()), quote_all=True), *records(20, names[::-1])],
-        5: ['Make,Make,city,"No""te, 2",,,Model Year', *records(9, ["make", "model", "city", "", "", "", "model_year"])],
+        5: [
+            'Make,Make,city,"No""te, 2",,,Model Year',
+            *records(9, ["make", "model", "city", "", "", "", "model_year"]),
+        ],
         6: ["", *records(3)],
         7: ['"' + HEADER, *records(3), '"' + HEADER],
         8: [None, HEADER, *records(3)],

@@ -48,6 +48,11 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def filled_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Send small data down the paths of huge data: many partitions, and next to nothing fits a broadcast."""

@@ -59,8 +59,12 @@ def update(update_id, kind, effective_at, received_at=None, **changes):
 
 def csv_line(values, quote_all=False):
     """One RFC 4180 record."""
-    texts = ("" if value is None else str(value) for value in values)
-    return ",".join('"' + t.replace('"', '""') + '"' if quote_all or "," in t or '"' in t else t for t in texts)
+
+    def field(value):
+        text = "" if value is None else str(value)
+        return '"' + text.replace('"', '""') + '"' if quote_all or set(text) & set(',"\n') else text
+
+    return ",".join(map(field, values))
 
 
 def write_csv(path, rows, header=HEADER):

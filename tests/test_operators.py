@@ -141,8 +141,9 @@ def test_exact_quantiles_equal_those_of_the_expanded_values(spark):
         None: [(42, 7)],
     }
     shares = {"least": 0, "low": 0.25, "middle": 0.5, "odd": 0.37, "greatest": 1}
-    counts = [(name, value, n) for name, pairs in groups.items() for value, n in pairs]
-    found = exact_quantiles(literal_table(spark, counts, "name string, value int, n int"), ["name"], "value", "n", shares)
+    rows = [(name, value, n) for name, pairs in groups.items() for value, n in pairs]
+    counts = literal_table(spark, rows, "name string, value int, n int")
+    found = exact_quantiles(counts, ["name"], "value", "n", shares)
 
     expanded = {name: [value for value, n in pairs for _ in range(n)] for name, pairs in groups.items()}
     expected = [(name, *np.quantile(values, list(shares.values())).tolist()) for name, values in expanded.items()]

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetlens import schema
+from fleetlens.extracts.lines import read_lines
 from fleetlens.operators.aggregates import sum_by
 from fleetlens.session import CHECKPOINT_SETTING, run_together, scratch_folder, session_settings, shared_folder
 from fleetlens.sources import tables
@@ -17,7 +18,6 @@ from fleetlens.sources.folders import entry_names, staging_folder, write_text
 from fleetlens.sources.registry_csv import read_registry, read_registry_text, write_registry
 from fleetlens.sources.results import read_result, store
 from fleetlens.sources.tables import literal_table
-from fleetlens.sources.text_files import read_lines
 from tests.awkward import MARK
 from tests.support import HEADER, assert_same_rows, csv_line, rows_of, vehicle, write_csv
 
@@ -60,8 +60,9 @@ class TestRegistryCsv:
 
     def test_columns_are_found_by_header_and_numbers_read_leniently(self, spark, tmp_path):
         row = vehicle(postal_code="12345.0", base_msrp="n/a", electric_range="10.5")
-        lines = [MARK + csv_line(["Note", *reversed(schema.CSV_HEADERS.values())]), csv_line(["", *reversed(row.values())])]
-        (tmp_path / "registry.csv").write_text("\r\n".join(lines))
+        header = csv_line(["Note", *reversed(schema.CSV_HEADERS.values())])
+        record = csv_line(["", *reversed(row.values())])
+        (tmp_path / "registry.csv").write_text(f"{MARK}{header}\r\n{record}")
         expected = vehicle(base_msrp=None, electric_range=None)
         assert [row.asDict() for row in read_registry(spark, str(tmp_path)).collect()] == [expected]
 
