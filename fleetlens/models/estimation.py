@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.reuse import checkpoint
+from fleetlens.plans.tally import MIN_YEAR_ROWS
 from fleetlens.schema import ELIGIBLE, FIRST_MODEL_YEAR, LAST_MODEL_YEAR, MAX_RANGE, NOT_ELIGIBLE
 from fleetlens.sources.results import store, write_result
 
@@ -88,12 +89,34 @@ def estimate_range(registrations: DataFrame, model_dir: str, held_out_year: int
 
 def estimate_eligibility(registrations: DataFrame, model_dir: str, held_out_year: int = HELD_OUT_YEAR) -> DataFrame:
     """`p_eligible` for every make, model, type and plausible year, learned from the two researched classes."""
-    verdict = F.col("cafv_eligibility")
-    label = F.when(verdict == ELIGIBLE, 1).when(verdict == NOT_ELIGIBLE, 0)
-    scored = train_and_score(labelled_groups(registrations, label), model_dir, held_out_year)
+    scored = train_and_score(labelled_groups(registrations, _eligibility_label()), model_dir, held_out_year)
     return scored.select(*GROUP, "vehicles", "labelled_rows", _clamped(0, 1).alias("p_eligible"))
 
 
+def expected_eligible_share(registrations: DataFrame, min_year_rows: int = MIN_YEAR_ROWS) -> DataFrame:
+    """Each plausible, supported year's eligible share as recorded, and as expected once all are researched.
+
+    The recorded share falls in recent years because research lags behind. Here every vehicle that is in neither
+    researched class counts with its probability of being eligible, learned from all years.
+    """
+    groups = checkpoint(labelled_groups(registrations, _eligibility_label()))
+    total, eligible = F.sum("vehicles"), F.zeroifnull(F.sum("label_sum"))
+    unresearched = F.col("vehicles") - F.col("labelled_rows")
+    return (
+        NearbyYearsModel.fit(groups)
+        .predict(groups)
+        .groupBy("model_year")
+        .agg(
+            total.alias("total"),
+            F.sum(unresearched).alias("unresearched"),
+            (eligible / total).alias("recorded_share"),
+            ((eligible + F.sum(unresearched * _clamped(0, 1))) / total).alias("expected_share"),
+        )
+        .where(F.col("total") >= min_year_rows)
+        .orderBy("model_year")
+    )
+
+
 def labelled_groups(registrations: DataFrame, label: Column) -> DataFrame:
     """Per group, the sums that training and evaluation need; a row is labelled where `label` isn't null."""
     return (
@@ -144,6 +167,11 @@ def prediction_error(scored: DataFrame) -> DataFrame:
     )
 
 
+def _eligibility_label() -> Column:
+    verdict = F.col("cafv_eligibility")
+    return F.when(verdict == ELIGIBLE, 1).when(verdict == NOT_ELIGIBLE, 0)
+
+
 def _with_families(groups: DataFrame) -> DataFrame:
     families = (F.array(*_LINEAGE[:depth]).cast("array<string>") for depth in range(len(_LINEAGE) + 1))
     return groups.withColumn("family", F.explode(F.array(*families)))

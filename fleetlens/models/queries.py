@@ -29,6 +29,11 @@ def eligibility_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimation.estimate_eligibility(tables.registrations(spark, data_dir), model_dir)
 
 
+def expected_eligible_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly eligible share, corrected for the vehicles that nobody has researched yet."""
+    return estimation.expected_eligible_share(tables.registrations(spark, data_dir))
+
+
 def adoption_saturation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An S-shaped adoption curve per county, with where and when its fleet levels off."""
     tracts = tables.census_tracts(spark, data_dir)

@@ -31,8 +31,17 @@ def where_in_place(df: DataFrame, condition: Column) -> DataFrame:
 
 def min_support(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     """The rows whose non-null `key` occurs at least `min_rows` times."""
-    frequent = count_by(filled(df, key), [key], "_rows").where(F.col("_rows") >= min_rows).select(key)
-    return Lookup(frequent, [key]).join(df, "left_semi").select(*df.columns)
+    return _frequent_keys(df, key, min_rows).join(df, "left_semi").select(*df.columns)
+
+
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """Each distinct row once, except that rows with a null `key` all stay.
+
+    Only the rows of a repeated key can be copies, so only they are shuffled in full.
+    """
+    repeated = _frequent_keys(df, key, 2)
+    single, distinct = repeated.join(df, "left_anti"), repeated.join(df, "left_semi").distinct()
+    return single.unionByName(distinct).select(*df.columns)
 
 
 def supported_groups(groups: DataFrame, key: str, rows: str, min_rows: int) -> DataFrame:
@@ -49,3 +58,8 @@ def trailing(groups: DataFrame, period: str, length: int) -> DataFrame:
     """The aggregated rows of the last `length` periods, counted back from the greatest one present."""
     stored, span = checkpoint_and_measure(groups, latest=F.max(period))
     return stored.where(F.col(period) > F.lit(span["latest"]).cast("bigint") - length)
+
+
+def _frequent_keys(df: DataFrame, key: str, min_rows: int) -> Lookup:
+    counts = count_by(filled(df, key), [key], "_rows")
+    return Lookup(counts.where(F.col("_rows") >= min_rows).select(key), [key])

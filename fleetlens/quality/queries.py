@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.quality import anomalies, consistency, profile, quarantine, rules, suggestions, validation
+from fleetlens.quality import anomalies, cleansing, consistency, profile, quarantine, rules, suggestions, validation
 from fleetlens.quality.suite import ROW_CHECKS, registry_suite
 from fleetlens.schema import COUNTY
 from fleetlens.session import scratch_folder
@@ -26,6 +26,11 @@ def quarantine_effect_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.quarantine_effect_by_year(tables.registrations(spark, data_dir))
 
 
+def cleansed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry without copies, with names in their usual spelling and impossible values blanked."""
+    return cleansing.cleanse(tables.registrations(spark, data_dir))
+
+
 def unexpected_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent offending values of each check."""
     return validation.unexpected_values(tables.registrations(spark, data_dir), ROW_CHECKS)

@@ -2,6 +2,7 @@
 
 from fleetlens import schema
 from fleetlens.plans.sql import IS_ELIGIBLE
+from fleetlens.quality.cleansing import NAME_COLUMNS
 
 # Column, kind, required share and condition of each row check.
 _ROW_CHECKS = (
@@ -92,6 +93,34 @@ FROM (SELECT *, {FAILED_CHECKS} = '' AS accepted FROM registrations)
 WHERE model_year IS NOT NULL GROUP BY model_year HAVING count(*) >= 500
 """
 
+
+def _respelt(name: str) -> str:
+    return f"""nullif(first({name}_text) OVER (
+        PARTITION BY lower({name}_text) ORDER BY {name}_rows DESC, {name}_text
+    ), '') AS {name}"""
+
+
+def _blanked(name: str) -> str:
+    strict = [condition for column, _, mostly, condition in _ROW_CHECKS if column == name and mostly == 1]
+    return f"CASE WHEN {' AND '.join(strict) or 'true'} THEN {name} END AS {name}"
+
+
+_STRIPPED = ", ".join(f"trim({name}, E' \\t\\r\\n' || chr(160)) AS {name}_text" for name in NAME_COLUMNS)
+_SPELLING_ROWS = ", ".join(f"count(*) OVER (PARTITION BY {name}_text) AS {name}_rows" for name in NAME_COLUMNS)
+_REPAIRED = ", ".join(
+    f"CASE WHEN {name} IS DISTINCT FROM original.{name} THEN '{name}' END" for name in sorted(schema.REGISTRY_COLUMNS)
+)
+
+CLEANSED_REGISTRY = f"""
+WITH counted AS (SELECT *, {_SPELLING_ROWS} FROM (SELECT *, r AS original, {_STRIPPED} FROM registrations r)),
+respelt AS (
+    SELECT * REPLACE ({", ".join(map(_respelt, NAME_COLUMNS))}) FROM counted
+    QUALIFY vehicle_id IS NULL OR row_number() OVER (PARTITION BY original) = 1
+)
+SELECT * EXCLUDE (original), concat_ws(',', {_REPAIRED}) AS repaired_columns
+FROM (SELECT {", ".join(map(_blanked, schema.REGISTRY_COLUMNS))}, original FROM respelt)
+"""
+
 UNEXPECTED_VALUES_REPORT = f"""
 SELECT check_name, value_text, count(*) AS n_rows,
        row_number() OVER (PARTITION BY check_name ORDER BY count(*) DESC, value_text)::INT AS place

@@ -10,7 +10,7 @@ from fleetlens.operators.joins import Lookup
 from fleetlens.operators.reuse import checkpoint
 from fleetlens.operators.timeline import latest_per_key, periods
 from fleetlens.schema import COUNTY
-from fleetlens.updates.feed import PRECEDENCE, STANDING_COLUMNS, is_removal
+from fleetlens.updates.feed import PRECEDENCE, STANDING_COLUMNS, is_removal, latest_updates
 
 
 def vehicle_history(updates: DataFrame) -> DataFrame:
@@ -26,6 +26,22 @@ def vehicle_history(updates: DataFrame) -> DataFrame:
     return filled(runs, "whereabouts").select("vehicle_id", "valid_from", "valid_to", "whereabouts.*")
 
 
+def county_moves(registrations: DataFrame, updates: DataFrame) -> DataFrame:
+    """Vehicles per pair of their county in the registry and the different county that their latest update names.
+
+    Removed vehicles haven't moved. One that the registry lists in two counties has left each of them once.
+    """
+    latest = latest_updates(updates.select(*STANDING_COLUMNS, *COUNTY)).where(~is_removal())
+    origins = filled(registrations, *COUNTY).select("vehicle_id", F.struct(*COUNTY).alias("origin"))
+    destinations = filled(latest, *COUNTY).select("vehicle_id", F.struct(*COUNTY).alias("destination"))
+    moves = Lookup(destinations, ["vehicle_id"]).join(origins).where(F.col("origin") != F.col("destination"))
+    return (
+        count_by(moves.distinct(), ["origin", "destination"], "vehicles")
+        .select("origin.*", "destination.*", "vehicles")
+        .toDF("from_state", "from_county", "to_state", "to_county", "vehicles")
+    )
+
+
 def month_end_fleet(registrations: DataFrame, updates: DataFrame) -> DataFrame:
     """Each county's vehicles at the end of every month in which an update takes effect.
 

@@ -33,6 +33,11 @@ def vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.vehicle_history(tables.registry_updates(spark, data_dir))
 
 
+def county_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vehicles the updates have taken from each county to each other one."""
+    return history.county_moves(tables.registrations(spark, data_dir), tables.registry_updates(spark, data_dir))
+
+
 def month_end_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's vehicle count at every month end."""
     updates = tables.registry_updates(spark, data_dir)

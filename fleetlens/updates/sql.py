@@ -42,6 +42,16 @@ SELECT vehicle_id, effective_at AS valid_from,
 FROM changes QUALIFY update_kind <> 'remove'
 """
 
+COUNTY_MOVES = f"""
+SELECT o.state AS from_state, o.county AS from_county, n.state AS to_state, n.county AS to_county,
+       count(DISTINCT vehicle_id) AS vehicles
+FROM registrations o JOIN ({MERGE_REGISTRY_UPDATES}) n USING (vehicle_id)
+WHERE last_update_id IS NOT NULL
+  AND (o.state || o.county || n.state || n.county) IS NOT NULL
+  AND (o.state <> n.state OR o.county <> n.county)
+GROUP BY ALL
+"""
+
 MONTH_END_FLEET = """
 WITH dated AS (
     SELECT *, date_trunc('month', effective_at)::DATE AS own_month FROM registry_updates WHERE vehicle_id IS NOT NULL

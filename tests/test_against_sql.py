@@ -23,6 +23,7 @@ WITHOUT_SQL = {
     "county_segments",
     "range_model",
     "eligibility_model",
+    "expected_eligible_share",
     "adoption_saturation_fit",
 }
 
@@ -46,9 +47,11 @@ def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
         "fill_unknown_range",
         "utility_groups",
         "repeated_vehicle_ids",
+        "cleansed_registry",
         "extract_intake",
         "merge_registry_updates",
         "refresh_results_from_updates",
+        "county_moves",
         "month_end_fleet",
     ],
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens import schema
 from fleetlens.models import queries
 from fleetlens.models.clustering import county_segments, location_clusters
-from fleetlens.models.estimation import GROUP, HELD_OUT_YEAR, estimate_range
+from fleetlens.models.estimation import GROUP, HELD_OUT_YEAR, estimate_range, expected_eligible_share
 from fleetlens.models.saturation import adoption_saturation_fit
 from fleetlens.sources import tables
 from fleetlens.sources.tables import literal_table
@@ -105,6 +105,17 @@ class TestEstimation:
         )
         assert error <= 0.6 * baseline
 
+    def test_the_expected_share_recovers_years_whose_classes_are_hidden(self, spark, sample_dir):
+        registrations = tables.registrations(spark, sample_dir)
+        hidden = F.when(F.col("model_year") >= 2019, schema.NOT_RESEARCHED).otherwise(F.col("cafv_eligibility"))
+        known, guessed = (
+            {row.model_year: row for row in expected_eligible_share(rows).collect()}
+            for rows in (registrations, registrations.withColumn("cafv_eligibility", hidden))
+        )
+        for year in (2019, 2020):
+            assert (guessed[year].unresearched, guessed[year].recorded_share) == (known[year].total, 0)
+            assert guessed[year].expected_share == pytest.approx(known[year].recorded_share, abs=0.05)
+
     def test_held_out_ranges_affect_no_prediction(self, spark, awkward_dir, tmp_path):
         registrations = tables.registrations(spark, awkward_dir)
         other_range = F.when(F.col("model_year") == HELD_OUT_YEAR, 399).otherwise(F.col("electric_range"))

@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType, StringType
 
 from fleetlens.quality.anomalies import unusual_registrations
 from fleetlens.quality.checks import Between, ColumnSet, NotNull, OfType, RowCount, UniqueShare
+from fleetlens.quality.cleansing import cleanse
 from fleetlens.quality.consistency import city_spelling_groups, repeated_vehicle_ids
 from fleetlens.quality.quarantine import failed_checks, quarantine
 from fleetlens.quality.rules import evaluate_rules
@@ -113,6 +114,21 @@ def test_quarantine_puts_every_row_in_one_table_and_a_rerun_replaces_both(spark,
     assert accepted.where(failed_checks() != "").isEmpty()
 
 
+def test_cleansing_respells_names_blanks_impossible_values_and_drops_only_sure_copies(spark):
+    # Each row as delivered, as repaired, and the columns that change. A district may be out of range at times.
+    repairs = [
+        ({"state": "wa ", "make": "Acme\N{NO-BREAK SPACE}"}, {}, "make,state"),
+        ({"city": " ", "ev_type": "BEV"}, {"city": None, "ev_type": None}, "city,ev_type"),
+        ({"electric_range": 401}, {"electric_range": None}, "electric_range"),
+        ({"legislative_district": 50}, {"legislative_district": 50}, ""),
+        *[({"vehicle_id": None}, {"vehicle_id": None}, "")] * 2,
+        ({}, {}, ""),
+    ]
+    rows = [vehicle(**delivered) for delivered, _, _ in repairs] + [vehicle()] * 2
+    expected = [(*vehicle(**repaired).values(), columns) for _, repaired, columns in repairs]
+    assert_same_rows(cleanse(table(spark, rows)), expected)
+
+
 def test_rules_give_the_same_results_however_many_share_a_scan(spark, awkward_dir):
     registrations, rules = tables.registrations(spark, awkward_dir), tables.check_rules(spark, awkward_dir)
     assert_same_rows(evaluate_rules(registrations, rules, rules_per_scan=6), evaluate_rules(registrations, rules))

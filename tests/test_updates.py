@@ -14,7 +14,7 @@ from fleetlens.updates import sql
 from fleetlens.updates.drift import monthly_value_drift
 from fleetlens.updates.editions import edition_diff
 from fleetlens.updates.feed import apply_updates, arrival_batches
-from fleetlens.updates.history import month_end_fleet, vehicle_history
+from fleetlens.updates.history import county_moves, month_end_fleet, vehicle_history
 from fleetlens.updates.stored_registry import StoredRegistry
 from fleetlens.updates.yearly_figures import YearlyFigures
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, rows_of, table, update, vehicle
@@ -119,6 +119,10 @@ class TestHistory:
             ],
         )
 
+    def test_a_vehicle_moves_once_from_each_other_county_that_lists_it(self, spark):
+        originals = table(spark, [vehicle(county=county) for county in ("Cedar", "Cedar", "Birch", None)])
+        assert rows_of(county_moves(originals, feed(spark, *self.UPDATES))) == [("WA", "Cedar", "WA", "Birch", 1)]
+
     def test_a_month_end_sees_the_updates_up_to_its_last_instant(self, spark):
         originals = table(spark, [vehicle(county="Cedar")] * 2)
         counts = month_end_fleet(originals, feed(spark, *self.UPDATES)).drop("state")
