@@ -14,7 +14,7 @@ import fleetlens
 from fleetlens.catalog import named_queries
 from fleetlens.extracts.intake import load_extracts, take_in_extracts
 from fleetlens.extracts.lines import read_lines
-from fleetlens.jobs.analytics import run_analytics
+from fleetlens.jobs.analytics import analyse_registry, run_analytics
 from fleetlens.jobs.charts import run_charts
 from fleetlens.jobs.outputs import FAILED, JobAborted, Outcome, outcome_table
 from fleetlens.jobs.refresh import run_export, run_refresh, stage_table
@@ -79,15 +79,12 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> int:
-    """Write the projected registry and the eleven standard results from the registry CSV."""
-    outcomes = run_analytics(
-        spark,
-        args.input_path,
-        args.output_dir,
-        min_year_rows=args.min_year_rows,
-        multiline=args.multiline,
-        zero_as_null=args.zero_as_null,
-    )
+    """Write the projected registry and the eleven standard results."""
+    options = {"min_year_rows": args.min_year_rows, "zero_as_null": args.zero_as_null}
+    if args.parquet:
+        outcomes = analyse_registry(spark.read.parquet(args.input_path), args.output_dir, **options)
+    else:
+        outcomes = run_analytics(spark, args.input_path, args.output_dir, multiline=args.multiline, **options)
     return _report(spark, outcomes)
 
 
@@ -182,6 +179,7 @@ def _parser() -> ArgumentParser:
     validate.add_argument("--strict", action="store_true", help="exit with status 1 if a check fails")
 
     analyse = add("analyse", _analyse, "input_path", "output_dir")
+    analyse.add_argument("--parquet", action="store_true", help="read a table, such as intake's, instead of CSV")
     analyse.add_argument("--min-year-rows", type=int, default=MIN_YEAR_ROWS, help="rows that a model year needs")
     analyse.add_argument("--zero-as-null", action="store_true", help="leave ranges and prices of 0 out of means")
 

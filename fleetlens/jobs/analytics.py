@@ -72,10 +72,10 @@ def run_analytics(
     outputs: Sequence[Output] | None = None,
     *,
     min_year_rows: int = MIN_YEAR_ROWS,
-    multiline: bool = False,
     zero_as_null: bool = False,
+    multiline: bool = False,
 ) -> list[Outcome]:
-    """Replace one Parquet folder per output in `output_dir`. A failing output is reported and the others go on.
+    """`analyse_registry` for the registry CSV.
 
     The CSV is parsed once, to its end, before any folder is touched. If that fails the job raises `JobAborted`
     and earlier results stay as they were.
@@ -84,19 +84,36 @@ def run_analytics(
     with staging_folder(spark) as staging:
         try:
             registry = read_registry(spark, input_path, multiline=multiline)
-            projected = store(analytics.project(registry), f"{staging}/projected")
+            staged = store(analytics.project(registry), f"{staging}/registry")
         except Exception as error:
             raise JobAborted(f"Can't read the registry at {input_path}: {error}", outputs) from error
         logger.info("Source schema: %s", registry.schema.simpleString())
-        logger.info("Projected schema: %s", projected.schema.simpleString())
+        return analyse_registry(staged, output_dir, outputs, min_year_rows=min_year_rows, zero_as_null=zero_as_null)
+
+
+def analyse_registry(
+    registrations: DataFrame,
+    output_dir: str,
+    outputs: Sequence[Output] | None = None,
+    *,
+    min_year_rows: int = MIN_YEAR_ROWS,
+    zero_as_null: bool = False,
+) -> list[Outcome]:
+    """Replace one Parquet folder per output in `output_dir`. A failing output is reported and the others go on.
+
+    `registrations` is scanned five times, mostly for a few columns, so it should be a columnar table.
+    """
+    outputs = standard_outputs(min_year_rows) if outputs is None else outputs
+    projected = analytics.project(registrations)
+    logger.info("Projected schema: %s", projected.schema.simpleString())
 
-        tallies = tally(projected, zero_as_null=zero_as_null)
-        summary = checkpoint(roll_up(tallies, *SUMMARY_KEYS))
-        counts = analytics.year_filter_summary(summary, min_year_rows).first()
-        logger.info("%d rows before the year filter, %d after it", counts.n_rows, counts.supported_rows)
+    tallies = tally(projected, zero_as_null=zero_as_null)
+    summary = checkpoint(roll_up(tallies, *SUMMARY_KEYS))
+    counts = analytics.year_filter_summary(summary, min_year_rows).first()
+    logger.info("%d rows before the year filter, %d after it", counts.n_rows, counts.supported_rows)
 
-        sources = {"projected": projected, "tallies": tallies, "summary": summary}
-        return write_outputs(spark, outputs, sources.get, output_dir)
+    sources = {"projected": projected, "tallies": tallies, "summary": summary}
+    return write_outputs(registrations.sparkSession, outputs, sources.get, output_dir)
 
 
 def stored_result(spark: SparkSession, result_dir: str, name: str) -> DataFrame | None:

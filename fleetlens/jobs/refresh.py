@@ -39,7 +39,8 @@ def run_refresh(
     """Run the four stages into the subfolders `validation`, `results`, `export` and `charts` of `output_dir`.
 
     `export_dir` puts the copy elsewhere, such as on another file system. Failed checks neither stop the run nor
-    remove rows. A stage that can't run raises `JobAborted`.
+    remove rows. A result that can't be written keeps its last exported copy, and its charts are made from that.
+    A stage that can't run raises `JobAborted`.
     """
     result_dir, export_dir = f"{output_dir}/results", export_dir or f"{output_dir}/export"
     validation = run_validation(spark, input_path, f"{output_dir}/validation", suite, multiline=multiline)

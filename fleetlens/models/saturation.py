@@ -85,7 +85,9 @@ def _with_trial_ceilings(fleets: DataFrame) -> DataFrame:
     top = F.greatest(F.least(ownable, F.lit(GREATEST_TOP)), F.lit(LEAST_TOP))
     room = LEAST_ROOM * F.pow((top - 1) / LEAST_ROOM, F.col("step") / (CEILINGS_TRIED - 1))
     steps = F.sequence(F.lit(0), F.lit(CEILINGS_TRIED - 1))
-    return fleets.withColumn("step", F.explode(steps)).withColumn("ceiling", F.col("fleet") * (1 + room))
+    # The observations are few enough for Spark to put them in one task, but the ladder multiplies them.
+    spread = fleets.repartition(fleets.sparkSession.sparkContext.defaultParallelism, *COUNTY)
+    return spread.withColumn("step", F.explode(steps)).withColumn("ceiling", F.col("fleet") * (1 + room))
 
 
 def _fit_curves(trials: DataFrame) -> DataFrame:

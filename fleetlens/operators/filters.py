@@ -37,9 +37,11 @@ def min_support(df: DataFrame, key: str, min_rows: int) -> DataFrame:
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
     """Each distinct row once, except that rows with a null `key` all stay.
 
-    Only the rows of a repeated key can be copies, so only they are shuffled in full.
+    Only the rows of a repeated key can be copies. While those keys fit a broadcast, no other row is shuffled.
     """
     repeated = _frequent_keys(df, key, 2)
+    if not repeated.fits_broadcast:
+        return filled(df, key).distinct().union(df.where(F.isnull(key)))
     single, distinct = repeated.join(df, "left_anti"), repeated.join(df, "left_semi").distinct()
     return single.unionByName(distinct).select(*df.columns)
 

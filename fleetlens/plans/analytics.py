@@ -19,15 +19,15 @@ from fleetlens.plans.tally import (
     roll_up,
     roll_up_by_year,
 )
-from fleetlens.schema import PROJECTED_COLUMNS
+from fleetlens.schema import PROJECTED_COLUMNS, SHORT_NAMES
 
 TOP_STATES = 3
 RECENT_YEARS = 5
 
 
 def project(registrations: DataFrame) -> DataFrame:
-    """The twelve columns that the analyses use. No row or value changes."""
-    return registrations.select(*PROJECTED_COLUMNS)
+    """The twelve columns that the analyses use, with any CSV headers mapped to short names. No value changes."""
+    return registrations.withColumnsRenamed(SHORT_NAMES).select(*PROJECTED_COLUMNS)
 
 
 def supported_year_rows(registrations: DataFrame, min_year_rows: int = MIN_YEAR_ROWS) -> DataFrame:

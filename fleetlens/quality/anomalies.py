@@ -73,22 +73,26 @@ def unusual_registrations(
 
     Findings are worked out per distinct combination of a group's columns, and then looked up for the rows.
     """
-    sound = passing_rows(registrations)
     column_sets = [sorted({name for r in group for name in (*r.context, *r.subject)}) for group in groups]
     columns = sorted(set().union(*column_sets))
-    combinations = checkpoint(sound.groupingSets(column_sets, *columns).agg(F.count("*").alias("n_rows")))
-    found = _findings(
-        combinations.withColumn("combination", fingerprint(columns)), list(chain(*groups)), min_odds
-    )
+    counts = passing_rows(registrations).groupingSets(column_sets, *columns).agg(F.count("*").alias("n_rows"))
+    combinations = checkpoint(counts).withColumn("combination", fingerprint(columns))
+    findings = Lookup(_findings(combinations, list(chain(*groups)), min_odds), ["combination"])
+
+    # A row has one combination per group, in which the other groups' columns are null.
+    own_combinations = [fingerprint([c if c in kept else F.lit(None) for c in columns]) for kept in column_sets]
+    flagged = findings.join(registrations.withColumn("combination", F.explode(F.array(*own_combinations))))
+    return _scored(passing_rows(flagged), registrations.columns)
+
 
-    keys = (fingerprint([name if name in kept else F.lit(None) for name in columns]) for kept in column_sets)
-    flagged = Lookup(found, ["combination"]).join(sound.withColumn("combination", F.explode(F.array(*keys))))
+def _scored(flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct row with its `copies` and the findings of all its combinations, the strongest first."""
     return (
-        count_by(flagged, [*registrations.columns, "found"], "copies")
-        .groupBy(*registrations.columns, "copies")
+        count_by(flagged, [*columns, "found"], "copies")
+        .groupBy(*columns, "copies")
         .agg(F.sort_array(F.flatten(F.collect_list("found")), asc=False).alias("found"))
         .select(
-            *registrations.columns,
+            *columns,
             "copies",
             F.aggregate("found.bits", F.lit(0.0), lambda total, bits: total + bits).alias("score"),
             F.array_join("found.finding", "; ").alias("findings"),
@@ -111,6 +115,7 @@ def _findings(combinations: DataFrame, relations: Sequence[Relation], min_odds:
 
 
 def _rare_pairs(pairs: DataFrame, relations: Sequence[Relation], min_odds: float) -> DataFrame:
+    """The pairs of context and value that are findings, each with its `bits` and its wording."""
     counts = sum_by(pairs, _PAIR, "n_rows")
     usual = counts.groupBy("relation_no", "context").agg(F.max(F.struct("n_rows", "value")).alias("usual"))
     odds = F.col("usual.n_rows") / F.col("n_rows")

@@ -60,12 +60,11 @@ class RowCheck(Check):
     reports = Reports.COUNTS
 
     def holds(self, value: Column) -> Column:
-        """Whether a non-null value meets the condition."""
+        """Whether the value meets the condition; null if there is nothing to evaluate."""
         raise NotImplementedError
 
     def verdict(self) -> Column:
-        value = F.col(self.column)
-        return F.when(value.isNotNull(), self.holds(value))
+        return self.holds(F.col(self.column))
 
     def limits(self) -> Limits:
         return self.mostly, None
@@ -77,8 +76,8 @@ class NotNull(RowCheck):
 
     kind = "not_null"
 
-    def verdict(self) -> Column:
-        return F.isnotnull(self.column)
+    def holds(self, value: Column) -> Column:
+        return value.isNotNull()
 
 
 @dataclass(frozen=True)
@@ -102,7 +101,7 @@ class Between(RowCheck):
     kind = "between"
 
     def holds(self, value: Column) -> Column:
-        return _within(value.try_cast("double"), self.low, self.high).eqNullSafe(True)
+        return F.coalesce(_within(value.try_cast("double"), self.low, self.high), F.when(value.isNotNull(), False))
 
 
 @dataclass(frozen=True)
@@ -113,7 +112,8 @@ class InSet(RowCheck):
     kind = "in_set"
 
     def holds(self, value: Column) -> Column:
-        return value.cast("string").isin(list(self.values))
+        # In an empty set, `isin` would be false even for null.
+        return F.when(value.isNotNull(), value.cast("string").isin(list(self.values)))
 
 
 @dataclass(frozen=True)

@@ -22,11 +22,11 @@ TAIL_SHARE = 0.005
 HEADROOM = 0.1
 
 # A value set or a pattern lists at most this many alternatives, each with at least MIN_ALTERNATIVE_SHARE of the
-# values, and is proposed only if together they reach MIN_COVERAGE.
+# values. It is proposed only if together they reach MIN_COVERAGE: a larger rest would hold more than dirt.
 MAX_VALUES = 60
 MAX_SHAPES = 8
 MIN_ALTERNATIVE_SHARE = 0.001
-MIN_COVERAGE = 0.95
+MIN_COVERAGE = 0.99
 
 # The required shares on offer. A rule gets the strictest that tolerates FAILURE_SLACK times today's failures.
 REQUIRED_SHARES = (1.0, 0.9999, 0.999, 0.995, 0.99, 0.98, 0.95, 0.9, 0.8, 0.7, 0.5)
@@ -132,9 +132,13 @@ def _patterns(values: DataFrame) -> DataFrame:
 
 
 def _covering_alternatives(counts: DataFrame, at_most: int) -> DataFrame:
-    """Per column, the sorted list of its common values, where a short list covers nearly all of its rows."""
+    """Per column, the sorted list of its common values, where a short list covers nearly all of its rows.
+
+    A value with stray spaces around it is dirt however common it is.
+    """
     totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("total"))
-    commonest = top_k_per_group(counts, ["column_name"], [F.desc("n_rows"), "value"], at_most)
+    tidy = counts.where(F.col("value") == F.trim("value"))
+    commonest = top_k_per_group(tidy, ["column_name"], [F.desc("n_rows"), "value"], at_most)
     return (
         commonest.join(F.broadcast(totals), "column_name")
         .where(F.col("n_rows") >= MIN_ALTERNATIVE_SHARE * F.col("total"))

@@ -17,6 +17,7 @@ from fleetlens.quality.checks import (
     UniqueShare,
 )
 
+# The limits, patterns and value sets that each column is held to, with the share of values that must pass.
 ROW_CHECKS: tuple[RowCheck, ...] = (
     Between("vehicle_id", 1),
     NotNull("vin_prefix"),

@@ -119,13 +119,13 @@ def _suite_counts(df: DataFrame, suite: Sequence[Check]) -> DataFrame:
     keyed = df.select(_verdicts(df, suite), *(F.col(name).alias(f"value_{no}") for no, name in unique.items()))
     groups = keyed.groupingSets([[key] for key in keyed.columns], *keyed.columns).agg(F.count("*").alias("n_rows"))
 
+    # A group is either a combination of verdicts, with a position per check, or one value of a unique column.
     is_value = F.isnull("position")
     check_no = F.coalesce("position", *(F.when(F.isnotnull(f"value_{no}"), no) for no in unique))
+    evaluated = _rows_if(is_value | F.isnotnull("verdict"))
+    unexpected = F.when(is_value, F.col("n_rows") - 1).otherwise(_rows_if(~F.col("verdict")))
     return (
         groups.select("*", F.posexplode_outer("verdicts").alias("position", "verdict"))
         .groupBy(check_no.alias("check_no"))
-        .agg(
-            F.sum(_rows_if(is_value | F.isnotnull("verdict"))).alias("evaluated"),
-            F.sum(F.when(is_value, F.col("n_rows") - 1).otherwise(_rows_if(~F.col("verdict")))).alias("unexpected"),
-        )
+        .agg(F.sum(evaluated).alias("evaluated"), F.sum(unexpected).alias("unexpected"))
     )

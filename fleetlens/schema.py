@@ -37,6 +37,7 @@ REGISTRY_COLUMNS = tuple(REGISTRY.names)
 TEXT_COLUMNS = tuple(field.name for field in REGISTRY if field.dataType == StringType())
 INTEGER_COLUMNS = tuple(name for name in REGISTRY_COLUMNS if name not in TEXT_COLUMNS)
 CSV_HEADERS = {name: header for name, _, header in _COLUMNS}
+SHORT_NAMES = {header: name for name, _, header in _COLUMNS}
 
 # What identifies a county: its name may recur in another state.
 COUNTY = ("state", "county")

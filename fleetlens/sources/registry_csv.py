@@ -6,9 +6,7 @@ For deliveries whose files differ in layout or hold broken lines, see `fleetlens
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.schema import CSV_HEADERS, REGISTRY
-
-_SHORT_NAMES = {header: name for name, header in CSV_HEADERS.items()}
+from fleetlens.schema import CSV_HEADERS, REGISTRY, SHORT_NAMES
 
 # RFC 4180: quotes are doubled, and spaces and backslashes are ordinary characters.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -26,7 +24,7 @@ def read_registry_text(
     delivered = spark.read.options(**_DIALECT).csv(
         path, multiLine=multiline, inferSchema=infer_types, enforceSchema=False
     )
-    return delivered.toDF(*(_SHORT_NAMES.get(header, header) for header in delivered.columns))
+    return delivered.toDF(*(SHORT_NAMES.get(header, header) for header in delivered.columns))
 
 
 def read_registry(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from fleetlens.session import run_together
 from fleetlens.sources.folders import is_complete
 
+# Whatever the cluster's defaults: replace the whole folder, and mark it once it is complete.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def write_result(df: DataFrame, folder: str, folder_per: str | None = None) -> None:
     """Replace `folder` by the rows of `df`, with one subfolder per value of the column `folder_per` if given.
@@ -19,7 +22,7 @@ def write_result(df: DataFrame, folder: str, folder_per: str | None = None) -> N
         writer = df.write
     else:
         writer = df.withColumn(f"by_{folder_per}", df[folder_per]).write.partitionBy(f"by_{folder_per}")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    writer.mode("overwrite").options(**_WRITE_OPTIONS).parquet(folder)
 
 
 def read_result(spark: SparkSession, folder: str, columns: StructType | str) -> DataFrame | None:

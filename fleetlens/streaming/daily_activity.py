@@ -2,13 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetlens.operators.aggregates import sum_by
 from fleetlens.operators.filters import filled
 from fleetlens.operators.reuse import cached
 from fleetlens.schema import UPDATES
-from fleetlens.session import session_settings
 from fleetlens.sources.batch_tables import BatchTable, MergedTable
 from fleetlens.streaming.job import StreamingJob
 
@@ -63,10 +62,8 @@ class DailyActivityStream(StreamingJob):
     def result(self) -> DataFrame:
         return self.daily_counts.read()
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
-        with session_settings(self.spark, settings):
-            return super().start(interval)
+    def settings(self) -> dict[str, str]:
+        return {key: self.spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
 
 
 def _is_late() -> Column:

@@ -9,6 +9,9 @@ from fleetlens.schema import REGISTRY
 from fleetlens.sources.batch_tables import BatchTable
 from fleetlens.streaming.job import StreamingJob
 
+# Every partition of the state writes a file per batch, and a few dozen model years need only a few.
+_STATE_PARTITIONS = 4
+
 
 class EligibleShareStream(StreamingJob):
     """The batch analysis, run as a streaming aggregation. Its state is one pair of counts per model year.
@@ -32,3 +35,6 @@ class EligibleShareStream(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.shares.read_last().orderBy("model_year")
+
+    def settings(self) -> dict[str, str]:
+        return {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}

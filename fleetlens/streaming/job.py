@@ -5,6 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from fleetlens.session import session_settings
+
+# A file keeps its date when it is moved in. By default Spark would skip one that is a week older than the newest.
+_MAX_FILE_AGE = "36500d"
+
 
 class StreamingJob(ABC):
     """Keeps the tables in `output_dir` current with the files that land, each whole, in `landing_dir`.
@@ -34,17 +39,23 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's report as of the last stored batch."""
 
+    def settings(self) -> dict[str, str]:
+        """Session settings for this job's query alone, which keeps those that it was started with."""
+        return {}
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every `interval`, such as '1 minute'; without one, stop once all are read."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.stream(self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/progress")
-            .foreachBatch(self.write_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE)
+        with session_settings(self.spark, self.settings()):
+            return (
+                self.stream(reader)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.output_dir}/progress")
+                .foreachBatch(self.write_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Process everything that has landed so far, then stop."""

@@ -12,8 +12,8 @@ def edition_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The vehicles whose distinct rows differ between the editions: 'added', 'removed' or 'changed'.
 
     `changed_columns` names the columns in which an old row differs from a new one. The editions are compared by
-    row fingerprints first, so only the vehicles that differ are shuffled with all their columns. A fingerprint
-    meets only those of its own vehicle, which leaves a change one chance in 2**64 to go unnoticed.
+    row fingerprints first, and only the vehicles that differ are compared column by column. A fingerprint meets
+    only those of its own vehicle, which leaves a change one chance in 2**64 to go unnoticed.
     """
     details = [name for name in old.columns if name != "vehicle_id"]
     both = _both_editions(old, new)

@@ -1,9 +1,12 @@
 """A stored registry that is kept current by merging in batches of updates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.schema import REGISTRY_COLUMNS, UPDATES
+from fleetlens.session import run_together
 from fleetlens.sources.batch_tables import BatchTable, MergedTable
 from fleetlens.updates.feed import is_removal, latest_updates, updated_vehicles
 
@@ -26,11 +29,13 @@ class StoredRegistry:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge in a batch, and reject its updates without a vehicle id. Repeating a batch changes nothing."""
-        batch_no = self._vehicles.last_batch() + 1
-        known_rejects = self._rejected.read([no for no in self._rejected.batches() if no < batch_no])
-        rejects = updates.where(F.isnull("vehicle_id")).distinct().join(known_rejects, "update_id", "left_anti")
-        self._rejected.write(batch_no, rejects)
-        self._vehicles.apply(batch_no, latest_updates(updates))
+        batch_no = max(self._vehicles.last_batch(), self._rejected.last_batch()) + 1
+        rejects = updates.where(F.isnull("vehicle_id")).distinct().join(self.rejected(), "update_id", "left_anti")
+        writes = [
+            partial(self._rejected.write, batch_no, rejects),
+            partial(self._vehicles.apply, batch_no, latest_updates(updates)),
+        ]
+        run_together(updates.sparkSession, writes)
 
     def compact(self) -> None:
         """Rewrite the table with all batches folded in, which makes reading it a plain scan."""

@@ -39,7 +39,7 @@ ODD = {
     "state": ["", "wa", "WA\n", "W", "XX", "01"],
     "postal_code": [-1, 100000],
     "make": ["", "acme", "ØRN", "line\r\nbreak"],
-    "model": ["", "#1"],
+    "model": ["", "#1", "a\rb", "a\0b"],
     "ev_type": ["", "BEV"],
     "cafv_eligibility": ["", "Not Eligible", "eligible"],
     "electric_range": [-1, 401, INT_MAX, -INT_MAX - 1],

@@ -29,6 +29,12 @@ def tallies(spark):
 
 
 class TestAnalyses:
+    def test_the_projection_takes_csv_headers_too(self, spark):
+        projected = analytics.project(table(spark, FLEET).toDF(*schema.CSV_HEADERS.values()))
+        assert [row.asDict() for row in projected.collect()] == [
+            {name: row[name] for name in schema.PROJECTED_COLUMNS} for row in FLEET
+        ]
+
     def test_a_year_needs_five_hundred_rows_by_default(self, spark):
         years = table(spark, [vehicle(model_year=year) for year in [2020] * 500 + [2019] * 499 + [None] * 501])
         counts = analytics.rows_per_year(tally(years))

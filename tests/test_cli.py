@@ -70,6 +70,12 @@ def test_delivered_files_become_a_table(spark, csv, tmp_path, command, table):
     assert spark.read.parquet(f"{tmp_path}/output/{table}").count() == 2
 
 
+def test_a_stored_table_can_be_analysed(spark, tmp_path):
+    stored = write_parquet(tmp_path / "registry.parquet", [vehicle()], schema.REGISTRY)
+    assert run("analyse", stored, tmp_path, "--parquet") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/volume_by_county")) == [("Alder", 1)]
+
+
 def test_merge_and_diff(spark, tmp_path):
     old = write_parquet(tmp_path / "old.parquet", [vehicle()], schema.REGISTRY)
     move = update(9, "change", "2023-01-01", city="Brook")

@@ -91,7 +91,7 @@ def test_parse_point_needs_the_exact_form(evaluate):
     assert evaluate(parse_point(F.col(VALUE)), points | others) == points | others
 
 
-def test_grid_index_rounds_towards_minus_infinity(evaluate):
+def test_grid_index_is_the_floor_also_below_zero(evaluate):
     expected = {0.0: 0, 0.0156: 0, 1 / 64: 1, -0.001: -1, -180.0: -11520}
     assert evaluate(grid_index(F.col(VALUE)), expected, f"{VALUE} double") == expected
 

@@ -111,6 +111,16 @@ class TestResults:
         assert (tmp_path / "by_state=01").is_dir()
         assert not (tmp_path / "by_state=OLD").exists()
 
+    def test_a_result_is_replaced_and_marked_complete_whatever_the_session_says(self, spark, tmp_path):
+        contrary = {
+            "spark.sql.sources.partitionOverwriteMode": "dynamic",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        }
+        with session_settings(spark, contrary):
+            for row in [("OR", 1), ("WA", 2)]:
+                store(literal_table(spark, [row], self.COLUMNS), str(tmp_path), folder_per="state")
+        assert rows_of(read_result(spark, str(tmp_path), self.COLUMNS)) == [("WA", 2)]
+
     def test_a_missing_or_half_written_result_is_none(self, spark, tmp_path):
         assert read_result(spark, f"{tmp_path}/result", self.COLUMNS) is None
         store(literal_table(spark, [("WA", 1)], self.COLUMNS), f"{tmp_path}/result")

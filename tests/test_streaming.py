@@ -1,5 +1,6 @@
 """The streaming jobs, fed in arbitrary order, with a crash between storing a batch and recording its progress."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -136,7 +137,8 @@ def test_extract_load_loses_no_file_and_loads_none_twice(new_job, tmp_path):
     write_csv(tmp_path / "landing" / "b.csv", [{"range": 5, "make": "ACME"}], header="Electric Range,Make")
     crash_after_second_batch(new_job(ExtractLoadStream))
 
-    write_csv(tmp_path / "landing" / "c.csv", [vehicle()], header="")
+    written_long_ago = write_csv(tmp_path / "landing" / "c.csv", [vehicle()], header="")
+    os.utime(written_long_ago, (1e9, 1e9))
     job = new_job(ExtractLoadStream)
     job.catch_up()
     assert_same_rows(
