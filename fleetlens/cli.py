@@ -5,51 +5,22 @@ couldn't read its input or an output failed, and 2 for wrong arguments.
 """
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 
 import fleetlens
+from fleetlens import commands
 from fleetlens.catalog import named_queries
-from fleetlens.extracts.intake import load_extracts, take_in_extracts
-from fleetlens.extracts.lines import read_lines
-from fleetlens.jobs.analytics import analyse_registry, run_analytics
-from fleetlens.jobs.charts import run_charts
-from fleetlens.jobs.outputs import FAILED, JobAborted, Outcome, outcome_table
-from fleetlens.jobs.refresh import run_export, run_refresh, stage_table
-from fleetlens.jobs.validation import run_validation
-from fleetlens.operators.aggregates import count_by
+from fleetlens.jobs.outputs import JobAborted
+from fleetlens.models.estimation import HELD_OUT_YEAR
 from fleetlens.plans.tally import MIN_YEAR_ROWS
-from fleetlens.quality.suite import EXPECTED_ROWS, registry_suite
-from fleetlens.schema import REGISTRY, UPDATES
+from fleetlens.quality.suite import EXPECTED_ROWS
 from fleetlens.session import build_session
-from fleetlens.sources.results import store
-from fleetlens.streaming.daily_activity import DailyActivityStream
-from fleetlens.streaming.eligible_share import EligibleShareStream
-from fleetlens.streaming.extract_load import ExtractLoadStream
-from fleetlens.streaming.latest_vehicle import LatestVehicleStream
-from fleetlens.streaming.quality_monitor import QualityMonitorStream
-from fleetlens.updates.editions import edition_diff
-from fleetlens.updates.stored_registry import StoredRegistry
 
 logger = logging.getLogger(__name__)
 
-STREAMS = {
-    "extract_load": ExtractLoadStream,
-    "eligible_share": EligibleShareStream,
-    "daily_activity": DailyActivityStream,
-    "latest_vehicle": LatestVehicleStream,
-    "quality_monitor": QualityMonitorStream,
-}
-
-SUCCESS, FAILURE = 0, 1
-
-_PREVIEW_ROWS = 40
-_PREVIEW_WIDTH = 80
-
-Command = Callable[[SparkSession, Namespace], int]
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the subcommand that the arguments name and return the exit status."""
@@ -57,136 +28,41 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name:<31} {query.__doc__}")
-        return SUCCESS
+        return commands.SUCCESS
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(fleetlens.__name__).setLevel(logging.INFO)
     try:
         return args.run(build_session(f"fleetlens {args.command}"), args)
-    except JobAborted as error:
+    except (JobAborted, AnalysisException) as error:
         logger.error("%s", error)
-        return FAILURE
-
-
-def _validate(spark: SparkSession, args: Namespace) -> int:
-    """Run the 29 data-quality checks on the registry CSV, and write their results and an HTML report."""
-    suite = registry_suite(tuple(args.expected_rows))
-    validation = run_validation(
-        spark, args.input_path, args.report_dir, suite, multiline=args.multiline, list_values=args.list_values
-    )
-    _preview(validation.results)
-    return FAILURE if args.strict and validation.failed_checks else SUCCESS
-
-
-def _analyse(spark: SparkSession, args: Namespace) -> int:
-    """Write the projected registry and the eleven standard results."""
-    options = {"min_year_rows": args.min_year_rows, "zero_as_null": args.zero_as_null}
-    if args.parquet:
-        outcomes = analyse_registry(spark.read.parquet(args.input_path), args.output_dir, **options)
-    else:
-        outcomes = run_analytics(spark, args.input_path, args.output_dir, multiline=args.multiline, **options)
-    return _report(spark, outcomes)
-
-
-def _export(spark: SparkSession, args: Namespace) -> int:
-    """Copy the stored results to a second location."""
-    return _report(spark, run_export(spark, args.result_dir, args.export_dir))
-
-
-def _charts(spark: SparkSession, args: Namespace) -> int:
-    """Write the table behind each chart from the stored results."""
-    return _report(spark, run_charts(spark, args.result_dir, args.output_dir))
-
-
-def _refresh(spark: SparkSession, args: Namespace) -> int:
-    """Validate, analyse, export and chart the registry CSV in one run."""
-    suite = registry_suite(tuple(args.expected_rows))
-    stages = run_refresh(spark, args.input_path, args.output_dir, args.export_dir, suite, multiline=args.multiline)
-    _preview(stage_table(spark, stages))
-    _, *deliveries = stages
-    return FAILURE if any(stage.n_failed for stage in deliveries) else SUCCESS
-
-
-def _load(spark: SparkSession, args: Namespace) -> int:
-    """Read CSV files of any column order into a typed table, setting aside the lines that can't be read."""
-    lines = load_extracts(read_lines(spark, args.input_path), args.output_dir)
-    _preview(count_by(lines, ["status"], "lines"))
-    return SUCCESS
-
-
-def _intake(spark: SparkSession, args: Namespace) -> int:
-    """Load CSV files, keep the last sound row of each vehicle, and account for every other line."""
-    _preview(take_in_extracts(read_lines(spark, args.input_path), args.output_dir).orderBy("file_id"))
-    return SUCCESS
-
-
-def _merge(spark: SparkSession, args: Namespace) -> int:
-    """Merge a Parquet batch of updates into the stored registry."""
-    registry = StoredRegistry(spark, args.registry_dir)
-    if args.start_from:
-        registry.start_from(spark.read.schema(REGISTRY).parquet(args.start_from))
-    registry.merge(spark.read.schema(UPDATES).parquet(args.updates_path))
-    if args.compact:
-        registry.compact()
-    return SUCCESS
-
-
-def _diff(spark: SparkSession, args: Namespace) -> int:
-    """Write the vehicles added, removed or changed between two Parquet editions of the registry."""
-    old, new = (spark.read.schema(REGISTRY).parquet(path) for path in (args.old_path, args.new_path))
-    changes = store(edition_diff(old, new), f"{args.output_dir}/edition_diff")
-    _preview(count_by(changes, ["change_kind"], "vehicles"))
-    return SUCCESS
-
-
-def _stream(spark: SparkSession, args: Namespace) -> int:
-    """Keep a job's tables current with the files that land in a folder, carrying on from its saved progress."""
-    job = STREAMS[args.job](spark, args.landing_dir, args.output_dir)
-    job.start(args.interval).awaitTermination()
-    _preview(job.result())
-    return SUCCESS
-
-
-def _query(spark: SparkSession, args: Namespace) -> int:
-    """Run a named query on a folder of Parquet tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    _preview(store(result, f"{args.output_dir}/{args.name}") if args.output_dir else result)
-    return SUCCESS
-
-
-def _report(spark: SparkSession, outcomes: Sequence[Outcome]) -> int:
-    _preview(outcome_table(spark, outcomes))
-    return FAILURE if any(outcome.status == FAILED for outcome in outcomes) else SUCCESS
-
-
-def _preview(df: DataFrame) -> None:
-    df.show(_PREVIEW_ROWS, truncate=_PREVIEW_WIDTH)
+        return commands.FAILURE
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fleetlens", description=fleetlens.__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add(name: str, run: Command, *paths: str) -> ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(run: Callable[..., int], *paths: str) -> ArgumentParser:
+        command = subcommands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for path in paths:
             command.add_argument(path)
         return command
 
-    validate = add("validate", _validate, "input_path", "report_dir")
+    validate = add(commands.validate, "input_path", "report_dir")
     validate.add_argument("--list-values", action="store_true", help="add the commonest offending values")
     validate.add_argument("--strict", action="store_true", help="exit with status 1 if a check fails")
 
-    analyse = add("analyse", _analyse, "input_path", "output_dir")
+    analyse = add(commands.analyse, "input_path", "output_dir")
     analyse.add_argument("--parquet", action="store_true", help="read a table, such as intake's, instead of CSV")
     analyse.add_argument("--min-year-rows", type=int, default=MIN_YEAR_ROWS, help="rows that a model year needs")
     analyse.add_argument("--zero-as-null", action="store_true", help="leave ranges and prices of 0 out of means")
 
-    add("export", _export, "result_dir", "export_dir")
-    add("charts", _charts, "result_dir", "output_dir")
+    add(commands.export, "result_dir", "export_dir")
+    add(commands.charts, "result_dir", "output_dir")
 
-    refresh = add("refresh", _refresh, "input_path", "output_dir")
+    refresh = add(commands.refresh, "input_path", "output_dir")
     refresh.add_argument("--export-dir", help="where the copy goes, instead of output_dir/export")
 
     for command in (validate, analyse, refresh):
@@ -196,25 +72,31 @@ def _parser() -> ArgumentParser:
             "--expected-rows", type=int, nargs=2, default=EXPECTED_ROWS, help="least and greatest number of rows"
         )
 
-    add("load", _load, "input_path", "output_dir")
-    add("intake", _intake, "input_path", "output_dir")
+    add(commands.load, "input_path", "output_dir")
+    add(commands.intake, "input_path", "output_dir")
+    add(commands.quarantine, "input_path", "output_dir")
+
+    estimate = add(commands.estimate, "input_path", "output_dir")
+    estimate.add_argument("--target", choices=commands.ESTIMATES, default="range", help="what to learn")
+    estimate.add_argument("--held-out-year", type=int, default=HELD_OUT_YEAR, help="the model year to test on")
 
-    merge = add("merge", _merge, "updates_path", "registry_dir")
+    merge = add(commands.merge, "updates_path", "registry_dir")
     merge.add_argument("--start-from", help="the Parquet edition that a new stored registry starts from")
     merge.add_argument("--compact", action="store_true", help="fold all batches into a new snapshot afterwards")
 
-    add("diff", _diff, "old_path", "new_path", "output_dir")
+    add(commands.revise, "input_path", "updates_path", "output_dir")
+    add(commands.diff, "old_path", "new_path", "output_dir")
 
-    stream = add("stream", _stream)
-    stream.add_argument("job", choices=STREAMS)
+    stream = add(commands.stream)
+    stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("landing_dir")
     stream.add_argument("output_dir")
     stream.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
 
-    query = add("query", _query)
+    query = add(commands.query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'fleetlens list'")
     query.add_argument("data_dir")
     query.add_argument("--output-dir", help="store the whole result here, in a folder of the query's name")
 
-    commands.add_parser("list", help="List the named queries.")
+    subcommands.add_parser("list", help="List the named queries.")
     return parser

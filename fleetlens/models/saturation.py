@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import sum_by
+from fleetlens.operators.reuse import checkpoint
 from fleetlens.plans.market import county_adoption_curve
 from fleetlens.plans.tally import MIN_YEAR_ROWS, tally
 from fleetlens.schema import COUNTY, FIRST_MODEL_YEAR, LAST_MODEL_YEAR
@@ -30,6 +31,7 @@ LEVEL_OFF_SHARE = 0.9
 MIN_YEARS = 4
 
 _COUNTY_FACTS = (*COUNTY, "households", "fleet", "years")
+_TRIAL = [*COUNTY, "step"]
 
 
 def adoption_saturation_fit(
@@ -40,7 +42,8 @@ def adoption_saturation_fit(
     `fit_status` is 'fitted'; 'no_slowdown_yet' if the best ceiling is the highest tried, so that it is a limit
     rather than an estimate; or 'too_little_history', without a curve, for fewer than four years with vehicles.
     """
-    curves = _fit_curves(_with_trial_ceilings(_observed_fleets(registrations, tracts, min_year_rows)))
+    trials = _with_trial_ceilings(checkpoint(_observed_fleets(registrations, tracts, min_year_rows)))
+    curves = _with_errors(_fit_curves(trials), trials)
     closest = F.min(F.struct("squared_error", "step", "ceiling", "growth_rate", "midpoint_year", "r_squared"))
     best = curves.groupBy(*_COUNTY_FACTS).agg(F.when(F.col("years") >= MIN_YEARS, closest).alias("fit"))
 
@@ -85,32 +88,34 @@ def _with_trial_ceilings(fleets: DataFrame) -> DataFrame:
     top = F.greatest(F.least(ownable, F.lit(GREATEST_TOP)), F.lit(LEAST_TOP))
     room = LEAST_ROOM * F.pow((top - 1) / LEAST_ROOM, F.col("step") / (CEILINGS_TRIED - 1))
     steps = F.sequence(F.lit(0), F.lit(CEILINGS_TRIED - 1))
-    # The observations are few enough for Spark to put them in one task, but the ladder multiplies them.
-    spread = fleets.repartition(fleets.sparkSession.sparkContext.defaultParallelism, *COUNTY)
-    return spread.withColumn("step", F.explode(steps)).withColumn("ceiling", F.col("fleet") * (1 + room))
+    return fleets.withColumn("step", F.explode(steps)).withColumn("ceiling", F.col("fleet") * (1 + room))
 
 
 def _fit_curves(trials: DataFrame) -> DataFrame:
-    """One row per county and ceiling: the weighted least-squares line in log-odds, and its error in vehicles."""
-    ceiling, observed, rate = F.col("ceiling"), F.col("cumulative"), F.col("growth_rate")
-    year_offset = F.col("model_year") - F.col("mean_year")
-    odds_offset = F.col("log_odds") - F.col("mean_odds")
-    trial = Window.partitionBy(*COUNTY, "step")
+    """`growth_rate` and `midpoint_year` per county and step, from the weighted least-squares line in log-odds."""
+    ceiling, observed = F.col("ceiling"), F.col("cumulative")
+    # Years are counted from the last one, which keeps their squares small enough to subtract.
+    year = F.col("model_year") - LAST_MODEL_YEAR
+    log_odds = F.log(observed / (ceiling - observed))
+    # These weights make an error in log-odds count like the error in vehicles that it causes.
+    weight = (observed * (1 - observed / ceiling)) ** 2
 
     def mean(value: Column) -> Column:
-        return F.sum(F.col("weight") * value).over(trial) / F.sum("weight").over(trial)
-
-    lines = (
-        trials.withColumn("log_odds", F.log(observed / (ceiling - observed)))
-        # These weights make an error in log-odds count like the error in vehicles that it causes.
-        .withColumn("weight", (observed * (1 - observed / ceiling)) ** 2)
-        .withColumns({"mean_year": mean(F.col("model_year")), "mean_odds": mean(F.col("log_odds"))})
-        .withColumn("growth_rate", F.try_divide(mean(year_offset * odds_offset), mean(year_offset**2)))
-    )
-    predicted = ceiling / (1 + F.exp(-F.col("mean_odds") - rate * year_offset))
-    squared_error = F.avg((observed - predicted) ** 2)
-    return lines.groupBy(*_COUNTY_FACTS, "step", "ceiling", "growth_rate").agg(
-        F.max(F.col("mean_year") - F.try_divide("mean_odds", rate)).alias("midpoint_year"),
-        squared_error.alias("squared_error"),
-        (1 - F.try_divide(squared_error, F.var_pop(observed))).alias("r_squared"),
+        return F.sum(weight * value) / F.sum(weight)
+
+    rate = F.try_divide(mean(year * log_odds) - mean(year) * mean(log_odds), mean(year * year) - mean(year) ** 2)
+    midpoint = LAST_MODEL_YEAR + mean(year) - F.try_divide(mean(log_odds), rate)
+    return trials.groupBy(*_TRIAL).agg(rate.alias("growth_rate"), midpoint.alias("midpoint_year"))
+
+
+def _with_errors(curves: DataFrame, trials: DataFrame) -> DataFrame:
+    """Each curve with its county's facts, its mean `squared_error` in vehicles, and its `r_squared`."""
+    years_past_midpoint = F.col("model_year") - F.col("midpoint_year")
+    predicted = F.col("ceiling") / (1 + F.exp(-F.col("growth_rate") * years_past_midpoint))
+    squared_error = F.avg((F.col("cumulative") - predicted) ** 2)
+    r_squared = 1 - F.try_divide(squared_error, F.var_pop("cumulative"))
+    return (
+        trials.join(curves, _TRIAL)
+        .groupBy(*_COUNTY_FACTS, "step", "ceiling", "growth_rate", "midpoint_year")
+        .agg(squared_error.alias("squared_error"), r_squared.alias("r_squared"))
     )

@@ -29,9 +29,15 @@ def where_in_place(df: DataFrame, condition: Column) -> DataFrame:
     return with_columns_once(df, {"_keep": condition}).where("_keep").drop("_keep")
 
 
+def frequent_keys(df: DataFrame, key: str, min_rows: int) -> Lookup:
+    """The non-null values of `key` that occur at least `min_rows` times."""
+    counts = count_by(filled(df, key), [key], "_rows")
+    return Lookup(counts.where(F.col("_rows") >= min_rows).select(key), [key])
+
+
 def min_support(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     """The rows whose non-null `key` occurs at least `min_rows` times."""
-    return _frequent_keys(df, key, min_rows).join(df, "left_semi").select(*df.columns)
+    return frequent_keys(df, key, min_rows).join(df, "left_semi").select(*df.columns)
 
 
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
@@ -39,7 +45,7 @@ def drop_copies(df: DataFrame, key: str) -> DataFrame:
 
     Only the rows of a repeated key can be copies. While those keys fit a broadcast, no other row is shuffled.
     """
-    repeated = _frequent_keys(df, key, 2)
+    repeated = frequent_keys(df, key, 2)
     if not repeated.fits_broadcast:
         return filled(df, key).distinct().union(df.where(F.isnull(key)))
     single, distinct = repeated.join(df, "left_anti"), repeated.join(df, "left_semi").distinct()
@@ -60,8 +66,3 @@ def trailing(groups: DataFrame, period: str, length: int) -> DataFrame:
     """The aggregated rows of the last `length` periods, counted back from the greatest one present."""
     stored, span = checkpoint_and_measure(groups, latest=F.max(period))
     return stored.where(F.col(period) > F.lit(span["latest"]).cast("bigint") - length)
-
-
-def _frequent_keys(df: DataFrame, key: str, min_rows: int) -> Lookup:
-    counts = count_by(filled(df, key), [key], "_rows")
-    return Lookup(counts.where(F.col("_rows") >= min_rows).select(key), [key])

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.filters import frequent_keys
 from fleetlens.operators.joins import Lookup
 
+LONG_HISTORY = 1_000
+
 
 def latest_per_key(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order`. A hot key leaves each task as a single row."""
@@ -30,41 +33,55 @@ def upsert(
     return changed_keys.join(stored, "left_anti").unionByName(resolve(contested)).select(*stored.columns)
 
 
-def periods(events: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def periods(events: DataFrame, key: str, time: str, value: str, long_history: int = LONG_HISTORY) -> DataFrame:
     """One row per unbroken run of equal `value` in a key's events: `key`, `valid_from`, `valid_to`, `value`.
 
     `valid_to` is the start of the next run, null for the last. A key has at most one event per `time`, and
     null is a value like any other.
 
-    A key's history is never sorted in one task. Runs are first found within each hour. Only an hour's first
-    and last run can continue beyond it, so just those two meet the key's other hours.
+    A history of `long_history` events or more is never sorted in one task. Its runs are joined within each
+    second first and then within each hour, after which at most two runs per hour are left to meet each other.
     """
-    hour = F.struct(F.col(time).cast("date").alias("day"), F.hour(time).alias("hour"))
-    in_hour = Window.partitionBy(key, "_hour").orderBy(time)
-    runs = (
-        events.select(key, time, value, hour.alias("_hour"))
-        .withColumns({"_opens_hour": F.lag(time).over(in_hour).isNull(), "_before": F.lag(value).over(in_hour)})
-        .where(F.col("_opens_hour") | ~F.col(value).eqNullSafe(F.col("_before")))
-        .withColumn("_end", F.lead(time).over(in_hour))
+    runs = events.select(
+        key,
+        F.col(time).alias("valid_from"),
+        F.lit(None).cast(events.schema[time].dataType).alias("valid_to"),
+        value,
+        F.lit(True).alias("_may_continue"),
     )
+    hour = F.struct(F.col("valid_from").cast("date"), F.hour("valid_from"))
+    second = F.struct(hour, F.minute("valid_from"), F.second("valid_from"))
+    all_time = F.lit(0)
 
-    # Runs inside an hour are already final; they keep a lane of their own, apart from the key's outer runs.
-    inside_hour = ~F.col("_opens_hour") & F.col("_end").isNotNull()
-    in_lane = Window.partitionBy(key, "_lane").orderBy(time)
-    continues = (
-        F.col("_opens_hour")
-        & F.lag(time).over(in_lane).isNotNull()
-        & F.col(value).eqNullSafe(F.lag(value).over(in_lane))
-    )
-    joined = (
-        runs.withColumn("_lane", F.when(inside_hour, F.col("_hour")))
-        .withColumn("_continues", continues)
-        .select(
-            key,
-            F.max(F.when(~F.col("_continues"), F.col(time))).over(in_lane).alias("valid_from"),
-            F.coalesce("_end", F.lead(time).over(in_lane)).alias("valid_to"),
-            value,
-            F.lead("_continues", default=False).over(in_lane).alias("_goes_on"),
+    long_histories = frequent_keys(events, key, long_history)
+    short, long = long_histories.join(runs, "left_anti"), long_histories.join(runs, "left_semi")
+    for span in (second, hour):
+        long = _join_runs(long, key, value, span)
+    return _join_runs(short.unionByName(long), key, value, all_time).drop("_may_continue")
+
+
+def _join_runs(runs: DataFrame, key: str, value: str, span: Column) -> DataFrame:
+    """Join each key's neighbouring runs of equal value that begin in the same `span` of time.
+
+    Afterwards only a span's first run `_may_continue` an earlier one, and only its last has no `valid_to`. Any
+    other run is final. It gets a lane of its own, so that it doesn't weigh on the task of a wider span.
+    """
+    start, may_continue, continues = F.col("valid_from"), F.col("_may_continue"), F.col("_continues")
+    is_final = ~may_continue & F.isnotnull("valid_to")
+    lane = Window.partitionBy(key, "_lane").orderBy(start)
+    same_as_before = F.lag(start).over(lane).isNotNull() & F.col(value).eqNullSafe(F.lag(value).over(lane))
+    joined_start = F.max(F.when(~continues, start)).over(lane)
+    return (
+        runs.withColumn("_lane", F.struct(span, F.when(is_final, start)))
+        .withColumn("_continues", may_continue & same_as_before)
+        .withColumns(
+            {
+                "valid_from": joined_start,
+                "valid_to": F.coalesce("valid_to", F.lead(start).over(lane)),
+                "_may_continue": ~is_final & (joined_start == F.first(start).over(lane)),
+                "_goes_on": F.lead(continues, default=False).over(lane),
+            }
         )
+        .where(~F.col("_goes_on"))
+        .select(*runs.columns)
     )
-    return joined.where(~F.col("_goes_on")).drop("_goes_on")

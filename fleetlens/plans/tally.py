@@ -24,20 +24,21 @@ def tally(registrations: DataFrame, *, zero_as_null: bool = False) -> DataFrame:
     """Each row with the measures of one vehicle. `zero_as_null` counts only ranges and prices above 0."""
     value = known if zero_as_null else F.col
     miles, price = value("electric_range"), value("base_msrp")
+    one, zero = F.lit(1), F.lit(0)
     measures = {
-        "vehicles": F.lit(1),
-        "eligible": is_eligible().eqNullSafe(True),
-        "range_count": miles.isNotNull(),
+        "vehicles": one,
+        "eligible": F.when(is_eligible(), one).otherwise(zero),
+        "range_count": F.nvl2(miles, one, zero),
         "range_sum": miles,
-        "price_count": price.isNotNull(),
+        "price_count": F.nvl2(price, one, zero),
         "price_sum": price,
     }
-    return registrations.withColumns({name: measure.cast("bigint") for name, measure in measures.items()})
+    return registrations.withColumns(measures)
 
 
 def negate(tallies: DataFrame) -> DataFrame:
     """The tallies that cancel these when added to them."""
-    return tallies.withColumns({name: -F.col(name) for name in MEASURES})
+    return tallies.withColumns({name: -F.col(name).cast("bigint") for name in MEASURES})
 
 
 def roll_up(tallies: DataFrame, *keys: str) -> DataFrame:

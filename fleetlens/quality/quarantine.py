@@ -33,7 +33,7 @@ def failing_rows(df: DataFrame, checks: Sequence[RowCheck] = ROW_CHECKS) -> Data
     return where_in_place(df, ~passes_all(checks)).withColumn("failed_checks", failed_checks(checks))
 
 
-def quarantine(df: DataFrame, output_dir: str, checks: Sequence[RowCheck] = ROW_CHECKS) -> list[DataFrame]:
+def split_and_store(df: DataFrame, output_dir: str, checks: Sequence[RowCheck] = ROW_CHECKS) -> list[DataFrame]:
     """Replace and return the tables `accepted` and `quarantined` in `output_dir`. Every row is in one."""
     return store_all(output_dir, accepted=passing_rows(df, checks), quarantined=failing_rows(df, checks))
 

@@ -17,7 +17,7 @@ def registry_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accepted and the quarantined rows, and return the quarantined ones with their reasons."""
     output_dir = scratch_folder(spark, "quarantine")
-    _, quarantined = quarantine.quarantine(tables.registrations(spark, data_dir), output_dir)
+    _, quarantined = quarantine.split_and_store(tables.registrations(spark, data_dir), output_dir)
     return quarantined
 
 

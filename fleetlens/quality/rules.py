@@ -71,6 +71,6 @@ def _evaluate_together(df: DataFrame, rules: Sequence[Row]) -> DataFrame:
     status = F.when(F.isnull("check_no"), "invalid").when(F.col("success"), "passed").otherwise("failed")
     return (
         literal_table(df.sparkSession, numbers, "rule_id bigint, check_no int")
-        .join(F.broadcast(numbered_results(df, list(checks.values()))), "check_no", "left")
+        .join(numbered_results(df, list(checks.values())), "check_no", "left")
         .select("rule_id", status.alias("status"), "evaluated", "unexpected")
     )

@@ -26,16 +26,12 @@ def validate(df: DataFrame, suite: Sequence[Check]) -> DataFrame:
 
 def numbered_results(df: DataFrame, suite: Sequence[Check]) -> DataFrame:
     """`validate` with each check's position as `check_no`, for suites in which names repeat."""
-    checks = literal_table(
-        df.sparkSession,
-        [(no, c.name, c.reports.value, c.fits(df.schema), *c.limits()) for no, c in enumerate(suite)],
-        "check_no int, check_name string, reports string, fits boolean, low double, high double",
-    )
     reports, fits = F.col("reports"), F.col("fits")
     figure = F.when(reports == Reports.ROWS.value, F.zeroifnull("evaluated")).otherwise(passing_share())
     outside_limits = (figure < F.col("low")) | (figure > F.col("high"))
     counted = fits & (reports == Reports.COUNTS.value)
-    return checks.join(F.broadcast(_suite_counts(df, suite)), "check_no", "left").select(
+    checks = _check_table(df, suite).join(_suite_counts(df, suite), "check_no", "left")
+    return checks.select(
         "check_no",
         "check_name",
         F.when(counted, F.zeroifnull("evaluated")).alias("evaluated"),
@@ -48,7 +44,7 @@ def numbered_results(df: DataFrame, suite: Sequence[Check]) -> DataFrame:
 def check_counts(df: DataFrame, checks: Sequence[RowCheck], keys: Sequence[str]) -> DataFrame:
     """`evaluated` and `unexpected` per group and `check_name`, beside the group's `n_rows` and `failing_rows`."""
     combinations = count_by(df, [*keys, _verdicts(df, checks)], "n_rows")
-    failing = F.when(F.array_contains("verdicts", False), F.col("n_rows")).otherwise(0).alias("failing_rows")
+    failing = _rows_if(F.array_contains("verdicts", False)).alias("failing_rows")
     name = F.lit([check.name for check in checks])[F.col("check_no")].alias("check_name")
     return (
         combinations.select(*keys, "n_rows", failing, F.posexplode("verdicts").alias("check_no", "verdict"))
@@ -101,6 +97,7 @@ def unexpected_values(df: DataFrame, checks: Sequence[Check], per_check: int = 2
 
 
 def _verdicts(df: DataFrame, checks: Sequence[Check]) -> Column:
+    """A row's verdicts in the order of the checks; null for a check that doesn't fit the table."""
     verdicts = (check.verdict() if check.fits(df.schema) else F.lit(None) for check in checks)
     return F.array(*verdicts).cast("array<boolean>").alias("verdicts")
 
@@ -109,6 +106,13 @@ def _rows_if(condition: Column) -> Column:
     return F.when(condition, F.col("n_rows")).otherwise(0)
 
 
+def _check_table(df: DataFrame, suite: Sequence[Check]) -> DataFrame:
+    """What is known of each check before any row is read."""
+    columns = "check_no int, check_name string, reports string, fits boolean, low double, high double"
+    rows = [(no, c.name, c.reports.value, c.fits(df.schema), *c.limits()) for no, c in enumerate(suite)]
+    return literal_table(df.sparkSession, rows, columns)
+
+
 def _suite_counts(df: DataFrame, suite: Sequence[Check]) -> DataFrame:
     """`evaluated` and `unexpected` per `check_no`: at most one row per check.
 

@@ -15,6 +15,16 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or inside it, however either is spelt."""
+
+    def qualified(text: str) -> str:
+        file_system, location = hadoop_path(spark, text)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return qualified(path).startswith(qualified(folder))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to `folder` ran to its end, as the marker that Spark leaves there shows."""
     file_system, marker = hadoop_path(spark, f"{folder}/_SUCCESS")

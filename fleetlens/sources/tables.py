@@ -38,6 +38,11 @@ def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.CHECK_RULES).parquet(f"{data_dir}/check_rules.parquet")
 
 
+def read_table(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """A Parquet table from elsewhere, in the given types. A missing column is an error rather than all nulls."""
+    return spark.read.parquet(path).select(*columns.names).to(columns)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str) -> DataFrame:
     """A few rows, such as a job's statuses, as a table that lives in the plan and needs no Python worker."""
     struct = StructType.fromDDL(columns) if isinstance(columns, str) else columns

@@ -70,10 +70,32 @@ def test_delivered_files_become_a_table(spark, csv, tmp_path, command, table):
     assert spark.read.parquet(f"{tmp_path}/output/{table}").count() == 2
 
 
-def test_a_stored_table_can_be_analysed(spark, tmp_path):
-    stored = write_parquet(tmp_path / "registry.parquet", [vehicle()], schema.REGISTRY)
-    assert run("analyse", stored, tmp_path, "--parquet") == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/volume_by_county")) == [("Alder", 1)]
+@pytest.mark.parametrize(
+    ("command", "table", "n_rows"),
+    [
+        (["analyse", "--parquet"], "projected_registry", 3),
+        (["quarantine"], "quarantined", 1),
+        (["estimate", "--target", "eligibility"], "estimates", 2),
+    ],
+)
+def test_a_stored_table_is_processed_but_never_replaced_by_its_own_output(spark, tmp_path, command, table, n_rows):
+    stored = write_parquet(tmp_path / "output.parquet", [vehicle(), vehicle(), vehicle(make=None)], schema.REGISTRY)
+    assert run(*command, stored, tmp_path / "output") == 0
+    assert run(*command, f"file:{tmp_path}/output/./{table}", tmp_path / "output") == 1
+    assert spark.read.parquet(f"{tmp_path}/output/{table}").count() == n_rows
+
+
+def test_revise_starts_the_figures_and_follows_the_updates(tmp_path, capsys):
+    edition = write_parquet(tmp_path / "edition.parquet", [vehicle(vehicle_id=None)] * 499, schema.REGISTRY)
+    updates = write_parquet(tmp_path / "feed.parquet", [update(1, "add", "2023-01-01")], schema.UPDATES)
+    assert run("revise", edition, updates, tmp_path / "output") == 0
+    assert "|500|200.0|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_table_of_the_wrong_kind_is_not_merged(tmp_path):
+    edition = write_parquet(tmp_path / "edition.parquet", [vehicle()], schema.REGISTRY)
+    assert run("merge", edition, tmp_path / "registry") == 1
+    assert not (tmp_path / "registry").exists()
 
 
 def test_merge_and_diff(spark, tmp_path):

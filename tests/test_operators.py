@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -92,6 +92,14 @@ class TestLookup:
         tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "label")))
         assert max(tasks.values()) < 6000 / 4
 
+    def test_a_lookup_outlives_its_source_and_is_held_by_no_executor(self, spark, skewed, labels, tmp_path):
+        labels.write.parquet(f"{tmp_path}/labels")
+        held_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+        lookup = Lookup(spark.read.parquet(f"{tmp_path}/labels"), ["key"])
+        labels.limit(0).write.mode("overwrite").parquet(f"{tmp_path}/labels")
+        assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held_before
+        assert_same_rows(lookup.join(skewed), skewed.join(labels, "key"))
+
     @pytest.mark.usefixtures("as_if_huge")
     def test_long_texts_count_towards_the_broadcast_limit(self, spark):
         short, long = (literal_table(spark, [(1, "x" * length)], "key int, text string") for length in (10, 1000))
@@ -185,16 +193,20 @@ class TestTimeline:
         )
         assert_same_rows(merged, list({row[0]: row for row in sorted(stored + changes)}.values()))
 
-    def test_periods_equal_a_walk_through_each_history(self, spark):
+    @pytest.mark.parametrize("long_history", [1, 100, 10_000], ids=["all long", "some long", "none long"])
+    def test_periods_equal_a_walk_through_each_history(self, spark, long_history):
         rng = random.Random(9)
+        moments = [
+            datetime(2023, 3, 12) + timedelta(hours=hours, seconds=seconds, microseconds=microseconds)
+            for hours, seconds, microseconds in product(range(10), range(58, 64), range(60))
+        ]
         events, expected = [], []
-        # From one event to several a minute, so that runs begin, end and go on at every place in an hour.
+        # From one event to many a second, so that runs begin, end and go on at every place in a second or hour.
         for key, count in enumerate([1, 2, 10, 40, 200, 3000]):
-            times = sorted(datetime(2023, 3, 12) + timedelta(seconds=s) for s in rng.sample(range(36_000), count))
-            history = [(time, rng.choice(["a", "a", "a", "b", None])) for time in times]
+            history = [(time, rng.choice(["a", "a", "a", "b", None])) for time in sorted(rng.sample(moments, count))]
             events += [(key, *event) for event in history]
             starts = [next(run) for _, run in groupby(history, lambda event: event[1])]
             expected += [(key, start, end, value) for (start, value), (end, _) in pairwise([*starts, (None, None)])]
 
         table = literal_table(spark, events, "key int, time timestamp_ntz, value string")
-        assert_same_rows(periods(table, "key", "time", "value"), expected)
+        assert_same_rows(periods(table, "key", "time", "value", long_history), expected)

@@ -8,7 +8,7 @@ from fleetlens.quality.anomalies import unusual_registrations
 from fleetlens.quality.checks import Between, ColumnSet, NotNull, OfType, RowCount, UniqueShare
 from fleetlens.quality.cleansing import cleanse
 from fleetlens.quality.consistency import city_spelling_groups, repeated_vehicle_ids
-from fleetlens.quality.quarantine import failed_checks, quarantine
+from fleetlens.quality.quarantine import failed_checks, split_and_store
 from fleetlens.quality.rules import evaluate_rules
 from fleetlens.quality.suggestions import suggest_rules
 from fleetlens.quality.suite import ROW_CHECKS, registry_suite
@@ -108,8 +108,8 @@ class TestChecks:
 
 def test_quarantine_puts_every_row_in_one_table_and_a_rerun_replaces_both(spark, awkward_dir, tmp_path):
     registrations = tables.registrations(spark, awkward_dir)
-    quarantine(table(spark, [vehicle(), vehicle(make=None)]), str(tmp_path))
-    accepted, quarantined = quarantine(registrations, str(tmp_path))
+    split_and_store(table(spark, [vehicle(), vehicle(make=None)]), str(tmp_path))
+    accepted, quarantined = split_and_store(registrations, str(tmp_path))
     assert_same_rows(accepted.union(quarantined.drop("failed_checks")), registrations)
     assert accepted.where(failed_checks() != "").isEmpty()
 
