@@ -4,6 +4,7 @@ A check gives each row a verdict: true, false, or null where it has nothing to e
 table's schema fits and its observed figure lies within its limits. All bounds are inclusive, and None is open.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import ClassVar
@@ -20,10 +21,10 @@ Limits = tuple[float | None, float | None]
 class Reports(StrEnum):
     """Which figures of a check appear in the results."""
 
-    COUNTS = "counts"
-    SHARE = "share"
-    ROWS = "rows"
-    NOTHING = "nothing"
+    COUNTS = "counts"  # the evaluated and unexpected values, and the passing share as observed
+    SHARE = "share"  # only the passing share
+    ROWS = "rows"  # the table's row count as observed
+    NOTHING = "nothing"  # only success or failure
 
 
 class Check:
@@ -52,16 +53,16 @@ class Check:
 
 
 @dataclass(frozen=True)
-class RowCheck(Check):
+class RowCheck(Check, ABC):
     """A condition on each non-null value of a column, which a share `mostly` of them must meet."""
 
     column: str
     mostly: float = field(default=1.0, kw_only=True)
     reports = Reports.COUNTS
 
+    @abstractmethod
     def holds(self, value: Column) -> Column:
         """Whether the value meets the condition; null if there is nothing to evaluate."""
-        raise NotImplementedError
 
     def verdict(self) -> Column:
         return self.holds(F.col(self.column))

@@ -32,7 +32,7 @@ def _with_clean_arguments(rules: DataFrame) -> DataFrame:
     def number(name: str) -> Column:
         return F.nanvl(name, F.lit(None))
 
-    # Java has to judge the expression, since Spark will run it and Python's dialect differs.
+    # Java has to try the expression, since Spark will run it and Python's dialect differs.
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "regex_text")
     return rules.withColumns(
         {

@@ -113,10 +113,11 @@ def run_sql(data_dir, sql):
 
 
 def assert_matches_sql(df, data_dir, sql):
-    """`df` has the columns and the rows that the SQL gives."""
-    expected = run_sql(data_dir, sql)
-    assert df.columns == expected.column_names
-    assert_same_rows(df, _tuples(expected))
+    """`df` has the columns, the types and the rows that the SQL gives."""
+    actual, expected = df.toArrow(), run_sql(data_dir, sql)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(_tuples(actual), _tuples(expected))
 
 
 def final_plan(df):

@@ -1,5 +1,6 @@
 """The command line: that each subcommand reaches its job, and what it exits with."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -7,13 +8,14 @@ from unittest.mock import patch
 
 import pytest
 
-import fleetlens
 from fleetlens import schema
 from fleetlens.catalog import named_queries
 from fleetlens.cli import main
 from fleetlens.updates.stored_registry import StoredRegistry
 from tests.support import rows_of, update, vehicle, write_csv, write_parquet
 
+ROOT = Path(__file__).parent.parent
+
 pytestmark = pytest.mark.usefixtures("spark")
 
 
@@ -26,9 +28,13 @@ def csv(tmp_path):
     return write_csv(tmp_path / "input" / "registry.csv", [vehicle(vehicle_id=1), vehicle(vehicle_id=2, base_msrp=0)])
 
 
+def test_the_documentation_names_every_query():
+    documented = re.findall(r"^\| `(\w+)`", (ROOT / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(named_queries())
+
+
 def test_list_describes_every_query():
-    root = Path(fleetlens.__file__).parent.parent
-    listed = subprocess.check_output([sys.executable, "-m", "fleetlens", "list"], cwd=root, text=True, timeout=60)
+    listed = subprocess.check_output([sys.executable, "-m", "fleetlens", "list"], cwd=ROOT, text=True, timeout=60)
     described = dict(line.split(maxsplit=1) for line in listed.splitlines())
     assert described == {name: query.__doc__ for name, query in named_queries().items()}
 

@@ -59,6 +59,12 @@ class TestLocationClusters:
             ],
         )
 
+    def test_every_centre_is_used_when_a_few_far_points_dwarf_the_rest(self, spark):
+        near = [f"POINT (0.{number:06} 0)" for number in range(18)]
+        locations = [*near, "POINT (100 0)", "POINT (10 0)", "POINT (1 0)"]
+        found = location_clusters(table(spark, [vehicle(vehicle_location=text) for text in locations]))
+        assert {row.cluster_no for row in found.collect()} == set(range(20))
+
 
 class TestCountySegments:
     def test_four_settled_segments_explain_most_of_the_differences(self, spark, sample_dir):
