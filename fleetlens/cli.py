@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(fleetlens.__name__).setLevel(logging.INFO)
     try:
         return args.run(build_session(f"fleetlens {args.command}"), args)
-    except (JobAborted, AnalysisException) as error:
+    except (JobAborted, AnalysisException, FileExistsError, FileNotFoundError) as error:
         logger.error("%s", error)
         return commands.FAILURE
 

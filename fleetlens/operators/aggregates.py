@@ -19,10 +19,12 @@ def sum_by(df: DataFrame, keys: Sequence[str | Column], *measures: str) -> DataF
 def value_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """`n_rows` per group, `column_name` and `value` (null included), for all `columns` in one pass.
 
-    The columns must share a type, or be integers of different widths.
+    The columns must share a type, or be integers of different widths. Cells are counted by their column's
+    position, which is cheaper to group by than the name that `unpivot` would give.
     """
-    cells = df.unpivot(list(keys), list(columns), "column_name", "value")
-    return count_by(cells, [*keys, "column_name", "value"], "n_rows")
+    cells = df.select(*keys, F.posexplode(F.array(*columns)).alias("position", "value"))
+    column_name = F.lit(list(columns))[F.col("position")].alias("column_name")
+    return count_by(cells, [*keys, "position", "value"], "n_rows").select(*keys, column_name, "value", "n_rows")
 
 
 def rollup_level(keys: Sequence[str]) -> Column:

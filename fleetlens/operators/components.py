@@ -92,6 +92,7 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
             names = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
             left, right = (pc.index_in(end, names).to_numpy() for end in ends)
             root = np.arange(len(names))
+            # Hang the greater root of every link under the lesser, and flatten the trees, until no link spans two.
             while not np.array_equal(left, right):
                 np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
                 while not np.array_equal(root[root], root):

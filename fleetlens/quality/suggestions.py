@@ -61,8 +61,12 @@ def suggest_rules(registrations: DataFrame) -> DataFrame:
     bins = numbers.unionByName(lengths)
     values = filled(texts, "value")
 
-    parts = [_presence(bins), _bounds(filled(bins, "low")), _value_sets(values), _patterns(values)]
-    proposals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    parts = [_presence(bins), _bounds(_bulks(filled(bins, "low"))), _value_sets(values), _patterns(values)]
+    return _as_rules(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+
+
+def _as_rules(proposals: DataFrame) -> DataFrame:
+    """Give each proposal its id and its required share, and drop those that too few values meet."""
     column_no = F.array_position(F.lit(list(REGISTRY_COLUMNS)), F.col("column_name"))
     kind_no = F.array_position(F.lit(list(_KINDS)), F.col("rule_kind"))
     tolerated = 1 - FAILURE_SLACK * (1 - F.col("passing_share"))
@@ -85,16 +89,17 @@ def _number_bins(registrations: DataFrame) -> DataFrame:
 
 
 def _presence(bins: DataFrame) -> DataFrame:
+    """A proposal that each column be filled."""
     present = F.sum(F.when(F.isnotnull("low"), F.col("n_rows")).otherwise(0))
     shares = bins.groupBy("column_name").agg((present / F.sum("n_rows")).alias("passing_share"))
     return shares.withColumn("rule_kind", F.lit(NotNull.kind))
 
 
-def _bounds(bins: DataFrame) -> DataFrame:
-    """Bounds on each number and on the length of each text, around the bins that aren't wholly in a tail."""
+def _bulks(bins: DataFrame) -> DataFrame:
+    """Per column, the span from `low` to `high` of the bins that aren't wholly in a tail, and their share."""
     column = Window.partitionBy("column_name")
     rows, up_to, total = F.col("n_rows"), F.col("up_to"), F.col("total")
-    bulks = (
+    return (
         bins.withColumns({"up_to": F.sum(rows).over(column.orderBy("low")), "total": F.sum(rows).over(column)})
         .where((up_to > TAIL_SHARE * total) & (up_to - rows < (1 - TAIL_SHARE) * total))
         .groupBy("column_name")
@@ -104,6 +109,10 @@ def _bounds(bins: DataFrame) -> DataFrame:
             (F.sum(rows) / F.max(total)).alias("passing_share"),
         )
     )
+
+
+def _bounds(bulks: DataFrame) -> DataFrame:
+    """Bounds on each number, with some room around its bulk, and on the length of each text."""
     low, high = F.col("low").cast("double"), F.col("high").cast("double")
     is_number = F.col("column_name").isin(*INTEGER_COLUMNS)
     room = F.when(is_number, F.ceil(HEADROOM * (high - low))).otherwise(0)
@@ -119,11 +128,13 @@ def _bounds(bins: DataFrame) -> DataFrame:
 
 
 def _value_sets(values: DataFrame) -> DataFrame:
+    """A list of allowed values for each column that has few."""
     sets = _covering_alternatives(values, MAX_VALUES).withColumnRenamed("alternatives", "allowed_values")
     return sets.withColumn("rule_kind", F.lit(InSet.kind))
 
 
 def _patterns(values: DataFrame) -> DataFrame:
+    """A pattern for each column whose values have few shapes: 'AB-12' and 'C3-456' are both '[A-Z0-9]+-[0-9]+'."""
     shape = reduce(lambda text, step: F.regexp_replace(text, *step), _SHAPE_STEPS, F.col("value"))
     shapes = sum_by(values, ["column_name", shape.alias("value")], "n_rows")
     regex = F.concat(F.lit("^(?:"), F.array_join("alternatives", "|"), F.lit(")$"))

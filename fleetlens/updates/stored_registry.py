@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.schema import REGISTRY_COLUMNS, UPDATES
 from fleetlens.session import run_together
-from fleetlens.sources.batch_tables import BatchTable, MergedTable
+from fleetlens.sources.batch_tables import NO_BATCH, BatchTable, MergedTable
 from fleetlens.updates.feed import is_removal, latest_updates, updated_vehicles
 
 
@@ -19,6 +19,7 @@ class StoredRegistry:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
         self._vehicles = MergedTable(spark, f"{folder}/vehicles", UPDATES, _merge_vehicles)
         self._rejected = BatchTable(spark, f"{folder}/rejected", UPDATES)
 
@@ -29,7 +30,10 @@ class StoredRegistry:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge in a batch, and reject its updates without a vehicle id. Repeating a batch changes nothing."""
-        batch_no = max(self._vehicles.last_batch(), self._rejected.last_batch()) + 1
+        last_merged = self._vehicles.last_batch()
+        if last_merged == NO_BATCH:
+            raise FileNotFoundError(f"{self.folder} holds no registry; start it from an edition first")
+        batch_no = max(last_merged, self._rejected.last_batch()) + 1
         rejects = updates.where(F.isnull("vehicle_id")).distinct().join(self.rejected(), "update_id", "left_anti")
         writes = [
             partial(self._rejected.write, batch_no, rejects),

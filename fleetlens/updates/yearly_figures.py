@@ -48,19 +48,17 @@ class YearlyFigures:
         """
         arrived = filled(updates, "vehicle_id").select(*_LEDGER_COLUMNS.names)
         touched = updated_vehicles(arrived)
-        held = checkpoint(touched.join(self._ledger.read(), "left_semi"))
-        holds = checkpoint(latest_updates(held.unionByName(arrived)))
-        first_touched = Lookup(touched.table.join(held, "vehicle_id", "left_anti"), ["vehicle_id"])
+        old_entries = checkpoint(touched.join(self._ledger.read(), "left_semi"))
+        new_entries = checkpoint(latest_updates(old_entries.unionByName(arrived)))
 
+        # A vehicle without an entry in the ledger has so far been counted by its rows in the edition.
+        first_touched = Lookup(touched.table.join(old_entries, "vehicle_id", "left_anti"), ["vehicle_id"])
         original_rows = first_touched.join(self._registrations, "left_semi").select(*_COUNTED)
-        before = original_rows.union(held.where(~is_removal()).select(*_COUNTED))
-        after = holds.where(~is_removal()).select(*_COUNTED)
-        change = tally(after).union(negate(tally(before))).withColumn("vehicle_change", F.col("vehicles"))
+        change = _difference(original_rows.union(_counted_rows(old_entries)), _counted_rows(new_entries))
 
-        current = self._current()
         batch_no = self._current_batch() + 1
-        self._figures.write(batch_no, sum_by(current.union(change.select(*current.columns)), _GROUP, *_SUMS))
-        self._ledger.apply(batch_no, holds)
+        self._figures.write(batch_no, sum_by(self._current().unionByName(change), _GROUP, *_SUMS))
+        self._ledger.apply(batch_no, new_entries)
 
     def read(self, min_year_rows: int = MIN_YEAR_ROWS) -> DataFrame:
         """Volume and mean range in the years that are supported now, and the change in volume since the start."""
@@ -75,5 +73,16 @@ class YearlyFigures:
         return self._figures.read([self._current_batch()])
 
 
+def _counted_rows(entries: DataFrame) -> DataFrame:
+    """What ledger entries contribute to the figures: a row each, unless they remove their vehicle."""
+    return entries.where(~is_removal()).select(*_COUNTED)
+
+
+def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The tallies to add to the figures when the rows `before` give way to the rows `after`."""
+    signed = tally(after).union(negate(tally(before)))
+    return signed.select(*_GROUP, *MEASURES, F.col("vehicles").alias("vehicle_change"))
+
+
 def _merge_ledger(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(stored, changes, "vehicle_id", latest_updates)

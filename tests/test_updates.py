@@ -69,11 +69,19 @@ class TestStoredRegistry:
     def test_a_batch_repeated_after_a_stop_is_rejected_and_merged_once(self, spark, tmp_path):
         batch = feed(spark, update(1, "add", "2023-01-01"), update(2, "add", "2023-01-01", vehicle_id=None))
         registry = StoredRegistry(spark, str(tmp_path))
+        registry.start_from(table(spark, []))
         with patch.object(MergedTable, "apply", side_effect=ConnectionError), pytest.raises(ConnectionError):
             registry.merge(batch)
         registry.merge(batch)
         assert (registry.read().count(), registry.rejected().count()) == (1, 1)
 
+    def test_nothing_is_merged_into_a_registry_whose_start_was_cut_short(self, spark, tmp_path):
+        registry = StoredRegistry(spark, str(tmp_path))
+        registry.start_from(table(spark, [vehicle()]))
+        next(tmp_path.rglob("_SUCCESS")).unlink()
+        with pytest.raises(FileNotFoundError):
+            registry.merge(feed(spark, update(1, "add", "2023-01-01")))
+
 
 class TestYearlyFigures:
     def test_revisions_equal_a_recomputation_despite_repeats_and_a_stop(
