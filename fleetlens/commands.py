@@ -18,7 +18,7 @@ from fleetlens.operators.aggregates import count_by
 from fleetlens.quality.quarantine import split_and_store
 from fleetlens.quality.suite import registry_suite
 from fleetlens.schema import REGISTRY, UPDATES
-from fleetlens.sources.folders import lies_within
+from fleetlens.sources.folders import full_path
 from fleetlens.sources.results import store
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming.daily_activity import DailyActivityStream
@@ -157,7 +157,7 @@ def query(spark: SparkSession, args: Namespace) -> int:
 
 def _input_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """The Parquet input. Spark would replace it before reading it if it were one of the outputs."""
-    if lies_within(spark, args.input_path, args.output_dir):
+    if full_path(spark, args.input_path).startswith(full_path(spark, args.output_dir)):
         raise JobAborted(f"The input {args.input_path} must lie outside the output folder {args.output_dir}")
     return spark.read.parquet(args.input_path)
 

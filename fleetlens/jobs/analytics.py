@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlens.jobs.outputs import JobAborted, Outcome, Output, unchanged, write_outputs
+from fleetlens.jobs.outputs import EMPTY, JobAborted, Outcome, Output, unchanged, write_outputs
 from fleetlens.operators.reuse import checkpoint
 from fleetlens.plans import analytics
 from fleetlens.plans.tally import MIN_YEAR_ROWS, roll_up, tally
 from fleetlens.schema import PROJECTED_COLUMNS, REGISTRY
-from fleetlens.sources.folders import staging_folder
+from fleetlens.sources.folders import full_path, staging_folder
 from fleetlens.sources.registry_csv import read_registry
 from fleetlens.sources.results import read_result, store
 
@@ -119,3 +119,12 @@ def analyse_registry(
 def stored_result(spark: SparkSession, result_dir: str, name: str) -> DataFrame | None:
     """One of the job's results by name, or None if `result_dir` has no complete one."""
     return read_result(spark, f"{result_dir}/{name}", RESULT_COLUMNS[name])
+
+
+def write_from_results(
+    spark: SparkSession, outputs: Sequence[Output], result_dir: str, output_dir: str, without_rows: str = EMPTY
+) -> list[Outcome]:
+    """`write_outputs` for outputs whose sources are this job's stored results."""
+    if full_path(spark, result_dir) == full_path(spark, output_dir):
+        raise JobAborted(f"Writing to {output_dir} would replace the results there before they are read", outputs)
+    return write_outputs(spark, outputs, partial(stored_result, spark, result_dir), output_dir, without_rows)

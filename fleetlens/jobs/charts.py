@@ -1,11 +1,9 @@
 """The reporting job: from the stored results to the table behind each chart."""
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 
-from fleetlens.jobs.analytics import stored_result
-from fleetlens.jobs.outputs import SKIPPED, Outcome, Output, unchanged, write_outputs
+from fleetlens.jobs.analytics import write_from_results
+from fleetlens.jobs.outputs import SKIPPED, Outcome, Output, unchanged
 from fleetlens.plans import charts
 
 _MAKE_VOLUMES = "make_volume_by_state_year"
@@ -29,5 +27,4 @@ CHART_TABLES = (
 
 def run_charts(spark: SparkSession, result_dir: str, output_dir: str) -> list[Outcome]:
     """Replace one folder per chart table. A chart is skipped if its result is missing or it has no rows."""
-    results = partial(stored_result, spark, result_dir)
-    return write_outputs(spark, CHART_TABLES, results, output_dir, without_rows=SKIPPED)
+    return write_from_results(spark, CHART_TABLES, result_dir, output_dir, without_rows=SKIPPED)

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.jobs.analytics import run_analytics, standard_outputs, stored_result
+from fleetlens.jobs.analytics import run_analytics, standard_outputs, write_from_results
 from fleetlens.jobs.charts import run_charts
-from fleetlens.jobs.outputs import FAILED, WRITTEN, Outcome, unchanged, write_outputs
+from fleetlens.jobs.outputs import FAILED, WRITTEN, Outcome, unchanged
 from fleetlens.jobs.validation import run_validation
 from fleetlens.quality.checks import Check
 from fleetlens.sources.tables import literal_table
@@ -55,7 +54,7 @@ def run_refresh(
 def run_export(spark: SparkSession, result_dir: str, export_dir: str) -> list[Outcome]:
     """Copy every stored result to `export_dir`, on the executors and in the same folder layout."""
     copies = [replace(output, source=output.name, build=unchanged) for output in standard_outputs()]
-    return write_outputs(spark, copies, partial(stored_result, spark, result_dir), export_dir)
+    return write_from_results(spark, copies, result_dir, export_dir)
 
 
 def stage_table(spark: SparkSession, stages: Sequence[Stage]) -> DataFrame:

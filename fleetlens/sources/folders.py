@@ -15,14 +15,10 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether `path` is `folder` or inside it, however either is spelt."""
-
-    def qualified(text: str) -> str:
-        file_system, location = hadoop_path(spark, text)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
-
-    return qualified(path).startswith(qualified(folder))
+def full_path(spark: SparkSession, path: str) -> str:
+    """The one spelling of `path` that is absolute, names its file system and ends in a slash."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

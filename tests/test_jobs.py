@@ -11,7 +11,7 @@ from fleetlens import schema
 from fleetlens.jobs.analytics import run_analytics, standard_outputs, stored_result
 from fleetlens.jobs.charts import CHART_TABLES, run_charts
 from fleetlens.jobs.outputs import STATUS_FILE, JobAborted
-from fleetlens.jobs.refresh import run_refresh
+from fleetlens.jobs.refresh import run_export, run_refresh
 from fleetlens.jobs.validation import run_validation
 from fleetlens.plans import sql
 from fleetlens.quality.sql import REGISTRY_CHECK_RESULTS
@@ -132,6 +132,14 @@ def test_charts_of_missing_results_are_skipped_with_a_warning(spark, small_csv,
     assert "volume_by_district is missing, so district_chart_labels is skipped" in caplog.messages
 
 
+@pytest.mark.parametrize("job", [run_export, run_charts])
+def test_results_are_never_replaced_by_what_is_made_from_them(spark, small_csv, tmp_path, job):
+    run_analytics(spark, small_csv, f"{tmp_path}/results", [COUNTIES])
+    with pytest.raises(JobAborted):
+        job(spark, f"{tmp_path}/results", f"file:{tmp_path}/input/../results/")
+    assert rows_of(stored_result(spark, f"{tmp_path}/results", COUNTIES.name)) == [("Alder", 2)]
+
+
 class TestValidation:
     def test_a_sound_file_passes_and_replaces_the_earlier_report(self, spark, small_csv, tmp_path):
         assert run_validation(spark, small_csv, str(tmp_path)).failed_checks == ["table:row_count"]

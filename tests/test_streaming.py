@@ -118,6 +118,22 @@ def test_latest_vehicle_follows_effect_and_not_arrival(run_with_crash, updates):
     assert_same_rows(run_with_crash(LatestVehicleStream, updates).result(), list(standings.values()))
 
 
+def test_a_running_job_picks_up_files_as_they_land(new_job, tmp_path):
+    job = new_job(LatestVehicleStream)
+    query = job.start("100 milliseconds")
+    try:
+        for number, county in enumerate(["Birch", "Cedar"]):
+            move = update(number, "change", "2023-01-01", county=county)
+            written = write_parquet(tmp_path / "next.parquet", [move], schema.UPDATES)
+            os.rename(written, tmp_path / "landing" / f"{number}.parquet")
+            # The first call may be answered by a look at the folder that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(job.result().select("county")) == [(county,)]
+    finally:
+        query.stop()
+
+
 def test_quality_monitor_equals_a_validation_of_each_week(spark, run_with_crash, updates, awkward_dir):
     job = run_with_crash(QualityMonitorStream, updates)
     delivered = tables.registry_updates(spark, awkward_dir).where("update_kind != 'remove'")
