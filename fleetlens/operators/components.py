@@ -6,12 +6,14 @@ with its diameter. Before each pass, every task contracts the links it already h
 Throughout, a link points from a `node` to a lesser `parent`.
 """
 
+import sys
 from collections.abc import Iterator
 from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from fleetlens.operators.reuse import checkpoint
 from fleetlens.sources.folders import staging_folder
 from fleetlens.sources.results import store
 
+# The functions that tasks run travel by value, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Arrow batches that a task contracts at a time; this bounds its memory whatever the partition's size.
 _BATCHES_PER_CONTRACTION = 200
 
@@ -43,6 +48,19 @@ def links_by_shared_key(items: DataFrame, node: str, keys: Column) -> DataFrame:
     return keyed.select(node, F.min(node).over(Window.partitionBy("_key")).alias("_least"))
 
 
+def star_links(left: np.ndarray, right: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For links held in memory, between nodes numbered from 0: each node that reaches a lesser one, and the least."""
+    root = np.arange(n_nodes)
+    # Hang the greater root of every link under the lesser, and flatten the trees, until no link spans two.
+    while not np.array_equal(left, right):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        left, right = root[left], root[right]
+    children = np.flatnonzero(root != np.arange(n_nodes))
+    return children, root[children]
+
+
 def _star_forest(links: DataFrame) -> DataFrame:
     """One link from every node to the least node of its component, for all but those least nodes."""
     with staging_folder(links.sparkSession) as staging:
@@ -85,20 +103,11 @@ def _is_star_forest(links: DataFrame) -> bool:
 def _contract_in_tasks(links: DataFrame) -> DataFrame:
     """Replace the links that a task holds by stars that connect the same nodes."""
 
-    # A nested function travels to the executors by value, so they don't need this package installed.
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _BATCHES_PER_CONTRACTION):
             ends = pa.Table.from_batches(chunk).columns
             names = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
-            left, right = (pc.index_in(end, names).to_numpy() for end in ends)
-            root = np.arange(len(names))
-            # Hang the greater root of every link under the lesser, and flatten the trees, until no link spans two.
-            while not np.array_equal(left, right):
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while not np.array_equal(root[root], root):
-                    root = root[root]
-                left, right = root[left], root[right]
-            children = np.flatnonzero(root != np.arange(len(names)))
-            yield pa.record_batch({"node": names.take(children), "parent": names.take(root[children])})
+            children, roots = star_links(*(pc.index_in(end, names).to_numpy() for end in ends), len(names))
+            yield pa.record_batch({"node": names.take(children), "parent": names.take(roots)})
 
     return links.mapInArrow(contract, links.schema)
