@@ -1,4 +1,4 @@
-"""Strict reading of numbers from text. A plain cast would also accept ' 12', '1e3' or '10.0'."""
+"""Reading numbers from text, with null for whatever isn't exactly such a number."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,12 @@ def parse_integer(text: Column, data_type: DataType | str) -> Column:
     return F.when(text.rlike(_INTEGER), text).try_cast(data_type)
 
 
+def parse_whole_number(text: Column, data_type: DataType | str) -> Column:
+    """An integer that may have spaces around it and zeros after a point; null for fractions and for words."""
+    whole = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\s*\z", "")).otherwise(text)
+    return whole.try_cast(data_type)
+
+
 def narrowest_type(text: Column) -> Column:
     """Index in `TYPE_LADDER` of the first type that holds `text`; null for null."""
     as_bigint = parse_integer(text, "bigint")

@@ -1,25 +1,41 @@
 """The analytics job: from the registry CSV to the projected registry and the eleven standard results."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.jobs.outputs import EMPTY, JobAborted, Outcome, Output, unchanged, write_outputs
-from fleetlens.operators.reuse import checkpoint
+from fleetlens.jobs.outputs import (
+    EMPTY,
+    SKIPPED,
+    JobAborted,
+    Outcome,
+    Output,
+    is_from_last_run,
+    unchanged,
+    write_outputs,
+)
 from fleetlens.plans import analytics
-from fleetlens.plans.tally import MIN_YEAR_ROWS, roll_up, tally
+from fleetlens.plans.tally import MIN_YEAR_ROWS, roll_up_together, tally
 from fleetlens.schema import PROJECTED_COLUMNS, REGISTRY
+from fleetlens.session import run_together
 from fleetlens.sources.folders import full_path, staging_folder
-from fleetlens.sources.registry_csv import read_registry
+from fleetlens.sources.registry_csv import read_registry_text, reading_faults, typed_registry
 from fleetlens.sources.results import read_result, store
+from fleetlens.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
 
-# One roll-up by these columns is small, and serves eight of the results.
-SUMMARY_KEYS = ("model_year", "state", "make", "ev_type", "cafv_eligibility")
+# The small roll-ups that the results are made from. The first serves eight of them.
+SUMMARIES = {
+    "summary": ("model_year", "state", "make", "ev_type", "cafv_eligibility"),
+    "counties": ("county",),
+    "districts": ("legislative_district",),
+    "models": ("make", "model", "electric_utility", "ev_type"),
+}
 
 RESULT_COLUMNS = {
     "projected_registry": StructType([REGISTRY[name] for name in PROJECTED_COLUMNS]),
@@ -40,7 +56,7 @@ RESULT_COLUMNS = {
 
 
 def standard_outputs(min_year_rows: int = MIN_YEAR_ROWS) -> list[Output]:
-    """The job's twelve outputs. Their sources are the `projected` rows, their `tallies` and the `summary`."""
+    """The job's twelve outputs. Their sources are the `projected` rows and their `SUMMARIES`."""
 
     def by_year(analysis: Callable[..., DataFrame], measure: str, folder_per: str | None = None) -> Output:
         build = partial(analysis, min_year_rows=min_year_rows)
@@ -55,11 +71,11 @@ def standard_outputs(min_year_rows: int = MIN_YEAR_ROWS) -> list[Output]:
         by_year(analytics.leading_makes_in_top_states, "make_vehicles", folder_per="state"),
         by_year(analytics.volume_by_year_type, "vehicles"),
         by_year(analytics.mean_range_by_year_type, "mean_range"),
-        all_years(analytics.volume_by_county, "tallies", "vehicles"),
+        all_years(analytics.volume_by_county, "counties", "vehicles"),
         by_year(analytics.mean_price_by_year_make, "mean_price"),
         all_years(analytics.mean_range_by_eligibility, "summary", "mean_range"),
-        all_years(analytics.volume_by_model_utility_type, "tallies", "vehicles"),
-        all_years(analytics.volume_by_district, "tallies", "vehicles"),
+        all_years(analytics.volume_by_model_utility_type, "models", "vehicles"),
+        all_years(analytics.volume_by_district, "districts", "vehicles"),
         by_year(analytics.recent_mean_range_by_make, "mean_range"),
         by_year(analytics.eligible_share_by_year, "eligible_share"),
     ]
@@ -74,23 +90,35 @@ def run_analytics(
     min_year_rows: int = MIN_YEAR_ROWS,
     zero_as_null: bool = False,
     multiline: bool = False,
+    lenient: bool = False,
 ) -> list[Outcome]:
     """`analyse_registry` for the registry CSV.
 
-    The CSV is parsed once, to its end, before any folder is touched. If that fails the job raises `JobAborted`
-    and earlier results stay as they were.
+    The CSV is parsed once, to its end, before any folder is touched. If that fails or loses data, the job raises
+    `JobAborted` and earlier results stay as they were. `lenient` goes on with nulls for what can't be read.
     """
     outputs = standard_outputs(min_year_rows) if outputs is None else outputs
     with staging_folder(spark) as staging:
         try:
-            registry = read_registry(spark, input_path, multiline=multiline)
+            text, faults = read_registry_text(spark, input_path, multiline=multiline), Observation()
+            counts = (F.count_if(fault).alias(name) for name, fault in reading_faults(text).items())
+            registry = typed_registry(text.observe(faults, *counts))
             staged = store(analytics.project(registry), f"{staging}/registry")
+            refuse_losses(faults.get, lenient)
         except Exception as error:
             raise JobAborted(f"Can't read the registry at {input_path}: {error}", outputs) from error
         logger.info("Source schema: %s", registry.schema.simpleString())
         return analyse_registry(staged, output_dir, outputs, min_year_rows=min_year_rows, zero_as_null=zero_as_null)
 
 
+def refuse_losses(faults: Mapping[str, int], lenient: bool) -> None:
+    """Raise `ValueError` if any `reading_faults` were counted, or only warn if `lenient`."""
+    if found := ", ".join(f"{name} in {n_rows:,} rows" for name, n_rows in faults.items() if n_rows):
+        if not lenient:
+            raise ValueError(f"Unreadable: {found}")
+        logger.warning("Unreadable, and taken as null: %s", found)
+
+
 def analyse_registry(
     registrations: DataFrame,
     output_dir: str,
@@ -101,30 +129,43 @@ def analyse_registry(
 ) -> list[Outcome]:
     """Replace one Parquet folder per output in `output_dir`. A failing output is reported and the others go on.
 
-    `registrations` is scanned five times, mostly for a few columns, so it should be a columnar table.
+    `registrations` is scanned twice: for the projected rows, and for all the results together.
     """
     outputs = standard_outputs(min_year_rows) if outputs is None else outputs
-    projected = analytics.project(registrations)
-    logger.info("Projected schema: %s", projected.schema.simpleString())
+    sources = output_sources(registrations, zero_as_null=zero_as_null)
+    logger.info("Projected schema: %s", sources["projected"].schema.simpleString())
 
-    tallies = tally(projected, zero_as_null=zero_as_null)
-    summary = checkpoint(roll_up(tallies, *SUMMARY_KEYS))
-    counts = analytics.year_filter_summary(summary, min_year_rows).first()
+    counts = analytics.year_filter_summary(sources["summary"], min_year_rows).first()
     logger.info("%d rows before the year filter, %d after it", counts.n_rows, counts.supported_rows)
+    return write_outputs(registrations.sparkSession, outputs, sources, output_dir)
 
-    sources = {"projected": projected, "tallies": tallies, "summary": summary}
-    return write_outputs(registrations.sparkSession, outputs, sources.get, output_dir)
+
+def output_sources(registrations: DataFrame, *, zero_as_null: bool = False) -> dict[str, DataFrame]:
+    """What the `standard_outputs` are built from, by name."""
+    projected = analytics.project(registrations)
+    return {"projected": projected} | roll_up_together(tally(projected, zero_as_null=zero_as_null), SUMMARIES)
 
 
 def stored_result(spark: SparkSession, result_dir: str, name: str) -> DataFrame | None:
-    """One of the job's results by name, or None if `result_dir` has no complete one."""
+    """One of the job's results by name, or None unless the last run into `result_dir` delivered it whole."""
+    if not is_from_last_run(spark, result_dir, name):
+        return None
     return read_result(spark, f"{result_dir}/{name}", RESULT_COLUMNS[name])
 
 
 def write_from_results(
     spark: SparkSession, outputs: Sequence[Output], result_dir: str, output_dir: str, without_rows: str = EMPTY
 ) -> list[Outcome]:
-    """`write_outputs` for outputs whose sources are this job's stored results."""
+    """`write_outputs` for outputs whose sources are this job's stored results.
+
+    An output whose result is missing is skipped. It is written without rows, so that no earlier edition stays.
+    """
     if full_path(spark, result_dir) == full_path(spark, output_dir):
         raise JobAborted(f"Writing to {output_dir} would replace the results there before they are read", outputs)
-    return write_outputs(spark, outputs, partial(stored_result, spark, result_dir), output_dir, without_rows)
+    names = list({output.source for output in outputs})
+    sources = dict(zip(names, run_together(spark, [partial(stored_result, spark, result_dir, name) for name in names])))
+    skipped = [output for output in outputs if sources[output.source] is None]
+    for output in skipped:
+        logger.warning("%s is missing, so %s is skipped", output.source, output.name)
+        sources[output.source] = literal_table(spark, [], RESULT_COLUMNS[output.source])
+    return write_outputs(spark, outputs, sources, output_dir, lambda each: SKIPPED if each in skipped else without_rows)

@@ -26,5 +26,5 @@ CHART_TABLES = (
 
 
 def run_charts(spark: SparkSession, result_dir: str, output_dir: str) -> list[Outcome]:
-    """Replace one folder per chart table. A chart is skipped if its result is missing or it has no rows."""
+    """Replace one folder per chart table. A chart without its result or without rows is skipped and left empty."""
     return write_from_results(spark, CHART_TABLES, result_dir, output_dir, without_rows=SKIPPED)

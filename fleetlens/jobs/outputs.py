@@ -3,7 +3,7 @@
 import json
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.session import run_together
-from fleetlens.sources.folders import write_text
+from fleetlens.sources.folders import read_text, write_text
 from fleetlens.sources.results import write_result
 from fleetlens.sources.tables import literal_table
 
@@ -69,27 +69,40 @@ def unchanged(df: DataFrame) -> DataFrame:
 def write_outputs(
     spark: SparkSession,
     outputs: Sequence[Output],
-    open_source: Callable[[str], DataFrame | None],
+    sources: Mapping[str, DataFrame],
     output_dir: str,
-    without_rows: str = EMPTY,
+    without_rows: Callable[[Output], str] = lambda _: EMPTY,
 ) -> list[Outcome]:
-    """Replace one folder per output, all at the same time. An output whose source is None is skipped.
+    """Replace one folder per output, all at the same time. `without_rows` gives the status of an empty one.
 
-    The outcomes are also left beside the outputs, as JSON lines in `STATUS_FILE`.
+    The outcomes are also left beside the outputs, as JSON lines in `STATUS_FILE`. Until the run ends they say that
+    nothing was run, so that the earlier run's folders never pass for this one's.
     """
 
     def attempt(output: Output) -> Outcome:
         started = time.monotonic()
         try:
-            outcome = _write(output, open_source(output.source), output_dir, without_rows)
+            outcome = _write(output, sources[output.source], output_dir, without_rows(output))
         except Exception as error:
             logger.error("%s failed: %s", output.name, error)
             outcome = Outcome(output.name, FAILED, error=f"{type(error).__name__}: {error}")
         return replace(outcome, seconds=round(time.monotonic() - started, 3))
 
-    outcomes = run_together(spark, [partial(attempt, output) for output in outputs])
-    write_text(spark, f"{output_dir}/{STATUS_FILE}", "".join(f"{json.dumps(asdict(o))}\n" for o in outcomes))
-    return outcomes
+    def record(outcomes: list[Outcome]) -> list[Outcome]:
+        write_text(spark, f"{output_dir}/{STATUS_FILE}", "".join(f"{json.dumps(asdict(o))}\n" for o in outcomes))
+        return outcomes
+
+    record([Outcome(output.name, NOT_RUN) for output in outputs])
+    return record(run_together(spark, [partial(attempt, output) for output in outputs]))
+
+
+def is_from_last_run(spark: SparkSession, output_dir: str, name: str) -> bool:
+    """Whether the last run into `output_dir` delivered this output; true if no run left its outcomes there."""
+    recorded = read_text(spark, f"{output_dir}/{STATUS_FILE}")
+    if recorded is None:
+        return True
+    outcomes = (Outcome(**json.loads(line)) for line in recorded.splitlines())
+    return any(outcome.output_name == name and outcome.status in (WRITTEN, EMPTY) for outcome in outcomes)
 
 
 def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
@@ -97,11 +110,7 @@ def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame
     return literal_table(spark, map(astuple, outcomes), OUTCOME_COLUMNS)
 
 
-def _write(output: Output, source: DataFrame | None, output_dir: str, without_rows: str) -> Outcome:
-    if source is None:
-        logger.warning("%s is missing, so %s is skipped", output.source, output.name)
-        return Outcome(output.name, SKIPPED)
-
+def _write(output: Output, source: DataFrame, output_dir: str, without_rows: str) -> Outcome:
     written = Observation()
     measures = F.count("*").alias("n_rows"), F.sum(output.measure).cast("double").alias("control_total")
     result = output.build(source).observe(written, *measures)

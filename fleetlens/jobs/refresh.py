@@ -5,11 +5,20 @@ from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.jobs.analytics import run_analytics, standard_outputs, write_from_results
+from fleetlens.jobs.analytics import (
+    analyse_registry,
+    refuse_losses,
+    standard_outputs,
+    stored_result,
+    write_from_results,
+)
 from fleetlens.jobs.charts import run_charts
-from fleetlens.jobs.outputs import FAILED, WRITTEN, Outcome, unchanged
-from fleetlens.jobs.validation import run_validation
+from fleetlens.jobs.outputs import FAILED, WRITTEN, JobAborted, Outcome, unchanged
+from fleetlens.jobs.validation import validate_delivery
 from fleetlens.quality.checks import Check
+from fleetlens.sources.folders import staging_folder
+from fleetlens.sources.registry_csv import read_registry_text, typed_registry
+from fleetlens.sources.results import store
 from fleetlens.sources.tables import literal_table
 
 STAGE_COLUMNS = "stage_no int, stage string, n_outputs int, n_rows bigint, n_failed int"
@@ -34,26 +43,44 @@ def run_refresh(
     suite: Sequence[Check] | None = None,
     *,
     multiline: bool = False,
+    lenient: bool = False,
 ) -> list[Stage]:
     """Run the four stages into the subfolders `validation`, `results`, `export` and `charts` of `output_dir`.
 
     `export_dir` puts the copy elsewhere, such as on another file system. Failed checks neither stop the run nor
-    remove rows. A result that can't be written keeps its last exported copy, and its charts are made from that.
-    A stage that can't run raises `JobAborted`.
+    remove rows. A result that can't be written is left empty in the export and the charts, so that they never mix
+    two editions. A stage that can't run raises `JobAborted`. So does the analysis, after the report is written, if
+    lines or numbers can't be read and the run isn't `lenient`. The CSV is parsed once.
     """
     result_dir, export_dir = f"{output_dir}/results", export_dir or f"{output_dir}/export"
-    validation = run_validation(spark, input_path, f"{output_dir}/validation", suite, multiline=multiline)
+    with staging_folder(spark) as staging:
+        try:
+            delivered = store(read_registry_text(spark, input_path, multiline=multiline), f"{staging}/registry")
+        except Exception as error:
+            raise JobAborted(f"Can't read the registry at {input_path}: {error}") from error
+        validation = validate_delivery(delivered, input_path, f"{output_dir}/validation", suite)
+        try:
+            refuse_losses(validation.faults, lenient)
+            registry = typed_registry(delivered)
+        except ValueError as error:
+            raise JobAborted(f"Can't analyse the registry at {input_path}: {error}") from error
+        analysed = analyse_registry(registry, result_dir)
     return [
         Stage(1, "validate", validation.n_checks, validation.n_rows, len(validation.failed_checks)),
-        _stage(2, "analyse", run_analytics(spark, input_path, result_dir, multiline=multiline)),
+        _stage(2, "analyse", analysed),
         _stage(3, "export", run_export(spark, result_dir, export_dir)),
         _stage(4, "charts", run_charts(spark, export_dir, f"{output_dir}/charts")),
     ]
 
 
 def run_export(spark: SparkSession, result_dir: str, export_dir: str) -> list[Outcome]:
-    """Copy every stored result to `export_dir`, on the executors and in the same folder layout."""
+    """Copy every stored result to `export_dir`, on the executors and in the same folder layout.
+
+    Without any result to copy the job raises `JobAborted`, and an earlier export stays as it was.
+    """
     copies = [replace(output, source=output.name, build=unchanged) for output in standard_outputs()]
+    if all(stored_result(spark, result_dir, copy.name) is None for copy in copies):
+        raise JobAborted(f"{result_dir} holds no results to export", copies)
     return write_from_results(spark, copies, result_dir, export_dir)
 
 

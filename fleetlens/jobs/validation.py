@@ -4,18 +4,18 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetlens.jobs.outputs import JobAborted
-from fleetlens.quality.checks import Check, OfType, RowCount
+from fleetlens.quality.checks import Check, OfType, Reports, RowCount
 from fleetlens.quality.profile import schema_diff
 from fleetlens.quality.report import render_report
 from fleetlens.quality.suite import registry_suite
 from fleetlens.quality.validation import RESULT_COLUMNS, unexpected_values, validate
-from fleetlens.schema import INTEGER_COLUMNS, REGISTRY
+from fleetlens.schema import INTEGER_COLUMNS, RAGGED_LINE, REGISTRY
 from fleetlens.sources.folders import write_text
-from fleetlens.sources.registry_csv import read_registry_text
+from fleetlens.sources.registry_csv import read_registry_text, reading_faults
 from fleetlens.sources.results import store
 from fleetlens.sources.tables import literal_table
 
@@ -24,12 +24,29 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Validation:
-    """What a validation found. `results` is the stored table with one row per check."""
+    """What a validation found. `results` is the stored table with one row per check.
+
+    `faults` counts the ragged lines and each column's unreadable numbers, which no check need object to.
+    """
 
     results: DataFrame
     n_rows: int
     n_checks: int
     failed_checks: list[str]
+    faults: dict[str, int]
+
+
+@dataclass(frozen=True)
+class _Readable(Check):
+    """Counts the rows with one of the `reading_faults`."""
+
+    column: str
+    fault: Column
+    kind = "readable"
+    reports = Reports.COUNTS
+
+    def verdict(self) -> Column:
+        return ~self.fault
 
 
 def run_validation(
@@ -40,16 +57,32 @@ def run_validation(
     *,
     multiline: bool = False,
     list_values: bool = False,
+) -> Validation:
+    """`validate_delivery` for the registry CSV."""
+    try:
+        delivered = read_registry_text(spark, input_path, multiline=multiline)
+    except Exception as error:
+        raise JobAborted(f"Can't read the registry at {input_path}: {error}") from error
+    return validate_delivery(delivered, input_path, report_dir, suite, list_values=list_values)
+
+
+def validate_delivery(
+    delivered: DataFrame,
+    input_path: str,
+    report_dir: str,
+    suite: Sequence[Check] | None = None,
+    *,
+    list_values: bool = False,
 ) -> Validation:
     """Run every check in one scan, and replace `check_results` and `report.html` in `report_dir`.
 
     The checks see the text as delivered, so a word in a number column breaks a check instead of the job.
     `list_values` adds each check's twenty most frequent offending values to the page, for a second scan.
     """
+    spark = delivered.sparkSession
     suite = registry_suite() if suite is None else suite
     try:
-        delivered = read_registry_text(spark, input_path, multiline=multiline)
-        n_rows, found_schema, results = _inspect(delivered, suite)
+        n_rows, found_schema, faults, results = _inspect(delivered, suite)
     except Exception as error:
         raise JobAborted(f"Can't validate the registry at {input_path}: {error}") from error
     failed = [result.check_name for result in results if not result.success]
@@ -58,20 +91,23 @@ def run_validation(
 
     stored = store(literal_table(spark, results, RESULT_COLUMNS).coalesce(1), f"{report_dir}/check_results")
     values = unexpected_values(delivered, suite).orderBy("check_name", "place").collect() if list_values else []
-    page = render_report(f"{input_path}, {n_rows:,} rows", results, schema_diff(found_schema, REGISTRY), values)
+    columns = schema_diff(found_schema, REGISTRY)
+    page = render_report(f"{input_path}, {n_rows:,} rows", results, columns, faults, values)
     write_text(spark, f"{report_dir}/report.html", page)
-    return Validation(stored, n_rows, len(results), failed)
+    return Validation(stored, n_rows, len(results), failed, faults)
 
 
-def _inspect(delivered: DataFrame, suite: Sequence[Check]) -> tuple[int, StructType, list[Row]]:
-    """The row count, the types that the columns can be read as, and one result per check.
+def _inspect(delivered: DataFrame, suite: Sequence[Check]) -> tuple[int, StructType, dict[str, int], list[Row]]:
+    """The row count, the types that the columns can be read as, the reading faults, and one result per check.
 
-    Count and types are asked for as further checks, so that they share the suite's scan.
+    The first three are asked for as further checks, so that they share the suite's scan.
     """
-    probes = [OfType(name, REGISTRY[name].dataType) for name in INTEGER_COLUMNS]
-    row_count, *others = validate(delivered, [RowCount(), *probes, *suite]).collect()
-    probed, results = others[: len(probes)], others[len(probes) :]
+    types = [OfType(name, REGISTRY[name].dataType) for name in INTEGER_COLUMNS]
+    readable = [_Readable(name, fault) for name, fault in reading_faults(delivered).items()]
+    results = iter(validate(delivered, [RowCount(), *types, *readable, *suite]).collect())
 
-    integers = {probe.column for probe, result in zip(probes, probed, strict=True) if result.success}
-    fields = [REGISTRY[field.name] if field.name in integers else field for field in delivered.schema]
-    return int(row_count.observed), StructType(fields), results
+    n_rows = int(next(results).observed)
+    integers = {probe.column for probe in types if next(results).success}
+    faults = {probe.column: next(results).unexpected for probe in readable}
+    found = [REGISTRY[field.name] if field.name in integers else field for field in delivered.drop(RAGGED_LINE).schema]
+    return n_rows, StructType(found), faults, list(results)

@@ -6,12 +6,15 @@ definition of an analysis run on raw rows, on a small summary shared by a whole
 figures that updates add to and subtract from.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.vehicles import is_eligible, known
 from fleetlens.operators.aggregates import sum_by
 from fleetlens.operators.filters import supported_groups
+from fleetlens.operators.reuse import checkpoint
 
 # A model year with fewer rows is too thin to compare with others.
 MIN_YEAR_ROWS = 500
@@ -46,6 +49,20 @@ def roll_up(tallies: DataFrame, *keys: str) -> DataFrame:
     return sum_by(tallies, keys, *MEASURES)
 
 
+def roll_up_together(tallies: DataFrame, groupings: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+    """Several roll-ups by different keys, computed now and in one scan."""
+    all_keys = list(dict.fromkeys(key for keys in groupings.values() for key in keys))
+    sums = (F.sum(name).alias(name) for name in MEASURES)
+    grouped = tallies.groupingSets([list(keys) for keys in groupings.values()], *all_keys)
+    together = checkpoint(grouped.agg(F.grouping_id().alias("left_out"), *sums))
+
+    def part(keys: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << bit for bit, key in enumerate(reversed(all_keys)) if key not in keys)
+        return together.where(F.col("left_out") == left_out).select(*keys, *MEASURES)
+
+    return {name: part(keys) for name, keys in groupings.items()}
+
+
 def roll_up_by_year(tallies: DataFrame, *keys: str, min_year_rows: int = MIN_YEAR_ROWS) -> DataFrame:
     """One tally per model year and group, for the years that have enough rows."""
     return supported_groups(roll_up(tallies, "model_year", *keys), "model_year", "vehicles", min_year_rows)

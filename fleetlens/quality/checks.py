@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from fleetlens.functions.numbers import parse_integer
+from fleetlens.schema import RAGGED_LINE
 
 Limits = tuple[float | None, float | None]
 
@@ -190,7 +191,7 @@ class ColumnSet(Check):
     kind = "columns"
 
     def fits(self, schema: StructType) -> bool:
-        return sorted(schema.names) == sorted(self.names)
+        return sorted(name for name in schema.names if name != RAGGED_LINE) == sorted(self.names)
 
 
 def _within(number: Column, low: float | None, high: float | None) -> Column:

@@ -1,6 +1,6 @@
 """The validation results as a page for people. It has one line per check, whatever the size of the data."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from html import escape
 
 from pyspark.sql import Row
@@ -13,10 +13,14 @@ th, td { padding: .3rem .8rem; border-bottom: 1px solid #d0d7de; text-align: lef
 """
 
 
-def render_report(source: str, results: Sequence[Row], columns: Sequence[Row], values: Sequence[Row] = ()) -> str:
-    """An HTML page with the overall verdict, each check's result, the columns, and any offending `values`."""
+def render_report(
+    source: str, results: Sequence[Row], columns: Sequence[Row], faults: Mapping[str, int], values: Sequence[Row] = ()
+) -> str:
+    """An HTML page with the verdict, each check's result, the columns, reading `faults` and offending `values`."""
     failed = sum(not result.success for result in results)
     verdict = f"FAILED: {failed} of {len(results)} checks" if failed else f"PASSED: all {len(results)} checks"
+    if unreadable := sum(faults.values()):
+        verdict += f"; {unreadable:,} lines or numbers can't be read"
     result_lines = (
         _line(
             ("passed" if r.success else "failed", r.check_name, r.evaluated, r.unexpected, r.observed),
@@ -27,6 +31,7 @@ def render_report(source: str, results: Sequence[Row], columns: Sequence[Row], v
     sections = [
         _table("Checks", ("Result", "Check", "Evaluated", "Unexpected", "Observed"), result_lines),
         _table("Columns", ("Column", "Declared type", "Read as"), map(_line, columns)),
+        _table("Unreadable lines and numbers", ("Where", "Rows"), (_line(f, failed=f[1] > 0) for f in faults.items())),
     ]
     if values:
         value_lines = (_line((v.check_name, v.value_text, v.n_rows)) for v in values)
@@ -35,7 +40,7 @@ def render_report(source: str, results: Sequence[Row], columns: Sequence[Row], v
         [
             '<!DOCTYPE html><html lang="en"><head><meta charset="utf-8">',
             f"<title>Registry validation</title><style>{_STYLE}</style></head><body>",
-            f'<h1 class="{"failed" if failed else "passed"}">{verdict}</h1>',
+            f'<h1 class="{"failed" if failed or unreadable else "passed"}">{verdict}</h1>',
             f"<p>Input: {escape(source)}</p>",
             *sections,
             "</body></html>",

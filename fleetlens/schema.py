@@ -39,6 +39,9 @@ INTEGER_COLUMNS = tuple(name for name in REGISTRY_COLUMNS if name not in TEXT_CO
 CSV_HEADERS = {name: header for name, _, header in _COLUMNS}
 SHORT_NAMES = {header: name for name, _, header in _COLUMNS}
 
+# The column in which reading the CSV keeps a line that has too few or too many fields.
+RAGGED_LINE = "ragged_line"
+
 # What identifies a county: its name may recur in another state.
 COUNTY = ("state", "county")
 

@@ -45,6 +45,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """One small UTF-8 file, or None if it doesn't exist."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 @contextmanager
 def staging_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new, uniquely named folder for the length of a block, and remove it afterwards."""

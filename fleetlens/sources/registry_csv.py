@@ -6,7 +6,9 @@ For deliveries whose files differ in layout or hold broken lines, see `fleetlens
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.schema import CSV_HEADERS, REGISTRY, SHORT_NAMES
+from fleetlens.functions.labels import names_where
+from fleetlens.functions.numbers import parse_whole_number
+from fleetlens.schema import CSV_HEADERS, INTEGER_COLUMNS, RAGGED_LINE, REGISTRY, SHORT_NAMES
 
 # RFC 4180: quotes are doubled, and spaces and backslashes are ordinary characters.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -15,38 +17,55 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def read_registry_text(
     spark: SparkSession, path: str, *, multiline: bool = False, infer_types: bool = False
 ) -> DataFrame:
-    """The columns as delivered, in any order, with known headers renamed and empty fields as null.
+    """The columns as delivered, in any order, with empty fields as null.
+
+    Only the official headers become the registry's column names. Any other is put in quotes, so that 'county'
+    can't pass for 'County'. A line with too few or too many fields is repeated whole in `RAGGED_LINE`.
 
     Values stay text unless `infer_types` is set, which costs a second pass. `multiline` allows line breaks
     inside quoted values, at the price that a file can't be split between tasks. A file whose header differs
     from the others fails the read rather than being misread by position.
     """
-    delivered = spark.read.options(**_DIALECT).csv(
-        path, multiLine=multiline, inferSchema=infer_types, enforceSchema=False
-    )
-    return delivered.toDF(*(SHORT_NAMES.get(header, header) for header in delivered.columns))
+    # A parser that skips the unused fields wouldn't notice that some are missing.
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, columnPruning=False)
+    found = reader.csv(path, inferSchema=infer_types).schema
+    names = [SHORT_NAMES.get(header, f'"{header}"') for header in found.names]
+    delivered = reader.csv(path, found.add(RAGGED_LINE, "string"), columnNameOfCorruptRecord=RAGGED_LINE)
+    return delivered.toDF(*names, RAGGED_LINE)
 
 
-def read_registry(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """The 17 registry columns in their declared types.
+def reading_faults(text: DataFrame) -> dict[str, Column]:
+    """For `RAGGED_LINE` and each number column of `read_registry_text`: whether typing a row would lose data there."""
+    numbers = (name for name in INTEGER_COLUMNS if name in text.columns)
+    unreadable = {name: F.isnotnull(name) & F.isnull(_typed(name)) for name in numbers}
+    return {RAGGED_LINE: F.isnotnull(RAGGED_LINE)} | unreadable
 
-    '12.0', as spreadsheets write it, is 12. Text that is no whole number of its column's type becomes null.
-    """
-    text = read_registry_text(spark, path, multiline=multiline)
+
+def typed_registry(text: DataFrame) -> DataFrame:
+    """The 17 registry columns in their declared types, with nulls for whatever `reading_faults` finds."""
     if missing := [header for name, header in CSV_HEADERS.items() if name not in text.columns]:
-        raise ValueError(f"{path} lacks the columns {missing}")
+        raise ValueError(f"The columns {missing} are missing")
+    return text.select(*(_typed(name).alias(name) for name in REGISTRY.names))
 
-    def typed(name: str) -> Column:
-        value, data_type = F.col(name), REGISTRY[name].dataType
-        if data_type == text.schema[name].dataType:
-            return value
-        whole = F.when(value.endswith(".0"), F.left(value, F.length(value) - 2)).otherwise(value)
-        return whole.try_cast(data_type).alias(name)
 
-    return text.select(*map(typed, REGISTRY.names))
+def read_registry(spark: SparkSession, path: str, *, multiline: bool = False, lenient: bool = False) -> DataFrame:
+    """The 17 registry columns in their declared types. '12.00', as spreadsheets write it, is 12.
+
+    A ragged line, or text that is no whole number of its column's type, fails the query that reads it. With
+    `lenient`, such text and missing fields become null instead, and surplus fields are ignored.
+    """
+    text = read_registry_text(spark, path, multiline=multiline)
+    if not lenient:
+        faults = names_where(reading_faults(text))
+        text = text.where(F.assert_true(faults == "", F.concat(F.lit(f"Unreadable in {path}: "), faults)).isNull())
+    return typed_registry(text)
 
 
 def write_registry(registrations: DataFrame, folder: str) -> None:
     """Publish the registry in a new folder, as CSV files under their official headers."""
     published = registrations.select(*CSV_HEADERS).toDF(*CSV_HEADERS.values())
     published.write.options(**_DIALECT).csv(folder)
+
+
+def _typed(name: str) -> Column:
+    return parse_whole_number(F.col(name), REGISTRY[name].dataType) if name in INTEGER_COLUMNS else F.col(name)

@@ -3,6 +3,7 @@
 import json
 import logging
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from fleetlens.quality.sql import REGISTRY_CHECK_RESULTS
 from fleetlens.quality.suite import registry_suite
 from fleetlens.session import shared_folder
 from fleetlens.sources.folders import entry_names
+from fleetlens.sources.results import write_result
 from tests.awkward import write_tables
 from tests.support import HEADER, assert_matches_sql, read_rows, rows_of, run_sql, vehicle, write_csv
 
@@ -87,8 +89,63 @@ class TestRefresh:
         assert {line["status"] for line in status_file(tmp_path / "results").values()} == {"empty"}
         assert {line["status"] for line in status_file(tmp_path / "charts").values()} == {"skipped"}
 
+    def test_a_result_that_fails_leaves_no_row_of_the_earlier_edition_published(self, spark, tmp_path):
+        def fail_for_counties(df, folder, folder_per):
+            if folder.endswith("results/volume_by_county"):
+                raise OSError("disk full")
+            write_result(df, folder, folder_per)
+
+        run_refresh(spark, write_csv(tmp_path / "a.csv", [vehicle(county="Old")]), str(tmp_path))
+        with patch("fleetlens.jobs.outputs.write_result", fail_for_counties):
+            _, analyse, export, _ = run_refresh(spark, write_csv(tmp_path / "b.csv", [vehicle()]), str(tmp_path))
+
+        assert (analyse.n_outputs, analyse.n_rows, analyse.n_failed) == (export.n_outputs, export.n_rows, 1)
+        published = {
+            "export/projected_registry": [("Alder",)],
+            "export/volume_by_county": [],
+            "charts/top_counties": [],
+        }
+        for folder, counties in published.items():
+            assert rows_of(spark.read.parquet(f"{tmp_path}/{folder}").select("county")) == counties
+
+
+class TestUnreadableValues:
+    @pytest.fixture
+    def lossy_csv(self, tmp_path):
+        prices = [vehicle(base_msrp=price) for price in ("41200.50", "41200.00", "100", "dear")]
+        cut_off, overlong = dict(list(vehicle().items())[:12]), vehicle(base_msrp=None, note="a surplus field")
+        return write_csv(tmp_path / "lossy.csv", [*prices, cut_off, overlong])
+
+    @pytest.mark.parametrize("multiline", [False, True])
+    def test_they_stop_the_analysis_and_earlier_results_stay(self, spark, small_csv, lossy_csv, tmp_path, multiline):
+        run_analytics(spark, small_csv, str(tmp_path), [COUNTIES])
+        with pytest.raises(JobAborted, match="ragged_line in 2 rows, base_msrp in 2 rows"):
+            run_analytics(spark, lossy_csv, str(tmp_path), multiline=multiline)
+        assert rows_of(stored_result(spark, str(tmp_path), COUNTIES.name)) == [("Alder", 2)]
+
+    def test_a_lenient_analysis_warns_and_uses_every_whole_number(self, spark, lossy_csv, tmp_path, caplog):
+        run_analytics(spark, lossy_csv, str(tmp_path), min_year_rows=1, lenient=True)
+        assert "base_msrp in 2 rows" in caplog.text
+        assert rows_of(stored_result(spark, str(tmp_path), "mean_price_by_year_make")) == [(2020, "ACME", 20_650.0)]
+
+    def test_the_validation_counts_them(self, spark, lossy_csv, tmp_path):
+        faults = run_validation(spark, lossy_csv, str(tmp_path)).faults
+        assert {name: n_rows for name, n_rows in faults.items() if n_rows} == {"ragged_line": 2, "base_msrp": 2}
+
+    def test_a_refresh_reports_them_and_stops(self, spark, lossy_csv, tmp_path):
+        with pytest.raises(JobAborted, match="base_msrp in 2 rows"):
+            run_refresh(spark, lossy_csv, str(tmp_path))
+        assert "<td>ragged_line</td><td>2</td>" in (tmp_path / "validation" / "report.html").read_text()
+        assert not (tmp_path / "results").exists()
+
 
 class TestAnalytics:
+    def test_a_run_that_is_killed_vouches_for_no_result(self, spark, small_csv, tmp_path):
+        run_analytics(spark, small_csv, str(tmp_path), [COUNTIES])
+        with patch("fleetlens.jobs.outputs.run_together", side_effect=SystemExit), pytest.raises(SystemExit):
+            run_analytics(spark, small_csv, str(tmp_path), [COUNTIES])
+        assert stored_result(spark, str(tmp_path), COUNTIES.name) is None
+
     def test_a_failing_output_spares_the_others_and_a_restart_makes_it_whole(self, spark, small_csv, tmp_path):
         fault = F.raise_error(F.col("county")).isNull()
         failing = replace(COUNTIES, build=lambda tallies: COUNTIES.build(tallies).where(fault))
@@ -147,6 +204,14 @@ class TestValidation:
         assert (validation.n_rows, validation.results.count(), validation.failed_checks) == (2, 29, [])
         assert "PASSED: all 29 checks" in (tmp_path / "report.html").read_text()
 
+    def test_headers_may_be_reordered_but_not_respelt(self, spark, tmp_path):
+        def failed_checks(header):
+            path = write_csv(tmp_path / "registry.csv", [vehicle()], header)
+            return run_validation(spark, path, str(tmp_path), registry_suite(expected_rows=(1, 1))).failed_checks
+
+        assert failed_checks(HEADER.replace("County,City", "City,County")) == []
+        assert failed_checks(HEADER.replace("County", "county")) == ["table:columns", "county:not_null", "county:type"]
+
     def test_a_wrong_column_and_words_for_numbers_fail_their_checks_and_not_the_job(self, spark, tmp_path):
         rows = [vehicle(base_msrp="<b>dear</b>", census_tract="57000000001.0")]
         path = write_csv(tmp_path / "registry.csv", rows, HEADER.replace("Make", "Brand"))

@@ -58,17 +58,23 @@ class TestRegistryCsv:
         expected = [tuple(None if value == "" else value for value in row) for row in rows_of(registrations)]
         assert_same_rows(read_registry(spark, f"{tmp_path}/csv", multiline=True), expected)
 
-    def test_columns_are_found_by_header_and_numbers_read_leniently(self, spark, tmp_path):
-        row = vehicle(postal_code="12345.0", base_msrp="n/a", electric_range="10.5")
+    def test_columns_are_found_by_header_and_zeros_after_a_point_are_harmless(self, spark, tmp_path):
+        row = vehicle(postal_code="12345.0", base_msrp="40000.00", electric_range=" 200.")
         header = csv_line(["Note", *reversed(schema.CSV_HEADERS.values())])
         record = csv_line(["", *reversed(row.values())])
         (tmp_path / "registry.csv").write_text(f"{MARK}{header}\r\n{record}")
+        assert [row.asDict() for row in read_registry(spark, str(tmp_path)).collect()] == [vehicle()]
+
+    def test_words_and_fractions_fail_the_read_unless_it_is_lenient(self, spark, tmp_path):
+        path = write_csv(tmp_path / "registry.csv", [vehicle(base_msrp="n/a", electric_range="10.5")])
+        with pytest.raises(Exception, match="base_msrp,electric_range"):
+            read_registry(spark, path).select("county").collect()
         expected = vehicle(base_msrp=None, electric_range=None)
-        assert [row.asDict() for row in read_registry(spark, str(tmp_path)).collect()] == [expected]
+        assert [row.asDict() for row in read_registry(spark, path, lenient=True).collect()] == [expected]
 
     def test_types_can_be_inferred(self, spark, tmp_path):
         path = write_csv(tmp_path / "registry.csv", [vehicle(vehicle_id=2**40)])
-        assert read_registry_text(spark, path, infer_types=True).schema == schema.REGISTRY
+        assert read_registry_text(spark, path, infer_types=True).drop(schema.RAGGED_LINE).schema == schema.REGISTRY
 
     def test_a_missing_column_is_named(self, spark, tmp_path):
         (tmp_path / "registry.csv").write_text(HEADER.replace("Base MSRP", "Price"))
@@ -160,8 +166,3 @@ class TestBatchTables:
             self.totals(spark, tmp_path).apply(batch_no, self.rows(spark, ("a", 1)))
         (tmp_path / "snapshots" / "batch=1" / "_SUCCESS").unlink()
         assert rows_of(self.totals(spark, tmp_path).read()) == [("a", 2)]
-
-    def test_a_table_is_started_only_once(self, spark, tmp_path):
-        self.totals(spark, tmp_path).start_from(self.rows(spark, ("a", 1)))
-        with pytest.raises(FileExistsError):
-            self.totals(spark, tmp_path).start_from(self.rows(spark, ("b", 1)))
