@@ -1,12 +1,11 @@
-"""Operators on the events of a key over time: latest state, upserts and validity periods."""
+"""Operators on the events of a key over time: latest state and validity periods."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.filters import frequent_keys
-from fleetlens.operators.joins import Lookup
 
 LONG_HISTORY = 1_000
 
@@ -18,21 +17,6 @@ def latest_per_key(events: DataFrame, keys: Sequence[str], order: Sequence[str])
     return events.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*events.columns)
 
 
-def upsert(
-    stored: DataFrame, changes: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """`stored`, which has one row per key, with `changes` merged in. `resolve` reduces a key's rows to one.
-
-    While the changed keys fit a broadcast, only their rows are regrouped and all others pass through. Beyond
-    that, telling them apart would shuffle more than regrouping everything does.
-    """
-    changed_keys = Lookup(changes.select(key).distinct(), [key])
-    if not changed_keys.fits_broadcast:
-        return resolve(stored.unionByName(changes)).select(*stored.columns)
-    contested = changed_keys.join(stored, "left_semi").unionByName(changes)
-    return changed_keys.join(stored, "left_anti").unionByName(resolve(contested)).select(*stored.columns)
-
-
 def periods(events: DataFrame, key: str, time: str, value: str, long_history: int = LONG_HISTORY) -> DataFrame:
     """One row per unbroken run of equal `value` in a key's events: `key`, `valid_from`, `valid_to`, `value`.
 

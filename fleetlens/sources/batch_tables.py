@@ -28,20 +28,20 @@ class BatchTable:
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Store `rows` as the given batch."""
-        write_result(rows.select(*self.schema.names), self._folder_of(batch_no))
+        write_result(rows.select(*self.schema.names), self.folder_of(batch_no))
 
     def batches(self, after: int = NO_BATCH) -> list[int]:
         """The complete batches after the given one, in order."""
-        return [no for no in self._started() if no > after and is_complete(self.spark, self._folder_of(no))]
+        return [no for no in self._started() if no > after and is_complete(self.spark, self.folder_of(no))]
 
     def last_batch(self) -> int:
         """The last complete batch, or `NO_BATCH`."""
-        complete = (no for no in reversed(self._started()) if is_complete(self.spark, self._folder_of(no)))
+        complete = (no for no in reversed(self._started()) if is_complete(self.spark, self.folder_of(no)))
         return next(complete, NO_BATCH)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        folders = [self._folder_of(no) for no in (self.batches() if batches is None else batches)]
+        folders = [self.folder_of(no) for no in (self.batches() if batches is None else batches)]
         if not folders:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -51,20 +51,21 @@ class BatchTable:
         last = self.last_batch()
         return self.read([] if last == NO_BATCH else [last])
 
+    def folder_of(self, batch_no: int) -> str:
+        """Where the given batch is stored."""
+        return f"{self.folder}/{_PREFIX}{batch_no}"
+
     def _started(self) -> list[int]:
         names = entry_names(self.spark, self.folder)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
-    def _folder_of(self, batch_no: int) -> str:
-        return f"{self.folder}/{_PREFIX}{batch_no}"
-
 
 class MergedTable:
-    """A table whose rows change: a snapshot, plus the batches of changes made since.
+    """A small table whose rows change, such as counts per day: a snapshot, plus the batches of changes since.
 
-    A batch writes its own changes only, however large the table is. Readers get `merge(snapshot, changes)`, and
-    every `compact_every` batches that result becomes the next snapshot. Nothing is deleted: folders before the
-    last snapshot are no longer read and can be left to a retention policy.
+    Readers get `merge(snapshot, changes)`, and every `compact_every` batches that result becomes the next snapshot.
+    Nothing is deleted: folders before the last snapshot are no longer read and can be left to a retention policy.
+    For a table that grows with the registry, see `KeyedTable`.
     """
 
     def __init__(
@@ -80,12 +81,6 @@ class MergedTable:
         self._merge = merge
         self._compact_every = compact_every
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Make `rows` batch 0 of a table that is still empty."""
-        if self.last_batch() != NO_BATCH:
-            raise FileExistsError(f"{self._snapshots.folder} belongs to a table that was already started")
-        self._snapshots.write(0, rows)
-
     def apply(self, batch_no: int, changes: DataFrame) -> None:
         """Merge in the given batch, which is the next one or a repeat of the last."""
         self._changes.write(batch_no, changes)

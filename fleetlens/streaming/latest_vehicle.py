@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetlens.operators.filters import filled
-from fleetlens.operators.timeline import upsert
 from fleetlens.schema import UPDATES
-from fleetlens.sources.batch_tables import MergedTable
+from fleetlens.sources.keyed_tables import KeyedTable
 from fleetlens.streaming.job import StreamingJob
 from fleetlens.updates.feed import PRECEDENCE, is_removal
 
@@ -25,9 +24,9 @@ class LatestVehicleStream(StreamingJob):
     """
 
     @property
-    def standings(self) -> MergedTable:
+    def standings(self) -> KeyedTable:
         """One row per vehicle that the feed has named."""
-        return MergedTable(self.spark, f"{self.output_dir}/standings", _COLUMNS, _merge_standings)
+        return KeyedTable(self.spark, f"{self.output_dir}/standings", _COLUMNS, "vehicle_id", _one_per_vehicle)
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
         updates = filled(reader.schema(UPDATES).parquet(self.landing_dir), "vehicle_id")
@@ -47,7 +46,3 @@ def _one_per_vehicle(standings: DataFrame) -> DataFrame:
         .agg(F.min("first_effective_at").alias("first_effective_at"), F.max(F.struct(*_FROM_LATEST)).alias("latest"))
         .select("vehicle_id", "first_effective_at", "latest.*")
     )
-
-
-def _merge_standings(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return upsert(stored, changes, "vehicle_id", _one_per_vehicle)

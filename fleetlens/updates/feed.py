@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.filters import filled
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.timeline import latest_per_key
+from fleetlens.schema import REGISTRY_COLUMNS, UPDATES
 
 PRECEDENCE = ("effective_at", "update_id")
 
@@ -29,6 +30,12 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(filled(updates, "vehicle_id"), ["vehicle_id"], PRECEDENCE)
 
 
+def as_original_rows(registrations: DataFrame) -> DataFrame:
+    """Registry rows in the layout of updates. They have no time or id, so any real update holds over them."""
+    no_update = {f.name: F.lit(None).cast(f.dataType) for f in UPDATES if f.name not in REGISTRY_COLUMNS}
+    return registrations.withColumns(no_update)
+
+
 def updated_vehicles(updates: DataFrame) -> Lookup:
     """The vehicle ids that the updates name."""
     return Lookup(filled(updates, "vehicle_id").select("vehicle_id").distinct(), ["vehicle_id"])

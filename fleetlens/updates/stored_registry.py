@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.schema import REGISTRY_COLUMNS, UPDATES
 from fleetlens.session import run_together
-from fleetlens.sources.batch_tables import NO_BATCH, BatchTable, MergedTable
-from fleetlens.updates.feed import is_removal, latest_updates, updated_vehicles
+from fleetlens.sources.batch_tables import NO_BATCH, BatchTable
+from fleetlens.sources.keyed_tables import KeyedTable
+from fleetlens.updates.feed import as_original_rows, is_removal, latest_updates
 
 
 class StoredRegistry:
@@ -20,20 +21,22 @@ class StoredRegistry:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._vehicles = MergedTable(spark, f"{folder}/vehicles", UPDATES, _merge_vehicles)
+        self._vehicles = KeyedTable(spark, f"{folder}/vehicles", UPDATES, "vehicle_id", latest_updates)
         self._rejected = BatchTable(spark, f"{folder}/rejected", UPDATES)
 
+    def is_started(self) -> bool:
+        """Whether an edition has been stored, to its end."""
+        return self._vehicles.last_batch() != NO_BATCH
+
     def start_from(self, registrations: DataFrame) -> None:
         """Store an edition of the registry as the starting table."""
-        no_update = {f.name: F.lit(None).cast(f.dataType) for f in UPDATES if f.name not in REGISTRY_COLUMNS}
-        self._vehicles.start_from(registrations.withColumns(no_update))
+        self._vehicles.start_from(as_original_rows(registrations))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge in a batch, and reject its updates without a vehicle id. Repeating a batch changes nothing."""
-        last_merged = self._vehicles.last_batch()
-        if last_merged == NO_BATCH:
+        if not self.is_started():
             raise FileNotFoundError(f"{self.folder} holds no registry; start it from an edition first")
-        batch_no = max(last_merged, self._rejected.last_batch()) + 1
+        batch_no = max(self._vehicles.last_batch(), self._rejected.last_batch()) + 1
         rejects = updates.where(F.isnull("vehicle_id")).distinct().join(self.rejected(), "update_id", "left_anti")
         writes = [
             partial(self._rejected.write, batch_no, rejects),
@@ -53,10 +56,3 @@ class StoredRegistry:
     def rejected(self) -> DataFrame:
         """The updates that name no vehicle, each once."""
         return self._rejected.read()
-
-
-def _merge_vehicles(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Original rows only have to make way. Rows that came from earlier updates compete with the new ones."""
-    is_original = F.isnull("update_id")
-    untouched = updated_vehicles(changes).join(stored.where(is_original), "left_anti")
-    return latest_updates(stored.where(~is_original).unionByName(changes)).unionByName(untouched)

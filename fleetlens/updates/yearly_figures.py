@@ -6,13 +6,12 @@ from pyspark.sql.types import StructType
 
 from fleetlens.operators.aggregates import sum_by
 from fleetlens.operators.filters import filled, supported_groups
-from fleetlens.operators.joins import Lookup
 from fleetlens.operators.reuse import checkpoint
-from fleetlens.operators.timeline import upsert
 from fleetlens.plans.tally import MEASURES, MIN_YEAR_ROWS, TALLIED_COLUMNS, mean_range, negate, roll_up, tally
 from fleetlens.schema import UPDATES
-from fleetlens.sources.batch_tables import NO_BATCH, BatchTable, MergedTable
-from fleetlens.updates.feed import STANDING_COLUMNS, is_removal, latest_updates, updated_vehicles
+from fleetlens.sources.batch_tables import NO_BATCH, BatchTable
+from fleetlens.sources.keyed_tables import KeyedTable
+from fleetlens.updates.feed import STANDING_COLUMNS, as_original_rows, is_removal, latest_updates
 
 _GROUP = ("model_year", "ev_type")
 _COUNTED = (*_GROUP, *TALLIED_COLUMNS)
@@ -24,22 +23,24 @@ _LEDGER_COLUMNS = StructType([UPDATES[name] for name in (*STANDING_COLUMNS, *_CO
 class YearlyFigures:
     """Tallies per model year and type for the edition `registrations` and the updates made to it since.
 
-    A ledger remembers the update that holds for each vehicle. Revising takes back what an updated vehicle
-    contributed so far and adds what it contributes now, which is nothing on balance for a repeated or outdated
-    update. Thin years are stored too, since they may fill up.
+    A ledger holds what each vehicle contributes, from the edition or from the update that holds for it. Revising
+    reads the ledger's buckets of the updated vehicles, takes back what they contributed so far and adds what they
+    contribute now, which is nothing on balance for a repeated or outdated update. The edition is only read by
+    `start`. Thin years are stored too, since they may fill up.
     """
 
     def __init__(self, registrations: DataFrame, folder: str):
         spark = registrations.sparkSession
         self._registrations = registrations
         self._figures = BatchTable(spark, f"{folder}/figures", _FIGURE_COLUMNS)
-        self._ledger = MergedTable(spark, f"{folder}/ledger", _LEDGER_COLUMNS, _merge_ledger)
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER_COLUMNS, "vehicle_id", latest_updates)
 
     def start(self) -> None:
-        """Store the figures of the edition itself, unless that was done before."""
-        if self._figures.last_batch() == NO_BATCH:
+        """Store the figures and the ledger of the edition itself, unless that was done before."""
+        if self._ledger.last_batch() == NO_BATCH:
             figures = roll_up(tally(self._registrations), *_GROUP)
             self._figures.write(0, figures.withColumn("vehicle_change", F.lit(0).cast("bigint")))
+            self._ledger.start_from(as_original_rows(filled(self._registrations, "vehicle_id")))
 
     def revise(self, updates: DataFrame) -> None:
         """Bring the figures up to date for the vehicles in `updates`.
@@ -47,14 +48,9 @@ class YearlyFigures:
         The ledger is written last and decides which figures are current, so a stop in between loses nothing.
         """
         arrived = filled(updates, "vehicle_id").select(*_LEDGER_COLUMNS.names)
-        touched = updated_vehicles(arrived)
-        old_entries = checkpoint(touched.join(self._ledger.read(), "left_semi"))
+        old_entries = checkpoint(self._ledger.rows_of(arrived.select("vehicle_id")))
         new_entries = checkpoint(latest_updates(old_entries.unionByName(arrived)))
-
-        # A vehicle without an entry in the ledger has so far been counted by its rows in the edition.
-        first_touched = Lookup(touched.table.join(old_entries, "vehicle_id", "left_anti"), ["vehicle_id"])
-        original_rows = first_touched.join(self._registrations, "left_semi").select(*_COUNTED)
-        change = _difference(original_rows.union(_counted_rows(old_entries)), _counted_rows(new_entries))
+        change = _difference(_counted_rows(old_entries), _counted_rows(new_entries))
 
         batch_no = self._current_batch() + 1
         self._figures.write(batch_no, sum_by(self._current().unionByName(change), _GROUP, *_SUMS))
@@ -82,7 +78,3 @@ def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """The tallies to add to the figures when the rows `before` give way to the rows `after`."""
     signed = tally(after).union(negate(tally(before)))
     return signed.select(*_GROUP, *MEASURES, F.col("vehicles").alias("vehicle_change"))
-
-
-def _merge_ledger(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return upsert(stored, changes, "vehicle_id", latest_updates)
