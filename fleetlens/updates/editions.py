@@ -3,35 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.rows import disagreeing_columns, fingerprint
+from fleetlens.functions.labels import names_where
+from fleetlens.functions.rows import fingerprint
 from fleetlens.operators.filters import filled
-from fleetlens.operators.joins import Lookup
 
 
 def edition_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The vehicles whose distinct rows differ between the editions: 'added', 'removed' or 'changed'.
 
-    `changed_columns` names the columns in which an old row differs from a new one. The editions are compared by
-    row fingerprints first, and only the vehicles that differ are compared column by column. A fingerprint meets
-    only those of its own vehicle, which leaves a change one chance in 2**64 to go unnoticed.
+    `changed_columns` names the columns in which an old row differs from a new one. Each edition is scanned once, and
+    only a fingerprint of each value is shuffled. A fingerprint meets only those of its own vehicle and column, which
+    leaves a change one chance in 2**64 to go unnoticed.
     """
     details = [name for name in old.columns if name != "vehicle_id"]
-    both = _both_editions(old, new)
-    only_new, only_old = F.bool_and("is_new"), ~F.bool_or("is_new")
-
-    versions = both.groupBy("vehicle_id", fingerprint(details)).agg((only_new | only_old).alias("one_sided"))
-    differing = Lookup(versions.where("one_sided").select("vehicle_id").distinct(), ["vehicle_id"])
-    return (
-        differing.join(both, "left_semi")
-        .groupBy("vehicle_id")
-        .agg(
-            F.when(only_new, "added").when(only_old, "removed").otherwise("changed").alias("change_kind"),
-            F.when(~only_new & ~only_old, disagreeing_columns(details)).alias("changed_columns"),
-        )
-    )
-
-
-def _both_editions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of either edition that have a vehicle id, marked by `is_new`."""
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    return filled(both, "vehicle_id")
+    versions = (
+        filled(both, "vehicle_id")
+        .groupBy("vehicle_id", *(fingerprint([name]).alias(name) for name in details))
+        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
+    )
+    in_old, in_new = F.bool_or("in_old"), F.bool_or("in_new")
+    disagreeing = names_where({name: F.min(name) != F.max(name) for name in details})
+    vehicles = versions.groupBy("vehicle_id").agg(
+        F.bool_or(F.col("in_old") != F.col("in_new")).alias("differs"),
+        F.when(~in_old, "added").when(~in_new, "removed").otherwise("changed").alias("change_kind"),
+        F.when(in_old & in_new, disagreeing).alias("changed_columns"),
+    )
+    return vehicles.where("differs").drop("differs")

@@ -9,7 +9,7 @@ import pytest
 
 from fleetlens import schema
 from fleetlens.sources import tables
-from fleetlens.sources.batch_tables import MergedTable
+from fleetlens.sources.keyed_tables import KeyedTable
 from fleetlens.updates import sql
 from fleetlens.updates.drift import monthly_value_drift
 from fleetlens.updates.editions import edition_diff
@@ -17,7 +17,17 @@ from fleetlens.updates.feed import apply_updates, arrival_batches
 from fleetlens.updates.history import county_moves, month_end_fleet, vehicle_history
 from fleetlens.updates.stored_registry import StoredRegistry
 from fleetlens.updates.yearly_figures import YearlyFigures
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, rows_of, table, update, vehicle
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    read_rows,
+    rows_of,
+    table,
+    update,
+    vehicle,
+    write_parquet,
+)
 
 
 def feed(spark, *updates):
@@ -70,7 +80,7 @@ class TestStoredRegistry:
         batch = feed(spark, update(1, "add", "2023-01-01"), update(2, "add", "2023-01-01", vehicle_id=None))
         registry = StoredRegistry(spark, str(tmp_path))
         registry.start_from(table(spark, []))
-        with patch.object(MergedTable, "apply", side_effect=ConnectionError), pytest.raises(ConnectionError):
+        with patch.object(KeyedTable, "apply", side_effect=ConnectionError), pytest.raises(ConnectionError):
             registry.merge(batch)
         registry.merge(batch)
         assert (registry.read().count(), registry.rejected().count()) == (1, 1)
@@ -91,13 +101,19 @@ class TestYearlyFigures:
         figures = YearlyFigures(tables.registrations(spark, awkward_dir), str(tmp_path))
         figures.start()
         figures.revise(second)
-        with patch.object(MergedTable, "apply", side_effect=ConnectionError), pytest.raises(ConnectionError):
+        with patch.object(KeyedTable, "apply", side_effect=ConnectionError), pytest.raises(ConnectionError):
             figures.revise(first)
         figures.start()
         for batch in (third, first, second):
             figures.revise(batch)
         assert_matches_sql(figures.read(), awkward_dir, sql.REFRESH_RESULTS_FROM_UPDATES)
 
+    def test_a_revision_does_not_read_the_edition(self, spark, tmp_path):
+        YearlyFigures(table(spark, [vehicle(), vehicle(), vehicle(vehicle_id=2)]), str(tmp_path)).start()
+        figures = YearlyFigures(table(spark, []), str(tmp_path))
+        figures.revise(feed(spark, update(1, "change", "2023-01-01", electric_range=100)))
+        assert rows_of(figures.read(min_year_rows=1)) == [(2020, schema.BATTERY, 2, 150.0, -1)]
+
     def test_years_cross_the_limit_both_ways(self, spark, tmp_path):
         rows = [vehicle(vehicle_id=number, model_year=year) for number, year in enumerate([2019, 2019, 2020])]
         figures = YearlyFigures(table(spark, rows), str(tmp_path))
@@ -148,6 +164,17 @@ def test_editions_are_compared_by_each_vehicles_distinct_rows(spark):
     )
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_editions_with_a_hot_id_are_compared_in_one_scan_each_and_without_a_join(spark, tmp_path):
+    hot = [vehicle(postal_code=number % 500) for number in range(2000)]
+    old, new = [*hot, vehicle(vehicle_id=2), vehicle(vehicle_id=3)], [*hot[1:500], vehicle(vehicle_id=2)]
+    paths = [write_parquet(tmp_path / name, rows, schema.REGISTRY) for name, rows in (("old", old), ("new", new))]
+    changes = edition_diff(*map(spark.read.parquet, paths))
+    assert_same_rows(changes, [(1, "changed", "postal_code"), (3, "removed", None)])
+    plan = final_plan(changes)
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 0)
+
+
 @pytest.mark.parametrize(("makes", "distance", "new_values"), [(["A", "A", "B", None], 0.5, 1), ([], None, 2)])
 def test_drift_counts_values_that_either_side_lacks(spark, makes, distance, new_values):
     incoming = [update(1, "add", "2023-01-01", make="A")] * 3 + [update(2, "change", "2023-01-31", make="NEW")]
