@@ -1,5 +1,6 @@
 """Regions of vehicle locations and segments of similar counties, both by k-means."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -15,6 +16,8 @@ from fleetlens.operators.reuse import checkpoint, checkpoint_and_measure
 from fleetlens.plans.geography import with_coordinates
 from fleetlens.schema import COUNTY
 
+logger = logging.getLogger(__name__)
+
 # Training ends when no centre moves by more than this part of the data's spread.
 _TOLERANCE = 1e-4
 _MAX_ITERATIONS = 200
@@ -59,7 +62,8 @@ def county_segments(
 def fit_centres(points: DataFrame, axes: Sequence[str], weight: Column, k: int) -> list[tuple[float, ...]]:
     """`k` centres by weighted k-means, in sorted order; the distinct points themselves if there are no more.
 
-    A start that leaves a centre without points is followed by another with more thorough seeding.
+    A start that leaves a centre without points, or doesn't settle, is followed by another with more thorough
+    seeding. If none succeeds, the last one's centres are returned with a warning.
     """
     distinct, size = checkpoint_and_measure(
         points.groupBy(*axes).agg(F.sum(weight).alias("weight")).sortWithinPartitions(*axes),
@@ -73,8 +77,11 @@ def fit_centres(points: DataFrame, axes: Sequence[str], weight: Column, k: int)
     trainer = KMeans(k=k, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE * math.sqrt(size["variance"]))
     for attempt in range(_MAX_ATTEMPTS):
         model = trainer.setSeed(attempt).setInitSteps(2 + attempt * k).fit(training)
-        if sum(members > 0 for members in model.summary.clusterSizes) == k:
+        used, iterations = sum(members > 0 for members in model.summary.clusterSizes), model.summary.numIter
+        if used == k and iterations < _MAX_ITERATIONS:
             break
+    else:
+        logger.warning("k-means gave up with %d of %d centres in use, after %d iterations", used, k, iterations)
     return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
 
 

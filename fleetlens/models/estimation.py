@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.filters import filled, supported_groups
 from fleetlens.operators.reuse import checkpoint
 from fleetlens.plans.tally import MIN_YEAR_ROWS
 from fleetlens.schema import ELIGIBLE, FIRST_MODEL_YEAR, LAST_MODEL_YEAR, MAX_RANGE, NOT_ELIGIBLE
@@ -42,11 +43,11 @@ class NearbyYearsModel:
     means: DataFrame
 
     @classmethod
-    def fit(cls, groups: DataFrame) -> Self:
-        """Learn from the output of `labelled_groups`. A group weighs as the square root of its labels."""
-        target_years = F.sequence(F.lit(FIRST_MODEL_YEAR), F.lit(LAST_MODEL_YEAR))
-        weight = F.sqrt("labelled_rows") * F.pow(YEAR_DECAY, F.abs(F.col("target") - F.col("model_year")))
-        mean = F.sum(weight * F.col("label_sum") / F.col("labelled_rows")) / F.sum(weight)
+    def fit(cls, groups: DataFrame, target_years: Column) -> Self:
+        """Learn an array of years from `labelled_groups`. A group weighs as the square root of its labels."""
+        years_away = F.abs(F.col("target").cast("bigint") - F.col("model_year"))
+        weight = F.sqrt("labelled_rows") * F.pow(YEAR_DECAY, years_away)
+        mean = F.try_divide(F.sum(weight * F.col("label_sum") / F.col("labelled_rows")), F.sum(weight))
         return cls(
             _with_families(groups.where(F.col("labelled_rows") > 0))
             .withColumn("target", F.explode(target_years))
@@ -94,7 +95,7 @@ def estimate_eligibility(registrations: DataFrame, model_dir: str, held_out_year
 
 
 def expected_eligible_share(registrations: DataFrame, min_year_rows: int = MIN_YEAR_ROWS) -> DataFrame:
-    """Each plausible, supported year's eligible share as recorded, and as expected once all are researched.
+    """Each supported year's eligible share as recorded, and as expected once all are researched.
 
     The recorded share falls in recent years because research lags behind. Here every vehicle that is in neither
     researched class counts with its probability of being eligible, learned from all years.
@@ -102,9 +103,11 @@ def expected_eligible_share(registrations: DataFrame, min_year_rows: int = MIN_Y
     groups = checkpoint(labelled_groups(registrations, _eligibility_label()))
     total, eligible = F.sum("vehicles"), F.zeroifnull(F.sum("label_sum"))
     unresearched = F.col("vehicles") - F.col("labelled_rows")
+    supported = supported_groups(groups, "model_year", "vehicles", min_year_rows)
+    years = [row.model_year for row in supported.select("model_year").distinct().collect()]
     return (
-        NearbyYearsModel.fit(groups)
-        .predict(groups)
+        NearbyYearsModel.fit(groups, F.lit(years).cast("array<int>"))
+        .predict(supported)
         .groupBy("model_year")
         .agg(
             total.alias("total"),
@@ -112,7 +115,6 @@ def expected_eligible_share(registrations: DataFrame, min_year_rows: int = MIN_Y
             (eligible / total).alias("recorded_share"),
             ((eligible + F.sum(unresearched * _clamped(0, 1))) / total).alias("expected_share"),
         )
-        .where(F.col("total") >= min_year_rows)
         .orderBy("model_year")
     )
 
@@ -120,7 +122,7 @@ def expected_eligible_share(registrations: DataFrame, min_year_rows: int = MIN_Y
 def labelled_groups(registrations: DataFrame, label: Column) -> DataFrame:
     """Per group, the sums that training and evaluation need; a row is labelled where `label` isn't null."""
     return (
-        registrations.where(F.col("model_year").between(FIRST_MODEL_YEAR, LAST_MODEL_YEAR))
+        filled(registrations, "model_year")
         .groupBy(*GROUP)
         .agg(
             F.count("*").alias("vehicles"),
@@ -132,13 +134,14 @@ def labelled_groups(registrations: DataFrame, label: Column) -> DataFrame:
 
 
 def train_and_score(groups: DataFrame, model_dir: str, held_out_year: int) -> DataFrame:
-    """Train without one year, and score all groups with the stored model.
+    """Train on the plausible years but one, and score all their groups with the stored model.
 
     `model_dir` receives the `model` and its `evaluation` on the held-out year, which is logged as well.
     """
-    groups = checkpoint(groups)
+    groups = checkpoint(groups.where(F.col("model_year").between(FIRST_MODEL_YEAR, LAST_MODEL_YEAR)))
+    plausible_years = F.sequence(F.lit(FIRST_MODEL_YEAR), F.lit(LAST_MODEL_YEAR))
     is_held_out = F.col("model_year") == held_out_year
-    NearbyYearsModel.fit(groups.where(~is_held_out)).save(f"{model_dir}/model")
+    NearbyYearsModel.fit(groups.where(~is_held_out), plausible_years).save(f"{model_dir}/model")
 
     model = NearbyYearsModel.load(groups.sparkSession, f"{model_dir}/model")
     scored = checkpoint(model.predict(groups))

@@ -1,8 +1,8 @@
 """Where and when each county's fleet will level off, from an S-shaped curve through its cumulative vehicles.
 
 The curve is ceiling / (1 + exp(-growth_rate * (year - midpoint_year))). For a given ceiling it is a straight
-line in log-odds, which plain sums can fit. So every county is fitted for a ladder of ceilings at once, and keeps
-the one whose curve lies closest to its data.
+line in log-odds, which plain sums can fit. So every county is fitted for a ladder of ceilings at once, and then
+for a finer ladder around the one whose curve lies closest to its data.
 """
 
 import math
@@ -14,15 +14,12 @@ from fleetlens.operators.aggregates import sum_by
 from fleetlens.operators.reuse import checkpoint
 from fleetlens.plans.market import county_adoption_curve
 from fleetlens.plans.tally import MIN_YEAR_ROWS, tally
-from fleetlens.schema import COUNTY, FIRST_MODEL_YEAR, LAST_MODEL_YEAR
+from fleetlens.schema import COUNTY
 
-# The ladder runs geometrically from just above today's fleet to what the county's households could own, but
-# always at least to twice and at most to fifty times that fleet.
-CEILINGS_TRIED = 64
+# The room above today's fleet is tried in geometric steps, from half a vehicle to what the households could own.
+CEILINGS_TRIED = 48
 VEHICLES_PER_HOUSEHOLD = 2.0
-LEAST_ROOM = 0.005
-LEAST_TOP = 2.0
-GREATEST_TOP = 50.0
+LEAST_ROOM = 0.5
 
 # A fleet has levelled off at this share of its ceiling.
 LEVEL_OFF_SHARE = 0.9
@@ -30,35 +27,40 @@ LEVEL_OFF_SHARE = 0.9
 # Three parameters need more than three points.
 MIN_YEARS = 4
 
-_COUNTY_FACTS = (*COUNTY, "households", "fleet", "years")
+_COUNTY_FACTS = (*COUNTY, "households", "fleet", "years", "greatest_room", "step_ratio")
 _TRIAL = [*COUNTY, "step"]
 
 
 def adoption_saturation_fit(
     registrations: DataFrame, tracts: DataFrame, min_year_rows: int = MIN_YEAR_ROWS
 ) -> DataFrame:
-    """One row per county with its fitted curve, the year it levels off, and how well the curve fits.
+    """One row per county with the curve through its supported years, when it levels off, and how well it fits.
 
-    `fit_status` is 'fitted'; 'no_slowdown_yet' if the best ceiling is the highest tried, so that it is a limit
-    rather than an estimate; or 'too_little_history', without a curve, for fewer than four years with vehicles.
+    `fit_status` is 'fitted', or says why there is no curve: 'no_slowdown_yet' if the data shows no ceiling within
+    what the county's households could own, or 'too_little_history' for fewer than four years with vehicles.
     """
-    trials = _with_trial_ceilings(checkpoint(_observed_fleets(registrations, tracts, min_year_rows)))
-    curves = _with_errors(_fit_curves(trials), trials)
-    closest = F.min(F.struct("squared_error", "step", "ceiling", "growth_rate", "midpoint_year", "r_squared"))
-    best = curves.groupBy(*_COUNTY_FACTS).agg(F.when(F.col("years") >= MIN_YEARS, closest).alias("fit"))
+    fleets = checkpoint(_observed_fleets(registrations, tracts, min_year_rows))
+    coarse = _closest_curves(fleets, F.lit(LEAST_ROOM), F.col("greatest_room"))
+    around = coarse.select(
+        *COUNTY,
+        (F.col("fit.room") / F.col("step_ratio")).alias("low"),
+        F.least(F.col("fit.room") * F.col("step_ratio"), F.col("greatest_room")).alias("high"),
+    )
+    best = _closest_curves(checkpoint(fleets.join(around, list(COUNTY))), F.col("low"), F.col("high"))
 
     fit = F.col("fit")
     status = (
-        F.when(fit.isNull(), "too_little_history")
-        .when(fit["step"] == CEILINGS_TRIED - 1, "no_slowdown_yet")
+        F.when(F.col("years") < MIN_YEARS, "too_little_history")
+        .when(fit["room"] * F.sqrt("step_ratio") > F.col("greatest_room"), "no_slowdown_yet")
         .otherwise("fitted")
     )
+    judged = best.withColumns({"fit_status": status, "fit": F.when(status == "fitted", fit)})
     level_off_odds = F.lit(math.log(LEVEL_OFF_SHARE / (1 - LEVEL_OFF_SHARE)))
-    return best.select(
+    return judged.select(
         *COUNTY,
         F.col("fleet").alias("vehicles"),
         "households",
-        status.alias("fit_status"),
+        "fit_status",
         "fit.ceiling",
         (1000 * fit["ceiling"] / F.col("households")).alias("ceiling_per_1000_households"),
         "fit.growth_rate",
@@ -69,33 +71,42 @@ def adoption_saturation_fit(
 
 
 def _observed_fleets(registrations: DataFrame, tracts: DataFrame, min_year_rows: int) -> DataFrame:
-    """Each county's `cumulative` vehicles per year, beside its `households`, final `fleet` and `years` of growth."""
-    plausible = registrations.where(F.col("model_year").between(FIRST_MODEL_YEAR, LAST_MODEL_YEAR))
+    """Each county's `cumulative` vehicles per year, beside its `households`, final `fleet` and `years` of growth.
+
+    Where the households are unknown or already outnumbered, the search goes on to the square of the fleet. A curve
+    with a higher ceiling differs from unchecked growth by less than one vehicle.
+    """
     households = sum_by(tracts.where(F.col("households") > 0), COUNTY, "households")
     county = Window.partitionBy(*COUNTY)
+    ownable = VEHICLES_PER_HOUSEHOLD * F.col("households") - F.col("fleet")
     return (
-        county_adoption_curve(tally(plausible), min_year_rows)
+        county_adoption_curve(tally(registrations), min_year_rows)
         .where(F.col("cumulative") > 0)
         .join(households, list(COUNTY), "left")
         .withColumn("fleet", F.max("cumulative").over(county))
         .withColumn("years", F.count_if(F.col("vehicles") > 0).over(county))
+        .withColumn("latest_year", F.max("model_year").over(county).cast("double"))
+        .withColumn("greatest_room", F.when(ownable > LEAST_ROOM, ownable).otherwise(F.pow("fleet", 2)))
     )
 
 
-def _with_trial_ceilings(fleets: DataFrame) -> DataFrame:
-    """Each observation once per `step` of its county's ladder, with that step's `ceiling`."""
-    ownable = VEHICLES_PER_HOUSEHOLD * F.col("households") / F.col("fleet")
-    top = F.greatest(F.least(ownable, F.lit(GREATEST_TOP)), F.lit(LEAST_TOP))
-    room = LEAST_ROOM * F.pow((top - 1) / LEAST_ROOM, F.col("step") / (CEILINGS_TRIED - 1))
-    steps = F.sequence(F.lit(0), F.lit(CEILINGS_TRIED - 1))
-    return fleets.withColumn("step", F.explode(steps)).withColumn("ceiling", F.col("fleet") * (1 + room))
+def _closest_curves(fleets: DataFrame, least_room: Column, greatest_room: Column) -> DataFrame:
+    """Each county's best `fit` on a ladder of ceilings, whose room grows by `step_ratio` from one to the next."""
+    trials = (
+        fleets.withColumn("step_ratio", F.pow(greatest_room / least_room, 1 / (CEILINGS_TRIED - 1)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(CEILINGS_TRIED - 1))))
+        .withColumn("room", least_room * F.pow("step_ratio", "step"))
+        .withColumn("ceiling", F.col("fleet") + F.col("room"))
+    )
+    closest = F.min(F.struct("squared_error", "room", "ceiling", "growth_rate", "midpoint_year", "r_squared"))
+    return _with_errors(_fit_curves(trials), trials).groupBy(*_COUNTY_FACTS).agg(closest.alias("fit"))
 
 
 def _fit_curves(trials: DataFrame) -> DataFrame:
     """`growth_rate` and `midpoint_year` per county and step, from the weighted least-squares line in log-odds."""
     ceiling, observed = F.col("ceiling"), F.col("cumulative")
     # Years are counted from the last one, which keeps their squares small enough to subtract.
-    year = F.col("model_year") - LAST_MODEL_YEAR
+    year = F.col("model_year") - F.col("latest_year")
     log_odds = F.log(observed / (ceiling - observed))
     # These weights make an error in log-odds count like the error in vehicles that it causes.
     weight = (observed * (1 - observed / ceiling)) ** 2
@@ -104,7 +115,7 @@ def _fit_curves(trials: DataFrame) -> DataFrame:
         return F.sum(weight * value) / F.sum(weight)
 
     rate = F.try_divide(mean(year * log_odds) - mean(year) * mean(log_odds), mean(year * year) - mean(year) ** 2)
-    midpoint = LAST_MODEL_YEAR + mean(year) - F.try_divide(mean(log_odds), rate)
+    midpoint = F.max("latest_year") + mean(year) - F.try_divide(mean(log_odds), rate)
     return trials.groupBy(*_TRIAL).agg(rate.alias("growth_rate"), midpoint.alias("midpoint_year"))
 
 
@@ -116,6 +127,6 @@ def _with_errors(curves: DataFrame, trials: DataFrame) -> DataFrame:
     r_squared = 1 - F.try_divide(squared_error, F.var_pop("cumulative"))
     return (
         trials.join(curves, _TRIAL)
-        .groupBy(*_COUNTY_FACTS, "step", "ceiling", "growth_rate", "midpoint_year")
+        .groupBy(*_COUNTY_FACTS, "room", "ceiling", "growth_rate", "midpoint_year")
         .agg(squared_error.alias("squared_error"), r_squared.alias("r_squared"))
     )

@@ -65,6 +65,12 @@ class TestLocationClusters:
         found = location_clusters(table(spark, [vehicle(vehicle_location=text) for text in locations]))
         assert {row.cluster_no for row in found.collect()} == set(range(20))
 
+    def test_giving_up_is_reported(self, spark, caplog, monkeypatch):
+        monkeypatch.setattr("fleetlens.models.clustering._MAX_ITERATIONS", 1)
+        monkeypatch.setattr("fleetlens.models.clustering._MAX_ATTEMPTS", 1)
+        location_clusters(table(spark, [vehicle(vehicle_location=f"POINT ({lon} 0)") for lon in range(9)]), regions=2)
+        assert "k-means gave up" in caplog.text
+
 
 class TestCountySegments:
     def test_four_settled_segments_explain_most_of_the_differences(self, spark, sample_dir):
@@ -122,6 +128,11 @@ class TestEstimation:
             assert (guessed[year].unresearched, guessed[year].recorded_share) == (known[year].total, 0)
             assert guessed[year].expected_share == pytest.approx(known[year].recorded_share, abs=0.05)
 
+    def test_the_expected_share_takes_its_years_from_the_data(self, spark):
+        rows = [vehicle(model_year=2023)] * 500 + [vehicle(model_year=2024, cafv_eligibility=None)] * 900
+        rows += [vehicle(model_year=-(2**31), model="ANCIENT")]
+        assert rows_of(expected_eligible_share(table(spark, rows))) == [(2023, 500, 0, 1, 1), (2024, 900, 900, 0, 1)]
+
     def test_held_out_ranges_affect_no_prediction(self, spark, awkward_dir, tmp_path):
         registrations = tables.registrations(spark, awkward_dir)
         other_range = F.when(F.col("model_year") == HELD_OUT_YEAR, 399).otherwise(F.col("electric_range"))
@@ -148,11 +159,12 @@ class TestEstimation:
 
 
 def test_saturation_fit_recovers_a_known_curve_and_admits_what_it_cannot_know(spark):
-    years = range(2008, 2024)
+    years = range(2008, 2025)
     fleets = {
         "Levelling": [round(2000 / (1 + math.exp(-0.6 * (year - 2019)))) for year in years],
+        "Uncounted": [round(300 / (1 + math.exp(-0.5 * (year - 2018)))) for year in years],
         "Booming": [round(1.65 ** (year - 2008)) for year in years],
-        "Young": [max(0, year - 2020) for year in years],
+        "Young": [max(0, year - 2021) for year in years],
     }
     rows = [
         vehicle(county=county, model_year=int(year))
@@ -162,10 +174,12 @@ def test_saturation_fit_recovers_a_known_curve_and_admits_what_it_cannot_know(sp
     tracts = literal_table(spark, [(1, "WA", "Levelling", 4000), (2, "WA", "Booming", 4000)], schema.CENSUS_TRACTS)
     fits = {fit.county: fit for fit in adoption_saturation_fit(table(spark, rows), tracts, min_year_rows=1).collect()}
 
-    statuses = {county: fit.fit_status for county, fit in fits.items()}
-    assert statuses == {"Levelling": "fitted", "Booming": "no_slowdown_yet", "Young": "too_little_history"}
+    assert [fits[county].fit_status for county in fleets] == ["fitted"] * 2 + ["no_slowdown_yet", "too_little_history"]
     assert (fits["Young"].vehicles, fits["Young"].ceiling) == (3, None)
+    assert (fits["Booming"].ceiling, fits["Booming"].level_off_year) == (None, None)
+    assert fits["Uncounted"].ceiling == pytest.approx(300, rel=0.02)
     curve = fits["Levelling"]
+    assert curve.vehicles == fleets["Levelling"][-1]
     assert (curve.ceiling, curve.growth_rate) == pytest.approx((2000, 0.6), rel=0.02)
     assert curve.ceiling_per_1000_households == pytest.approx(500, rel=0.02)
     assert (curve.midpoint_year, curve.level_off_year) == pytest.approx((2019, 2019 + math.log(9) / 0.6), abs=0.1)
