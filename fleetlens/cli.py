@@ -14,6 +14,7 @@ import fleetlens
 from fleetlens import commands
 from fleetlens.catalog import named_queries
 from fleetlens.jobs.outputs import JobAborted
+from fleetlens.jobs.release import MIN_VEHICLES
 from fleetlens.models.estimation import HELD_OUT_YEAR
 from fleetlens.plans.tally import MIN_YEAR_ROWS
 from fleetlens.quality.suite import EXPECTED_ROWS
@@ -52,12 +53,20 @@ def _parser() -> ArgumentParser:
 
     validate = add(commands.validate, "input_path", "report_dir")
     validate.add_argument("--list-values", action="store_true", help="add the commonest offending values")
-    validate.add_argument("--strict", action="store_true", help="exit with status 1 if a check fails")
+    validate.add_argument("--strict", action="store_true", help="exit with status 1 for failed checks or lost data")
 
     analyse = add(commands.analyse, "input_path", "output_dir")
     analyse.add_argument("--parquet", action="store_true", help="read a table, such as intake's, instead of CSV")
-    analyse.add_argument("--min-year-rows", type=int, default=MIN_YEAR_ROWS, help="rows that a model year needs")
-    analyse.add_argument("--zero-as-null", action="store_true", help="leave ranges and prices of 0 out of means")
+
+    audit = add(commands.audit, "input_path", "result_dir", "output_dir")
+    audit.add_argument("--strict", action="store_true", help="exit with status 1 if a result is stale")
+
+    for command in (analyse, audit):
+        command.add_argument("--min-year-rows", type=int, default=MIN_YEAR_ROWS, help="rows that a model year needs")
+        command.add_argument("--zero-as-null", action="store_true", help="leave ranges and prices of 0 out of means")
+
+    release = add(commands.release, "input_path", "output_dir")
+    release.add_argument("--min-vehicles", type=int, default=MIN_VEHICLES, help="different ids that a group needs")
 
     add(commands.export, "result_dir", "export_dir")
     add(commands.charts, "result_dir", "output_dir")
@@ -67,6 +76,8 @@ def _parser() -> ArgumentParser:
 
     for command in (validate, analyse, refresh):
         command.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted values")
+    for command in (analyse, refresh):
+        command.add_argument("--lenient", action="store_true", help="go on despite ragged lines and unreadable numbers")
     for command in (validate, refresh):
         command.add_argument(
             "--expected-rows", type=int, nargs=2, default=EXPECTED_ROWS, help="least and greatest number of rows"

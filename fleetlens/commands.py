@@ -1,5 +1,6 @@
 """What each subcommand does. A function's name and docstring are its name and help on the command line."""
 
+import logging
 from argparse import Namespace
 from collections.abc import Sequence
 
@@ -9,12 +10,14 @@ from fleetlens.catalog import named_queries
 from fleetlens.extracts.intake import load_extracts, take_in_extracts
 from fleetlens.extracts.lines import read_lines
 from fleetlens.jobs.analytics import analyse_registry, run_analytics
+from fleetlens.jobs.audit import run_audit
 from fleetlens.jobs.charts import run_charts
 from fleetlens.jobs.outputs import FAILED, JobAborted, Outcome, outcome_table
 from fleetlens.jobs.refresh import run_export, run_refresh, stage_table
+from fleetlens.jobs.release import run_release
 from fleetlens.jobs.validation import run_validation
 from fleetlens.models.estimation import estimate_eligibility, estimate_range
-from fleetlens.operators.aggregates import count_by
+from fleetlens.operators.aggregates import count_by, sum_by
 from fleetlens.quality.quarantine import split_and_store
 from fleetlens.quality.suite import registry_suite
 from fleetlens.schema import REGISTRY, UPDATES
@@ -30,6 +33,8 @@ from fleetlens.updates.editions import edition_diff
 from fleetlens.updates.stored_registry import StoredRegistry
 from fleetlens.updates.yearly_figures import YearlyFigures
 
+logger = logging.getLogger(__name__)
+
 STREAMS = {
     "extract_load": ExtractLoadStream,
     "eligible_share": EligibleShareStream,
@@ -53,7 +58,7 @@ def validate(spark: SparkSession, args: Namespace) -> int:
         spark, args.input_path, args.report_dir, suite, multiline=args.multiline, list_values=args.list_values
     )
     _preview(validation.results)
-    return FAILURE if args.strict and validation.failed_checks else SUCCESS
+    return FAILURE if args.strict and (validation.failed_checks or any(validation.faults.values())) else SUCCESS
 
 
 def analyse(spark: SparkSession, args: Namespace) -> int:
@@ -62,7 +67,7 @@ def analyse(spark: SparkSession, args: Namespace) -> int:
     if args.parquet:
         outcomes = analyse_registry(_input_table(spark, args), args.output_dir, **options)
     else:
-        outcomes = run_analytics(spark, args.input_path, args.output_dir, multiline=args.multiline, **options)
+        outcomes = run_analytics(spark, args.input_path, args.output_dir, **_csv_options(args), **options)
     return _report(spark, outcomes)
 
 
@@ -79,12 +84,27 @@ def charts(spark: SparkSession, args: Namespace) -> int:
 def refresh(spark: SparkSession, args: Namespace) -> int:
     """Validate, analyse, export and chart the registry CSV in one run."""
     suite = registry_suite(tuple(args.expected_rows))
-    stages = run_refresh(spark, args.input_path, args.output_dir, args.export_dir, suite, multiline=args.multiline)
+    stages = run_refresh(spark, args.input_path, args.output_dir, args.export_dir, suite, **_csv_options(args))
     _preview(stage_table(spark, stages))
     _, *deliveries = stages
     return FAILURE if any(stage.n_failed for stage in deliveries) else SUCCESS
 
 
+def audit(spark: SparkSession, args: Namespace) -> int:
+    """Compare the stored results with those due for a Parquet registry, and write every differing row."""
+    options = {"min_year_rows": args.min_year_rows, "zero_as_null": args.zero_as_null}
+    found = run_audit(_input_table(spark, args), args.result_dir, args.output_dir, **options)
+    _preview(found.summary)
+    return FAILURE if args.strict and found.stale else SUCCESS
+
+
+def release(spark: SparkSession, args: Namespace) -> int:
+    """Write a Parquet registry as publishable groups of like vehicles, and the rows that must be withheld."""
+    groups = run_release(_input_table(spark, args), args.output_dir, args.min_vehicles)
+    _preview(sum_by(groups, ["area_level"], "vehicles"))
+    return SUCCESS
+
+
 def load(spark: SparkSession, args: Namespace) -> int:
     """Read CSV files of any column order into a typed table, setting aside the lines that can't be read."""
     lines = load_extracts(read_lines(spark, args.input_path), args.output_dir)
@@ -115,7 +135,9 @@ def estimate(spark: SparkSession, args: Namespace) -> int:
 def merge(spark: SparkSession, args: Namespace) -> int:
     """Merge a Parquet batch of updates into the stored registry."""
     registry = StoredRegistry(spark, args.registry_dir)
-    if args.start_from:
+    if args.start_from and registry.is_started():
+        logger.warning("%s was started before, so %s isn't read", args.registry_dir, args.start_from)
+    elif args.start_from:
         registry.start_from(read_table(spark, args.start_from, REGISTRY))
     registry.merge(read_table(spark, args.updates_path, UPDATES))
     if args.compact:
@@ -155,6 +177,10 @@ def query(spark: SparkSession, args: Namespace) -> int:
     return SUCCESS
 
 
+def _csv_options(args: Namespace) -> dict[str, bool]:
+    return {"multiline": args.multiline, "lenient": args.lenient}
+
+
 def _input_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """The Parquet input. Spark would replace it before reading it if it were one of the outputs."""
     if full_path(spark, args.input_path).startswith(full_path(spark, args.output_dir)):

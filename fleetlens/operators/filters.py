@@ -1,5 +1,7 @@
 """Filters whose outcome depends on nulls or on the rest of the table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,16 +42,24 @@ def min_support(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     return frequent_keys(df, key, min_rows).join(df, "left_semi").select(*df.columns)
 
 
-def drop_copies(df: DataFrame, key: str) -> DataFrame:
+def drop_copies(df: DataFrame, key: str, remarks: Sequence[str] = ()) -> DataFrame:
     """Each distinct row once, except that rows with a null `key` all stay.
 
-    Only the rows of a repeated key can be copies. While those keys fit a broadcast, no other row is shuffled.
+    The columns in `remarks` don't make rows distinct; copies keep the least of their values. Only the rows of a
+    repeated key can be copies. While those keys fit a broadcast, no other row is shuffled.
     """
+
+    def once(rows: DataFrame) -> DataFrame:
+        compared = [name for name in rows.columns if name not in remarks]
+        least = [F.min(name).alias(name) for name in remarks]
+        return rows.groupBy(*compared).agg(*least) if least else rows.distinct()
+
     repeated = frequent_keys(df, key, 2)
-    if not repeated.fits_broadcast:
-        return filled(df, key).distinct().union(df.where(F.isnull(key)))
-    single, distinct = repeated.join(df, "left_anti"), repeated.join(df, "left_semi").distinct()
-    return single.unionByName(distinct).select(*df.columns)
+    if repeated.fits_broadcast:
+        staying, candidates = repeated.join(df, "left_anti"), repeated.join(df, "left_semi")
+    else:
+        staying, candidates = df.where(F.isnull(key)), filled(df, key)
+    return staying.unionByName(once(candidates)).select(*df.columns)
 
 
 def supported_groups(groups: DataFrame, key: str, rows: str, min_rows: int) -> DataFrame:

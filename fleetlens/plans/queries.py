@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import analytics, charts, geography, market, ranges_and_prices, utilities
+from fleetlens.jobs.release import run_release
+from fleetlens.plans import analytics, charging, charts, geography, market, ranges_and_prices, utilities
 from fleetlens.plans.tally import tally
 from fleetlens.session import scratch_folder
 from fleetlens.sources import tables
@@ -203,6 +204,16 @@ def vehicle_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.vehicle_hotspots(tables.registrations(spark, data_dir))
 
 
+def charging_site_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty charging sites in building order, each bringing the most further vehicles within five kilometres."""
+    return charging.charging_site_plan(tables.registrations(spark, data_dir))
+
+
+def public_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the groups of five or more like vehicles that can be published, and the rows that can't."""
+    return run_release(tables.registrations(spark, data_dir), scratch_folder(spark, "release"))
+
+
 def utility_company_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that each single electric company may serve."""
     return utilities.utility_company_volume(tables.registrations(spark, data_dir))

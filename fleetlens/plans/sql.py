@@ -343,3 +343,26 @@ served AS (
 SELECT company, group_name, count(*) OVER (PARTITION BY group_name) AS group_companies, group_vehicles
 FROM members JOIN served USING (group_name)
 """
+
+
+def _released(rows: str, level: str, place: str) -> str:
+    return f"""
+    SELECT * REPLACE (coalesce(area_level, CASE WHEN count(DISTINCT vehicle_id) OVER (
+        PARTITION BY area_level, {place} make, model, model_year, ev_type
+    ) >= 5 THEN '{level}' END) AS area_level) FROM {rows}"""
+
+
+PUBLIC_RELEASE_JOB = f"""
+WITH waiting AS (SELECT *, NULL::VARCHAR AS area_level FROM registrations),
+cities AS ({_released("waiting", "city", "state, county, city,")}),
+counties AS ({_released("cities", "county", "state, county,")}),
+states AS ({_released("counties", "state", "state,")}),
+released AS ({_released("states", "anywhere", "")})
+SELECT area_level, if(area_level <> 'anywhere', state, NULL) AS state,
+       if(area_level IN ('city', 'county'), county, NULL) AS county, if(area_level = 'city', city, NULL) AS city,
+       make, model, model_year, ev_type, count(*) AS vehicles, count(DISTINCT vehicle_id) AS distinct_ids
+FROM released WHERE area_level IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'withheld', NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(*), count(DISTINCT vehicle_id)
+FROM released WHERE area_level IS NULL HAVING count(*) > 0
+"""

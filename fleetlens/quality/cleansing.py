@@ -1,6 +1,8 @@
 """Repairing the registry, for users who would rather lose a bad value than quarantine its whole row."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,35 +25,41 @@ WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}"
 def cleanse(registrations: DataFrame, checks: Sequence[RowCheck] = ROW_CHECKS) -> DataFrame:
     """The repaired registry, with the columns that changed in each row's `repaired_columns`.
 
-    Exact copies of a row with a vehicle id are dropped. Names that differ only in case or surrounding white
-    space take their commonest spelling, and blank ones become null. A value that then still breaks a check
-    which every value must pass becomes null too.
+    Names that differ only in case or surrounding white space take their commonest valid spelling, and blank ones
+    become null. A value that then still breaks a check which every value must pass becomes null too. Of rows that
+    have the same vehicle id and are equal after these repairs, one stays, by preference one that needed none.
     """
     columns = registrations.columns
-    rows = drop_copies(registrations, "vehicle_id").withColumn("original", F.struct(*columns))
+    strict = [check for check in checks if check.mostly >= 1]
+    rows = registrations.withColumn("original", F.struct(*columns))
 
-    corrections = Lookup(spelling_corrections(registrations, NAME_COLUMNS), ["column_name", "value"])
+    corrections = Lookup(spelling_corrections(registrations, NAME_COLUMNS, strict), ["column_name", "value"])
     for name in NAME_COLUMNS:
         rows = _respell(rows, name, corrections)
 
-    strict = [check for check in checks if check.mostly >= 1]
     is_sound = {name: passes_all([check for check in strict if check.column == name]) for name in columns}
     rows = rows.withColumns({name: F.when(is_sound[name], F.col(name)) for name in columns})
 
     repaired = names_where({name: ~F.col(name).eqNullSafe(F.col("original")[name]) for name in columns})
-    return rows.select(*columns, repaired.alias("repaired_columns"))
+    rows = rows.select(*columns, repaired.alias("repaired_columns"), F.col("original.vehicle_id").alias("given_id"))
+    return drop_copies(rows, "given_id", ["repaired_columns"]).drop("given_id")
 
 
-def spelling_corrections(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per `column_name`, each `value` that is a variant of a commoner `spelling`; ties go to the least."""
+def spelling_corrections(df: DataFrame, columns: Sequence[str], checks: Sequence[RowCheck] = ()) -> DataFrame:
+    """Per `column_name`, each `value` that is a variant of a better `spelling`.
+
+    A spelling that passes its column's `checks` comes first, then the commoner one, then the lesser.
+    """
     name = ["column_name", "folded"]
     variants = checkpoint(
         filled(value_counts(df, columns), "value")
         .withColumn("spelling", F.btrim("value", F.lit(WHITE_SPACE)))
         .withColumn("folded", F.lower("spelling"))
     )
-    commonest = F.min(F.struct(-F.col("n_rows"), "spelling"))["spelling"].alias("spelling")
-    preferred = sum_by(variants, [*name, "spelling"], "n_rows").groupBy(*name).agg(commonest)
+    breaks = ((F.col("column_name") == check.column) & ~check.holds(F.col("spelling")) for check in checks)
+    invalid = reduce(or_, breaks, F.lit(False))
+    best = F.min(F.struct(invalid, -F.col("n_rows"), "spelling"))["spelling"].alias("spelling")
+    preferred = sum_by(variants, [*name, "spelling"], "n_rows").groupBy(*name).agg(best)
     return (
         variants.drop("spelling")
         .join(preferred, name)

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.quality import anomalies, cleansing, consistency, profile, quarantine, rules, suggestions, validation
+from fleetlens.quality import (
+    anomalies,
+    cleansing,
+    consistency,
+    dependencies,
+    profile,
+    quarantine,
+    rules,
+    suggestions,
+    validation,
+)
 from fleetlens.quality.suite import ROW_CHECKS, registry_suite
 from fleetlens.schema import COUNTY
 from fleetlens.session import scratch_folder
@@ -56,6 +66,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(tables.registrations(spark, data_dir))
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each registry column determines each other one, to find cross-column checks worth adding."""
+    return dependencies.column_dependencies(tables.registrations(spark, data_dir))
+
+
 def repeated_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which vehicle ids repeat, and whether their rows are copies or disagree."""
     return consistency.repeated_vehicle_ids(tables.registrations(spark, data_dir))

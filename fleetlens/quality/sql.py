@@ -1,8 +1,11 @@
 """The data-quality reports restated as plain SQL (DuckDB dialect), for the tests to compare with."""
 
+from itertools import combinations
+
 from fleetlens import schema
 from fleetlens.plans.sql import IS_ELIGIBLE
 from fleetlens.quality.cleansing import NAME_COLUMNS
+from fleetlens.quality.dependencies import DESCRIPTIVE_COLUMNS
 
 # Column, kind, required share and condition of each row check.
 _ROW_CHECKS = (
@@ -94,15 +97,19 @@ WHERE model_year IS NOT NULL GROUP BY model_year HAVING count(*) >= 500
 """
 
 
+def _is_sound(name: str) -> str:
+    return " AND ".join(test for column, _, mostly, test in _ROW_CHECKS if column == name and mostly == 1) or "true"
+
+
 def _respelt(name: str) -> str:
     return f"""nullif(first({name}_text) OVER (
-        PARTITION BY lower({name}_text) ORDER BY {name}_rows DESC, {name}_text
+        PARTITION BY lower({name}_text)
+        ORDER BY ({_is_sound(name).replace(name, f"{name}_text")})::INT DESC, {name}_rows DESC, {name}_text
     ), '') AS {name}"""
 
 
 def _blanked(name: str) -> str:
-    strict = [condition for column, _, mostly, condition in _ROW_CHECKS if column == name and mostly == 1]
-    return f"CASE WHEN {' AND '.join(strict) or 'true'} THEN {name} END AS {name}"
+    return f"CASE WHEN {_is_sound(name)} THEN {name} END AS {name}"
 
 
 _STRIPPED = ", ".join(f"trim({name}, E' \\t\\r\\n' || chr(160)) AS {name}_text" for name in NAME_COLUMNS)
@@ -113,12 +120,12 @@ _REPAIRED = ", ".join(
 
 CLEANSED_REGISTRY = f"""
 WITH counted AS (SELECT *, {_SPELLING_ROWS} FROM (SELECT *, r AS original, {_STRIPPED} FROM registrations r)),
-respelt AS (
-    SELECT * REPLACE ({", ".join(map(_respelt, NAME_COLUMNS))}) FROM counted
-    QUALIFY vehicle_id IS NULL OR row_number() OVER (PARTITION BY original) = 1
-)
+respelt AS (SELECT * REPLACE ({", ".join(map(_respelt, NAME_COLUMNS))}) FROM counted)
 SELECT * EXCLUDE (original), concat_ws(',', {_REPAIRED}) AS repaired_columns
 FROM (SELECT {", ".join(map(_blanked, schema.REGISTRY_COLUMNS))}, original FROM respelt)
+QUALIFY original.vehicle_id IS NULL OR row_number() OVER (
+    PARTITION BY original.vehicle_id, {", ".join(schema.REGISTRY_COLUMNS)} ORDER BY repaired_columns
+) = 1
 """
 
 UNEXPECTED_VALUES_REPORT = f"""
@@ -250,3 +257,28 @@ grouped AS (
 SELECT s.state, s.county, s.city, s.n_rows, main_city, group_rows
 FROM spellings s JOIN grouped g ON g.state = s.state AND g.county = s.county AND g.origin = s.city
 """
+
+_VALUE_PAIRS = " UNION ALL ".join(
+    f"""SELECT '{one}' AS one, '{other}' AS other, {one}::VARCHAR AS x, {other}::VARCHAR AS y, count(*) AS n
+        FROM registrations WHERE {one} IS NOT NULL AND {other} IS NOT NULL GROUP BY {one}, {other}"""
+    for one, other in combinations(DESCRIPTIVE_COLUMNS, 2)
+)
+
+COLUMN_DEPENDENCIES = f"""
+WITH counted AS MATERIALIZED ({_VALUE_PAIRS}),
+pairs AS (FROM counted UNION ALL SELECT other, one, y, x, n FROM counted),
+by_first AS (
+    SELECT one, other, sum(n) AS n_rows, count(*) AS from_values, sum(n - kept) AS violating
+    FROM (SELECT one, other, sum(n) AS n, max(n) AS kept FROM pairs GROUP BY one, other, x) GROUP BY one, other
+),
+by_second AS (
+    SELECT one, other, sum(n) - max(n) AS baseline
+    FROM (SELECT one, other, sum(n) AS n FROM pairs GROUP BY one, other, y) GROUP BY one, other
+),
+names AS (SELECT unnest({list(DESCRIPTIVE_COLUMNS)}) AS name)
+SELECT one AS from_column, other AS to_column, coalesce(n_rows, 0)::BIGINT AS n_rows,
+       coalesce(from_values, 0) AS from_values, coalesce(violating, 0)::BIGINT AS violating_rows,
+       coalesce(baseline, 0)::BIGINT AS baseline_rows, (baseline - violating) / nullif(baseline, 0) AS strength
+FROM (SELECT a.name AS one, b.name AS other FROM names a JOIN names b ON a.name <> b.name)
+LEFT JOIN by_first USING (one, other) LEFT JOIN by_second USING (one, other)
+"""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import sum_by, value_counts
 from fleetlens.operators.filters import filled
-from fleetlens.operators.ranking import top_k_per_group
 from fleetlens.operators.reuse import checkpoint
 from fleetlens.quality.checks import Between, InSet, Length, NotNull, Pattern
 from fleetlens.schema import CHECK_RULES, INTEGER_COLUMNS, REGISTRY_COLUMNS, TEXT_COLUMNS
@@ -21,13 +20,17 @@ from fleetlens.session import run_together
 TAIL_SHARE = 0.005
 HEADROOM = 0.1
 
-# A value set or a pattern lists at most this many alternatives, each with at least MIN_ALTERNATIVE_SHARE of the
-# values. It is proposed only if together they reach MIN_COVERAGE: a larger rest would hold more than dirt.
-MAX_VALUES = 60
-MAX_SHAPES = 8
-MIN_ALTERNATIVE_SHARE = 0.001
+# A value set or a pattern takes the commonest alternatives until only TAIL_SHARE of the values is left, and any
+# that are nearly as common as the last of those. Each must occur MIN_SUPPORT times. The list is proposed only if it
+# reaches MIN_COVERAGE: a larger rest would hold more than dirt.
+NEARLY_AS_COMMON = 2 / 3
+MIN_SUPPORT = 5
 MIN_COVERAGE = 0.99
 
+# An integer column is taken for a code if this share of its values has one length, of at least so many digits.
+CODE_SHARE = 0.9
+CODE_DIGITS = 4
+
 # The required shares on offer. A rule gets the strictest that tolerates FAILURE_SLACK times today's failures.
 REQUIRED_SHARES = (1.0, 0.9999, 0.999, 0.995, 0.99, 0.98, 0.95, 0.9, 0.8, 0.7, 0.5)
 FAILURE_SLACK = 1.5
@@ -58,10 +61,11 @@ def suggest_rules(registrations: DataFrame) -> DataFrame:
     histograms = (value_counts(registrations, TEXT_COLUMNS), _number_bins(registrations))
     texts, numbers = run_together(registrations.sparkSession, [partial(checkpoint, df) for df in histograms])
     lengths = sum_by(texts, ["column_name", F.length("value").alias("low")], "n_rows").withColumn("high", F.col("low"))
-    bins = numbers.unionByName(lengths)
+    bins = numbers.drop("digits").unionByName(lengths)
     values = filled(texts, "value")
 
-    parts = [_presence(bins), _bounds(_bulks(filled(bins, "low"))), _value_sets(values), _patterns(values)]
+    bounds = _bounds(_bulks(filled(bins, "low")))
+    parts = [_presence(bins), bounds, _code_lengths(numbers), _value_sets(values), _patterns(values)]
     return _as_rules(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
 
 
@@ -76,15 +80,15 @@ def _as_rules(proposals: DataFrame) -> DataFrame:
 
 
 def _number_bins(registrations: DataFrame) -> DataFrame:
-    """Per integer column and bin: its rows and their `low` and `high` value, which are null for nulls."""
+    """Per integer column and bin: its rows, their `digits` and their `low` and `high` value, which are null for nulls."""
     value = F.col("value")
     dropped_bits = F.greatest(F.floor(F.log2(F.abs(value.cast("double")))) + 1 - _BIN_BITS, F.lit(0)).cast("int")
     return (
         registrations.unpivot([], list(INTEGER_COLUMNS), "column_name", "value")
-        .withColumn("dropped_bits", dropped_bits)
-        .groupBy("column_name", "dropped_bits", F.call_function("shiftright", value, F.col("dropped_bits")))
+        .withColumns({"dropped_bits": dropped_bits, "digits": F.length(value.cast("string"))})
+        .groupBy("column_name", "digits", "dropped_bits", F.call_function("shiftright", value, F.col("dropped_bits")))
         .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n_rows"))
-        .select("column_name", "low", "high", "n_rows")
+        .select("column_name", "digits", "low", "high", "n_rows")
     )
 
 
@@ -127,9 +131,25 @@ def _bounds(bulks: DataFrame) -> DataFrame:
     )
 
 
+def _code_lengths(numbers: DataFrame) -> DataFrame:
+    """A fixed length for each code. Bounds with room in them wouldn't notice a lost digit."""
+    lengths = sum_by(filled(numbers, "digits"), ["column_name", "digits"], "n_rows")
+    usual = F.max_by("digits", "n_rows").cast("double")
+    return (
+        lengths.groupBy("column_name")
+        .agg(
+            usual.alias("min_value"),
+            usual.alias("max_value"),
+            (F.max("n_rows") / F.sum("n_rows")).alias("passing_share"),
+        )
+        .where((F.col("passing_share") >= CODE_SHARE) & (F.col("min_value") >= CODE_DIGITS))
+        .withColumn("rule_kind", F.lit(Length.kind))
+    )
+
+
 def _value_sets(values: DataFrame) -> DataFrame:
     """A list of allowed values for each column that has few."""
-    sets = _covering_alternatives(values, MAX_VALUES).withColumnRenamed("alternatives", "allowed_values")
+    sets = _covering_alternatives(values).withColumnRenamed("alternatives", "allowed_values")
     return sets.withColumn("rule_kind", F.lit(InSet.kind))
 
 
@@ -138,25 +158,34 @@ def _patterns(values: DataFrame) -> DataFrame:
     shape = reduce(lambda text, step: F.regexp_replace(text, *step), _SHAPE_STEPS, F.col("value"))
     shapes = sum_by(values, ["column_name", shape.alias("value")], "n_rows")
     regex = F.concat(F.lit("^(?:"), F.array_join("alternatives", "|"), F.lit(")$"))
-    patterns = _covering_alternatives(shapes, MAX_SHAPES).withColumn("regex_text", regex).drop("alternatives")
+    patterns = _covering_alternatives(checkpoint(shapes)).withColumn("regex_text", regex).drop("alternatives")
     return patterns.withColumn("rule_kind", F.lit(Pattern.kind))
 
 
-def _covering_alternatives(counts: DataFrame, at_most: int) -> DataFrame:
-    """Per column, the sorted list of its common values, where a short list covers nearly all of its rows.
+def _covering_alternatives(counts: DataFrame) -> DataFrame:
+    """Per column, the sorted list of its common values, where they cover nearly all of its rows.
 
-    A value with stray spaces around it is dirt however common it is.
+    A value with stray spaces around it is dirt however common it is. A column holds names or codes rather than
+    categories, and gets no list, if that would have more entries than the average entry has rows.
     """
-    totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("total"))
-    tidy = counts.where(F.col("value") == F.trim("value"))
-    commonest = top_k_per_group(tidy, ["column_name"], [F.desc("n_rows"), "value"], at_most)
+    rows, total = F.col("n_rows"), F.col("total")
+    tidy = (F.col("value") == F.trim("value")) & (rows >= MIN_SUPPORT)
+    # The windows see how many values have each count, which takes far fewer rows than the values themselves.
+    levels = counts.groupBy("column_name", "n_rows").agg(F.count_if(tidy).alias("values"), F.sum(rows).alias("all"))
+    column, covered = Window.partitionBy("column_name"), rows * F.col("values")
+    needed = F.sum(covered).over(column.orderBy(F.desc("n_rows"))) - covered < (1 - TAIL_SHARE) * total
+    lists = (
+        levels.withColumn("total", F.sum("all").over(column))
+        .withColumn("needed", needed)
+        .withColumn("least_rows", NEARLY_AS_COMMON * F.min(F.when(F.col("needed"), rows)).over(column))
+        .where(rows >= F.col("least_rows"))
+        .groupBy("column_name", "least_rows", "total")
+        .agg(F.sum("values").alias("entries"), (F.sum(covered) / total).alias("passing_share"))
+        .where((F.col("passing_share") >= MIN_COVERAGE) & (F.col("entries") <= F.sqrt(total)))
+    )
     return (
-        commonest.join(F.broadcast(totals), "column_name")
-        .where(F.col("n_rows") >= MIN_ALTERNATIVE_SHARE * F.col("total"))
-        .groupBy("column_name")
-        .agg(
-            F.sort_array(F.collect_list("value")).alias("alternatives"),
-            (F.sum("n_rows") / F.max("total")).alias("passing_share"),
-        )
-        .where(F.col("passing_share") >= MIN_COVERAGE)
+        counts.join(F.broadcast(lists), "column_name")
+        .where(tidy & (rows >= F.col("least_rows")))
+        .groupBy("column_name", "passing_share")
+        .agg(F.sort_array(F.collect_list("value")).alias("alternatives"))
     )

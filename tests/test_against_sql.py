@@ -12,8 +12,9 @@ from tests.support import assert_matches_sql
 QUERIES = named_queries()
 STATEMENTS = vars(plans_sql) | vars(quality_sql) | vars(extracts_sql) | vars(updates_sql)
 
-# Estimates, proposals and learned models. Their own tests bound their error instead.
+# Estimates, proposals and learned models. Their own tests bound their error or use brute force instead.
 WITHOUT_SQL = {
+    "charging_site_plan",
     "approx_range_price_quantiles",
     "approx_distinct_by_area",
     "frequent_model_utility_pairs",
@@ -53,6 +54,7 @@ def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
         "refresh_results_from_updates",
         "county_moves",
         "month_end_fleet",
+        "public_release_job",
     ],
 )
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, name):

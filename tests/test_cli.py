@@ -55,7 +55,7 @@ def test_a_failed_check_fails_the_command_only_on_request(csv, tmp_path, options
     assert (tmp_path / "report.html").is_file()
 
 
-@pytest.mark.parametrize("command", ["validate", "analyse", "refresh"])
+@pytest.mark.parametrize("command", ["validate", "analyse", "export", "refresh"])
 def test_missing_input_fails_the_command_and_writes_nothing(command, tmp_path, caplog):
     assert run(command, tmp_path / "absent.csv", tmp_path / "output") == 1
     assert "absent.csv" in caplog.text
@@ -81,6 +81,7 @@ def test_delivered_files_become_a_table(spark, csv, tmp_path, command, table):
     [
         (["analyse", "--parquet"], "projected_registry", 3),
         (["quarantine"], "quarantined", 1),
+        (["release"], "withheld", 3),
         (["estimate", "--target", "eligibility"], "estimates", 2),
     ],
 )
@@ -108,7 +109,8 @@ def test_merge_and_diff(spark, tmp_path):
     old = write_parquet(tmp_path / "old.parquet", [vehicle()], schema.REGISTRY)
     move = update(9, "change", "2023-01-01", city="Brook")
     updates = write_parquet(tmp_path / "feed.parquet", [move], schema.UPDATES)
-    assert run("merge", updates, tmp_path / "registry", "--start-from", old, "--compact") == 0
+    for _ in range(2):
+        assert run("merge", updates, tmp_path / "registry", "--start-from", old, "--compact") == 0
 
     StoredRegistry(spark, f"{tmp_path}/registry").read().write.parquet(f"{tmp_path}/new.parquet")
     assert run("diff", old, tmp_path / "new.parquet", tmp_path) == 0

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from fleetlens import schema
 from fleetlens.quality.anomalies import unusual_registrations
 from fleetlens.quality.checks import Between, ColumnSet, NotNull, OfType, RowCount, UniqueShare
 from fleetlens.quality.cleansing import cleanse
 from fleetlens.quality.consistency import city_spelling_groups, repeated_vehicle_ids
+from fleetlens.quality.dependencies import column_dependencies
 from fleetlens.quality.quarantine import failed_checks, split_and_store
 from fleetlens.quality.rules import evaluate_rules
 from fleetlens.quality.suggestions import suggest_rules
@@ -117,7 +119,7 @@ def test_quarantine_puts_every_row_in_one_table_and_a_rerun_replaces_both(spark,
 def test_cleansing_respells_names_blanks_impossible_values_and_drops_only_sure_copies(spark):
     # Each row as delivered, as repaired, and the columns that change. A district may be out of range at times.
     repairs = [
-        ({"state": "wa ", "make": "Acme\N{NO-BREAK SPACE}"}, {}, "make,state"),
+        ({"vehicle_id": 2, "state": "wa ", "make": "Acme\N{NO-BREAK SPACE}"}, {"vehicle_id": 2}, "make,state"),
         ({"city": " ", "ev_type": "BEV"}, {"city": None, "ev_type": None}, "city,ev_type"),
         ({"electric_range": 401}, {"electric_range": None}, "electric_range"),
         ({"legislative_district": 50}, {"legislative_district": 50}, ""),
@@ -129,11 +131,29 @@ def test_cleansing_respells_names_blanks_impossible_values_and_drops_only_sure_c
     assert_same_rows(cleanse(table(spark, rows)), expected)
 
 
+def test_cleansing_prefers_a_valid_spelling_and_drops_rows_that_repairs_make_equal(spark):
+    states = [vehicle(vehicle_id=number, state=state) for number, state in enumerate(["TX", "tx", "tx"], 2)]
+    cleansed = cleanse(table(spark, [*states, vehicle(), vehicle(make="ACME ")]))
+    assert_same_rows(
+        cleansed.select("vehicle_id", "state", "repaired_columns"),
+        [(1, "WA", ""), (2, "TX", ""), (3, "TX", "state"), (4, "TX", "state")],
+    )
+
+
 def test_rules_give_the_same_results_however_many_share_a_scan(spark, awkward_dir):
     registrations, rules = tables.registrations(spark, awkward_dir), tables.check_rules(spark, awkward_dir)
     assert_same_rows(evaluate_rules(registrations, rules, rules_per_scan=6), evaluate_rules(registrations, rules))
 
 
+def test_dependencies_worked_by_hand(spark):
+    cars = [("A", "x"), ("A", "x"), ("A", "y"), ("B", "y"), ("B", "z"), ("B", None)]
+    rows = table(spark, [vehicle(make=make, model=model, city=None) for make, model in cars])
+    found = {row[:2]: row[2:] for row in rows_of(column_dependencies(rows, ["make", "model", "city"]))}
+    assert found["model", "make"] == (5, 3, 1, 2, 0.5)
+    assert found["make", "model"] == (5, 2, 2, 3, 1 / 3)
+    assert found["city", "make"] == (0, 0, 0, 0, None)
+
+
 class TestConsistency:
     def test_copies_and_disagreeing_rows_are_told_apart(self, spark):
         rows = [vehicle(vehicle_id=number) for number in (0, 0, 1, 2, 2, None, None)]
@@ -170,11 +190,18 @@ class TestSuggestedRules:
         assert {result.rule_kind for result in results} == {"not_null", "length", "between", "in_set", "pattern"}
         assert sum(result.status == "passed" for result in results) >= 0.95 * len(results)
 
+    def test_the_state_codes_are_found_among_the_dirt(self, spark, sample_dir):
+        rules = suggest_rules(tables.registrations(spark, sample_dir))
+        sets = dict(rows_of(rules.where("rule_kind = 'in_set'").select("column_name", "allowed_values")))
+        assert sets["state"] == sorted(schema.STATE_CODES)
+        assert "vin_prefix" not in sets
+
     def test_rules_catch_an_edition_that_has_gone_wrong(self, halves, rules):
         damage = {
             "electric_range": F.col("electric_range") * 10,
             "vin_prefix": F.lower("vin_prefix"),
             "ev_type": F.lit("BEV"),
+            "census_tract": F.expr("census_tract div 10"),
             "county": F.lit(None).cast("string"),
         }
         failed = evaluate_rules(halves[0].withColumns(damage), rules).where("status = 'failed'").join(rules, "rule_id")
