@@ -37,7 +37,8 @@ class Feistel:
                 return F.transform(state, lambda digit, position: (digit + shift(position)) % radix[position])
 
             other_half = F.filter(state, lambda _, position: ~changes(position)).cast("array<string>")
-            return let(F.sha2(F.concat_ws("|", F.lit(self._key), tweak, F.size(state), number, other_half), 256), shifted)
+            message = F.concat_ws("|", F.lit(self._key), tweak, F.size(state), number, other_half)
+            return let(F.sha2(message, 256), shifted)
 
         steps, start = F.sequence(F.lit(1), F.lit(_STEPS)), digits.cast("array<bigint>")
         return let(radices, lambda radix: F.aggregate(steps, start, lambda state, number: step(state, number, radix)))

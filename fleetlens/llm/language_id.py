@@ -113,8 +113,8 @@ def _smoothed(votes: Column, prior: Column, smoothing: float) -> Column:
 
 def _declaration_likelihoods(languages: list[str], where_declared: Column, smoothing: float) -> Column:
     """For each language, the share of its declaring pages that declare what this page does; ones if it doesn't."""
-    declared, mistaken = F.col("declared_lang"), (1 - _DECLARATION_TRUST) / len(languages)
-    expected = F.transform(F.lit(languages), lambda lang: F.when(lang == declared, _DECLARATION_TRUST).otherwise(mistaken))
+    declared, right, mistaken = F.col("declared_lang"), _DECLARATION_TRUST, (1 - _DECLARATION_TRUST) / len(languages)
+    expected = F.transform(F.lit(languages), lambda lang: F.when(lang == declared, right).otherwise(mistaken))
     alike = F.zip_with(_without_own(F.col("declared_lang_votes")), expected, lambda seen, p: seen + smoothing * p)
     shares = F.zip_with(alike, _without_own(where_declared), lambda part, whole: part / (whole + smoothing))
     return F.when(declared.isNotNull(), shares).otherwise(F.lit([1.0] * len(languages)))

@@ -47,7 +47,8 @@ def links_within(fingerprints: DataFrame, radius: int, stage: Stage, tree_size:
     """Links between the different values of `fingerprint` that connect all those within `radius` bits."""
     forest = stage(_forest(fingerprints, radius, tree_size))
     # Each pair of a shard's trees meets once: the later one's fingerprints search the earlier one.
-    probes = forest.select("shard", F.explode(F.sequence(F.lit(0), "tree")).alias("tree"), F.col("nodes").alias("probes"))
+    earlier_trees = F.explode(F.sequence(F.lit(0), "tree"))
+    probes = forest.select("shard", earlier_trees.alias("tree"), F.col("nodes").alias("probes"))
     search = arrow_function(partial(_spanning_links, radius), "left array<bigint>, right array<bigint>")
     found = probes.join(forest, ["shard", "tree"]).select(search("nodes", "edges", "probes").alias("links"))
     return found.select(F.inline(F.arrays_zip("links.left", "links.right")))

@@ -62,10 +62,9 @@ def test_edited_items_are_found_as_by_brute_force(spark, matching, index_words):
             words[at : at + chance.randint(0, 1)] = ["edit"] * chance.randint(0, 1)
         texts.append(" ".join([prose(seed, seed % 7), *words, prose(2 * seed, seed % 5)]))
 
-    found = column(find_contamination(documents(spark, texts), benchmark(spark, items), matching, index_words), "matches")
-    assert [{m["item_id"]: m["similarity"] for m in matches} for matches in found] == list(
-        brute_force(texts, items, matching)
-    )
+    flagged = find_contamination(documents(spark, texts), benchmark(spark, items), matching, index_words)
+    found, expected = column(flagged, "matches"), list(brute_force(texts, items, matching))
+    assert [{match["item_id"]: match["similarity"] for match in matches} for matches in found] == expected
     assert sum(match["similarity"] < 1 for matches in found for match in matches) >= 5
 
 

@@ -30,7 +30,7 @@ def model(spark):
 def test_held_out_texts_are_recognised_without_any_other_evidence(spark, sample_dir):
     docs = tables.documents(spark, sample_dir)
     held_out = F.col("doc_id") % 4 == 0
-    bare = docs.where(held_out).select(F.col("lang").alias("truth"), F.lit("").alias("url"), F.col("text").alias("html"))
+    bare = docs.where(held_out).selectExpr("lang AS truth", "'' AS url", "text AS html")
     rows = records(identify_languages(bare, trigram_model.train(docs.where(~held_out)), ["truth"]), "truth")
     assert np.mean([row["lang"] == row["truth"] for row in rows]) >= 0.97
 
@@ -66,7 +66,8 @@ def test_a_declaration_decides_for_a_blank_page_but_not_against_the_visible_text
         *[f"<html lang=de>{GERMAN}"] * 3,
     ]
     rows = records(identify_languages(pages(spark, [(None, markup) for markup in markups]), model), "page_id")
-    assert [(row["lang"], row["declared_lang"]) for row in rows[:4]] == [("de", "de")] * 2 + [("en", "de"), ("de", None)]
+    assert [row["declared_lang"] for row in rows[:4]] == ["de", "de", "de", None]
+    assert [row["lang"] for row in rows[:4]] == ["de", "de", "en", "de"]
 
 
 def test_the_posterior_worked_by_hand(spark, model):

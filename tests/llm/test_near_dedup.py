@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -42,8 +43,9 @@ def components(nodes, links):
 
 def brute_force(texts):
     prints = [fingerprint(text) for text in texts]
-    links = [(one, other) for one in range(len(prints)) for other in range(one) if distance(prints[one], prints[other]) < 3]
-    return prints, components(range(len(prints)), links)
+    ids = range(len(prints))
+    links = [(one, other) for one, other in combinations(ids, 2) if distance(prints[one], prints[other]) <= 2]
+    return prints, components(ids, links)
 
 
 @given(st.sets(st.integers(-200, 200) | st.integers(-(2**63), 2**63 - 1), min_size=1), st.integers(0, 4))

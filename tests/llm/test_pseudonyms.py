@@ -33,7 +33,7 @@ KINDS = {
     "3782 822463 10005": "card",
     "4111111111111112": "card",
 }
-LOOKALIKES = ["2021-02-30", "1850-01-01", "300.1.1.1", "1.2.3.4.5", "666-12-3456", "3.1415926535897932", "1700000000001"]
+LOOKALIKES = "2021-02-30 1850-01-01 300.1.1.1 1.2.3.4.5 666-12-3456 3.1415926535897932 1700000000001".split()
 
 
 def luhn_sum(text):
@@ -45,7 +45,8 @@ def luhn_sum(text):
 def replaced(spark):
     """Each value's row, from a sentence that holds it."""
     values = [*KINDS, *LOOKALIKES]
-    return dict(zip(values, records(pseudonymise(documents(spark, [f"See {value}, too." for value in values]), SECRET))))
+    docs = documents(spark, [f"See {value}, too." for value in values])
+    return dict(zip(values, records(pseudonymise(docs, SECRET))))
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +66,8 @@ def test_pseudonyms_are_valid_values_of_the_same_format(pseudonym):
         assert re.sub(r"\d", "0", pseudonym[value]) == re.sub(r"\d", "0", value)
         assert KINDS[value] != "card" or luhn_sum(pseudonym[value]) == luhn_sum(value)
     assert pseudonym["+44 20 7946 0958"].startswith("+44 ")
-    assert re.fullmatch(r"[A-Z][a-z]{2}\.[a-z][à-þ][a-z]-\d@mail\.example\.org", pseudonym["Ann.lée-7@mail.example.org"])
+    address = pseudonym["Ann.lée-7@mail.example.org"]
+    assert re.fullmatch(r"[A-Z][a-z]{2}\.[a-z][à-þ][a-z]-\d@mail\.example\.org", address)
     assert ipaddress.ip_address(pseudonym["192.0.2.17"]).version == 4
 
 
@@ -80,14 +82,14 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonym):
 def test_the_network_is_a_permutation_that_depends_on_secret_and_tweak(spark):
     digits, radices = F.array(F.expr("id div 70"), F.expr("id div 10 % 7"), F.col("id") % 10), F.lit([3, 7, 10])
     variants = [(SECRET, "a"), (SECRET, "b"), ("another", "a")]
-    images = (Feistel(secret).permute(digits, radices, F.lit(tweak)).alias(secret + tweak) for secret, tweak in variants)
+    images = (Feistel(key).permute(digits, radices, F.lit(tweak)).alias(key + tweak) for key, tweak in variants)
     plain, *permuted = zip(*rows_of(spark.range(210).select(digits, *images)))
     assert all(sorted(values) == sorted(plain) for values in permuted)
     assert len({repr(values) for values in (plain, *permuted)}) == 4
 
 
 def test_a_long_text_of_different_values_gets_different_valid_pseudonyms(spark):
-    days = [str(day) for step in range(1000) for day in (date(1900, 1, 1) + timedelta(step), date(2099, 12, 31) - timedelta(step))]
+    days = [str(date(year, 1, 1) + timedelta(step)) for year in (1900, 2097) for step in range(3 * 365)]
     numbers = [f"{area:03}-01-9999" for area in range(1, 900) if area != 666]
     filler = prose(1, 100_000)
     (text,) = column(pseudonymise(documents(spark, ["\n".join([filler, *days, *numbers])]), SECRET), "text")

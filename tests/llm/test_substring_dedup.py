@@ -39,7 +39,7 @@ def assert_as_brute_force(spark, texts, min_bytes, **options):
     assert [(row["removed_spans"], row["kept_bytes"]) for row in rows] == list(brute_force(texts, min_bytes))
 
 
-@given(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=40).map(bytes), st.integers(1, 4), st.integers(1, 50))
+@given(st.lists(st.sampled_from([0, 1, 255]), min_size=1).map(bytes), st.integers(1, 4), st.integers(1, 50))
 def test_pointers_order_the_suffixes_by_exactly_so_many_bytes(unit, repeats, depth):
     data = unit * repeats + unit[::-1] + unit
     pointers = bucket_pointers(np.frombuffer(data, np.uint8), depth)
