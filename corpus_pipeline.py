@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 given. Nulls, empty and long texts, repeated rows and empty tables are treated as `fleetlens.llm` describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from fleetlens.llm.packing import pack
 from fleetlens.llm.quality import keep_good
 from fleetlens.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE
 from fleetlens.llm.tokenizer import Vocabulary
-from fleetlens.session import scratch_folder
+from fleetlens.session import build_session, scratch_folder
 from fleetlens.sources.results import store
 
 
@@ -66,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir, args.output_dir).drop("ids").show()
