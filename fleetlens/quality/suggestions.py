@@ -80,7 +80,7 @@ def _as_rules(proposals: DataFrame) -> DataFrame:
 
 
 def _number_bins(registrations: DataFrame) -> DataFrame:
-    """Per integer column and bin: its rows, their `digits` and their `low` and `high` value, which are null for nulls."""
+    """Per integer column and bin: its rows and their `digits`, `low` and `high`, which are null for nulls."""
     value = F.col("value")
     dropped_bits = F.greatest(F.floor(F.log2(F.abs(value.cast("double")))) + 1 - _BIN_BITS, F.lit(0)).cast("int")
     return (

@@ -30,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample data folders, such as sf0.01.", returncode=2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
