@@ -5,18 +5,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.documents import KEY, doc_id_of, keyed
+from fleetlens.llm.expressions import let
 from fleetlens.llm.storage import materialise
 from fleetlens.llm.tokenizer import ID_BYTES, ID_TYPE, Encode, Vocabulary
-from fleetlens.llm.workers import arrow_function
+from fleetlens.llm.workers import arrow_function, slices_by_bytes
 from fleetlens.operators.joins import Lookup
 
 _ENCODED_COLUMNS = "part int, part_offset bigint, doc bigint, doc_tokens bigint, ids binary"
-_DOCS_PER_BATCH = 1000
 
 
 def pack(docs: DataFrame, vocabulary: Vocabulary, end_id: int, sequence_length: int = 4096) -> DataFrame:
@@ -42,8 +43,8 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, end_id: int, sequence_length:
 
     placed = Lookup(_range_starts(encoded), ["part"]).join(encoded)
     position = F.col("part_start") + F.col("part_offset")
-    cut = arrow_function(partial(_cut, sequence_length), "array<struct<start: bigint, ids: binary>>")
-    pieces = placed.select("doc", "doc_tokens", position.alias("position"), F.inline(cut("ids", position)))
+    cut = let(F.col("ids"), lambda ids: _cut(ids, position, sequence_length))
+    pieces = placed.select("doc", "doc_tokens", position.alias("position"), F.inline(cut))
     return pieces.select(
         doc_id_of(F.col("doc")).alias("doc_id"),
         "start",
@@ -82,21 +83,19 @@ def sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 4096) -> Da
 def _encode_range(encode: Encode, end: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Encode one partition's documents, and note how many of its tokens come before each."""
     part, total = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        for first in range(0, len(batch), _DOCS_PER_BATCH):
-            docs = batch.slice(first, _DOCS_PER_BATCH)
-            ids = [encode(text.as_py()) + end for text in docs["text"]]
-            lengths = np.array([len(packed) // ID_BYTES for packed in ids])
-            yield pa.record_batch(
-                {
-                    "part": np.full(len(docs), part, np.int32),
-                    "part_offset": total + lengths.cumsum() - lengths,
-                    "doc": docs["doc"],
-                    "doc_tokens": lengths,
-                    "ids": ids,
-                }
-            )
-            total += lengths.sum()
+    for docs in (batch[rows] for batch in batches for rows in slices_by_bytes(batch["text"])):
+        ids = pc.binary_join_element_wise(encode(docs["text"]), end, b"")
+        lengths = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
+        yield pa.record_batch(
+            {
+                "part": np.full(len(docs), part, np.int32),
+                "part_offset": total + lengths.cumsum() - lengths,
+                "doc": docs["doc"],
+                "doc_tokens": lengths,
+                "ids": ids,
+            }
+        )
+        total += lengths.sum()
 
 
 def _range_starts(encoded: DataFrame) -> DataFrame:
@@ -105,7 +104,13 @@ def _range_starts(encoded: DataFrame) -> DataFrame:
     return totals.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("part_start"))
 
 
-def _cut(sequence_length: int, ids: bytes, position: int) -> list[tuple[int, bytes]]:
-    """The start and the ids of each piece of a document that begins at `position` in the stream."""
-    windows = range(-(position % sequence_length), len(ids) // ID_BYTES, sequence_length)
-    return [(max(at, 0), ids[max(at, 0) * ID_BYTES : (at + sequence_length) * ID_BYTES]) for at in windows]
+def _cut(ids: Column, position: Column, sequence_length: int) -> Column:
+    """The `start` and the `ids` of each piece of a document that begins at `position` in the stream."""
+
+    def piece(window: Column) -> Column:
+        start = F.greatest(window, F.lit(0))
+        own = F.substring(ids, start * ID_BYTES + 1, (window + sequence_length - start) * ID_BYTES)
+        return F.struct(start.alias("start"), own.alias("ids"))
+
+    windows = F.sequence(-(position % sequence_length), F.col("doc_tokens") - 1, F.lit(sequence_length))
+    return F.transform(windows, piece)

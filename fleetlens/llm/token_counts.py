@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.documents import ALL_COLUMNS, KEY, distinct_texts, keyed, unwrap
 from fleetlens.llm.storage import materialise
 from fleetlens.llm.tokenizer import ID_BYTES, Vocabulary
-from fleetlens.llm.workers import arrow_function
 from fleetlens.sources.folders import entry_names
 from fleetlens.sources.tables import literal_table
 
@@ -51,7 +52,11 @@ def _cached_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encode(docs: DataFrame, misses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encode = vocabulary.encoder(docs.sparkSession)
-    count = arrow_function(lambda text: len(encode(text)) // ID_BYTES, "bigint")
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        return pc.divide(pc.binary_length(encode(texts)).cast(pa.int64()), ID_BYTES)
+
     # When the misses are few, Spark moves a semi-join down to the scan, so that no cached text is shuffled.
     texts = distinct_texts(docs).join(misses, KEY, "left_semi")
     counted = texts.select(*KEY, count(F.col("text").cast("binary")).alias("n_tokens"))

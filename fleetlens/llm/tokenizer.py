@@ -4,23 +4,27 @@ import hashlib
 import json
 import os
 import re
-import struct
 from collections.abc import Callable
+from functools import partial
 from importlib import metadata
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from fleetlens.llm.workers import per_worker
+from fleetlens.llm.simhash import hashes
+from fleetlens.llm.workers import per_worker, slices_by_bytes
 
 # Token ids are held as little-endian unsigned 32-bit integers, one after the other.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-Encode = Callable[[bytes], bytes]
+Encode = Callable[[pa.BinaryArray], pa.BinaryArray]
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
@@ -42,9 +46,11 @@ _SPACE_DROPPING_SPLITS = (
     },
 )
 
-# These bound the memory in which a worker remembers words.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_BYTES = 40
+# The words and ids that a worker remembers take at most so much memory.
+_REMEMBERED_BYTES = 48 * 2**20
+
+_WORDS_PER_CALL = 256
+_SEPARATOR = " \0 "
 
 
 class Vocabulary:
@@ -72,46 +78,88 @@ class Vocabulary:
         return F.trim(F.regexp_replace(text, r"[\t-\r]\s*| \s+", " ")) if self.ignores_spacing else text
 
     def encoder(self, spark: SparkSession) -> Encode:
-        """A function for tasks to call, from UTF-8 text to packed ids."""
+        """A function for tasks to call, from UTF-8 texts to their packed ids."""
         loaded = per_worker(spark, _load, self._library, self._definition, self.ignores_spacing)
-        return lambda text: loaded()(text)
-
-
-class _WordMemo(dict):
-    """Encodes texts word by word and remembers the words, which is many times faster than encoding whole texts."""
-
-    def __init__(self, encode: Encode):
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= _REMEMBERED_WORD_BYTES:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def __call__(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return lambda texts: loaded()(texts)
+
+
+class _WordMemo:
+    """Encodes each different word once and remembers it, which is many times faster than encoding whole texts."""
+
+    def __init__(self, ids_of: Callable[[str], list[int]]):
+        self._ids_of = ids_of
+        self._separator = ids_of(_SEPARATOR)
+        self._words = self._ids = pa.array([b""])
+        # The words' hashes in ascending order, and the number of the word that each belongs to.
+        self._hashes, self._numbers = hashes([b""]), np.zeros(1, np.int32)
+
+    def __call__(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        return pa.concat_arrays([self._encode(texts[part]) for part in slices_by_bytes(texts)])
+
+    def _encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of different words, of which the new ones are encoded and remembered."""
+        keys = hashes(words.to_numpy(zero_copy_only=False))
+        order = np.argsort(keys)
+        keys, words = keys[order], words.take(order)
+        slots = np.searchsorted(self._hashes, keys)
+        numbers = self._numbers.take(slots, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._words.take(numbers), words))
+
+        numbers[new] = len(self._words) + np.arange(len(new))
+        calls = (words.take(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._hashes = np.insert(self._hashes, slots[new], keys[new])
+        self._numbers = np.insert(self._numbers, slots[new], numbers[new])
+
+        found = self._ids.take(numbers[np.argsort(order)])
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget_latest()
+        return found
+
+    def _forget_latest(self) -> None:
+        """Drop a quarter of the words. Those seen last tend to be the rarest."""
+        kept = len(self._words) * 3 // 4
+        self._words, self._ids = self._words[:kept], self._ids[:kept]
+        self._hashes, self._numbers = self._hashes[self._numbers < kept], self._numbers[self._numbers < kept]
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Encode several words in one call, with a separator after each, unless its id turns up in one of them."""
+        text = _SEPARATOR.encode().join([*words.to_numpy(zero_copy_only=False), b""])
+        ids = np.array(self._ids_of(text.decode(errors="replace")), ID_TYPE)
+        ends = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else []
+        if len(ends) != len(words):
+            return _encode_each(self._ids_of, words)
+        offsets = np.concatenate([[0], ID_BYTES * (ends - np.arange(len(ends)))], dtype=np.int32)
+        buffers = map(pa.py_buffer, (offsets, np.delete(ids, ends)))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
 
 
 def _load(library: str, definition: bytes, wordwise: bool) -> Encode:
     if library == "sentencepiece":
-        processor = SentencePieceProcessor(model_proto=definition)
-        return lambda text: _pack(processor.encode(text.decode(errors="replace")))
+        return partial(_encode_each, SentencePieceProcessor(model_proto=definition).encode)
 
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: bytes) -> bytes:
-        return _pack(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    return _WordMemo(encode) if wordwise else encode
+    return _WordMemo(ids_of) if wordwise else partial(_encode_each, ids_of)
 
 
-def _pack(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _encode_each(ids_of: Callable[[str], list[int]], texts: pa.BinaryArray) -> pa.BinaryArray:
+    encoded = (ids_of(text.as_py().decode(errors="replace")) for text in texts)
+    return pa.array([np.array(ids, ID_TYPE).tobytes() for ids in encoded], pa.binary())
 
 
 def _ignores_spacing(definition: dict) -> bool:

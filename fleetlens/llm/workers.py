@@ -1,9 +1,11 @@
 """Running small Python helpers on the executors."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -34,6 +36,12 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *data: object) -
     return built
 
 
+def slices_by_bytes(texts: pa.BinaryArray, size: int = 4 * 2**20) -> Iterator[slice]:
+    """Cut a batch into parts of about `size` bytes, or of one longer text, to bound the memory of working on it."""
+    part = pc.binary_length(texts).to_numpy().cumsum() // size
+    return starmap(slice, pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of `arange(start, start + length)` for each start and length."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
