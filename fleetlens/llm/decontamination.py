@@ -137,10 +137,10 @@ class _Index:
         keys = self._block_keys(self._fingerprints, self._sizes[:, None])
         self._keys, self._item_of_key = np.sort(keys), np.argsort(keys) // len(self._masks)
 
-        # A table of flags by hash, about a 32nd of them set. Collisions only let more windows through.
-        self._in_benchmark = np.zeros(32 << int(self._sizes.sum()).bit_length(), bool)
-        for shingles in self._shingles:
-            self._in_benchmark[self._flag_of(shingles)] = True
+        # Flags by hash, about a 32nd of them set, spare most shingles the search among the benchmark's.
+        self._all_shingles = np.unique(np.concatenate([np.empty(0, np.uint64), *self._shingles]))
+        self._flags = np.zeros(32 << len(self._all_shingles).bit_length(), bool)
+        self._flags[self._flag_of(self._all_shingles)] = True
 
     def matches(self, text: str) -> list[tuple[int | None, int, int, float]]:
         """The best window of `text` for each item that one is similar enough to."""
@@ -168,20 +168,29 @@ class _Index:
 
     def _windows(self, words: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """A size, and the starts and fingerprints of its windows that have enough shingles of the benchmark."""
-        if not self._window_sizes:
+        known = self._in_benchmark(shingles)
+        if not known.any():
             return
-        known = self._in_benchmark[self._flag_of(shingles)]
+        longest = self._window_sizes[-1]
         for first in range(0, len(shingles), _WINDOWS_AT_ONCE):
-            stretch = slice(first, first + _WINDOWS_AT_ONCE + self._window_sizes[-1])
-            n_known = np.count_nonzero(known[stretch])
-            if not self._could_match(n_known, self._window_sizes[0]):
+            hits = first + np.flatnonzero(known[first : first + _WINDOWS_AT_ONCE + longest])
+            if not self._could_match(len(hits), self._window_sizes[0]):
                 continue
-            known_before, ones_before = _sums_before(known[stretch]), _sums_before(simhash.bits(words[stretch]))
-            for size in filter(partial(self._could_match, n_known), self._window_sizes):
+            low, high = max(first, hits[0] - longest), min(first + _WINDOWS_AT_ONCE, hits[-1] + 1)
+            known_before = _sums_before(known[low : high + longest])
+            ones_before = _sums_before(simhash.bits(words[low : high + longest]))
+            for size in filter(partial(self._could_match, len(hits)), self._window_sizes):
                 span = size - self._width + 1
-                in_window = (known_before[span:] - known_before[:-span])[:_WINDOWS_AT_ONCE]
+                in_window = (known_before[span:] - known_before[:-span])[: high - low]
                 if len(starts := np.flatnonzero(self._could_match(in_window, size))):
-                    yield size, first + starts, simhash.majority(ones_before[starts + size] - ones_before[starts], size)
+                    yield size, low + starts, simhash.majority(ones_before[starts + size] - ones_before[starts], size)
+
+    def _in_benchmark(self, shingles: np.ndarray) -> np.ndarray:
+        known = self._flags[self._flag_of(shingles)]
+        flagged = shingles[known]
+        nearest = self._all_shingles.take(self._all_shingles.searchsorted(flagged), mode="clip")
+        known[known.nonzero()] = nearest == flagged
+        return known
 
     def _could_match(self, n_known: int | np.ndarray, size: int) -> bool | np.ndarray:
         return n_known / (size - self._width + 1) >= self._min_similarity
@@ -202,7 +211,7 @@ class _Index:
         return ((fingerprints[:, None] & self._masks) ^ salts).ravel()
 
     def _flag_of(self, shingles: np.ndarray) -> np.ndarray:
-        return shingles.view(np.int64) & (len(self._in_benchmark) - 1)
+        return shingles.view(np.int64) & (len(self._flags) - 1)
 
 
 def _sums_before(values: np.ndarray) -> np.ndarray:
