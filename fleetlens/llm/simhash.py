@@ -9,6 +9,7 @@ import xxhash
 BITS = 64
 
 _SEED = 42
+_HASHES_AT_ONCE = 2**15
 
 
 def hashes(features: Iterable[bytes]) -> np.ndarray:
@@ -33,8 +34,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     """
     words = text.lower().split()
     shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashed = hashes(map(b" ".join, shingles))
-    return int(majority(bits(hashed).sum(axis=0, dtype=np.uint32), len(hashed))[0])
+    hashed, ones = hashes(map(b" ".join, shingles)), np.zeros(BITS, np.int64)
+    for first in range(0, len(hashed), _HASHES_AT_ONCE):
+        ones += bits(hashed[first : first + _HASHES_AT_ONCE]).sum(axis=0, dtype=np.uint16)
+    return int(majority(ones, len(hashed))[0])
 
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
