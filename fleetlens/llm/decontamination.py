@@ -70,6 +70,23 @@ def decontaminate(
     return unwrap(keyed(docs).join(_matches(docs, benchmark, matching, index_words), KEY, "left_anti"))
 
 
+def with_fragments(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and under the same ids what line dedup may leave of a quoted one, if that has `min_words` words.
+
+    That is a single line, or the first and the last, which run into the quoting text. A fragment that several items
+    have belongs to their template and is left out.
+    """
+    items, lines = benchmark.select("item_id", "text"), F.split("text", "\n")
+    outer = F.concat_ws("\n", lines[0], F.element_at(lines, -1))
+    fragments = items.where(F.size(lines) > 1).withColumn("fragment", F.explode(F.array_append(lines, outer)))
+    telling = (
+        fragments.where(F.regexp_count("fragment", F.lit(r"\S+")) >= min_words)
+        .groupBy("fragment")
+        .agg(F.min("item_id").alias("item_id"), (F.min("text") == F.max("text")).alias("unique"))
+    )
+    return items.union(telling.where("unique").select("item_id", "fragment"))
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, index_words: int) -> DataFrame:
     """The key and the `matches` of each contaminated document."""
     if matching.shingle_words < 1 or not 0 < matching.min_similarity <= 1:

@@ -9,10 +9,10 @@ import pytest
 import xxhash
 
 from fleetlens.llm import queries
-from fleetlens.llm.decontamination import Matching, decontaminate, find_contamination
+from fleetlens.llm.decontamination import Matching, decontaminate, find_contamination, with_fragments
 from fleetlens.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, records
-from tests.support import read_rows
+from tests.support import assert_same_rows, read_rows
 
 
 def benchmark(spark, texts, ids=None):
@@ -90,6 +90,13 @@ def test_the_template_that_items_share_is_no_leak(spark):
     assert column(kept, "doc_id") == [0, 2]
 
 
+def test_fragments_are_the_long_lines_and_the_outer_lines_that_only_one_item_has(spark):
+    template, first, middle, last = prose(0, 20), prose(1, 7), prose(2, 13), prose(3, 6)
+    items = [None, f"{first}\n{middle}\n{last}", f"one\n{template}\ntwo", f"three\n{template}\nfour"]
+    expected = [*enumerate(items), (1, middle), (1, f"{first}\n{last}")]
+    assert_same_rows(with_fragments(benchmark(spark, items)), expected)
+
+
 def test_odd_items_and_an_empty_benchmark(spark):
     docs = documents(spark, ["yes or no", prose(1, 9), prose(2, 9)])
     items = benchmark(spark, [None, "", "yes or no", prose(1, 9), prose(1, 9), prose(2, 9)], [1, 2, 3, 4, 4, None])
