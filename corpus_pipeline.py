@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import tables
-from fleetlens.llm.decontamination import decontaminate
+from fleetlens.llm.decontamination import decontaminate, with_fragments
 from fleetlens.llm.line_dedup import dedup_lines
 from fleetlens.llm.near_dedup import drop_near_duplicates
 from fleetlens.llm.packing import pack
@@ -39,8 +39,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark. Null and empty texts hold none."""
-    return decontaminate(docs, tables.benchmark(spark, sf_dir))
+    """Drop the documents that hold a benchmark item, or what line dedup left of one. Null and empty texts stay."""
+    return decontaminate(docs, with_fragments(tables.benchmark(spark, sf_dir)))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
