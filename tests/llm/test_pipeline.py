@@ -7,7 +7,7 @@ import corpus_pipeline
 from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, documents, prose, records, with_clashing_columns
 from tests.support import write_parquet
 
-ITEM = prose(1000, 30)
+ITEM = prose(1000, 30, words_per_line=10)
 
 
 @pytest.fixture
@@ -24,7 +24,8 @@ def test_each_stage_removes_its_own_case_from_what_the_last_one_kept(spark, corp
         21: prose(21, 90).replace(" ", "### "),
         22: f"{prose(22, 90)}\n{clean[0].splitlines()[1]}!",
         23: clean[1].replace("\n", " "),
-        24: f"{prose(24, 40)} {ITEM} {prose(25, 40)}",
+        24: f"{prose(24, 40)} {ITEM} {prose(240, 40)}",
+        25: f"{prose(25, 40)} {ITEM} {prose(250, 40)}",
     }
     rows = [{"doc_id": doc_id, "text": text, "n_chars": len(text)} for doc_id, text in (clean | cases).items()]
     write_parquet(corpus_dir / "documents.parquet", rows, StructType.fromDDL(DOCUMENT_COLUMNS))
@@ -33,9 +34,9 @@ def test_each_stage_removes_its_own_case_from_what_the_last_one_kept(spark, corp
 
     stored = {name: records(spark.read.parquet(f"{corpus_dir}/out/{name}")) for name, _ in corpus_pipeline.STAGES[:-1]}
     assert {name: [row["doc_id"] for row in kept] for name, kept in stored.items()} == {
-        "quality_rules": [*clean, 22, 23, 24],
-        "line_dedup": [*clean, 22, 23, 24],
-        "near_dedup": [*clean, 22, 24],
+        "quality_rules": [*clean, 22, 23, 24, 25],
+        "line_dedup": [*clean, 22, 23, 24, 25],
+        "near_dedup": [*clean, 22, 24, 25],
         "decontamination": [*clean, 22],
     }
     left = clean | {22: prose(22, 90)}
