@@ -47,7 +47,8 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 100, runs_per_anchor: int
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     with staging(docs.sparkSession) as stage:
-        suspects = stage(_suspect_runs(docs, min_bytes, runs_per_anchor, stage))
+        with staging(docs.sparkSession) as briefly:
+            suspects = stage(_suspect_runs(docs, min_bytes, runs_per_anchor, briefly))
         firsts = stage(_first_windows(_run_contents(docs, suspects, min_bytes, stage), min_bytes))
         spans = materialise(_repeated_spans(suspects, firsts, min_bytes))
 
@@ -91,7 +92,8 @@ def _run_contents(docs: DataFrame, suspects: DataFrame, min_bytes: int, stage: S
     cut = arrow_function(contents, "array<binary>")(F.col("text").cast("binary"), "runs.start", "runs.n_windows")
     texts = distinct_texts(docs).join(suspects, KEY)
     runs = texts.select(*KEY, F.inline(F.arrays_zip("runs", cut)).alias("run", "content"))
-    distinct = stage(earliest(runs.select(*KEY, "run.*", "content"), "anchor", "crowded", "content"))
+    # Neighbouring runs overlap and so take little room, while storing them frees the shuffle of the texts.
+    distinct = stage(earliest(stage(runs.select(*KEY, "run.*", "content")), "anchor", "crowded", "content"))
 
     shifts = F.explode(F.sequence(F.lit(0), F.octet_length("content") - min_bytes))
     windows = distinct.where("crowded").withColumn("shift", shifts)
@@ -124,7 +126,8 @@ def _repeated_spans(suspects: DataFrame, firsts: DataFrame, min_bytes: int) -> D
     # Repeats begin where a run begins or a stretch of first windows ends, and stop where it is the other way round.
     opens = F.concat("runs.start", F.coalesce("ends", F.array()))
     closes = F.concat(run_ends, F.coalesce("starts", F.array()))
-    return suspects.join(stretches, KEY, "left").select(*KEY, arrow_function(merge, _SPANS)(opens, closes).alias("spans"))
+    spans = arrow_function(merge, _SPANS)(opens, closes)
+    return suspects.join(stretches, KEY, "left").select(*KEY, spans.alias("spans"))
 
 
 def _runs(min_bytes: int, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
@@ -184,7 +187,7 @@ def _sort_runs(runs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     starts, ends = np.delete(firsts, adjacent + 1), np.delete(firsts, adjacent) + 1
     run = np.searchsorted(offsets, starts, "right") - 1
     shift = runs["start"].to_numpy()[run] - offsets[run]
-    return pa.record_batch({name: runs[name].take(run) for name in KEY} | {"start": starts + shift, "end": ends + shift})
+    return runs.select(KEY).take(run).append_column("start", starts + shift).append_column("end", ends + shift)
 
 
 def _without_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
