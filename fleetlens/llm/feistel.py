@@ -15,13 +15,14 @@ class Feistel:
 
     One half is the digits at even positions and the other those at odd ones. Each step adds a keyed hash of one
     half to the other, which can be undone. So different values never share a pseudonym, and since every digit stays
-    below its radix, each result is a valid value at the first attempt.
+    below its radix, each result is a valid value at the first attempt. `backwards` gives the inverse permutation.
     """
 
-    def __init__(self, secret: str):
+    def __init__(self, secret: str, backwards: bool = False):
         if not secret:
             raise ValueError("Pseudonyms need a secret")
         self._key = "feistel-key-" + hashlib.sha256(secret.encode()).hexdigest()
+        self._direction = -1 if backwards else 1
 
     def permute(self, digits: Column, radices: Column, tweak: Column) -> Column:
         """The array of integers that stands for `digits`. Each `tweak` selects a permutation of its own."""
@@ -34,11 +35,11 @@ class Feistel:
                 def shift(position: Column) -> Column:
                     return F.when(changes(position), F.pmod(F.xxhash64(digest, position), radix[position])).otherwise(0)
 
-                return F.transform(state, lambda digit, position: (digit + shift(position)) % radix[position])
+                return F.transform(state, lambda digit, at: F.pmod(digit + self._direction * shift(at), radix[at]))
 
             other_half = F.filter(state, lambda _, position: ~changes(position)).cast("array<string>")
             message = F.concat_ws("|", F.lit(self._key), tweak, F.size(state), number, other_half)
             return let(F.sha2(message, 256), shifted)
 
-        steps, start = F.sequence(F.lit(1), F.lit(_STEPS)), digits.cast("array<bigint>")
+        steps, start = F.lit(list(range(_STEPS))[:: self._direction]), digits.cast("array<bigint>")
         return let(radices, lambda radix: F.aggregate(steps, start, lambda state, number: step(state, number, radix)))

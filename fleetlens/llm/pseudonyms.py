@@ -54,6 +54,7 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     - `ipv4`: another address.
     - `date`: another day from 1900 to 2099, written the same way.
     - `ssn`: another US social security number that could have been issued.
+    - `iban`: other account digits with right check digits, in the same country and layout.
     - `phone`: other digits in the same layout, after the same country prefix.
     - `card`: another number of that length and layout with a right Luhn check digit. Sixteen digits with a wrong
       one, such as a mistyped card, become another number that is wrong by as much.
@@ -65,8 +66,20 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     A null text stays null and an empty one empty, with nothing replaced. A long one is searched whole. Rows are
     treated one by one, so repeated rows stay repeated.
     """
+    return _replace(docs, Feistel(secret))
+
+
+def restore(docs: DataFrame, secret: str) -> DataFrame:
+    """Undo `pseudonymise`, with the same result columns.
+
+    Leading zeros in an address or a date may come back differently. A date with slashes and the day first is the
+    one value that may be lost, since its pseudonym can read as one with the month first.
+    """
+    return _replace(docs, Feistel(secret, backwards=True))
+
+
+def _replace(docs: DataFrame, feistel: Feistel) -> DataFrame:
     text, kinds = F.col("row.text"), F.col("replaced_kinds")
-    feistel = Feistel(secret)
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_CANDIDATE), 0)
     replacements = F.transform(found, lambda value: _replacement(value, feistel))
     rows = with_columns_once(docs.select(F.struct("*").alias("row")), {"replacements": replacements})
@@ -145,6 +158,22 @@ def _ssn(value: Column, feistel: Feistel) -> Column:
     return let(feistel.permute(digits, F.lit(list(_SSN_RADICES)), F.lit("ssn")), written)
 
 
+def _iban(value: Column, feistel: Feistel) -> Column:
+    def completed(account: Column) -> Column:
+        check = 98 - _iban_remainder(F.concat(account, country, F.lit("00")))
+        return F.concat(country, F.format_string("%02d", check), account)
+
+    country, given = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+    permuted = _fill(given, r"\d", _permute_decimals(_integers(given, r"\d"), feistel, country))
+    return F.when(_iban_remainder(F.concat(given, F.left(value, F.lit(4)))) == 1, let(permuted, completed))
+
+
+def _iban_remainder(text: Column) -> Column:
+    """The number that the text spells, with 10 to 35 for the letters, modulo 97."""
+    numbers = F.transform(F.regexp_extract_all(text, F.lit(r"\w"), 0), lambda char: F.conv(char, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)
+
+
 def _phone(value: Column, feistel: Feistel) -> Column:
     prefix = F.regexp_extract(value, r"\A(?:\+[17]|\+\d\d|1(?=[ .-]))", 0)
     number = F.substr(value, F.length(prefix) + 1)
@@ -195,6 +224,7 @@ _NUMBERS = (
         _date,
     ),
     _Kind("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _ssn),
+    _Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?<=\d)", _iban),
     _Kind(
         "phone",
         r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import queries
 from fleetlens.llm.feistel import Feistel
-from fleetlens.llm.pseudonyms import pseudonymise
+from fleetlens.llm.pseudonyms import pseudonymise, restore
+from fleetlens.sources.results import store
 from tests.llm.corpus import column, documents, prose, records
 from tests.support import final_plan, rows_of
 
@@ -25,6 +26,8 @@ KINDS = {
     "February 29, 1984": "date",
     "29 February 1984": "date",
     "123-45-6789": "ssn",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "GB82WEST12345698765432": "iban",
     "+1 (202) 555-0147": "phone",
     "202.555.0147": "phone",
     "+44 20 7946 0958": "phone",
@@ -33,7 +36,16 @@ KINDS = {
     "3782 822463 10005": "card",
     "4111111111111112": "card",
 }
-LOOKALIKES = "2021-02-30 1850-01-01 300.1.1.1 1.2.3.4.5 666-12-3456 3.1415926535897932 1700000000001".split()
+LOOKALIKES = [
+    "2021-02-30",
+    "1850-01-01",
+    "300.1.1.1",
+    "1.2.3.4.5",
+    "666-12-3456",
+    "GB83WEST12345698765432",
+    "3.1415926535897932",
+    "1700000000001",
+]
 
 
 def luhn_sum(text):
@@ -62,7 +74,7 @@ def test_valid_values_change_and_lookalikes_stay(replaced, pseudonym):
 
 
 def test_pseudonyms_are_valid_values_of_the_same_format(pseudonym):
-    for value in (value for value, kind in KINDS.items() if kind in ("ssn", "phone", "card")):
+    for value in (value for value, kind in KINDS.items() if kind in ("ssn", "iban", "phone", "card")):
         assert re.sub(r"\d", "0", pseudonym[value]) == re.sub(r"\d", "0", value)
         assert KINDS[value] != "card" or luhn_sum(pseudonym[value]) == luhn_sum(value)
     assert pseudonym["+44 20 7946 0958"].startswith("+44 ")
@@ -79,6 +91,13 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonym):
     assert len({datetime.strptime(pseudonym[date(1984, 2, 29).strftime(form)], form) for form in forms}) == 1
 
 
+def test_the_secret_and_no_other_restores_every_text_exactly(spark, sample_texts, tmp_path):
+    texts = ["; ".join([*KINDS, *LOOKALIKES]), *sample_texts]
+    hidden = store(pseudonymise(documents(spark, texts), SECRET), str(tmp_path))
+    assert column(restore(hidden, SECRET), "text") == texts
+    assert column(restore(hidden, "another"), "text")[0] != texts[0]
+
+
 def test_the_network_is_a_permutation_that_depends_on_secret_and_tweak(spark):
     digits, radices = F.array(F.expr("id div 70"), F.expr("id div 10 % 7"), F.col("id") % 10), F.lit([3, 7, 10])
     variants = [(SECRET, "a"), (SECRET, "b"), ("another", "a")]
