@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.documents import ALL_COLUMNS, unwrap
@@ -50,10 +50,9 @@ class Rule:
         """The ratio; null for a text without words."""
         return F.try_divide(self.count, self.per)
 
-    def limits(self, reach: float) -> Column:
-        """Tukey's fences, `reach` spreads beyond the quartiles, as an aggregate over a ranked sketch."""
-        own = F.col("rule") == self.name
-        first, third = (F.min(F.when(own & (F.col("rank") >= rank), F.col("value"))) for rank in (0.25, 0.75))
+    def limits(self, quartiles: Column, reach: float) -> Column:
+        """Tukey's fences, `reach` spreads beyond the first and the third quartile."""
+        first, third = quartiles[0], quartiles[1]
         margin = reach * F.greatest(third - first, F.lit(self.least_spread))
         lower = first - margin if self.two_sided else F.lit(0.0)
         return F.struct(lower.alias("lower"), (third + margin).alias("upper"))
@@ -137,18 +136,31 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def _limits(sketches: DataFrame, keys: list[str], reach: float) -> DataFrame:
-    """Merge the sketches by `keys` and read off the limits. A window holds one sketch, of some hundred buckets."""
+    """Merge the sketches by `keys`, into some hundred buckets per rule at most, and read off the limits."""
     merged = sketches.groupBy(*keys, "rule", "bucket").agg(F.sum("n_docs").alias("n"))
-    one_sketch = Window.partitionBy(*keys, "rule")
-    ranked = merged.withColumns(
-        {
-            "n_docs": F.sum("n").over(one_sketch),
-            "rank": F.sum("n").over(one_sketch.orderBy("bucket")) / F.sum("n").over(one_sketch),
-            "value": 2 * F.pow(_BUCKET_RATIO, "bucket") / (_BUCKET_RATIO + 1),
-        }
+    gathered = merged.groupBy(*keys).agg(
+        (F.sum("n") / len(RULES)).alias("n_docs"),
+        F.sort_array(F.collect_list(F.struct("rule", "bucket", "n"))).alias("buckets"),
     )
-    limits = F.struct(*(rule.limits(reach).alias(rule.name) for rule in RULES))
-    return ranked.groupBy(*keys).agg(F.max("n_docs").alias("n_docs"), limits.alias("limits"))
+
+    def quartiles(rule_name: Column) -> Column:
+        own = F.filter("buckets", lambda entry: entry["rule"] == rule_name)
+        return F.array(_quantile(own, 0.25), _quantile(own, 0.75))
+
+    summarised = gathered.withColumn("quartiles", F.transform(F.lit([rule.name for rule in RULES]), quartiles))
+    limits = (rule.limits(F.col("quartiles")[no], reach).alias(rule.name) for no, rule in enumerate(RULES))
+    return summarised.select(*keys, "n_docs", F.struct(*limits).alias("limits"))
+
+
+def _quantile(buckets: Column, share: float) -> Column:
+    """The middle of the first of the ordered buckets by which that share of the `n_docs` is reached."""
+
+    def advance(reached: Column, entry: Column) -> Column:
+        further = F.struct((reached["n"] + entry["n"]).alias("n"), entry["bucket"].alias("bucket"))
+        return F.when(reached["n"] < share * F.col("n_docs"), further).otherwise(reached)
+
+    nothing = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("bigint").alias("bucket"))
+    return 2 * F.pow(_BUCKET_RATIO, F.aggregate(buckets, nothing, advance)["bucket"]) / (_BUCKET_RATIO + 1)
 
 
 def _count(text: bytes) -> dict[str, int]:
