@@ -30,6 +30,7 @@ RUNS_PER_ANCHOR = 4096
 
 _SPANS = "array<struct<start: int, end: int>>"
 _RUNS_PER_SORT = 2048
+_WINDOWS_AT_ONCE = 2**18
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -106,7 +107,14 @@ def _first_windows(contents: DataFrame, min_bytes: int) -> DataFrame:
     """The key, `start` and `end` of each stretch of windows that occur there for the first time."""
 
     def sort_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_sort_runs(runs, min_bytes) for runs in _whole_anchors(batches))
+        for runs in _whole_anchors(batches):
+            _, anchor, counts = np.unique(runs["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+            # A run that has its anchor to itself, now that its exact copies are gone, is one stretch of firsts.
+            alone = runs.filter(counts[anchor] == 1)
+            starts = alone["start"].to_numpy().astype(np.int64)
+            yield _stretches(alone, starts, starts + pc.binary_length(alone["content"]).to_numpy() - min_bytes + 1)
+            if len(alone) < len(runs):
+                yield _sort_runs(runs.filter(counts[anchor] > 1), min_bytes)
 
     by_anchor = contents.repartition("anchor").sortWithinPartitions("anchor")
     return by_anchor.mapInArrow(sort_partition, "doc bigint, tag bigint, start bigint, end bigint")
@@ -130,17 +138,20 @@ def _repeated_spans(suspects: DataFrame, firsts: DataFrame, min_bytes: int) -> D
     return suspects.join(stretches, KEY, "left").select(*KEY, spans.alias("spans"))
 
 
-def _runs(min_bytes: int, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """The start, the number of windows and the anchor of each run of a text."""
-    if len(text) < min_bytes:
-        return None
-    anchor_bytes = max(1, min_bytes // 3)
-    hashes = _sliding(_mix, np.frombuffer(text, np.uint8).astype(np.uint64), anchor_bytes)
-    anchors = _sliding(np.minimum, hashes, min_bytes - anchor_bytes + 1)
-    # A run also ends when its anchor's string leaves the window. So no run is long or holds the same window twice.
-    ends_run = (anchors[:-1] != anchors[1:]) | (anchors[:-1] == hashes[: len(anchors) - 1])
-    edges = np.concatenate([[0], np.flatnonzero(ends_run) + 1, [len(anchors)]], dtype=np.int32)
-    return edges[:-1], np.diff(edges), anchors[edges[:-1]].view(np.int64)
+def _runs(min_bytes: int, text: bytes) -> tuple[np.ndarray, ...] | None:
+    """The start, the number of windows and the anchor of each run of a text; None if it has no window."""
+    anchor_bytes, data = max(1, min_bytes // 3), np.frombuffer(text, np.uint8)
+
+    def runs_from(first: int) -> tuple[np.ndarray, ...]:
+        hashes = _sliding(_mix, data[first : first + _WINDOWS_AT_ONCE + min_bytes - 1].astype(np.uint64), anchor_bytes)
+        anchors = _sliding(np.minimum, hashes, min_bytes - anchor_bytes + 1)
+        # A run also ends when its anchor's string leaves the window. So none is long or has the same window twice.
+        ends_run = (anchors[:-1] != anchors[1:]) | (anchors[:-1] == hashes[: len(anchors) - 1])
+        edges = np.concatenate([[0], np.flatnonzero(ends_run) + 1, [len(anchors)]], dtype=np.int32)
+        return first + edges[:-1], np.diff(edges), anchors[edges[:-1]].view(np.int64)
+
+    parts = map(runs_from, range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE))
+    return tuple(map(np.concatenate, zip(*parts))) or None
 
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -187,7 +198,11 @@ def _sort_runs(runs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     starts, ends = np.delete(firsts, adjacent + 1), np.delete(firsts, adjacent) + 1
     run = np.searchsorted(offsets, starts, "right") - 1
     shift = runs["start"].to_numpy()[run] - offsets[run]
-    return runs.select(KEY).take(run).append_column("start", starts + shift).append_column("end", ends + shift)
+    return _stretches(runs.select(KEY).take(run), starts + shift, ends + shift)
+
+
+def _stretches(keys: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return keys.select(KEY).append_column("start", starts).append_column("end", ends)
 
 
 def _without_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
