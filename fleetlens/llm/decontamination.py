@@ -56,7 +56,8 @@ def find_contamination(
     of about `index_words` words, and the documents are scanned once for each part.
 
     Null and empty texts are clean, and long ones are searched whole. An item that is null or shorter than a shingle
-    matches nothing. Repeated items count once, and repeated documents each get their matches.
+    matches nothing. Repeated items count once, and repeated documents each get their matches. Result columns replace
+    their namesakes, and an empty table stays empty.
     """
     rows = keyed(docs).join(_matches(docs, benchmark, matching, index_words), KEY, "left")
     matches = F.coalesce("matches", F.array().cast(_MATCHES))

@@ -46,8 +46,9 @@ def identify_languages(
     prior counts as. Equally likely languages go to the first in the alphabet.
 
     Missing evidence is left out: a page with null or empty markup is judged by its address, one without a valid
-    address by its content, and one with neither by the crawl as a whole. Long pages are read whole, and repeated
-    rows each count. If the model knows no language, every page is 'und'.
+    address by its content, and one with neither by the crawl as a whole. Long pages are read whole, and repeated rows
+    each count. If the model knows no language, every page is 'und'. Result columns replace their namesakes, and an
+    empty table stays empty.
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")

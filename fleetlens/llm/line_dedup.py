@@ -30,8 +30,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     also goes if the one it resembles went. Adds the input's `n_lines` and the `removed_lines`, numbered from 0.
     Each edit after the first multiplies the work by twice a line's length, which only suits short lines.
 
-    Blank lines stay. So does every row, even with nothing left of its text, and a null text stays null. Lines of
-    any length are compared whole. Repeated rows don't remove each other's lines.
+    Blank lines stay. So does every row, even with nothing left of its text, and a null text stays null. Lines of any
+    length are compared whole. Repeated rows don't remove each other's lines. A null id comes last, and a hash of the
+    text settles equal ids. Result columns replace their namesakes, and an empty table stays empty.
     """
     if max_edits < 0:
         raise ValueError("max_edits can't be negative")

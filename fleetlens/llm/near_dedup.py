@@ -31,7 +31,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     links connect. It is named after its least `doc_id`, which is null only if all of its ids are.
 
     Null, empty and blank texts have the fingerprint 0 and are linked like any other. A long text is hashed whole.
-    Every repeated row is returned.
+    Every repeated row is returned. Result columns replace their namesakes, and an empty table stays empty.
     """
     rows = keyed(docs).join(_groups(docs, shingle_words, radius), KEY)
     return unwrap(rows, "fingerprint", component_id=doc_id_of(F.col("leader.doc")))

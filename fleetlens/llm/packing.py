@@ -31,7 +31,8 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, end_id: int, sequence_length:
     of documents and sums their tokens. The running sum of those totals places each range in the stream, so that
     the second pass cuts every document where it lies, and no token is shuffled.
 
-    A null or empty text is just `end_id`, a long one spans several sequences, and a repeated row is packed again.
+    A null or empty text is just `end_id`, a long one spans several sequences, and a repeated row is packed again. A
+    null id comes last, and a hash of the text settles equal ids. An empty table has no pieces.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")

@@ -64,7 +64,8 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     `feistel-key-\\w+` to keep it out of logs.
 
     A null text stays null and an empty one empty, with nothing replaced. A long one is searched whole. Rows are
-    treated one by one, so repeated rows stay repeated.
+    treated one by one, so repeated rows stay repeated. Result columns replace their namesakes, and an empty table
+    stays empty.
     """
     return _replace(docs, Feistel(secret))
 

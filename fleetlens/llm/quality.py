@@ -75,7 +75,8 @@ def assess(docs: DataFrame, carry: Sequence[str] = ALL_COLUMNS, reach: float = 3
     quota: a clean source loses nothing.
 
     A null or empty text has no words and fails, and a long one is measured whole. A null language or source is a
-    group like any other, the same as an empty one. Repeated rows each count, and a value on a limit passes.
+    group like any other, the same as an empty one. Repeated rows each count, and a value on a limit passes. Result
+    columns replace their namesakes, and an empty table stays empty.
     """
     measured = materialise(measure(docs, carry))
     return judge(measured, thresholds(materialise(sketch(measured)), reach, min_docs))

@@ -29,7 +29,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
     No shard holds more than `max_bytes`, except for a single document that is longer by itself. The hash covers id
     and text, so copies of a text spread like any other documents. No bit can part repeated rows: if they exceed the
-    limit, they overflow into shards with a numbered suffix. Null and empty texts take no bytes.
+    limit, they overflow into shards with a numbered suffix. Null and empty texts take no bytes. Result columns
+    replace their namesakes, and an empty table stays empty.
     """
     rows = keyed(docs).select(
         "row",

@@ -43,7 +43,8 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 100, runs_per_anchor: int
     bytes without such remnants. `runs_per_anchor` bounds what is sorted together, and doesn't change the result.
 
     A null text stays null and has no bytes, a text shorter than `min_bytes` stays whole, and a long one is searched
-    whole. Repeated rows don't remove each other's bytes.
+    whole. Repeated rows don't remove each other's bytes. A null id comes last, and a hash of the text settles equal
+    ids. Result columns replace their namesakes, and an empty table stays empty.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
