@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.documents import ALL_COLUMNS, KEY, distinct_texts, keyed, unwrap
 from fleetlens.llm.storage import materialise
 from fleetlens.llm.tokenizer import ID_BYTES, Vocabulary
+from fleetlens.llm.workers import slices_by_bytes
 from fleetlens.sources.folders import entry_names
 from fleetlens.sources.tables import literal_table
 
@@ -55,7 +56,8 @@ def _encode(docs: DataFrame, misses: DataFrame, vocabulary: Vocabulary) -> DataF
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        return pc.divide(pc.binary_length(encode(texts)).cast(pa.int64()), ID_BYTES)
+        n_bytes = pa.concat_arrays([pc.binary_length(encode(texts[part])) for part in slices_by_bytes(texts)])
+        return pc.divide(n_bytes.cast(pa.int64()), ID_BYTES)
 
     # When the misses are few, Spark moves a semi-join down to the scan, so that no cached text is shuffled.
     texts = distinct_texts(docs).join(misses, KEY, "left_semi")
