@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.labels import names_where
 from fleetlens.functions.numbers import parse_whole_number
+from fleetlens.operators.filters import where_in_place
 from fleetlens.schema import CSV_HEADERS, INTEGER_COLUMNS, RAGGED_LINE, REGISTRY, SHORT_NAMES
 
 # RFC 4180: quotes are doubled, and spaces and backslashes are ordinary characters.
@@ -57,7 +58,8 @@ def read_registry(spark: SparkSession, path: str, *, multiline: bool = False, le
     text = read_registry_text(spark, path, multiline=multiline)
     if not lenient:
         faults = names_where(reading_faults(text))
-        text = text.where(F.assert_true(faults == "", F.concat(F.lit(f"Unreadable in {path}: "), faults)).isNull())
+        verified = F.assert_true(faults == "", F.concat(F.lit(f"Unreadable in {path}: "), faults))
+        text = where_in_place(text, verified.isNull())
     return typed_registry(text)
 
 
