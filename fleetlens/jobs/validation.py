@@ -14,6 +14,7 @@ from fleetlens.quality.report import render_report
 from fleetlens.quality.suite import registry_suite
 from fleetlens.quality.validation import RESULT_COLUMNS, unexpected_values, validate
 from fleetlens.schema import INTEGER_COLUMNS, RAGGED_LINE, REGISTRY
+from fleetlens.session import session_settings
 from fleetlens.sources.folders import write_text
 from fleetlens.sources.registry_csv import read_registry_text, reading_faults
 from fleetlens.sources.results import store
@@ -21,6 +22,9 @@ from fleetlens.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
 
+# Many checks can fuse into a method that is too long for the JVM to compile. Spark then splits them instead.
+_COMPILED_METHODS_ONLY = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -104,7 +108,8 @@ def _inspect(delivered: DataFrame, suite: Sequence[Check]) -> tuple[int, StructT
     """
     types = [OfType(name, REGISTRY[name].dataType) for name in INTEGER_COLUMNS]
     readable = [_Readable(name, fault) for name, fault in reading_faults(delivered).items()]
-    results = iter(validate(delivered, [RowCount(), *types, *readable, *suite]).collect())
+    with session_settings(delivered.sparkSession, _COMPILED_METHODS_ONLY):
+        results = iter(validate(delivered, [RowCount(), *types, *readable, *suite]).collect())
 
     n_rows = int(next(results).observed)
     integers = {probe.column for probe in types if next(results).success}
