@@ -34,33 +34,35 @@ class Lookup:
         self.keys = list(keys)
         self.table, size = checkpoint_and_measure(table, bytes=F.sum(_row_bytes(table.schema)))
         self.fits_broadcast = (size["bytes"] or 0) <= broadcast_bytes
-        self._hot_key_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the lookup; `how` is 'inner', 'left', 'left_semi' or 'left_anti'."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return self._salted_join(rows, how)
-
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Deal each hot key's rows over as many salts as their number calls for, and copy its lookup row to each.
-
-        The salt comes from the partition that a row is read in. That separates even identical rows, and a task
-        that is run again salts its rows the same way.
-        """
-        key_hash = F.xxhash64(*(F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys))
-        frequent = frequent_values(rows, key_hash, _HOT_KEY_SHARE)
-        salts_needed = F.ceil(F.col("n_rows") / self._hot_key_rows)
-        hot_keys = checkpoint(frequent.select(F.col("value").alias("_hash"), salts_needed.alias("_salts")))
-
-        def with_salt(df: DataFrame, salt: Column) -> DataFrame:
-            marked = df.join(F.broadcast(hot_keys), key_hash == F.col("_hash"), "left")
-            return marked.select(*df.columns, salt.alias("_salt"))
-
-        salts = F.coalesce("_salts", F.lit(1))
-        salted = with_salt(rows, F.pmod(F.spark_partition_id(), salts))
-        copies = with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, self.keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`Lookup.join` by shuffle, for a `table` that grows with the `rows`. Those are scanned twice.
+
+    Each hot key's rows are dealt over as many salts as their number calls for, and its row of `table` is copied to
+    each. The salt comes from the partition that a row is read in. That separates even identical rows, and a task
+    that is run again salts its rows the same way.
+    """
+    hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
+    frequent = frequent_values(rows, key_hash, _HOT_KEY_SHARE)
+    salts_needed = F.ceil(F.col("n_rows") / hot_key_rows)
+    hot_keys = checkpoint(frequent.select(F.col("value").alias("_hash"), salts_needed.alias("_salts")))
+
+    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
+        marked = df.join(F.broadcast(hot_keys), key_hash == F.col("_hash"), "left")
+        return marked.select(*df.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.spark_partition_id(), salts))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(schema: StructType) -> Column:
