@@ -11,6 +11,7 @@ from fleetlens.llm.documents import ALL_COLUMNS, KEY, distinct_texts, keyed, unw
 from fleetlens.llm.storage import materialise
 from fleetlens.llm.tokenizer import ID_BYTES, Vocabulary
 from fleetlens.llm.workers import slices_by_bytes
+from fleetlens.operators.joins import salted_join
 from fleetlens.sources.folders import entry_names
 from fleetlens.sources.tables import literal_table
 
@@ -27,7 +28,7 @@ def count_tokens(
     rewritten, so a run that is stopped, or that overlaps another, at worst leaves an entry twice.
 
     A null or empty text has no bytes and no tokens, a long one is counted whole, and every repeated row gets its
-    count.
+    count. Result columns replace their namesakes, and an empty table stays empty.
     """
     folder = f"{cache_dir}/tokenizer={vocabulary.version}"
     digest = F.unhex(F.sha2(vocabulary.normalise(F.col("text")), 256)).alias("digest")
@@ -42,7 +43,7 @@ def count_tokens(
         fresh = materialise(_encode(docs, misses, vocabulary))
         fresh.write.mode("append").parquet(folder)
         counts = counts.unionByName(fresh.withColumn("was_cached", F.lit(False)))
-    return unwrap(rows.join(counts, "digest"), "n_bytes", "n_tokens", "was_cached")
+    return unwrap(salted_join(rows, counts, ["digest"]), "n_bytes", "n_tokens", "was_cached")
 
 
 def _cached_counts(spark: SparkSession, folder: str) -> DataFrame:

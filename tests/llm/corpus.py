@@ -40,6 +40,12 @@ def documents(spark, texts, ids=None, lang="en", source="web"):
     return literal_table(spark, rows, DOCUMENT_COLUMNS).repartition(3)
 
 
+def with_hot_text(spark, n_docs):
+    """Documents in many partitions. Every third one is the same two words, and the others are one word each."""
+    text = F.when(F.col("id") % 3 == 0, "hot text").otherwise(F.sha1(F.col("id").cast("string")))
+    return spark.range(n_docs, numPartitions=16).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+
 def with_clashing_columns(df, *more):
     """Add a text column for each working name."""
     return df.select("*", *(F.lit(f"my {name}").alias(name) for name in (*WORKING_NAMES, *more)))
