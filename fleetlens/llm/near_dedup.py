@@ -2,8 +2,8 @@
 
 Fingerprints are dealt into shards by parts of their bits, such that any two within the radius meet in some shard
 (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). A fingerprint therefore searches the trees of its
-own few shards, not the whole forest. The trees are built on the executors and joined to their probes: Spark
-broadcasts a forest within its broadcast threshold, and otherwise sends each tree to its own shard's probes only.
+own few shards, not the whole forest. The trees are built on the executors and measured. A forest within a fixed size
+is broadcast, and of a larger one each tree is sent to its own shard's probes only. Both ways give the same links.
 """
 
 import math
@@ -19,10 +19,13 @@ from fleetlens.llm.documents import KEY, doc_id_of, keyed, unwrap
 from fleetlens.llm.storage import Stage, materialise, staging
 from fleetlens.llm.workers import arrow_function
 from fleetlens.operators.components import star_links, with_component
-from fleetlens.operators.joins import Lookup
+from fleetlens.operators.joins import Lookup, salted_join
 
 TREE_SIZE = 1024
 
+# With a fingerprint and an edge for each, so many nodes take 8 MiB.
+BROADCAST_NODES = 2**19
+
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Add each row's `fingerprint`, a signed 64-bit integer, and the `component_id` of its group.
@@ -43,14 +46,22 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     return unwrap(keyed(docs).drop("text").dropDuplicates(KEY).join(leaders, KEY, "left_semi"))
 
 
-def links_within(fingerprints: DataFrame, radius: int, stage: Stage, tree_size: int = TREE_SIZE) -> DataFrame:
+def links_within(
+    fingerprints: DataFrame,
+    radius: int,
+    stage: Stage,
+    tree_size: int = TREE_SIZE,
+    broadcast_nodes: int = BROADCAST_NODES,
+) -> DataFrame:
     """Links between the different values of `fingerprint` that connect all those within `radius` bits."""
     forest = stage(_forest(fingerprints, radius, tree_size))
+    n_nodes = forest.agg(F.sum(F.size("nodes"))).first()[0] or 0
+    trees = F.broadcast(forest) if n_nodes <= broadcast_nodes else forest.hint("merge")
     # Each pair of a shard's trees meets once: the later one's fingerprints search the earlier one.
     earlier_trees = F.explode(F.sequence(F.lit(0), "tree"))
     probes = forest.select("shard", earlier_trees.alias("tree"), F.col("nodes").alias("probes"))
     search = arrow_function(partial(_spanning_links, radius), "left array<bigint>, right array<bigint>")
-    found = probes.join(forest, ["shard", "tree"]).select(search("nodes", "edges", "probes").alias("links"))
+    found = probes.join(trees, ["shard", "tree"]).select(search("nodes", "edges", "probes").alias("links"))
     return found.select(F.inline(F.arrays_zip("links.left", "links.right")))
 
 
@@ -60,12 +71,13 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         raise ValueError("shingle_words must be positive, and radius can't be negative")
     fingerprint = arrow_function(partial(simhash.fingerprint, shingle_words=shingle_words), "bigint")
     with staging(docs.sparkSession) as stage:
-        hashed = stage(keyed(docs).select(*KEY, fingerprint(F.col("text").cast("binary")).alias("fingerprint")))
+        rows = keyed(docs).select(*KEY, fingerprint(F.col("text").cast("binary")).alias("fingerprint"))
+        hashed = stage(rows.distinct())
         distinct = stage(hashed.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")))
         members = stage(with_component(distinct, "fingerprint", links_within(distinct, radius, stage)))
         leaders = stage(members.groupBy("component").agg(F.min("first").alias("leader")))
-        led = members.join(leaders, "component").select("fingerprint", "leader")
-        return materialise(hashed.distinct().join(led, "fingerprint"))
+        led = salted_join(members, leaders, ["component"]).select("fingerprint", "leader")
+        return materialise(salted_join(hashed, led, ["fingerprint"]))
 
 
 def _forest(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:

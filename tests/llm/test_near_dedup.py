@@ -14,8 +14,8 @@ from fleetlens.llm import bk_tree, queries
 from fleetlens.llm.near_dedup import drop_near_duplicates, group_near_duplicates, links_within
 from fleetlens.llm.storage import materialise
 from fleetlens.sources.tables import literal_table
-from tests.llm.corpus import ODD_TEXTS, column, documents, prose
-from tests.support import rows_of
+from tests.llm.corpus import ODD_TEXTS, column, documents, prose, with_hot_text
+from tests.support import final_plan, rows_of
 
 ALL_BITS = 2**64 - 1
 
@@ -83,6 +83,20 @@ def test_crowded_shards_and_long_chains_lose_no_link(spark, as_if_huge, radius,
     assert components(nodes, links) == components(nodes, pairs)
 
 
+@pytest.mark.parametrize("broadcast_nodes, join", [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_forest_is_broadcast_within_its_limit_only(spark, broadcast_nodes, join):
+    nodes = [0b0, 0b11, 0b1111, 0b111 << 40, 0b1111 << 40]
+    table = literal_table(spark, [[node] for node in nodes], "fingerprint bigint")
+    links = links_within(table, 2, materialise, broadcast_nodes=broadcast_nodes)
+    assert join in final_plan(links)
+    assert components(nodes, rows_of(links)) == [0, 0, 0, nodes[3], nodes[3]]
+
+
+def test_a_third_of_the_rows_may_be_one_group(spark, as_if_huge):
+    groups = column(group_near_duplicates(with_hot_text(spark, 1500)), "component_id")
+    assert groups == [doc_id if doc_id % 3 else 0 for doc_id in range(1500)]
+
+
 def test_one_row_of_each_group_stays(spark):
     texts = [prose(1, 99), prose(1, 99), prose(1, 99).replace(" ", "\n"), None, " ", prose(2, 99), prose(1, 99)]
     kept = drop_near_duplicates(documents(spark, texts, [4, 4, 9, 6, 5, None, None]))
