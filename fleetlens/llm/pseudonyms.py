@@ -44,13 +44,46 @@ _SSN_RADICES = (898, 99, 9999)
 _UNISSUED_AREA = 666
 
 # The characters of a mailbox name that stand in for each other.
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
+
+# The countries by the length of their IBANs (ISO 13616). Only that length tells an IBAN from a number after it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_LAYOUTS = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 
 def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """Replace the personal data in `text`, and add `n_replaced` and the `replaced_kinds` in order of appearance.
 
-    - `email`: the Latin letters and the digits of the mailbox name change; its punctuation and the domain stay.
+    - `email`: the mailbox name's digits and its Western European, plain Greek and Russian letters change. Its other
+      characters and the domain stay.
     - `ipv4`: another address.
     - `date`: another day from 1900 to 2099, written the same way.
     - `ssn`: another US social security number that could have been issued.
@@ -225,7 +258,7 @@ _NUMBERS = (
         _date,
     ),
     _Kind("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _ssn),
-    _Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?<=\d)", _iban),
+    _Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN_LAYOUTS})", _iban),
     _Kind(
         "phone",
         r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"

@@ -19,6 +19,8 @@ SECRET = "made up for the test"
 KINDS = {
     "Ann.lée-7@mail.example.org": "email",
     "ANN.LÉE-7@MAIL.EXAMPLE.ORG": "email",
+    "Ольга@example.org": "email",
+    "Σοφια@example.org": "email",
     "192.0.2.17": "ipv4",
     "1984-02-29": "date",
     "29.02.1984": "date",
@@ -28,6 +30,8 @@ KINDS = {
     "123-45-6789": "ssn",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "+1 (202) 555-0147": "phone",
     "202.555.0147": "phone",
     "+44 20 7946 0958": "phone",
@@ -91,6 +95,17 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonym):
     assert len({datetime.strptime(pseudonym[date(1984, 2, 29).strftime(form)], form) for form in forms}) == 1
 
 
+def test_a_value_gets_the_same_pseudonym_beside_other_numbers_and_codes(spark, pseudonym):
+    settings = [
+        ("Pay {} 100 EUR", "BE68 5390 0754 7034"),
+        ("{} 2024", "GB82WEST12345698765432"),
+        ("Seat XY12 {}", "4111111111111111"),
+    ]
+    docs = documents(spark, [sentence.format(value) for sentence, value in settings])
+    expected = [sentence.format(pseudonym[value]) for sentence, value in settings]
+    assert column(pseudonymise(docs, SECRET), "text") == expected
+
+
 def test_the_secret_and_no_other_restores_every_text_exactly(spark, sample_texts, tmp_path):
     texts = ["; ".join([*KINDS, *LOOKALIKES]), *sample_texts]
     hidden = store(pseudonymise(documents(spark, texts), SECRET), str(tmp_path))
