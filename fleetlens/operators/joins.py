@@ -14,9 +14,9 @@ HOT_KEY_ROWS_SETTING = "spark.fleetlens.lookup.hotKeyRows"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
-# Only keys with this share of the rows are salted, which bounds their number at 20,000. Milder skew is left to
+# The list of salted keys is broadcast, so only this many of the most frequent are on it. Milder skew is left to
 # adaptive execution.
-_HOT_KEY_SHARE = 1e-4
+_MAX_HOT_KEYS = 20_000
 
 
 class Lookup:
@@ -35,15 +35,21 @@ class Lookup:
         self.table, size = checkpoint_and_measure(table, bytes=F.sum(_row_bytes(table.schema)))
         self.fits_broadcast = (size["bytes"] or 0) <= broadcast_bytes
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `rows` to the lookup; `how` is 'inner', 'left', 'left_semi' or 'left_anti'."""
+    def join(self, rows: DataFrame, how: str = "inner", counted_in: str | None = None) -> DataFrame:
+        """Join `rows` to the lookup; `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+
+        Finding the hot keys takes another scan of `rows`. A lookup that has every frequent key, with its number of
+        rows, saves that scan if the column that they are `counted_in` is named.
+        """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        return salted_join(rows, self.table, self.keys, how, counted_in)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """`Lookup.join` by shuffle, for a `table` that grows with the `rows`. Those are scanned twice.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counted_in: str | None = None
+) -> DataFrame:
+    """`Lookup.join` by shuffle, for a `table` that grows with the `rows`.
 
     Each hot key's rows are dealt over as many salts as their number calls for, and its row of `table` is copied to
     each. The salt comes from the partition that a row is read in. That separates even identical rows, and a task
@@ -51,7 +57,12 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
-    frequent = frequent_values(rows, key_hash, _HOT_KEY_SHARE)
+    if counted_in is None:
+        frequent = frequent_values(rows, key_hash, 2 / _MAX_HOT_KEYS)
+    else:
+        crowded = table.where(F.col(counted_in) > hot_key_rows)
+        sizes = crowded.groupBy(key_hash.alias("value")).agg(F.sum(counted_in).alias("n_rows"))
+        frequent = sizes.orderBy(F.desc("n_rows")).limit(_MAX_HOT_KEYS)
     salts_needed = F.ceil(F.col("n_rows") / hot_key_rows)
     hot_keys = checkpoint(frequent.select(F.col("value").alias("_hash"), salts_needed.alias("_salts")))
 

@@ -92,6 +92,18 @@ class TestLookup:
         tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "label")))
         assert max(tasks.values()) < 6000 / 4
 
+    @pytest.mark.usefixtures("as_if_huge")
+    def test_known_counts_split_a_hot_key_without_another_scan(self, skewed):
+        lookup = Lookup(skewed.groupBy("key").count(), ["key"])
+        assert not lookup.fits_broadcast
+        unreadable = skewed.where(F.raise_error("scanned").cast("boolean"))
+        lookup.join(unreadable, "left", counted_in="count")
+
+        joined = lookup.join(skewed, "left", counted_in="count")
+        assert_same_rows(joined, skewed.join(lookup.table, "key", "left"))
+        tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "count")))
+        assert max(tasks.values()) < 6000 / 4
+
     def test_a_lookup_outlives_its_source_and_is_held_by_no_executor(self, spark, skewed, labels, tmp_path):
         labels.write.parquet(f"{tmp_path}/labels")
         held_before = set(spark.sparkContext._jsc.getPersistentRDDs())
