@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.documents import KEY, distinct_texts, keyed, unwrap
 from fleetlens.llm.expressions import let
 from fleetlens.llm.storage import Stage, materialise, staging
+from fleetlens.operators.joins import Lookup
 
 # Where a line stands; it sorts from the earliest line to the latest.
 _PLACE = [*KEY, "line_no"]
@@ -101,16 +102,16 @@ def _halves(frame: Column) -> Column:
     )
 
 
-def _shared(entries: DataFrame, stage: Stage) -> DataFrame:
-    """The entries whose `key` occurs more than once."""
-    repeated = entries.groupBy("key").count().where(F.col("count") > 1).select("key")
-    return entries.join(stage(repeated), "key", "left_semi")
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries whose `key` occurs more than once. One key can be hot, as when many lines fill in one template."""
+    repeated = entries.groupBy("key").count().where(F.col("count") > 1)
+    return Lookup(repeated, ["key"]).join(entries, "left_semi", counted_in="count")
 
 
 def _suspects(docs: DataFrame, originals: DataFrame, stage: Stage) -> DataFrame:
     """The place and the `line` of those original lines that have a half in common with another."""
     halves = originals.select(*_PLACE, F.explode("halves").alias("key"))
-    wanted = stage(_shared(halves, stage).groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted")))
+    wanted = stage(_shared(halves).groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted")))
     picked = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda no: F.struct(no, lines[no])))
     return distinct_texts(docs).join(wanted, KEY).select(*KEY, F.inline(picked).alias("line_no", "line"))
 
@@ -135,7 +136,7 @@ def _variants(lines: DataFrame, max_edits: int, stage: Stage) -> DataFrame:
         F.xxhash64(length, F.left(text, start), F.substr(text, start + inside + 1)).alias("key"),
         F.substr(text, start + 1, inside).alias("text"),
     )
-    gaps = _shared(stage(blocks), stage).withColumn("gap", F.explode(F.sequence(F.lit(0), width - 1)))
+    gaps = _shared(stage(blocks)).withColumn("gap", F.explode(F.sequence(F.lit(0), width - 1)))
     return gaps.select(
         F.struct(*_PLACE).alias("place"),
         F.xxhash64("key", F.left(text, gap), F.right(text, width - gap - 1)).alias("key"),

@@ -54,6 +54,12 @@ def test_one_edit_is_found_at_every_position_and_two_are_not(spark):
     assert column(dedup_lines(documents(spark, texts)), "text") == [texts[0], "", texts[2]]
 
 
+def test_lines_that_fill_in_one_template_match_brute_force(spark, as_if_huge):
+    numbers = random.Random(0).sample(range(10_000), 400)
+    texts = [f"{prose(number, 6)}\nThank you for reading our letter number {number}" for number in numbers]
+    assert column(dedup_lines(documents(spark, texts)), "text") == list(brute_force(texts, 1))
+
+
 def test_a_removed_line_still_removes_its_neighbours_and_blank_lines_stay(spark):
     rows = records(dedup_lines(documents(spark, ["cold\n\ncold", "cord\n \nocld", "card\n\n"])))
     assert [(row["text"], row["n_lines"], row["removed_lines"]) for row in rows] == [
