@@ -25,6 +25,7 @@ from fleetlens.llm.documents import KEY, distinct_texts, keyed, unwrap
 from fleetlens.llm.storage import Stage, materialise, staging
 from fleetlens.llm.suffix_buckets import bucket_pointers
 from fleetlens.llm.workers import arrow_function, ranges
+from fleetlens.operators.joins import salted_join
 
 RUNS_PER_ANCHOR = 4096
 
@@ -72,10 +73,10 @@ def _suspect_runs(docs: DataFrame, min_bytes: int, runs_per_anchor: int, stage:
     find = arrow_function(partial(_runs, min_bytes), "start array<int>, n_windows array<int>, anchor array<bigint>")
     found = keyed(docs).select(*KEY, find(F.col("text").cast("binary")).alias("runs")).select(*KEY, "runs.*")
     runs = stage(found).select(*KEY, F.inline(F.arrays_zip("start", "n_windows", "anchor")))
-    counts = runs.groupBy("anchor").count().where(F.col("count") > 1)
-    repeated = stage(counts.select("anchor", (F.col("count") > runs_per_anchor).alias("crowded")))
-    run = F.struct("start", "n_windows", "anchor", "crowded")
-    return runs.join(repeated, "anchor").groupBy(*KEY).agg(F.collect_set(run).alias("runs"))
+    repeated = stage(runs.groupBy("anchor").count().where(F.col("count") > 1))
+    suspects = salted_join(runs, repeated, ["anchor"], counted_in="count")
+    run = F.struct("start", "n_windows", "anchor", (F.col("count") > runs_per_anchor).alias("crowded"))
+    return suspects.groupBy(*KEY).agg(F.collect_set(run).alias("runs"))
 
 
 def _run_contents(docs: DataFrame, suspects: DataFrame, min_bytes: int, stage: Stage) -> DataFrame:
