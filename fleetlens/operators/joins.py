@@ -53,7 +53,7 @@ def salted_join(
 
     Each hot key's rows are dealt over as many salts as their number calls for, and its row of `table` is copied to
     each. The salt comes from the partition that a row is read in. That separates even identical rows, and a task
-    that is run again salts its rows the same way.
+    that is run again salts its rows the same way. If no key is hot, there is no salt to shuffle and sort by.
     """
     hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
@@ -63,8 +63,10 @@ def salted_join(
         crowded = table.where(F.col(counted_in) > hot_key_rows)
         sizes = crowded.groupBy(key_hash.alias("value")).agg(F.sum(counted_in).alias("n_rows"))
         frequent = sizes.orderBy(F.desc("n_rows")).limit(_MAX_HOT_KEYS)
-    salts_needed = F.ceil(F.col("n_rows") / hot_key_rows)
-    hot_keys = checkpoint(frequent.select(F.col("value").alias("_hash"), salts_needed.alias("_salts")))
+    salts_needed = F.ceil(F.col("n_rows") / hot_key_rows).alias("_salts")
+    hot_keys = checkpoint(frequent.select(F.col("value").alias("_hash"), salts_needed).where(F.col("_salts") > 1))
+    if hot_keys.isEmpty():
+        return rows.join(table.hint("merge"), list(keys), how)
 
     def with_salt(df: DataFrame, salt: Column) -> DataFrame:
         marked = df.join(F.broadcast(hot_keys), key_hash == F.col("_hash"), "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.components import links_by_shared_key, with_component
 from fleetlens.operators.filters import exclude, min_support, supported_groups, trailing
-from fleetlens.operators.joins import Lookup
+from fleetlens.operators.joins import Lookup, salted_join
 from fleetlens.operators.quantiles import exact_quantiles
 from fleetlens.operators.ranking import restrict_to_top, top_k, top_k_per_group, with_place
 from fleetlens.operators.sketches import frequent_combinations, frequent_values
@@ -104,6 +104,15 @@ class TestLookup:
         tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "count")))
         assert max(tasks.values()) < 6000 / 4
 
+    @pytest.mark.usefixtures("as_if_huge")
+    @pytest.mark.parametrize("n_rows", [0, 600])
+    @pytest.mark.parametrize("counted_in", [None, "count"])
+    def test_without_a_hot_key_nothing_is_salted(self, spark, n_rows, counted_in):
+        rows = spark.range(n_rows).select((F.col("id") % 100).alias("key"))
+        joined = salted_join(rows, rows.groupBy("key").count(), ["key"], counted_in=counted_in)
+        assert "_salt" not in final_plan(joined)
+        assert_same_rows(joined, [(number % 100, 6) for number in range(n_rows)])
+
     def test_a_lookup_outlives_its_source_and_is_held_by_no_executor(self, spark, skewed, labels, tmp_path):
         labels.write.parquet(f"{tmp_path}/labels")
         held_before = set(spark.sparkContext._jsc.getPersistentRDDs())
