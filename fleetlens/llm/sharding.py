@@ -32,25 +32,21 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     limit, they overflow into shards with a numbered suffix. Null and empty texts take no bytes. Result columns
     replace their namesakes, and an empty table stays empty.
     """
-    rows = keyed(docs).select(
-        "row",
-        F.shiftrightunsigned(F.xxhash64(*KEY), 64 - _HASH_BITS).alias("hash"),
-        F.octet_length("text").cast("bigint").alias("n_bytes"),
-    )
-    buckets = directory(rows.drop("row"), max_bytes)
-    placed = _look_up(rows, buckets)
-    overflows = (F.col("bytes") > max_bytes) & (F.col("rows") > 1)
-    if not buckets.where(overflows).isEmpty():
-        placed = placed.where(~overflows).unionByName(_overflow(placed.where(overflows), max_bytes))
-    return unwrap(placed, "n_bytes", "shard")
+    rows = _hashed(docs)
+    return _place(rows, directory(rows, max_bytes), max_bytes)
 
 
 def write_shards(docs: DataFrame, output_dir: str, max_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
     """Write the rows of `assign_shards` to `shards`, a Parquet file for each, and then list them in `manifest`.
 
     Returns both stored tables. The manifest has the `shard_docs` and `shard_bytes` of each `shard`, as written.
+    The directory sets the number of tasks, so that each writes about one shard however large the corpus is.
     """
-    shards = store(assign_shards(docs, max_bytes).repartition("shard"), f"{output_dir}/shards", folder_per="shard")
+    rows = _hashed(docs)
+    buckets = directory(rows, max_bytes)
+    n_shards = buckets.agg(F.sum(F.least("rows", F.ceil(F.col("bytes") / max_bytes)))).first()[0] or 1
+    dealt = _task_per_shard(_place(rows, buckets, max_bytes), n_shards)
+    shards = store(dealt, f"{output_dir}/shards", folder_per="shard")
     manifest = shards.groupBy("shard").agg(F.count("*").alias("shard_docs"), F.sum("n_bytes").alias("shard_bytes"))
     return shards, store(manifest, f"{output_dir}/manifest")
 
@@ -73,6 +69,32 @@ def directory(sizes: DataFrame, max_bytes: int) -> DataFrame:
         return materialise(reduce(DataFrame.unionByName, finished).distinct())
 
 
+def _hashed(docs: DataFrame) -> DataFrame:
+    return keyed(docs).select(
+        "row",
+        F.shiftrightunsigned(F.xxhash64(*KEY), 64 - _HASH_BITS).alias("hash"),
+        F.octet_length("text").cast("bigint").alias("n_bytes"),
+    )
+
+
+def _place(rows: DataFrame, buckets: DataFrame, max_bytes: int) -> DataFrame:
+    placed = _look_up(rows, buckets)
+    overflows = (F.col("bytes") > max_bytes) & (F.col("rows") > 1)
+    if not buckets.where(overflows).isEmpty():
+        placed = placed.where(~overflows).unionByName(_overflow(placed.where(overflows), max_bytes))
+    return unwrap(placed, "n_bytes", "shard")
+
+
+def _task_per_shard(placed: DataFrame, n_shards: int) -> DataFrame:
+    """Number the tasks by the first bits of their `shard`. Hashing its name would give some tasks several, others none.
+
+    Only the overflow shards of one bucket, which have the same bits, are dealt by hash.
+    """
+    bits = max(1, (n_shards - 1).bit_length())
+    by_bits = F.conv(F.rpad(F.substr("shard", F.lit(2)), bits, "0"), 2, 10).cast("int")
+    return placed.repartitionById(2**bits, F.when(F.col("shard").contains("-"), F.hash("shard")).otherwise(by_bits))
+
+
 def _prefix(hashed: Column, depth: Column) -> Column:
     return F.call_function("shiftright", hashed, _HASH_BITS - depth)
 

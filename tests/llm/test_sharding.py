@@ -57,6 +57,21 @@ def test_each_shard_is_one_file_and_the_manifest_lists_it(spark, tmp_path):
     assert sorted(file.parent.name for file in tmp_path.glob("shards/*/*.parquet")) == [f"by_shard={s}" for s in listed]
 
 
+def test_the_writing_tasks_grow_in_number_with_the_shards(spark, tmp_path):
+    texts = [*(prose(seed, 10) for seed in range(3000)), *[prose(-1, 10)] * 500]
+    shards, _ = write_shards(documents(spark, texts, [*range(3000), *[3000] * 500]), str(tmp_path), 5000)
+    assert column(shards, "text") == texts
+    assert max(shard_bytes(records(shards)).values()) <= 5000
+
+    files = list(tmp_path.glob("shards/*/*.parquet"))
+    assert len(files) == len({file.parent for file in files}) > 50
+    assert max(Counter(file.name.split("-")[1] for file in files).values()) <= 8
+
+
+def test_an_empty_table_is_written_as_no_shards(spark, tmp_path):
+    assert [table.count() for table in write_shards(documents(spark, []), str(tmp_path))] == [0, 0]
+
+
 def test_the_sample_is_listed_whole(spark, sample_dir, sample_texts):
     rows = records(queries.document_shards(spark, sample_dir))
     assert [row["n_bytes"] for row in rows] == [len(text.encode()) for text in sample_texts]
