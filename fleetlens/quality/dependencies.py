@@ -1,13 +1,17 @@
 """Which columns determine others, exactly or nearly. A strong pair is worth a cross-column check."""
 
-from collections.abc import Sequence
-from itertools import permutations
+import math
+from collections.abc import Iterator, Sequence
+from itertools import combinations, permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from fleetlens.operators.aggregates import count_by
-from fleetlens.operators.filters import filled
+from fleetlens.operators.aggregates import sum_by
+from fleetlens.operators.codes import codebooks
 from fleetlens.operators.reuse import checkpoint
 from fleetlens.schema import REGISTRY_COLUMNS
 from fleetlens.sources.tables import literal_table
@@ -15,7 +19,14 @@ from fleetlens.sources.tables import literal_table
 # The vehicle id determines everything, which says nothing.
 DESCRIPTIVE_COLUMNS = tuple(name for name in REGISTRY_COLUMNS if name != "vehicle_id")
 
+# A task counts this many of its rows at a time, which bounds its memory.
+BLOCK_ROWS = 2_000_000
+
+# The blocks' counts are added up by one task for every so many rows.
+_ROWS_PER_SUM = 250_000
+
 _PAIR = ["from_no", "to_no"]
+_COMBINATION = ["one", "other", "value", "other_value"]
 
 
 def column_dependencies(df: DataFrame, columns: Sequence[str] = DESCRIPTIVE_COLUMNS) -> DataFrame:
@@ -50,17 +61,61 @@ def column_dependencies(df: DataFrame, columns: Sequence[str] = DESCRIPTIVE_COLU
 def _per_value(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per pair and value of its first column: `n_rows`, and those `agreeing` on the commonest value of the second.
 
-    One scan counts the combinations of all unordered pairs within each task, and a count serves both directions.
+    A count serves both directions of its pair. Each pair's table of counts is added up in square tiles, so that no
+    task gets a hot value whole and yet few tasks have to report on any one value.
     """
-    values = df.select(F.array(*(F.col(name).cast("string") for name in columns)).alias("values"))
-    firsts = filled(values.select("values", F.posexplode("values").alias("one", "value")), "value")
-    later = F.posexplode(F.slice("values", F.col("one") + 2, len(columns))).alias("gap", "other_value")
-    cells = filled(firsts.select("one", "value", later), "other_value")
-    combinations = count_by(cells, ["one", F.expr("one + gap + 1").alias("other"), "value", "other_value"], "n_rows")
+    n_tasks = max(math.ceil(df.count() / _ROWS_PER_SUM), df.sparkSession.sparkContext.defaultParallelism)
+    bands = (F.pmod(F.hash(name), math.isqrt(n_tasks) + 1) for name in ("value", "other_value"))
+    tiled = _block_counts(_as_numbers(df, columns)).withColumn("tile", F.hash("one", "other", *bands))
+    counts = sum_by(tiled.repartition(n_tasks, "tile"), ["tile", *_COMBINATION], "n_rows")
 
     both_ways = F.expr("stack(2, one, other, value, other, one, other_value)").alias(*_PAIR, "from_value")
     return (
-        combinations.select("n_rows", both_ways)
+        counts.select("n_rows", both_ways)
         .groupBy(*_PAIR, "from_value")
         .agg(F.sum("n_rows").alias("n_rows"), F.max("n_rows").alias("agreeing"))
     )
+
+
+def _as_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as integers that are equal exactly where the values are."""
+    values = df.select(*columns).toDF(*(f"column_{no}" for no in range(len(columns))))
+    texts = [field.name for field in values.schema if not isinstance(field.dataType, IntegralType)]
+    values = values.withColumns({name: F.col(name).cast("string") for name in texts})
+    for codebook in codebooks(values, texts):
+        values = codebook.encode(values)
+    return values
+
+
+def _block_counts(numbers: DataFrame) -> DataFrame:
+    """`n_rows` per block of rows, unordered pair of columns and combination of their values.
+
+    Counting column against column makes a row per combination that occurs, rather than one per row and pair.
+    """
+    block_rows = BLOCK_ROWS
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.DictionaryArray]]:
+        while True:
+            parts, n_rows = [], 0
+            while n_rows < block_rows and (batch := next(batches, None)) is not None:
+                parts.append([column.dictionary_encode() for column in batch.columns])
+                n_rows += batch.num_rows
+            if not n_rows:
+                return
+            parts = [pa.chunked_array(column).combine_chunks() for column in zip(*parts)]
+            yield parts
+
+    def count(block: list[pa.DictionaryArray]) -> Iterator[pa.RecordBatch]:
+        places = [column.indices.fill_null(-1).to_numpy() for column in block]
+        values = [column.dictionary.to_numpy().astype(np.int64) for column in block]
+        for one, other in combinations(range(len(block)), 2):
+            width, both = len(values[other]), (places[one] >= 0) & (places[other] >= 0)
+            cells, n_rows = np.unique((places[one].astype(np.int64) * width + places[other])[both], return_counts=True)
+            pair = (np.full(len(cells), no, np.int32) for no in (one, other))
+            found = [*pair, values[one][cells // width], values[other][cells % width], n_rows]
+            yield pa.record_batch(found, [*_COMBINATION, "n_rows"])
+
+    return numbers.mapInArrow(
+        lambda batches: (counts for block in blocks(iter(batches)) for counts in count(block)),
+        "one int, other int, value bigint, other_value bigint, n_rows bigint",
+    )

@@ -1,10 +1,14 @@
 """Checks, quarantine, rule tables, proposed rules and unusual rows. Faulty values are made up for the tests."""
 
+from collections import Counter
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from fleetlens import schema
+from fleetlens.quality import dependencies
 from fleetlens.quality.anomalies import unusual_registrations
 from fleetlens.quality.checks import Between, ColumnSet, NotNull, OfType, RowCount, UniqueShare
 from fleetlens.quality.cleansing import cleanse
@@ -15,6 +19,7 @@ from fleetlens.quality.rules import evaluate_rules
 from fleetlens.quality.suggestions import suggest_rules
 from fleetlens.quality.suite import ROW_CHECKS, registry_suite
 from fleetlens.quality.validation import validate
+from fleetlens.session import session_settings
 from fleetlens.sources import tables
 from fleetlens.sources.tables import literal_table
 from tests.support import assert_same_rows, rows_of, table, vehicle
@@ -154,6 +159,30 @@ def test_dependencies_worked_by_hand(spark):
     assert found["city", "make"] == (0, 0, 0, 0, None)
 
 
+def test_dependencies_make_a_row_per_combination_rather_than_per_row_and_pair(spark):
+    rows = spark.range(30_000, numPartitions=1).select(*((F.col("id") % n).alias(f"mod_{n}") for n in (2, 3, 5)))
+    counts = rows_of(dependencies._block_counts(rows).select("one", "other", "n_rows"))
+    assert Counter(counts) == {(0, 1, 5000): 6, (0, 2, 3000): 10, (1, 2, 2000): 15}
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_dependencies_are_exact_across_blocks_and_with_too_many_texts_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "BLOCK_ROWS", 20)
+    columns, makes = ["make", "model", "census_tract"], ["A", "a", "A ", "", None]
+    cars = [
+        vehicle(make=makes[no % 5], model=f"M{no * no % 45}", census_tract=2**62 + no % 4 if no % 7 else None)
+        for no in range(600)
+    ]
+    expected = []
+    for pair in permutations(columns, 2):
+        cells = Counter(cell for car in cars if None not in (cell := tuple(car[name] for name in pair)))
+        agreeing = {value: n_rows for (value, _), n_rows in reversed(cells.most_common())}
+        total, commonest = cells.total(), max(Counter(other for _, other in cells.elements()).values())
+        expected.append((*pair, total, len(agreeing), total - sum(agreeing.values()), total - commonest))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(column_dependencies(table(spark, cars), columns).drop("strength"), expected)
+
+
 class TestConsistency:
     def test_copies_and_disagreeing_rows_are_told_apart(self, spark):
         rows = [vehicle(vehicle_id=number) for number in (0, 0, 1, 2, 2, None, None)]
