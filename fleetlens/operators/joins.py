@@ -32,7 +32,7 @@ class Lookup:
         settings = table.sparkSession.conf
         broadcast_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.keys = list(keys)
-        self.table, size = checkpoint_and_measure(table, bytes=F.sum(_row_bytes(table.schema)))
+        self.table, size = checkpoint_and_measure(table, bytes=F.sum(row_bytes(table.schema)))
         self.fits_broadcast = (size["bytes"] or 0) <= broadcast_bytes
 
     def join(self, rows: DataFrame, how: str = "inner", counted_in: str | None = None) -> DataFrame:
@@ -78,8 +78,8 @@ def salted_join(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """Roughly what a row takes in a broadcast hash table: an entry, a slot per column, and any text."""
+def row_bytes(schema: StructType) -> Column:
+    """Roughly what a row takes in a hash table or a sort: an entry, a slot per column, and any text."""
     fixed = F.lit(24 + 8 * len(schema)).cast("bigint")
     variable = (field.name for field in schema if not isinstance(field.dataType, NumericType))
     return sum((F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in variable), fixed)

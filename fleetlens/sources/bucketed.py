@@ -9,15 +9,18 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from fleetlens.operators.codes import Codebook, codebooks
+from fleetlens.operators.joins import row_bytes
 from fleetlens.operators.reuse import checkpoint
 from fleetlens.operators.sketches import frequent_values
-from fleetlens.session import run_together
+from fleetlens.session import run_together, session_settings
 from fleetlens.sources.folders import full_path, read_text, write_text
 from fleetlens.sources.results import write_result
 
-ROWS_PER_BUCKET = 4_000_000
+# A task sorts a bucket to write it and again for each join. At this size in memory it can do so without spilling.
+BUCKET_BYTES = 128 * 2**20
 MIN_BUCKETS = 16
 
 # Spark's default limit.
@@ -37,16 +40,20 @@ class BucketedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Store `rows`, which are scanned several times, and mark the folder as complete."""
-        n_rows, key = rows.count(), F.col(self._key)
-        n_buckets = min(max(math.ceil(n_rows / ROWS_PER_BUCKET), MIN_BUCKETS), _MAX_BUCKETS)
+        n_rows, n_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes(self._columns)))).first()
+        n_buckets, key = min(max(math.ceil(n_bytes / BUCKET_BYTES), MIN_BUCKETS), _MAX_BUCKETS), F.col(self._key)
         frequent = frequent_values(rows.where(key.isNotNull()), key, 1 / n_buckets)
         hot_keys = checkpoint(frequent.select(F.col("value").alias(self._key), F.lit(True).alias("_hot")))
         marked = rows.join(F.broadcast(hot_keys), self._key, "left")
         is_crowded = key.isNull() | F.isnotnull("_hot")
         spread, crowded = (marked.where(part).select(*self._columns.names) for part in (~is_crowded, is_crowded))
 
-        writer = spread.repartition(n_buckets, key).write.bucketBy(n_buckets, self._key).sortBy(self._key)
-        with self._catalog_name() as name:
+        texts = [field.name for field in self._columns if field.dataType == StringType() and field.name != self._key]
+        dealt = self._dealt(spread, n_buckets, codebooks(rows, texts) if n_bytes > BUCKET_BYTES else [])
+        writer = dealt.write.bucketBy(n_buckets, self._key).sortBy(self._key)
+        # The tasks that feed the shuffle hold their rows in memory too, so each reads about a bucket's worth.
+        small_scans = session_settings(self._spark, {"spark.sql.files.minPartitionNum": str(n_buckets)})
+        with self._catalog_name() as name, small_scans:
             write_buckets = partial(writer.saveAsTable, name, "parquet", "overwrite", path=f"{self._folder}buckets")
             run_together(self._spark, [write_buckets, partial(write_result, crowded, f"{self._folder}crowded")])
         write_text(self._spark, self._folder + _LAYOUT_FILE, json.dumps({"rows": n_rows, "buckets": n_buckets}))
@@ -73,6 +80,16 @@ class BucketedTable:
         """The rows whose key isn't among `keys`."""
         return self._join(self._buckets, keys, "left_anti")
 
+    def _dealt(self, rows: DataFrame, n_buckets: int, books: list[Codebook]) -> DataFrame:
+        """One partition per bucket. Text is most of a row, so it travels as numbers if its codebook is small."""
+        books = [book for book in books if book.fits_broadcast]
+        for book in books:
+            rows = book.encode(rows)
+        rows = rows.repartition(n_buckets, self._key)
+        for book in books:
+            rows = book.decode(rows)
+        return rows
+
     def _join(self, buckets: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         """Keys too many to broadcast are shuffled into the buckets. There are at most two hot keys per bucket."""
         keys = keys.select(self._key)

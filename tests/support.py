@@ -126,6 +126,19 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, action):
+    """How many bytes the tasks of `action` wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def _tuples(arrow_table):
     return list(zip(*(column.to_pylist() for column in arrow_table.columns), strict=True))
 

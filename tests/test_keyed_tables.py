@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import BROADCAST_BYTES_SETTING
 from fleetlens.operators.timeline import latest_per_key
+from fleetlens.session import session_settings
+from fleetlens.sources import bucketed
 from fleetlens.sources.keyed_tables import KeyedTable
 from fleetlens.sources.tables import literal_table
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of, shuffled_bytes
 
 COLUMNS = "key bigint, version int, note string"
 HOT_KEY = 7
@@ -84,6 +87,28 @@ def test_one_key_is_read_from_its_own_bucket_only(spark, started, tmp_path):
     assert (len(others), rows_of(started.rows_of(keys))) == (15, [(123, 1, "stored")])
 
 
+def test_wide_rows_get_more_buckets_and_their_repeated_text_is_not_shuffled(spark, keyed, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", 2**20)
+    note = F.when(F.col("id") % 9 > 0, F.sha2((F.col("id") % 2000).cast("string"), 512))
+    rows = spark.range(120_000, numPartitions=2).select("id", F.lit(1), note).toDF("key", "version", "note")
+
+    plain = shuffled_bytes(spark, rows.repartition(16, "key").write.format("noop").mode("overwrite").save)
+    assert shuffled_bytes(spark, lambda: keyed.start_from(rows)) < plain / 3
+    assert len(list(tmp_path.glob("*/snapshots/*/buckets/*.parquet"))) == 19
+    assert_same_rows(keyed.read(), rows)
+    assert_same_rows(keyed.rows_of(literal_table(spark, [[123]], "key bigint")), rows.where("key = 123"))
+
+
+def test_text_is_stored_unchanged_whether_or_not_it_travels_as_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", 2000)
+    values = [(f"key {no}", ["a", "A", "a ", "", None][no % 5], f"note {no}") for no in range(300)]
+    rows = literal_table(spark, [*values, (None, "b", None)], "key string, kind string, note string")
+    stored = bucketed.BucketedTable(spark, str(tmp_path), rows.schema, "key")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        stored.write(rows)
+    assert_same_rows(stored.read(), rows)
+
+
 def test_a_table_may_begin_with_changes(spark, keyed):
     assert rows_of(keyed.read()) == []
     for batch_no in range(5):
