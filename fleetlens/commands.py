@@ -29,7 +29,7 @@ from fleetlens.streaming.eligible_share import EligibleShareStream
 from fleetlens.streaming.extract_load import ExtractLoadStream
 from fleetlens.streaming.latest_vehicle import LatestVehicleStream
 from fleetlens.streaming.quality_monitor import QualityMonitorStream
-from fleetlens.updates.editions import edition_diff
+from fleetlens.updates.editions import edition_diff, without_unchanged
 from fleetlens.updates.stored_registry import StoredRegistry
 from fleetlens.updates.yearly_figures import YearlyFigures
 
@@ -157,7 +157,7 @@ def revise(spark: SparkSession, args: Namespace) -> int:
 def diff(spark: SparkSession, args: Namespace) -> int:
     """Write the vehicles added, removed or changed between two Parquet editions of the registry."""
     old, new = (read_table(spark, path, REGISTRY) for path in (args.old_path, args.new_path))
-    changes = store(edition_diff(old, new), f"{args.output_dir}/edition_diff")
+    changes = store(edition_diff(*without_unchanged(old, new)), f"{args.output_dir}/edition_diff")
     _preview(count_by(changes, ["change_kind"], "vehicles"))
     return SUCCESS
 

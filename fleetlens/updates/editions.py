@@ -1,11 +1,22 @@
 """Comparing two full editions of the registry."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.labels import names_where
 from fleetlens.functions.rows import fingerprint
 from fleetlens.operators.filters import filled
+from fleetlens.operators.key_sets import KeySet
+
+
+def without_unchanged(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both editions without the vehicles that have the same distinct rows in each, which are usually most.
+
+    They are told by one fingerprint per row, so that `edition_diff` need shuffle one per value only for the rest.
+    """
+    versions = _versions(old, new, [fingerprint(old.columns).alias("row")])
+    differing = KeySet(versions.where(F.col("in_old") != F.col("in_new")), "vehicle_id")
+    return differing.members(old), differing.members(new)
 
 
 def edition_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -13,15 +24,10 @@ def edition_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
     `changed_columns` names the columns in which an old row differs from a new one. Each edition is scanned once, and
     only a fingerprint of each value is shuffled. A fingerprint meets only those of its own vehicle and column, which
-    leaves a change one chance in 2**64 to go unnoticed.
+    leaves a change one chance in 2**64 to go unnoticed. Give large editions to `without_unchanged` first.
     """
     details = [name for name in old.columns if name != "vehicle_id"]
-    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    versions = (
-        filled(both, "vehicle_id")
-        .groupBy("vehicle_id", *(fingerprint([name]).alias(name) for name in details))
-        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
-    )
+    versions = _versions(old, new, [fingerprint([name]).alias(name) for name in details])
     in_old, in_new = F.bool_or("in_old"), F.bool_or("in_new")
     disagreeing = names_where({name: F.min(name) != F.max(name) for name in details})
     vehicles = versions.groupBy("vehicle_id").agg(
@@ -30,3 +36,13 @@ def edition_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         F.when(in_old & in_new, disagreeing).alias("changed_columns"),
     )
     return vehicles.where("differs").drop("differs")
+
+
+def _versions(old: DataFrame, new: DataFrame, fingerprints: list[Column]) -> DataFrame:
+    """Each vehicle's distinct `fingerprints`, and whether they are `in_old` and `in_new`."""
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return (
+        filled(both, "vehicle_id")
+        .groupBy("vehicle_id", *fingerprints)
+        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.filters import filled
-from fleetlens.operators.joins import Lookup
+from fleetlens.operators.key_sets import KeySet
 from fleetlens.operators.timeline import latest_per_key
 from fleetlens.schema import REGISTRY_COLUMNS, UPDATES
 
@@ -36,15 +36,15 @@ def as_original_rows(registrations: DataFrame) -> DataFrame:
     return registrations.withColumns(no_update)
 
 
-def updated_vehicles(updates: DataFrame) -> Lookup:
+def updated_vehicles(updates: DataFrame) -> KeySet:
     """The vehicle ids that the updates name."""
-    return Lookup(filled(updates, "vehicle_id").select("vehicle_id").distinct(), ["vehicle_id"])
+    return KeySet(updates, "vehicle_id")
 
 
 def apply_updates(registrations: DataFrame, updates: DataFrame) -> DataFrame:
     """The registry after the updates: an updated id loses all its rows and gets one, unless it was removed."""
     new_rows = latest_updates(updates).where(~is_removal()).select(*registrations.columns)
-    return new_rows.unionByName(updated_vehicles(updates).join(registrations, "left_anti"))
+    return new_rows.unionByName(updated_vehicles(updates).others(registrations))
 
 
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:

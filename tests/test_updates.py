@@ -6,13 +6,14 @@ from itertools import batched, pairwise
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens import schema
 from fleetlens.sources import tables
 from fleetlens.sources.keyed_tables import KeyedTable
 from fleetlens.updates import sql
 from fleetlens.updates.drift import monthly_value_drift
-from fleetlens.updates.editions import edition_diff
+from fleetlens.updates.editions import edition_diff, without_unchanged
 from fleetlens.updates.feed import apply_updates, arrival_batches
 from fleetlens.updates.history import county_moves, month_end_fleet, vehicle_history
 from fleetlens.updates.stored_registry import StoredRegistry
@@ -23,6 +24,7 @@ from tests.support import (
     final_plan,
     read_rows,
     rows_of,
+    shuffled_bytes,
     table,
     update,
     vehicle,
@@ -175,6 +177,38 @@ def test_editions_with_a_hot_id_are_compared_in_one_scan_each_and_without_a_join
     assert (plan.count("FileScan"), plan.count("Join")) == (2, 0)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+class TestLargeEditions:
+    @pytest.fixture
+    def edition(self, spark):
+        texts = {name: F.md5(F.concat(F.lit(name), "id")) for name in schema.TEXT_COLUMNS}
+        columns = {name: F.lit(value) for name, value in vehicle().items()} | texts | {"vehicle_id": F.col("id")}
+        return spark.range(40_000, numPartitions=2).withColumns(columns).to(schema.REGISTRY)
+
+    def test_applying_updates_leaves_the_other_vehicles_unshuffled(self, spark, edition):
+        updates = feed(spark, *(update(no, "remove", "2023-01-01", vehicle_id=100 * no) for no in range(400)))
+        whole = shuffled_bytes(spark, edition.repartition("vehicle_id").toArrow)
+        assert shuffled_bytes(spark, lambda: apply_updates(edition, updates).toArrow()) < whole / 10
+        assert_same_rows(apply_updates(edition, updates), edition.where("vehicle_id % 100 > 0"))
+
+    def test_unchanged_vehicles_cost_one_fingerprint_per_row(self, spark, edition):
+        new = edition.withColumn("city", F.when(F.col("vehicle_id") % 100 > 0, F.col("city")))
+        whole, found = shuffled_bytes(spark, edition_diff(edition, new).toArrow), []
+        narrowed = shuffled_bytes(spark, lambda: found.extend(rows_of(edition_diff(*without_unchanged(edition, new)))))
+        assert narrowed < whole / 4
+        assert_same_rows(found, [(100 * no, "changed", "city") for no in range(400)])
+
+    def test_a_vehicle_that_differs_keeps_all_its_rows(self, spark):
+        same = [vehicle(vehicle_id=1), vehicle(vehicle_id=1, make=None), vehicle(vehicle_id=None)]
+        hot = [vehicle(vehicle_id=0, postal_code=no) for no in range(200)]
+        old = [*same, *same, *hot, vehicle(vehicle_id=-2, make="X", model=None), vehicle(vehicle_id=3)]
+        added = [vehicle(vehicle_id=no) for no in range(10, 30)]
+        new = [*same, *hot[1:], vehicle(vehicle_id=-2, make=None, model="X"), *added]
+        expected = [(0, "changed", "postal_code"), (-2, "changed", "make,model"), (3, "removed", None)]
+        changes = edition_diff(*without_unchanged(table(spark, old), table(spark, new)))
+        assert_same_rows(changes, expected + [(no, "added", None) for no in range(10, 30)])
+
+
 @pytest.mark.parametrize(("makes", "distance", "new_values"), [(["A", "A", "B", None], 0.5, 1), ([], None, 2)])
 def test_drift_counts_values_that_either_side_lacks(spark, makes, distance, new_values):
     incoming = [update(1, "add", "2023-01-01", make="A")] * 3 + [update(2, "change", "2023-01-31", make="NEW")]
