@@ -14,6 +14,9 @@ from fleetlens.schema import CSV_HEADERS, INTEGER_COLUMNS, RAGGED_LINE, REGISTRY
 # RFC 4180: quotes are doubled, and spaces and backslashes are ordinary characters.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A gzip file can't be split between tasks, so a compressed registry goes on in a new file after this many rows.
+ROWS_PER_COMPRESSED_FILE = 50_000
+
 
 def read_registry_text(
     spark: SparkSession, path: str, *, multiline: bool = False, infer_types: bool = False
@@ -63,10 +66,14 @@ def read_registry(spark: SparkSession, path: str, *, multiline: bool = False, le
     return typed_registry(text)
 
 
-def write_registry(registrations: DataFrame, folder: str) -> None:
-    """Publish the registry in a new folder, as CSV files under their official headers."""
+def write_registry(registrations: DataFrame, folder: str, *, compressed: bool = False) -> None:
+    """Publish the registry in a new folder, as CSV files under their official headers.
+
+    `compressed` files are gzipped to a fraction of the size. Every reader here takes them as it does plain ones.
+    """
     published = registrations.select(*CSV_HEADERS).toDF(*CSV_HEADERS.values())
-    published.write.options(**_DIALECT).csv(folder)
+    packing = {"compression": "gzip", "maxRecordsPerFile": ROWS_PER_COMPRESSED_FILE} if compressed else {}
+    published.write.options(**_DIALECT, **packing).csv(folder)
 
 
 def _typed(name: str) -> Column:

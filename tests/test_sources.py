@@ -58,6 +58,18 @@ class TestRegistryCsv:
         expected = [tuple(None if value == "" else value for value in row) for row in rows_of(registrations)]
         assert_same_rows(read_registry(spark, f"{tmp_path}/csv", multiline=True), expected)
 
+    def test_a_compressed_registry_has_the_same_rows_in_small_files(self, spark, awkward_dir, tmp_path, monkeypatch):
+        monkeypatch.setattr("fleetlens.sources.registry_csv.ROWS_PER_COMPRESSED_FILE", 500)
+        registrations = tables.registrations(spark, awkward_dir)
+        write_registry(registrations, f"{tmp_path}/plain")
+        write_registry(registrations, f"{tmp_path}/packed", compressed=True)
+        plain, packed = (read_registry(spark, f"{tmp_path}/{name}", multiline=True) for name in ("plain", "packed"))
+        assert_same_rows(packed, plain)
+        assert max(row["count"] for row in packed.groupBy(F.input_file_name()).count().collect()) == 500
+
+        sizes = [sum(file.stat().st_size for file in tmp_path.glob(files)) for files in ("*/*.csv.gz", "*/*.csv")]
+        assert 0 < sizes[0] < sizes[1] / 3
+
     def test_columns_are_found_by_header_and_zeros_after_a_point_are_harmless(self, spark, tmp_path):
         row = vehicle(postal_code="12345.0", base_msrp="40000.00", electric_range=" 200.")
         header = csv_line(["Note", *reversed(schema.CSV_HEADERS.values())])
