@@ -19,9 +19,10 @@ from fleetlens.quality.sql import REGISTRY_CHECK_RESULTS
 from fleetlens.quality.suite import registry_suite
 from fleetlens.session import shared_folder
 from fleetlens.sources.folders import entry_names
+from fleetlens.sources.registry_csv import write_registry
 from fleetlens.sources.results import write_result
 from tests.awkward import write_tables
-from tests.support import HEADER, assert_matches_sql, read_rows, rows_of, run_sql, vehicle, write_csv
+from tests.support import HEADER, assert_matches_sql, read_rows, rows_of, run_sql, table, vehicle, write_csv
 
 OUTPUTS = {output.name: output for output in standard_outputs()}
 COUNTIES, DISTRICTS = OUTPUTS["volume_by_county"], OUTPUTS["volume_by_district"]
@@ -226,3 +227,19 @@ class TestValidation:
         page = (tmp_path / "report.html").read_text()
         assert "<td>&lt;b&gt;dear&lt;/b&gt;</td>" in page
         assert "<td>base_msrp</td><td>int</td><td>string</td>" in page
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_rerun_on_a_compressed_file_that_was_cut_short_leaves_the_results(spark, tmp_path, multiline):
+    csv, results = tmp_path / "csv", str(tmp_path / "results")
+    registrations = table(spark, [vehicle(vehicle_id=no) for no in range(20_000)])
+    write_registry(registrations.coalesce(1), str(csv), compressed=True)
+    outcomes = run_analytics(spark, str(csv), results, [COUNTIES], multiline=multiline)
+    assert statuses(outcomes) == {COUNTIES.name: "written"}
+
+    # Deliberately corrupted for the test.
+    whole, cut = next(csv.glob("*.csv.gz")).read_bytes(), tmp_path / "cut.csv.gz"
+    cut.write_bytes(whole[: len(whole) * 3 // 4])
+    with pytest.raises(JobAborted):
+        run_analytics(spark, str(cut), results, [COUNTIES], multiline=multiline)
+    assert rows_of(stored_result(spark, results, COUNTIES.name)) == [("Alder", 20_000)]
